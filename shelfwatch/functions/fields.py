@@ -26,6 +26,11 @@ def _int_or_zero(text: Column) -> Column:
     return F.coalesce(text.try_cast("int"), F.lit(0))
 
 
+def or_not_available(text: Column) -> Column:
+    """Replace null by the text that Silver uses for a missing term."""
+    return F.coalesce(text, F.lit(NOT_AVAILABLE))
+
+
 def publisher(metadata: Column) -> Column:
     """Return the first segment, trimmed; null if there is nothing before the first comma."""
     return trimmed(F.nullif(F.substring_index(metadata, ",", 1), F.lit("")))
@@ -44,7 +49,7 @@ def year(metadata: Column) -> Column:
 def edition(metadata: Column) -> Column:
     """Return the first segment that speaks of an edition, trimmed, or 'n/a'."""
     segment = first_match(metadata, rf"(?<![^,])[^,]*?{_whole_words(*EDITION_WORDS)}[^,]*")
-    return F.coalesce(trimmed(segment), F.lit(NOT_AVAILABLE))
+    return or_not_available(trimmed(segment))
 
 
 def condition(metadata: Column) -> Column:
@@ -54,7 +59,7 @@ def condition(metadata: Column) -> Column:
 
 def binding(metadata: Column) -> Column:
     """Return the first binding term, or 'n/a'."""
-    return F.coalesce(first_match(metadata, _whole_words(*BINDINGS)), F.lit(NOT_AVAILABLE))
+    return or_not_available(first_match(metadata, _whole_words(*BINDINGS)))
 
 
 def is_recognised(segment: Column) -> Column:

@@ -31,6 +31,11 @@ def run_time(run_id: Column) -> Column:
     return F.when(is_valid_run(run_id), written.try_cast("timestamp_ntz"))
 
 
+def run_id_at(time: Column) -> Column:
+    """Write a timestamp without time zone as a run id, dropping fractions of a second."""
+    return F.translate(F.substring_index(time.cast("string"), ".", 1), " -:", "_")
+
+
 def strict_date(text: Column) -> Column:
     """Return the date if the text is exactly a real yyyy-MM-dd date, else null."""
     return F.when(text.rlike(DATE_SHAPE), text.try_cast("date"))

@@ -21,9 +21,8 @@ def winning_fetches(checked: DataFrame) -> DataFrame:
 
 def bronze_cards(fetches: DataFrame) -> DataFrame:
     """Unpack fetches into one row per card, dated by the run and not by the time of the fetch."""
-    return fetches.select(
-        *SNAPSHOT, F.inline("cards"), run_date_text(F.col("run_id")).alias("fecha_ingesta"), "attempt"
-    )
+    dated = fetches.withColumn("fecha_ingesta", run_date_text(F.col("run_id")))
+    return dated.select("*", F.inline("cards")).drop("cards")
 
 
 def silver_cards(bronze: DataFrame) -> DataFrame:

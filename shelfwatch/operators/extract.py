@@ -6,7 +6,8 @@ records move on.
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -92,16 +93,30 @@ def field_values(page: Page, records: Sequence[int], selector: Selector) -> list
     return [None if e is None else page.text(e) for e in elements]
 
 
+def read_records(page: Page, record: str, fields: Iterable[str]) -> list[tuple]:
+    """Read a page's records, nested ones too, numbered from 1 in the order in which they start."""
+    tag, class_token, _ = Selector.of(record)
+    found = page.find(tag, class_token)
+    return list(zip(range(1, len(found) + 1), *(field_values(page, found, Selector.of(f)) for f in fields)))
+
+
 def records(html: Column, layout: Layout) -> Column:
-    """Return a page's records, nested ones too, as an array of `ranking` and the layout's fields."""
-    record = Selector.of(layout.record)
-    selectors = [Selector.of(written) for written in layout.fields.values()]
+    """Return a page's records as an array of `ranking` and the layout's fields."""
+    read = partial(read_records, record=layout.record, fields=list(layout.fields.values()))
+    return page_function(read, _record_type(layout.fields))(html)
+
+
+def records_by_row(html: Column, record: Column, fields: Column, names: Iterable[str]) -> Column:
+    """Return records like `records`, where each page brings its own selector and array of field selectors."""
+
+    def read(page: Page, own_record: str, own_fields: str) -> list[tuple]:
+        return read_records(page, own_record, own_fields.split(" "))
+
+    return page_function(read, _record_type(names))(html, record, F.array_join(fields, " "))
 
-    def read(page: Page) -> list[tuple]:
-        found = page.find(record.tag, record.class_token)
-        return list(zip(range(1, len(found) + 1), *(field_values(page, found, s) for s in selectors)))
 
-    return page_function(read, schema(ranking=LONG, **dict.fromkeys(layout.fields, TEXT)))(html)
+def _record_type(names: Iterable[str]) -> StructType:
+    return schema(ranking=LONG, **dict.fromkeys(names, TEXT))
 
 
 def class_counts(html: Column) -> Column:

@@ -37,7 +37,8 @@ def _violation(applies: Column, gate: str, ranking: Column, field: str) -> Colum
     )
 
 
-def _page_violations(cards: Column) -> Column:
+def page_violations(cards: Column) -> Column:
+    """Return the `gate`, `ranking` and `field` of all that keeps a fetch with these cards out of Bronze."""
     answered, page = is_success(F.col("status")), F.lit(WHOLE_PAGE).cast("long")
     of_page = F.array(
         _violation(F.col("list_id").isNull(), "list_id", page, "list_id"),
@@ -66,7 +67,7 @@ def check_fetches(pages: DataFrame, layout: Layout = CARD_LAYOUT) -> DataFrame:
     body = F.when(is_success(F.col("status")), F.col("html")).alias("html")
     fetches = spread(pages.select(*FETCH, "url", "status", body))
     return fetches.withColumn("cards", records(F.col("html"), layout)).select(
-        *FETCH, "url", "cards", _page_violations(F.col("cards")).alias("violations")
+        *FETCH, "url", "cards", page_violations(F.col("cards")).alias("violations")
     )
 
 
@@ -77,25 +78,29 @@ def fetch_violations(checked: DataFrame) -> DataFrame:
     return findings.where(F.col("gate").isNotNull()).distinct()
 
 
-def parse_violations(bronze: DataFrame) -> DataFrame:
-    """List each card's values that Silver cannot do without and cannot read, with the `reason`."""
-    price = F.col("precio_final")
-    price_reason = (
-        F.when(digits(price) == "", "no_digits")
+def price_fault(price: Column) -> Column:
+    """Tell why a sale price cannot be read, or give null if it can."""
+    return (
+        F.when(fields.sale_price(price).isNotNull(), F.lit(None))
+        .when(digits(price) == "", "no_digits")
         .when(digits(price).rlike("[^0-9]"), "non_ascii_digit")
         .otherwise("too_large")
     )
-    checks = {
-        "precio_final": (fields.sale_price(price).isNull(), price_reason),
-        "fecha_ingesta": (strict_date(F.col("fecha_ingesta")).isNull(), F.lit("bad_date")),
-        "run_id": (~is_valid_run(F.col("run_id")), F.lit("bad_time")),
+
+
+def parse_violations(bronze: DataFrame) -> DataFrame:
+    """List each card's values that Silver cannot do without and cannot read, with the `reason`."""
+    reasons = {
+        "precio_final": price_fault(F.col("precio_final")),
+        "fecha_ingesta": F.when(strict_date(F.col("fecha_ingesta")).isNull(), "bad_date"),
+        "run_id": F.when(~is_valid_run(F.col("run_id")), "bad_time"),
     }
-    findings = [
-        F.when(fails, F.struct(F.lit(name).alias("field"), F.col(name).alias("raw_value"), why.alias("reason")))
-        for name, (fails, why) in checks.items()
-    ]
-    failing = bronze.where(reduce(or_, (fails for fails, _ in checks.values())))
-    return failing.select(*CARD, F.inline(F.array_compact(F.array(*findings)))).distinct()
+    findings = (
+        F.struct(F.lit(name).alias("field"), F.col(name).alias("raw_value"), reason.alias("reason"))
+        for name, reason in reasons.items()
+    )
+    failing = bronze.where(F.coalesce(*reasons.values()).isNotNull())
+    return failing.select(*CARD, F.inline(F.array(*findings))).dropna(subset="reason").distinct()
 
 
 def invalid_runs(rows: DataFrame) -> DataFrame:

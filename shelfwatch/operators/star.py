@@ -4,7 +4,7 @@ Every table is built per snapshot, so any number of snapshots in one job give th
 job each. Wherever several cards compete for a row, the best-ranked one wins.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.keys import member_key
@@ -48,18 +48,17 @@ def with_member_key(rows: DataFrame, silver: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def book_columns() -> list[Column]:
+    """Return a card's id and title as Gold writes them. The id stays exact text."""
+    return [F.col("id_producto").alias("id_libro"), trimmed("titulo").alias("titulo_libro")]
+
+
 def book_dimension(silver: DataFrame) -> DataFrame:
     """Build the book dimension, with the keys of each book's author and publisher."""
     keyed = books(silver)
     for kind in NAME_KINDS:
         keyed = with_member_key(keyed, silver, kind)
-    return keyed.select(
-        *SNAPSHOT,
-        F.col("id_producto").alias("id_libro"),
-        trimmed("titulo").alias("titulo_libro"),
-        "id_autor",
-        "id_editorial",
-    )
+    return keyed.select(*SNAPSHOT, *book_columns(), "id_autor", "id_editorial")
 
 
 def ranking_fact(silver: DataFrame) -> DataFrame:

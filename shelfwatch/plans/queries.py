@@ -9,52 +9,43 @@ from shelfwatch.operators.star import join_star
 from shelfwatch.plans.daily import run_daily
 from shelfwatch.plans.inventory import snapshot_inventory
 from shelfwatch.plans.layers import load_silver, run_bronze, run_gold, run_silver
-from shelfwatch.plans.requests import reconcile_requests, serve_requests
-from shelfwatch.runtime import new_folder
+from shelfwatch.plans.requests import reconcile_requests, serve_requests, stage_inputs
 from shelfwatch.schemas import BRONZE, SILVER
-from shelfwatch.sources.lake import STAGES, Lake
+from shelfwatch.sources.lake import new_lake
 from shelfwatch.sources.tables import read_table, read_tables
 
 
-def _new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, new_folder(spark, "lake"))
-
-
-def _stage_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return dict(zip(STAGES, read_tables(spark, data_dir, "page_snapshots", "bronze_cards", "silver_cards")))
-
-
 def bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze layer made from the saved pages."""
-    lake = _new_lake(spark)
+    lake = new_lake(spark)
     run_bronze(read_table(spark, data_dir, "page_snapshots"), lake)
     return lake.bronze.read().select(BRONZE.names)
 
 
 def silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver layer made from the Bronze cards."""
-    lake = _new_lake(spark)
+    lake = new_lake(spark)
     run_silver(read_table(spark, data_dir, "bronze_cards"), lake)
     return lake.silver.read().select(SILVER.names)
 
 
 def gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who ranked where, from the Gold star made from the Silver cards."""
-    lake = _new_lake(spark)
+    lake = new_lake(spark)
     run_gold(read_table(spark, data_dir, "silver_cards"), lake)
     return join_star(lake.star())
 
 
 def pages_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who ranked where, after carrying the saved pages through all three layers."""
-    lake = _new_lake(spark)
+    lake = new_lake(spark)
     run_daily(read_table(spark, data_dir, "page_snapshots"), lake)
     return join_star(lake.star())
 
 
 def pages_to_gold_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each snapshot left in each table, after a daily job stopped within Gold and started again."""
-    lake, pages = _new_lake(spark), read_table(spark, data_dir, "page_snapshots")
+    lake, pages = new_lake(spark), read_table(spark, data_dir, "page_snapshots")
     run_daily(pages, lake, stop_after="dim_autor")
     run_daily(pages, lake)
     return snapshot_inventory(pages, lake)
@@ -62,7 +53,7 @@ def pages_to_gold_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rerun_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver layer and its folder values, after redone snapshots were loaded into it."""
-    lake = _new_lake(spark)
+    lake = new_lake(spark)
     for load in read_tables(spark, data_dir, "silver_cards", "silver_reloads"):
         load_silver(load, lake)
     return lake.silver.read().select(*SILVER.names, "year", "month", "day")
@@ -70,7 +61,7 @@ def silver_rerun_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_rerun_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who ranked where, after the redone snapshots were rebuilt in a stored star."""
-    lake = _new_lake(spark)
+    lake = new_lake(spark)
     for load in read_tables(spark, data_dir, "silver_cards", "silver_reloads"):
         run_gold(load, lake)
     return join_star(lake.star())
@@ -79,9 +70,9 @@ def gold_rerun_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_stage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome and folder of each request to run a stage."""
     requests = read_table(spark, data_dir, "run_requests")
-    return serve_requests(requests, _stage_inputs(spark, data_dir), _new_lake(spark))
+    return serve_requests(requests, stage_inputs(spark, data_dir), new_lake(spark))
 
 
 def upstream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested stages whose input is missing, and stored input that nobody requested."""
-    return reconcile_requests(read_table(spark, data_dir, "run_requests"), _stage_inputs(spark, data_dir))
+    return reconcile_requests(read_table(spark, data_dir, "run_requests"), stage_inputs(spark, data_dir))

@@ -7,7 +7,7 @@ cards for 'gold'. All requests for a stage are served by one job, however many t
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import day_parts
@@ -15,10 +15,22 @@ from shelfwatch.plans.layers import run_bronze, run_gold, run_silver
 from shelfwatch.runtime import in_parallel
 from shelfwatch.schemas import CARD, FETCH, SNAPSHOT
 from shelfwatch.sources.lake import STAGES, Lake
+from shelfwatch.sources.tables import read_tables
 
 _WORK = ["stage", *SNAPSHOT]
 
 
+def stage_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Read each stage's input from a folder of input tables."""
+    return dict(zip(STAGES, read_tables(spark, data_dir, "page_snapshots", "bronze_cards", "silver_cards")))
+
+
+def requested_input(requests: DataFrame, stage: str, available: DataFrame) -> DataFrame:
+    """Keep the rows of a stage's input whose snapshot was requested for that stage."""
+    wanted = requests.where(F.col("stage") == stage).select(SNAPSHOT).distinct()
+    return available.join(wanted, SNAPSHOT, "left_semi")
+
+
 def reconcile_requests(requests: DataFrame, inputs: Mapping[str, DataFrame]) -> DataFrame:
     """Before running anything, find requests without input and input that no request will pick up."""
     sightings = requests.where(F.col("stage").isin(*STAGES) & F.col("run_id").isNotNull()).select(
@@ -63,8 +75,7 @@ def _serve_stage(stage: str, requests: DataFrame, available: DataFrame, lake: La
         "silver": (run_silver, lake.silver, SNAPSHOT),
         "gold": (run_gold, lake.gold["fact_ranking"], SNAPSHOT),
     }[stage]
-    wanted = requests.where(F.col("stage") == stage).select(SNAPSHOT).distinct()
-    work = available.join(wanted, SNAPSHOT, "left_semi")
+    work = requested_input(requests, stage, available)
     run(work, lake)
 
     refused = lake.rejected[stage].read().select(*checked_unit, F.lit(True).alias("refused")).distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import day_parts, is_valid_run
-from shelfwatch.runtime import cached
+from shelfwatch.runtime import cached, new_folder
 from shelfwatch.schemas import BRONZE, CARD, GOLD, INT, REJECTIONS, SILVER, SNAPSHOT, TEXT, schema
 from shelfwatch.sources.files import Folder
 from shelfwatch.sources.partitioned import PartitionedTable, shard, shard_count
@@ -82,3 +82,8 @@ class Lake:
     def rejections(self) -> DataFrame:
         """Read what all stages refused, and why."""
         return reduce(DataFrame.unionByName, (t.read().select(REJECTIONS.names) for t in self.rejected.values()))
+
+
+def new_lake(spark: SparkSession) -> Lake:
+    """Create an empty lake in the session's shared folder."""
+    return Lake(spark, new_folder(spark, "lake"))

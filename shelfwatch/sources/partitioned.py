@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from shelfwatch.schemas import TEXT, schema
 from shelfwatch.sources.files import Folder
 
+DEFAULT_SHARDS = 8
 _SHARD_MARKER = "_shards-"
 
 
@@ -32,6 +33,11 @@ def shard(key: str, shards: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards))
 
 
+def folder_name(partitions: Mapping[str, Column]) -> Column:
+    """Write partition values as a relative path, like `year=2026/month=12/day=07`."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in partitions.items()))
+
+
 class PartitionedTable:
     """A table at `path`, split into folders by the `partitions` expressions and sorted by `order`."""
 
@@ -57,8 +63,7 @@ class PartitionedTable:
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """Name the folders that `rows` belong in. The calendar and the shard count bound their number."""
-        parts = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self._partitions.items())
-        return sorted(row[0] for row in rows.select(F.concat_ws("/", *parts)).distinct().collect())
+        return sorted(row[0] for row in rows.select(folder_name(self._partitions)).distinct().collect())
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """Read the table with its folder values, or only some folders without listing the others."""
@@ -91,6 +96,12 @@ class PartitionedTable:
         self.overwrite(rows, occupied)
         return [f"{self.path}/{folder}" for folder in self._existing(folders)]
 
+    def withdraw(self, keys: DataFrame, folders: Sequence[str]) -> None:
+        """Take the rows that match `keys` out of `folders`, rewriting only those that hold any."""
+        if occupied := self._existing(folders):
+            holding = self.folders_of(self.read(occupied).join(keys, keys.columns, "left_semi"))
+            self.replace(self.read([]), keys, holding)
+
     def insert(self, rows: DataFrame, key: Sequence[str], folders: Sequence[str] | None = None) -> None:
         """Append the rows whose key is not stored yet. No file is rewritten, and a repeat adds nothing."""
         if occupied := self._existing(self.folders_of(rows) if folders is None else folders):
@@ -117,6 +128,14 @@ class PartitionedTable:
         )
 
 
+def sharded_table(
+    spark: SparkSession, path: str, columns: StructType, key: str, shards: int | None = None
+) -> PartitionedTable:
+    """Open a table that is split by the hash of a key. It remembers its number of shards."""
+    shards = shard_count(Folder(spark, path), shards, DEFAULT_SHARDS)
+    return PartitionedTable(spark, path, columns, {"shard": shard(key, shards)}, [key])
+
+
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     matches = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
     return rows.alias("rows").join(keys.alias("keys"), matches, "left_anti")
