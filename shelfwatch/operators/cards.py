@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfwatch.functions import fields
 from shelfwatch.functions.times import run_date_text, strict_date
@@ -55,9 +56,11 @@ def distinct_cards(cards: DataFrame, *columns: Column | str) -> DataFrame:
 
 def best_ranked(cards: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """Keep `ranking` and `columns` of the best-ranked card for each key, which includes the snapshot."""
-    return cards.groupBy(*key).agg(
-        F.min("ranking").alias("ranking"), *(F.min_by(name, "ranking").alias(name) for name in columns)
-    )
+    if all(isinstance(cards.schema[name].dataType, NumericType) for name in columns):
+        # Numbers alone can be aggregated in a hash table. With text Spark must sort, and one struct is cheapest.
+        picks = (F.min_by(name, "ranking").alias(name) for name in columns)
+        return cards.groupBy(*key).agg(F.min("ranking").alias("ranking"), *picks)
+    return cards.groupBy(*key).agg(F.min(F.struct("ranking", *columns)).alias("best")).select(*key, "best.*")
 
 
 def recency(*leading: str) -> Column:

@@ -78,7 +78,8 @@ def page_function(read: Callable[..., list[tuple]], item: StructType) -> Callabl
         items = [read(Page(html), *arguments) if html else [] for html, *arguments in slots]
         return pa.array(items, arrow_type).take(pa.array(picks, pa.int32()))
 
-    return F.arrow_udf(read_batch, result_type)
+    # The result never varies. The mark only stops Spark from copying the costly call into pushed-down filters.
+    return F.arrow_udf(read_batch, result_type).asNondeterministic()
 
 
 def field_values(page: Page, records: Sequence[int], selector: Selector) -> list[str | None]:

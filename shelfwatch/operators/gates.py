@@ -73,9 +73,7 @@ def check_fetches(pages: DataFrame, layout: Layout = CARD_LAYOUT) -> DataFrame:
 
 def fetch_violations(checked: DataFrame) -> DataFrame:
     """List each violation of the checked fetches once, with its `gate`, `ranking` and `field`."""
-    # For a plain inline Spark adds a filter of its own, and would read every page again to evaluate it.
-    findings = checked.select(*FETCH, "url", F.inline_outer("violations"))
-    return findings.where(F.col("gate").isNotNull()).distinct()
+    return checked.select(*FETCH, "url", F.inline("violations")).distinct()
 
 
 def price_fault(price: Column) -> Column:
@@ -117,7 +115,9 @@ def select_runs(rows: DataFrame, runs: Iterable[str] | None) -> DataFrame:
         return rows
     wanted = sorted(set(runs))
     if {"year", "month", "day"} <= set(rows.columns):
-        rows = rows.where(F.concat("year", "month", "day").isin([run[:8] for run in wanted]))
+        # A stored layer is pruned to the runs' day folders, whether their values were read as text or numbers.
+        day = F.concat(F.lpad("year", 4, "0"), F.lpad("month", 2, "0"), F.lpad("day", 2, "0"))
+        rows = rows.where(day.isin([run[:8] for run in wanted]))
     rows = rows.where(F.col("run_id").isin(wanted))
     present = {row.run_id for row in rows.select("run_id").distinct().collect()}
     if missing := [run for run in wanted if run not in present]:

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.times import is_valid_run
 from shelfwatch.operators import gates
 from shelfwatch.operators.cards import bronze_cards, silver_cards, winning_fetches
 from shelfwatch.operators.extract import CARD_LAYOUT, Layout
@@ -47,10 +46,9 @@ def run_silver(bronze: DataFrame, lake: Lake, runs: Iterable[str] | None = None)
 
 def load_silver(silver: DataFrame, lake: Lake) -> Written:
     """Store snapshots that are parsed already, such as redone or imported ones, each card once."""
-    cards = silver.where(is_valid_run(F.col("run_id"))).distinct()
     with lake.scope_of(silver) as scope:
         writes = {
-            "cards": partial(store, lake.silver, cards, scope),
+            "cards": partial(store, lake.silver, scope.dated(silver).distinct(), scope),
             "rejected": partial(_record, lake, "silver", gates.invalid_runs(scope.snapshots), scope),
         }
         return in_parallel(lake.spark, writes)["cards"]
@@ -59,8 +57,8 @@ def load_silver(silver: DataFrame, lake: Lake) -> Written:
 def run_gold(silver: DataFrame, lake: Lake, runs: Iterable[str] | None = None) -> dict[str, Written]:
     """Build and store the star of each snapshot, leaving no stale member or fact of an earlier build."""
     silver = gates.select_runs(silver, runs)
-    star = build_star(silver.where(is_valid_run(F.col("run_id"))))
     with lake.scope_of(silver) as scope:
+        star = build_star(scope.dated(silver))
         writes = {name: partial(store, lake.gold[name], rows, scope) for name, rows in star.items()}
         writes["rejected"] = partial(_record, lake, "gold", gates.invalid_runs(scope.snapshots), scope)
         written = in_parallel(lake.spark, writes)

@@ -37,6 +37,12 @@ class Scope(NamedTuple):
     snapshots: DataFrame
     folders: list[str]
 
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """Leave out the snapshots whose run id is invalid. Usually there are none, and no row is checked."""
+        if any(folder.startswith("year=0000/") for folder in self.folders):
+            return rows.where(is_valid_run(F.col("run_id")))
+        return rows
+
     def rows_in(self, table: PartitionedTable) -> DataFrame:
         """Read what a table holds of these snapshots."""
         return table.read(self.folders).join(self.snapshots, SNAPSHOT, "left_semi")
