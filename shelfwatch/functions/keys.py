@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL_MEMBER_KEY = -1
+# The key of the member that stands for a missing name. Spark hashes null to the seed itself.
+NULL_MEMBER_KEY = 42
 
 
-def member_key(name_key: Column | str) -> Column:
-    """Return the key of a lower-cased name: the first 64 bits of its MD5, as a signed number.
+def member_key(name_key: Column) -> Column:
+    """Return the key of a lower-cased name: XXH64 of its UTF-8 bytes with seed 42, or null for no name.
 
     The key depends on the name alone, so it needs no lookup or sequence, is the same in every run,
     and can be computed by any other engine that reads the lake.
     """
-    leading_bits = F.conv(F.substring(F.md5(name_key), 1, 16), 16, -10).cast("long")
-    return F.coalesce(leading_bits, F.lit(NULL_MEMBER_KEY))
+    return F.nullif(F.xxhash64(name_key), F.lit(NULL_MEMBER_KEY))

@@ -91,6 +91,7 @@ class Page:
         self._tags = list(map(_TAGS.__getitem__, pieces[1::2]))
         self.ends = ends = [len(self._tags)] * len(self._tags)
         self.by_tag = by_tag = defaultdict(list)
+        self._by_class = {}
 
         unclosed, depth = [], defaultdict(int)
         for position, (kind, name, _) in enumerate(self._tags):
@@ -110,8 +111,18 @@ class Page:
 
     def find(self, tag: str, class_token: str | None = None) -> list[int]:
         """Return the matching elements in document order."""
-        elements = self.by_tag.get(tag, [])
-        return [e for e in elements if class_token in self.classes(e)] if class_token else elements
+        if not class_token:
+            return self.by_tag.get(tag, [])
+        return self.by_class(tag).get(class_token, [])
+
+    def by_class(self, tag: str) -> dict[str, list[int]]:
+        """Return a tag's elements under each of their class tokens."""
+        if tag not in self._by_class:
+            found = self._by_class[tag] = defaultdict(list)
+            for element in self.by_tag.get(tag, []):
+                for token in self.classes(element):
+                    found[token].append(element)
+        return self._by_class[tag]
 
     def attributes(self, element: int) -> dict[str, str]:
         """Return the decoded attributes by lower-cased name. Of a repeated one, the last counts."""
@@ -123,4 +134,5 @@ class Page:
 
     def text(self, element: int) -> str:
         """Join and trim all text inside. A blank text node shrinks to one newline or space."""
-        return "".join(map(_text_node, self._text_after[element : self.ends[element]])).strip(WHITE_SPACE)
+        nodes = self._text_after[element : self.ends[element]]
+        return (unescape(nodes[0]) if len(nodes) == 1 else "".join(map(_text_node, nodes))).strip(WHITE_SPACE)

@@ -37,7 +37,6 @@ def repair_snapshots(pages: DataFrame, bronze: DataFrame, layout: Layout = CARD_
     """Learn selectors on the snapshots of which no attempt passes, and read those snapshots again."""
     fields = [name for name in layout.fields if name != "id_producto"]
     failed = spread(checkpointed(_failed_fetches(pages, layout)))
-    known = bronze.select("id_producto", *fields).distinct().unpivot("id_producto", fields, "field", "value")
 
     ids = checkpointed(failed.select(*FETCH, "shop", F.inline(_attribute_values(F.col("html")))))
     id_rules = checkpointed(_id_rules(ids, bronze))
@@ -45,7 +44,7 @@ def repair_snapshots(pages: DataFrame, bronze: DataFrame, layout: Layout = CARD_
     anchored = failed.join(checkpointed(anchors), FETCH)
 
     readings = checkpointed(anchored.select(*FETCH, "shop", F.inline(_card_values(F.col("html"), F.col("anchor")))))
-    field_rules = checkpointed(_field_rules(readings, known.where("value <> ''").distinct()))
+    field_rules = checkpointed(_field_rules(readings, bronze, fields))
     chosen = _choose(readings, field_rules, layout).groupBy(FETCH).pivot("field", fields).agg(F.first("selector"))
 
     selectors = {name: F.coalesce(name, F.lit(layout.fields[name])) for name in fields}
@@ -117,26 +116,26 @@ def _card_values(html: Column, anchor: Column) -> Column:
 
 def _id_rules(ids: DataFrame, bronze: DataFrame) -> DataFrame:
     seen = ids.select("shop", "selector", F.col("value").alias("id_producto")).distinct()
-    known = bronze.select("id_producto", F.lit(True).alias("agrees")).distinct()
-    return _trusted(seen.join(known, "id_producto", "left").withColumn("field", F.lit("id_producto")))
+    known = seen.join(bronze.select("id_producto").distinct(), "id_producto")
+    return _trusted(seen, known.withColumn("field", F.lit("id_producto")))
 
 
-def _field_rules(readings: DataFrame, known: DataFrame) -> DataFrame:
+def _field_rules(readings: DataFrame, bronze: DataFrame, fields: list[str]) -> DataFrame:
     seen = readings.select("shop", "selector", "id_producto", "value").distinct()
-    trials = (
-        seen.join(known.select("id_producto", "field").distinct(), "id_producto")
-        .join(known.withColumn("agrees", F.lit(True)), ["id_producto", "field", "value"], "left")
-        .groupBy("shop", "field", "selector", "id_producto")
-        .agg(F.max("agrees").alias("agrees"))
-    )
-    return _trusted(trials)
+    cards = bronze.select("id_producto", *fields).distinct().join(seen.select("id_producto").distinct(), "id_producto")
+    known = checkpointed(cards.unpivot("id_producto", fields, "field", "value").distinct())
+    tried = seen.join(known.select("id_producto").distinct(), "id_producto")
+    return _trusted(tried, seen.join(known, ["id_producto", "value"]))
 
 
-def _trusted(trials: DataFrame) -> DataFrame:
-    """Keep the selectors that pass, given one row per product in which `agrees` is true or null."""
+def _trusted(tried: DataFrame, agreed: DataFrame) -> DataFrame:
+    """Keep the selectors that agreed for enough of the products on which they were tried."""
+    products = F.count_distinct("id_producto")
     return (
-        trials.groupBy("shop", "field", "selector")
-        .agg(F.count("agrees").alias("products"), (F.count("agrees") / F.count("*")).alias("agreement"))
+        agreed.groupBy("shop", "field", "selector")
+        .agg(products.alias("products"))
+        .join(tried.groupBy("shop", "selector").agg(products.alias("tried")), ["shop", "selector"])
+        .select("shop", "field", "selector", "products", (F.col("products") / F.col("tried")).alias("agreement"))
         .where((F.col("products") >= MIN_PRODUCTS) & (F.col("agreement") >= MIN_AGREEMENT))
     )
 

@@ -54,6 +54,19 @@ def distinct_cards(cards: DataFrame, *columns: Column | str) -> DataFrame:
     return cards.select(*CARD, *columns).distinct()
 
 
+def count_cards(cards: DataFrame, key: Sequence[str], **conditions: Column) -> DataFrame:
+    """Count the distinct `cards` of each key, which includes the snapshot, and those that meet each condition.
+
+    A card sets the bit of its ranking, and a copy sets the same bit again. So 64 cards are shuffled as one row.
+    """
+    bit = F.expr("shiftleft(1L, cast(ranking & 63 AS INT))")
+    counted = {"cards": F.lit(True)} | conditions
+    words = cards.groupBy(*key, F.shiftright("ranking", 6)).agg(
+        *(F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in counted.items())
+    )
+    return words.groupBy(*key).agg(*(F.sum(F.bit_count(name)).alias(name) for name in counted))
+
+
 def best_ranked(cards: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """Keep `ranking` and `columns` of the best-ranked card for each key, which includes the snapshot."""
     if all(isinstance(cards.schema[name].dataType, NumericType) for name in columns):

@@ -32,8 +32,8 @@ def top_companions(
     entries = checkpointed(entries.select(*basket, "item"))
     counts = entries.groupBy("item").agg(F.count("*").alias("baskets"))
 
-    shares = F.ceil(F.col("baskets") / baskets_per_share)
-    unit = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64(*basket), shares)), F.lit(_unit_count(entries, basket)))
+    shares, units = F.ceil(F.col("baskets") / baskets_per_share), _unit_count(entries, basket)
+    unit = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64(*basket), shares)), F.lit(units)).cast("int")
     member = F.struct("item", unit.alias("unit"), (shares > 1).alias("is_shared"))
     baskets = entries.join(counts, "item").groupBy(*basket).agg(F.collect_list(member).alias("members"))
 
@@ -42,8 +42,10 @@ def top_companions(
         F.col("members.item").alias("items"),
         F.filter("members", lambda member: member.unit == F.col("unit")).alias("owned"),
     )
-    counted = deliveries.groupBy("unit").applyInArrow(
-        lambda work: _count_companions(work, size), "item string, companion string, shared long"
+    counted = (
+        deliveries.repartitionById(units, F.col("unit"))
+        .groupBy("unit")
+        .applyInArrow(lambda work: _count_companions(work, size), "item string, companion string, shared long")
     )
     added = counted.groupBy("item", "companion").agg(F.sum("shared").alias("shared"))
 

@@ -5,7 +5,6 @@ records move on.
 """
 
 from bisect import bisect_right
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -124,10 +123,7 @@ def class_counts(html: Column) -> Column:
     """Count a page's elements by tag and class token."""
 
     def read(page: Page) -> list[tuple]:
-        counts = Counter(
-            (tag, token) for tag, found in page.by_tag.items() for e in found for token in page.classes(e)
-        )
-        return [(tag, token, elements) for (tag, token), elements in counts.items()]
+        return [(tag, token, len(found)) for tag in page.by_tag for token, found in page.by_class(tag).items()]
 
     return page_function(read, schema(tag=TEXT, class_token=TEXT, elements=LONG))(html)
 

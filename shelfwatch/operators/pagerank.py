@@ -20,6 +20,15 @@ STEPS_PER_SWEEP = 7
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Score each `node` from edges of `source`, `target` and `weight`, within a relative `tolerance`."""
+    # The steps join and shuffle the nodes dozens of times, which is cheaper with numbers than with text.
+    numbers = checkpointed(nodes.select("node", F.monotonically_increasing_id().alias("number")))
+    for end in ("source", "target"):
+        edges = edges.join(numbers.toDF(end, "number"), end).drop(end).withColumnRenamed("number", end)
+    scores = _solve(numbers.select(F.col("number").alias("node")), edges, damping, tolerance)
+    return numbers.join(scores.withColumnRenamed("node", "number"), "number").drop("number")
+
+
+def _solve(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     base = 1 - damping
     with cached(_transitions(nodes, edges, damping).repartition("node")) as transitions:
         transitions.count()

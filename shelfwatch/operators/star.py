@@ -7,7 +7,7 @@ job each. Wherever several cards compete for a row, the best-ranked one wins.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.keys import member_key
+from shelfwatch.functions.keys import NULL_MEMBER_KEY, member_key
 from shelfwatch.functions.text import normalized, trimmed
 from shelfwatch.operators.cards import best_ranked
 from shelfwatch.schemas import SNAPSHOT
@@ -17,35 +17,41 @@ NAME_KINDS = ("autor", "editorial")
 
 
 def name_members(silver: DataFrame, kind: str) -> DataFrame:
-    """Return each snapshot's distinct `name_key` (the lower-cased name) with one original spelling."""
-    return best_ranked(silver.withColumn("name_key", F.lower(kind)), [*SNAPSHOT, "name_key"], [kind])
+    """Return each snapshot's distinct `key` of a lower-cased name, with one original spelling."""
+    return best_ranked(silver.withColumn("key", shown_key(kind)), [*SNAPSHOT, "key"], [kind])
 
 
 def name_dimension(silver: DataFrame, kind: str) -> DataFrame:
     """Build the author or publisher dimension. Only case is ignored, and null is a member too."""
-    return name_members(silver, kind).select(
-        *SNAPSHOT, member_key("name_key").alias(f"id_{kind}"), F.col(kind).alias(f"nombre_{kind}")
-    )
+    key = F.coalesce("key", F.lit(NULL_MEMBER_KEY))
+    return name_members(silver, kind).select(*SNAPSHOT, key.alias(f"id_{kind}"), F.col(kind).alias(f"nombre_{kind}"))
+
+
+def shown_key(kind: str) -> Column:
+    """Return the key of the member that a card's name makes. Members are not trimmed."""
+    return member_key(F.lower(kind))
 
 
-def books(silver: DataFrame) -> DataFrame:
-    """Return the title and names on each product's best-ranked card in each snapshot."""
-    return best_ranked(silver, [*SNAPSHOT, "id_producto"], ["titulo", *NAME_KINDS])
+def sought_key(kind: str) -> Column:
+    """Return the key of the member that a card's book refers to, which is that of its trimmed name."""
+    return member_key(normalized(kind))
 
 
-def with_member_key(rows: DataFrame, silver: DataFrame, kind: str) -> DataFrame:
-    """Look up the key of each row's author or publisher among the members of its snapshot.
+def books(silver: DataFrame, *columns: str) -> DataFrame:
+    """Return `columns` of each product's best-ranked card in each snapshot, and the keys that it seeks."""
+    sought = {f"id_{kind}": sought_key(kind) for kind in NAME_KINDS}
+    return best_ranked(silver.withColumns(sought), [*SNAPSHOT, "id_producto"], [*columns, *sought])
 
-    The name is trimmed for the lookup but members are not, so a padded name finds a key only if the
-    snapshot also shows it unpadded. A null name finds none.
+
+def look_up(seeking: DataFrame, silver: DataFrame, kind: str) -> DataFrame:
+    """Keep each book's author or publisher key if its snapshot has that member, else make it null.
+
+    A padded name thus finds a key only if the snapshot also shows it unpadded.
     """
-    members = silver.select(*SNAPSHOT, F.lower(kind).alias("name_key")).distinct()
-    keyed = members.withColumn(f"id_{kind}", member_key("name_key"))
-    return (
-        rows.withColumn("name_key", normalized(kind))
-        .join(keyed.hint("shuffle_hash"), [*SNAPSHOT, "name_key"], "left")
-        .drop("name_key")
-    )
+    key = f"id_{kind}"
+    members = silver.select(*SNAPSHOT, shown_key(kind).alias(key)).distinct().withColumn("found", F.col(key))
+    matched = seeking.join(members.hint("shuffle_hash"), [*SNAPSHOT, key], "left")
+    return matched.drop(key).withColumnRenamed("found", key)
 
 
 def book_columns() -> list[Column]:
@@ -55,9 +61,9 @@ def book_columns() -> list[Column]:
 
 def book_dimension(silver: DataFrame) -> DataFrame:
     """Build the book dimension, with the keys of each book's author and publisher."""
-    keyed = books(silver)
+    keyed = books(silver, "titulo")
     for kind in NAME_KINDS:
-        keyed = with_member_key(keyed, silver, kind)
+        keyed = look_up(keyed, silver, kind)
     return keyed.select(*SNAPSHOT, *book_columns(), "id_autor", "id_editorial")
 
 

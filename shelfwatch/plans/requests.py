@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import day_parts
+from shelfwatch.operators.cards import count_cards
 from shelfwatch.plans.layers import run_bronze, run_gold, run_silver
 from shelfwatch.runtime import in_parallel
-from shelfwatch.schemas import CARD, FETCH, SNAPSHOT
+from shelfwatch.schemas import FETCH, SNAPSHOT
 from shelfwatch.sources.lake import STAGES, Lake
 from shelfwatch.sources.tables import read_tables
 
@@ -33,16 +34,15 @@ def requested_input(requests: DataFrame, stage: str, available: DataFrame) -> Da
 
 def reconcile_requests(requests: DataFrame, inputs: Mapping[str, DataFrame]) -> DataFrame:
     """Before running anything, find requests without input and input that no request will pick up."""
-    sightings = requests.where(F.col("stage").isin(*STAGES) & F.col("run_id").isNotNull()).select(
-        *_WORK, F.lit(True).alias("is_request")
-    )
-    for stage in STAGES:
-        rows = inputs[stage].select(FETCH if stage == "bronze" else CARD).distinct()
-        sightings = sightings.union(rows.select(F.lit(stage), *SNAPSHOT, F.lit(False)))
 
-    counts = sightings.groupBy(_WORK).agg(
-        F.count_if("is_request").alias("requests"), F.count_if(~F.col("is_request")).alias("input_rows")
-    )
+    def sizes(stage: str) -> DataFrame:
+        if stage == "bronze":
+            return inputs[stage].select(FETCH).distinct().groupBy(SNAPSHOT).count()
+        return count_cards(inputs[stage], SNAPSHOT)
+
+    present = reduce(DataFrame.union, (sizes(stage).select(F.lit(stage), "*") for stage in STAGES))
+    asked = requests.where(F.col("stage").isin(*STAGES) & F.col("run_id").isNotNull()).groupBy(_WORK).count()
+    counts = asked.toDF(*_WORK, "requests").join(present.toDF(*_WORK, "input_rows"), _WORK, "full").fillna(0)
     finding = F.when(F.col("input_rows") == 0, "missing_input").when(F.col("requests") == 0, "never_requested")
     return counts.select(*_WORK, finding.alias("finding"), "requests", "input_rows").dropna(subset="finding")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.fields import NOT_AVAILABLE, is_recognised
 from shelfwatch.functions.text import trimmed
-from shelfwatch.operators.cards import distinct_cards
+from shelfwatch.operators.cards import count_cards, distinct_cards
 from shelfwatch.schemas import SNAPSHOT
 
 DEFAULTS = {
@@ -21,12 +21,8 @@ DEFAULTS = {
 
 def default_rates(silver: DataFrame) -> DataFrame:
     """Count per day and field the cards with the default, and the snapshots with nothing else."""
-    flags = [F.col(name).eqNullSafe(default).alias(name) for name, default in DEFAULTS.items()]
-    snapshots = (
-        distinct_cards(silver, "fecha_ingesta", *flags)
-        .groupBy(*SNAPSHOT, "fecha_ingesta")
-        .agg(F.count("*").alias("cards"), *(F.count_if(name).alias(name) for name in DEFAULTS))
-    )
+    defaulted = {name: F.col(name).eqNullSafe(default) for name, default in DEFAULTS.items()}
+    snapshots = count_cards(silver, [*SNAPSHOT, "fecha_ingesta"], **defaulted)
     return (
         snapshots.unpivot(["fecha_ingesta", "cards"], list(DEFAULTS), "field", "defaulted")
         .groupBy("fecha_ingesta", "field")

@@ -1,14 +1,13 @@
 """Audit stored snapshots: their rows, their star, the days without one and the cached ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.keys import member_key
-from shelfwatch.functions.text import normalized
-from shelfwatch.operators.cards import distinct_cards
+from shelfwatch.operators.cards import best_ranked
 from shelfwatch.operators.charts import by_date
 from shelfwatch.operators.ordered import with_previous, with_running_total
-from shelfwatch.operators.star import NAME_KINDS, books
+from shelfwatch.operators.star import NAME_KINDS, shown_key, sought_key
 from shelfwatch.runtime import checkpointed
 from shelfwatch.schemas import CARD, CHART, SNAPSHOT
 
@@ -60,19 +59,26 @@ def require_distinct_keys(members: DataFrame) -> None:
 
 def star_integrity(silver: DataFrame) -> DataFrame:
     """Count each snapshot's books without a member and members without a book. Fails on a key collision."""
-    members = silver.unpivot(SNAPSHOT, list(NAME_KINDS), "kind", "name")
-    names = members.select("kind", "name").distinct().select("kind", F.lower("name").alias("name_key")).distinct()
-    require_distinct_keys(names.withColumn("key", member_key("name_key")))
-
-    shown = members.select(*SNAPSHOT, "kind", F.lower("name").alias("name_key"), F.lit(0).alias("books"))
-    wanted = books(silver).unpivot(SNAPSHOT, list(NAME_KINDS), "kind", "name")
-    uses = (
-        shown.union(wanted.select(*SNAPSHOT, "kind", normalized("name"), F.lit(1)))
-        .groupBy(*SNAPSHOT, "kind", "name_key")
-        .agg(F.sum("books").alias("books"), F.bool_or(F.col("books") == 0).alias("is_member"))
+    spellings = silver.select(*NAME_KINDS).distinct().unpivot([], list(NAME_KINDS), "kind", "name")
+    names = spellings.select("kind", F.lower("name").alias("name_key")).distinct()
+    require_distinct_keys(names.withColumn("key", member_key(F.col("name_key"))))
+
+    keys = [F.struct(shown_key(kind).alias("shown"), sought_key(kind).alias("sought")).alias(kind) for kind in NAME_KINDS]
+    # Without its copies a snapshot is one page of cards, so one more shuffle serves all levels below.
+    cards = best_ranked(silver.select(*CARD, "id_producto", *keys), [*SNAPSHOT, "id_producto", *NAME_KINDS])
+    is_book = F.row_number().over(Window.partitionBy(*SNAPSHOT, "id_producto").orderBy("ranking")) == 1
+    mentions = (
+        cards.repartition(*SNAPSHOT)
+        .withColumn("is_book", is_book)
+        .unpivot([*SNAPSHOT, "is_book"], list(NAME_KINDS), "kind", "name")
+        .withColumn("key", F.explode(F.array_distinct(F.array("name.shown", "name.sought"))))
+    )
+    uses = mentions.groupBy(*SNAPSHOT, (F.col("kind") == "autor").alias("is_author"), "key").agg(
+        F.count_if(F.expr("is_book AND key <=> name.sought")).alias("books"),
+        F.bool_or(F.expr("key <=> name.shown")).alias("is_member"),
     )
-    referring, is_member, is_author = F.col("books"), F.col("is_member"), F.col("kind") == "autor"
-    unmatched = ~(is_member & (referring > 0) & F.col("name_key").isNotNull())
+    referring, is_member, is_author = F.col("books"), F.col("is_member"), F.col("is_author")
+    unmatched = ~(is_member & (referring > 0) & F.col("key").isNotNull())
     return uses.groupBy(SNAPSHOT).agg(
         F.sum(F.when(is_author, referring).otherwise(0)).alias("books"),
         F.sum(F.when(unmatched & is_author, referring).otherwise(0)).alias("books_without_autor"),
@@ -103,25 +109,29 @@ def missed_runs(lists: DataFrame, silver: DataFrame) -> DataFrame:
 def stale_series(silver: DataFrame) -> DataFrame:
     """List each series of a list's consecutive snapshots with the same products, positions and prices.
 
-    Checksums nominate the snapshots that may repeat the one before, and only those are compared card
-    by card. A list can have any number of runs, so its runs are ordered hour by hour.
+    The lowest and highest hash of its cards, which no copy changes, nominate a snapshot that may repeat
+    the one before, and only those are compared card by card. A list can have any number of runs, so
+    its runs are ordered hour by hour.
     """
     content = ["ranking", "id_producto", "precio_final"]
-    hour = F.substring("run_id", 1, _RUN_HOUR)
-    cards = distinct_cards(silver, "id_producto", "precio_final")
-    snapshots = cards.groupBy(SNAPSHOT).agg(F.count("*").alias("cards"), F.bit_xor(F.xxhash64(*content)).alias("sum"))
-
-    suspects = (
-        with_previous(checkpointed(snapshots), ["list_id"], F.struct("run_id", "cards", "sum"), hour)
-        .where("cards = previous.cards AND sum = previous.sum")
-        .select(*SNAPSHOT, "cards", F.col("previous.run_id").alias("repeated"))
+    hour, hashed = F.substring("run_id", 1, _RUN_HOUR), F.xxhash64(*content)
+    snapshots = checkpointed(silver.groupBy(SNAPSHOT).agg(F.min(hashed).alias("low"), F.max(hashed).alias("high")))
+
+    both_runs = F.explode(F.array("previous.run_id", "run_id")).alias("side")
+    suspects = checkpointed(
+        with_previous(snapshots, ["list_id"], F.struct("run_id", "low", "high"), hour)
+        .where("low = previous.low AND high = previous.high")
+        .select(*SNAPSHOT, F.col("previous.run_id").alias("repeated"), both_runs)
     )
+    is_later = F.col("side") == F.col("run_id")
     repeats = checkpointed(
-        suspects.join(cards, SNAPSHOT)
-        .join(cards.withColumnRenamed("run_id", "repeated"), ["list_id", "repeated", *content], "left_semi")
-        .groupBy(*SNAPSHOT, "cards", "repeated")
-        .count()
-        .where("count = cards")
+        silver.withColumnRenamed("run_id", "side")
+        .join(suspects, ["list_id", "side"])
+        .groupBy(*SNAPSHOT, "repeated", *content)
+        .agg((F.bool_or(is_later) & F.bool_or(~is_later)).alias("in_both"))
+        .groupBy(*SNAPSHOT, "repeated")
+        .agg(F.bool_and("in_both").alias("is_equal"), F.count("*").alias("cards"))
+        .where("is_equal")
     )
 
     chained = with_previous(repeats, ["list_id"], F.col("run_id"), hour)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.text import trimmed
 from shelfwatch.functions.times import week_start
 from shelfwatch.operators.charts import by_date, chart_rows, charts
+from shelfwatch.runtime import checkpointed
 
 
 def rank_movement(silver: DataFrame) -> DataFrame:
@@ -71,36 +72,46 @@ def streaks(silver: DataFrame) -> DataFrame:
 
 def careers(silver: DataFrame) -> DataFrame:
     """Sum up each book's chart rows over all lists, under the title that it had last."""
-    rows = chart_rows(silver, "titulo")
-    daily = rows.groupBy("id_producto", "fecha_ingesta").agg(
-        F.min_by("titulo", "list_id").alias("titulo"),
-        F.min("ranking").alias("best"),
-        F.sum(F.col("ranking").cast("double")).alias("ranking_sum"),
-        F.count("*").alias("rows"),
-        F.count_if(F.col("ranking") == 1).alias("number_ones"),
+    ranking, day = F.col("ranking"), F.unix_date("fecha_ingesta")
+    # A book stays on a list for days, so this level is small. It holds 64 days as the bits of one number.
+    stays = checkpointed(
+        chart_rows(silver, "titulo")
+        .groupBy("id_producto", "list_id", F.shiftright(day, 6).alias("period"))
+        .agg(
+            F.bit_or(F.expr("shiftleft(1L, unix_date(fecha_ingesta) & 63)")).alias("days"),
+            F.min("fecha_ingesta").alias("first_date"),
+            F.max(F.struct("fecha_ingesta", F.bitwise_not("list_id"), "titulo")).alias("last"),
+            F.min(F.struct(ranking, "fecha_ingesta")).alias("peak"),
+            F.sum(ranking.cast("double")).alias("ranking_sum"),
+            F.count("*").alias("rows"),
+            F.count_if(ranking == 1).alias("number_ones"),
+        )
     )
-    overall = daily.groupBy("id_producto").agg(
-        trimmed(F.max_by("titulo", "fecha_ingesta")).alias("titulo"),
-        F.min("fecha_ingesta").alias("first_date"),
-        F.max("fecha_ingesta").alias("last_date"),
-        F.count("*").alias("days_listed"),
-        F.min("best").alias("best_ranking"),
-        F.min(F.struct("best", "fecha_ingesta")).fecha_ingesta.alias("peak_date"),
+    periods = stays.groupBy("id_producto", "period").agg(F.bit_count(F.bit_or("days")).alias("days"))
+    days = periods.groupBy("id_producto").agg(F.sum("days").alias("days_listed"))
+    lists = stays.groupBy("id_producto").agg(F.count_distinct("list_id").alias("lists"))
+    overall = stays.groupBy("id_producto").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last").alias("last"),
+        F.min("peak").alias("peak"),
         (F.sum("ranking_sum") / F.sum("rows")).alias("mean_ranking"),
         F.sum("number_ones").alias("number_ones"),
     )
-    reach = rows.groupBy("id_producto").agg(F.count_distinct("list_id").alias("lists"))
-    return overall.join(reach, "id_producto").select(
-        "id_producto",
-        "titulo",
-        "first_date",
-        "last_date",
-        "days_listed",
-        "lists",
-        "best_ranking",
-        "peak_date",
-        "mean_ranking",
-        "number_ones",
+    return (
+        overall.join(days, "id_producto")
+        .join(lists, "id_producto")
+        .select(
+            "id_producto",
+            trimmed("last.titulo").alias("titulo"),
+            "first_date",
+            F.col("last.fecha_ingesta").alias("last_date"),
+            "days_listed",
+            "lists",
+            F.col("peak.ranking").alias("best_ranking"),
+            F.col("peak.fecha_ingesta").alias("peak_date"),
+            "mean_ranking",
+            "number_ones",
+        )
     )
 
 

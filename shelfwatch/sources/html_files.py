@@ -4,6 +4,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Left alone, Spark would start a task and a Python exchange for every few dozen small files.
+FILES_PER_TASK = 2000
 _FILE_NAME = r"/(?:(-?[0-9]+)_)?([^/]*)\.html\z"
 
 
@@ -17,11 +19,13 @@ def read_html_files(spark: SparkSession, folder: str, attempt: int = 1) -> DataF
     Misnamed and empty files are kept, so that the Bronze checks refuse and record them.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.html", recursiveFileLookup=True)
+    paths = pa.array(files.inputFiles(), pa.string())
+    tasks = max(spark.sparkContext.defaultParallelism, len(paths) // FILES_PER_TASK)
     filled = files.select(_address(F.col("_metadata.file_path")), F.col("content").cast("string").alias("html"))
+    filled = filled.coalesce(tasks)
     # Spark lists empty files but never scans them, so they are taken from its listing.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(_address(F.col("path")), F.lit("").alias("html")).join(filled, "url", "left_anti")
-    return filled.unionByName(empty).select(
+    listed = spark.createDataFrame(pa.table({"path": paths})).select(_address(F.col("path")), F.lit("").alias("html"))
+    return filled.unionByName(listed.join(filled, "url", "left_anti")).select(
         F.regexp_extract("url", _FILE_NAME, 1).try_cast("long").alias("list_id"),
         F.regexp_extract("url", _FILE_NAME, 2).alias("run_id"),
         F.lit(attempt).alias("attempt"),

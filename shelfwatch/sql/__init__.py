@@ -9,6 +9,9 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
+# DuckDB hashes names differently, so a statement tells only which values of these columns are equal.
+KEY_COLUMNS = ("id_autor", "id_editorial", "member_id")
+
 _SHARED = Path(__file__).parent
 
 

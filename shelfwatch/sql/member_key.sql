@@ -1,2 +1 @@
-((('0x' || substr(md5(name_key), 1, 16))::UBIGINT::HUGEINT + 9223372036854775808)
- % 18446744073709551616 - 9223372036854775808)::BIGINT
+(hash(name_key) >> 1)::BIGINT

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import fields, text, times
-from shelfwatch.functions.keys import member_key
 from shelfwatch.operators import gates, star
 from shelfwatch.operators.cards import best_ranked, bronze_cards, winning_fetches
 from shelfwatch.operators.extract import CARD_LAYOUT, Layout, extract_records
@@ -183,7 +182,7 @@ def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of each card's author."""
-    return _per_card(spark, data_dir, "autor", lambda name: member_key(F.lower(name)))
+    return read_table(spark, data_dir, "silver_cards").select(*CARD, "autor", star.shown_key("autor").alias("id_autor"))
 
 
 def parse_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,12 +242,13 @@ def derive_and_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card whose spelling stands for each author of each snapshot."""
-    return star.name_members(read_table(spark, data_dir, "silver_cards"), "autor")
+    return star.name_members(read_table(spark, data_dir, "silver_cards"), "autor").drop("key")
 
 
 def distinct_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card that stands for each product of each snapshot."""
-    return star.books(read_table(spark, data_dir, "silver_cards"))
+    silver = read_table(spark, data_dir, "silver_cards")
+    return best_ranked(silver, [*SNAPSHOT, "id_producto"], ["titulo", "autor", "editorial"])
 
 
 def distinct_by_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +292,7 @@ def _page_gate(spark: SparkSession, data_dir: str, gate: str) -> DataFrame:
 
 
 def _lookup(silver: DataFrame, kind: str) -> DataFrame:
-    return star.with_member_key(star.books(silver), silver, kind).select(*SNAPSHOT, "id_producto", kind, f"id_{kind}")
+    return star.look_up(star.books(silver, kind), silver, kind).select(*SNAPSHOT, "id_producto", kind, f"id_{kind}")
 
 
 def _folder_sizes(table: PartitionedTable) -> DataFrame:

@@ -1,3 +1,3 @@
-SELECT list_id, run_id, lower(autor) AS name_key, ranking, autor
+SELECT list_id, run_id, ranking, autor
 FROM silver_cards
-QUALIFY row_number() OVER (PARTITION BY list_id, run_id, name_key ORDER BY ranking) = 1
+QUALIFY row_number() OVER (PARTITION BY list_id, run_id, lower(autor) ORDER BY ranking) = 1

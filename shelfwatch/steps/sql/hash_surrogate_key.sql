@@ -1,2 +1,2 @@
-SELECT list_id, run_id, ranking, autor AS raw, {{member_key}} AS parsed
-FROM (SELECT *, lower(autor) AS name_key FROM bronze_cards)
+SELECT list_id, run_id, ranking, autor, {{member_key}} AS id_autor
+FROM (SELECT *, lower(autor) AS name_key FROM silver_cards)

@@ -7,7 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from shelfwatch.schemas import INPUT_TABLES
-from shelfwatch.sql import expand
+from shelfwatch.sql import KEY_COLUMNS, expand
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -37,12 +37,22 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    """Check column names, their order and types, and all rows."""
+    """Check column names, their order and types, and all rows. Keys must be equal wherever they are in SQL."""
     with connect(data_dir) as connection:
         expected = connection.sql(expand(statement))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types)), f"{frame.dtypes} != {expected.columns} {types}"
-        assert_same_rows(frame.collect(), expected.fetchall())
+        keys = [position for position, name in enumerate(frame.columns) if name in KEY_COLUMNS]
+        assert_same_rows(_renumbered(frame.collect(), keys), _renumbered(expected.fetchall(), keys))
+
+
+def _renumbered(table: list[tuple], keys: list[int]) -> list[tuple]:
+    """Move the key columns to the end and number their values by first appearance, keeping nulls."""
+    if not keys:
+        return table
+    moved = _in_order([*(v for i, v in enumerate(row) if i not in keys), *(row[i] for i in keys)] for row in table)
+    numbers = {None: None}
+    return [(*row[: -len(keys)], *(numbers.setdefault(k, len(numbers)) for k in row[-len(keys) :])) for row in moved]
 
 
 def _in_order(unsorted: Iterable[tuple]) -> list[tuple]:

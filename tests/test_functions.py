@@ -53,7 +53,8 @@ CASES = {
     text.trimmed: {"　\n a  b \u0085": "a  b", "​a": "​a", " à ": "à", "\t": "", None: None},
     text.folded: {" ÑÚÑEZ,  José-2 ": "nunez jose 2", "¿?": "", "Straße": "straße", None: None},
     text.trigrams: {"ab": [], "aaaa": ["aaa"], "a\n\U0001f4dab": ["a\n\U0001f4da", "\n\U0001f4dab"]},
-    member_key: {"": 0xD41D8CD98F00B204 - 2**64, "a": 0x0CC175B9C0F1B6A8, None: -1},
+    # Stored lakes depend on these values staying the same.
+    member_key: {"": -7444071767201028348, "ana pérez": 8659866044879346339, None: None},
 }
 
 
