@@ -1,6 +1,6 @@
 """The book catalogue, the history of each book's description, and what a reload changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import normalized, trimmed
@@ -19,6 +19,14 @@ VERSIONS = schema(
 _DESCRIPTION = {"titulo": "titulo_libro", "autor": "nombre_autor", "editorial": "nombre_editorial"}
 
 
+def open_catalogue(spark: SparkSession, path: str, master: DataFrame | None = None) -> VersionedTable:
+    """Open the stored catalogue. If there is none yet, the books of `master` become its first version."""
+    table = VersionedTable(spark, path, CATALOGUE)
+    if master is not None and not table.current_path():
+        table.publish(master.withColumn("action", F.lit("inserted")))
+    return table
+
+
 def merged_catalogue(catalogue: DataFrame, silver: DataFrame) -> DataFrame:
     """Add Silver's new books, and take over the texts of those it saw later than the catalogue did."""
     seen = silver.groupBy(F.col("id_producto").alias("id_libro")).agg(
@@ -72,6 +80,13 @@ def book_versions(silver: DataFrame) -> DataFrame:
     )
 
 
+def publish_book_versions(silver: DataFrame, path: str) -> VersionedTable:
+    """Store the versions of all Silver history in place of the table's earlier state."""
+    table = VersionedTable(silver.sparkSession, path, VERSIONS)
+    table.publish(book_versions(silver))
+    return table
+
+
 def reload_changes(stored: DataFrame, reloads: DataFrame) -> DataFrame:
     """List the products that each reloaded snapshot gains, loses or shows with other values."""
     key = [*SNAPSHOT, "id_producto"]

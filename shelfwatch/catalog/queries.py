@@ -7,7 +7,6 @@ from shelfwatch.catalog import books
 from shelfwatch.catalog.names import NameDimensions
 from shelfwatch.runtime import new_folder
 from shelfwatch.sources.tables import read_table, read_tables
-from shelfwatch.sources.versioned import VersionedTable
 
 
 def conformed_name_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,17 +22,15 @@ def conformed_name_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept catalogue, after the books seen in Silver were merged into it."""
     master, silver = read_tables(spark, data_dir, "book_master", "silver_cards")
-    table = VersionedTable(spark, new_folder(spark, "catalogue"), books.CATALOGUE)
-    table.publish(master.withColumn("action", F.lit("inserted")))
+    table = books.open_catalogue(spark, new_folder(spark, "catalogue"), master)
     books.upsert_catalogue(table, silver)
     return table.read()
 
 
 def book_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each product's title, author and publisher."""
-    table = VersionedTable(spark, new_folder(spark, "book-versions"), books.VERSIONS)
-    table.publish(books.book_versions(read_table(spark, data_dir, "silver_cards")))
-    return table.read()
+    silver = read_table(spark, data_dir, "silver_cards")
+    return books.publish_book_versions(silver, new_folder(spark, "book-versions")).read()
 
 
 def reload_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

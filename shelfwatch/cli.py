@@ -4,159 +4,235 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shelfwatch import schemas
-from shelfwatch.operators.gates import MissingRunsError
+from shelfwatch.catalog.books import publish_book_versions
+from shelfwatch.catalog.refresh import refresh_catalog
+from shelfwatch.operators.gates import MissingRunsError, select_runs
 from shelfwatch.plans import daily, imports, layers
+from shelfwatch.plans.repair import run_repair
 from shelfwatch.plans.requests import serve_requests, stage_inputs
 from shelfwatch.queries import all_queries
+from shelfwatch.reports.chart_fact import publish_chart_fact
 from shelfwatch.runtime import build_session
+from shelfwatch.schemas import BOOK_MASTER, BRONZE, PAGE_SNAPSHOTS, RANKING_LISTS, RUN_REQUESTS, SILVER
 from shelfwatch.sources.lake import Lake
 from shelfwatch.sources.tables import read_table
 from shelfwatch.streaming.arrivals import read_arrivals
+from shelfwatch.streaming.fetches import FailureWindows, RequestAnswers
 from shelfwatch.streaming.layers import stream_bronze_cards, stream_pages
-
-_LAYER_JOBS = {
-    "bronze": (layers.run_bronze, schemas.PAGE_SNAPSHOTS),
-    "silver": (layers.run_silver, schemas.BRONZE),
-    "gold": (layers.run_gold, schemas.SILVER),
-}
-_RUN_FILE_IMPORTS = {"import-bronze": imports.import_bronze_files, "import-silver": imports.import_silver_files}
-_STREAMS = {
-    "stream-pages": (stream_pages, schemas.PAGE_SNAPSHOTS),
-    "stream-bronze": (stream_bronze_cards, schemas.BRONZE),
+from shelfwatch.streaming.serving import CurrentCharts, PriceRecords
+
+_ARGUMENTS = {
+    "pages": dict(help="Parquet file or folder of saved fetches"),
+    "bronze": dict(help="Parquet file or folder of Bronze cards"),
+    "silver": dict(help="Parquet file or folder of Silver cards"),
+    "lists": dict(help="Parquet file or folder of the register of lists"),
+    "requests": dict(help="folder of run requests"),
+    "files": dict(help="folder to import; it is only read"),
+    "tables": dict(help="folder of input tables"),
+    "lake": dict(help="root folder of the lake"),
+    "target": dict(help="folder of the job's own tables"),
+    "name": dict(choices=all_queries(), metavar="name", help="see the command 'queries'"),
+    "--runs": dict(nargs="+", metavar="RUN_ID", help="only these runs (default: all)"),
+    "--shards": dict(type=int, help="number of shard folders; fixed on first use"),
+    "--stop-after": dict(choices=daily.STEPS, default=daily.STEPS[-1], help="last step to do"),
+    "--retry-delay": dict(type=float, default=daily.RETRY_DELAY_SECONDS, help="seconds before a step's retry"),
+    "--attempt": dict(type=int, default=1, help="attempt that the files count as (default: 1)"),
+    "--list-id": dict(type=int, default=1, help="list of files without that column (default: 1)"),
+    "--master": dict(help="hand-kept catalogue to start from"),
+    "--dates": dict(nargs="+", type=date.fromisoformat, help="only these dates (default: all)"),
+    "--every": dict(help="go on at an interval such as '10 minutes' (default: end when caught up)"),
+    "--files-per-batch": dict(type=int, help="largest number of files in one batch"),
+    "--output": dict(help="new folder for the whole result (default: show its first rows)"),
 }
+_STREAM = ("--every", "--files-per-batch")
+
+_PARSER = ArgumentParser(prog="shelfwatch", description="Build and query a lake of bestseller rankings.")
+_COMMANDS = _PARSER.add_subparsers(required=True, metavar="COMMAND")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfwatch").setLevel(logging.INFO)
-    options = _parser().parse_args(arguments)
+    options = _PARSER.parse_args(arguments)
     try:
-        report = options.run(options)
+        result = options.run(options)
     except MissingRunsError as error:
         raise SystemExit(str(error)) from error
-    if report is not None:
-        print(json.dumps(_plain(report), indent=2))
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="shelfwatch", description="Build and query a lake of bestseller rankings.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def command(name: str, run: Callable, described_by: Callable) -> ArgumentParser:
-        subparser = commands.add_parser(name, help=_summary(described_by), description=described_by.__doc__)
-        subparser.set_defaults(run=run)
-        return subparser
-
-    def job(name: str, run: Callable, described_by: Callable, takes_runs: bool = False) -> ArgumentParser:
-        subparser = command(name, run, described_by)
-        subparser.add_argument("input", help="file or folder to read")
-        subparser.add_argument("lake", help="root folder of the lake")
-        subparser.add_argument("--shards", type=int, help="folders per day in a new lake (default: 1)")
-        if takes_runs:
-            subparser.add_argument("--runs", nargs="+", metavar="RUN_ID", help="only these runs (default: all)")
-        return subparser
-
-    chain = job("daily", _daily, daily.run_daily, takes_runs=True)
-    chain.add_argument("--stop-after", choices=daily.STEPS, default=daily.STEPS[-1], help="last step to do")
-    chain.add_argument("--retry-delay", type=float, default=daily.RETRY_DELAY_SECONDS, help="in seconds")
-    for name, (run_layer, _) in _LAYER_JOBS.items():
-        job(name, _layer, run_layer, takes_runs=True)
-    job("reload", _reload, _reload)
-    job("requests", _requests, _requests).add_argument("--output", help="new folder for the outcomes")
-
-    job("import-html", _import_html, imports.import_html_files).add_argument(
-        "--attempt", type=int, default=1, help="attempt that the files count as (default: 1)"
-    )
-    for name, run_import in _RUN_FILE_IMPORTS.items():
-        job(name, _import_run_files, run_import).add_argument(
-            "--list-id", type=int, default=1, help="list of files without that column (default: 1)"
-        )
-    for name, (start, _) in _STREAMS.items():
-        stream = job(name, _stream, start)
-        stream.add_argument("--every", help="go on at an interval such as '10 minutes' (default: end when done)")
-        stream.add_argument("--files-per-batch", type=int, help="largest number of files in one batch")
-
-    query = command("query", _query, _query)
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command 'queries'")
-    query.add_argument("tables", help="folder of input tables")
-    query.add_argument("--output", help="new folder for the whole result (default: show its first rows)")
-    command("queries", _list_queries, _list_queries)
-    return parser
-
-
-def _daily(options: Namespace) -> dict:
-    pages = _read(options.input, schemas.PAGE_SNAPSHOTS)
-    return daily.run_daily(
-        pages, _lake(options), options.runs, stop_after=options.stop_after, retry_delay=options.retry_delay
-    )
-
-
-def _layer(options: Namespace) -> layers.Written | dict:
-    run_layer, columns = _LAYER_JOBS[options.command]
-    return run_layer(_read(options.input, columns), _lake(options), options.runs)
-
-
-def _reload(options: Namespace) -> dict:
+
+    if getattr(options, "output", None):
+        result.write.parquet(options.output, compression="zstd")
+    elif isinstance(result, DataFrame):
+        result.show()
+    elif result is not None:
+        print(json.dumps(_plain(result), indent=2))
+
+
+def _command(name: str, *arguments: str) -> Callable:
+    def register(run: Callable) -> Callable:
+        parser = _COMMANDS.add_parser(name, help=run.__doc__, description=run.__doc__)
+        parser.set_defaults(run=run)
+        for argument in arguments:
+            parser.add_argument(argument, **_ARGUMENTS[argument])
+        return run
+
+    return register
+
+
+@_command("daily", "pages", "lake", "--runs", "--shards", "--stop-after", "--retry-delay")
+def _daily(given: Namespace) -> dict:
+    """Carry pages through Bronze, Silver and Gold, or finish a job that stopped."""
+    pages = _read(given.pages, PAGE_SNAPSHOTS)
+    return daily.run_daily(pages, _lake(given), given.runs, stop_after=given.stop_after, retry_delay=given.retry_delay)
+
+
+@_command("bronze", "pages", "lake", "--runs", "--shards")
+def _bronze(given: Namespace) -> layers.Written:
+    """Check pages and store their raw cards."""
+    return layers.run_bronze(_read(given.pages, PAGE_SNAPSHOTS), _lake(given), given.runs)
+
+
+@_command("silver", "bronze", "lake", "--runs", "--shards")
+def _silver(given: Namespace) -> layers.Written:
+    """Parse Bronze cards and store them typed."""
+    return layers.run_silver(_read(given.bronze, BRONZE), _lake(given), given.runs)
+
+
+@_command("gold", "silver", "lake", "--runs", "--shards")
+def _gold(given: Namespace) -> dict:
+    """Build and store the star of each Silver snapshot."""
+    return layers.run_gold(_read(given.silver, SILVER), _lake(given), given.runs)
+
+
+@_command("reload", "silver", "lake", "--shards")
+def _reload(given: Namespace) -> dict:
     """Load redone Silver snapshots and rebuild their Gold."""
-    silver, lake = _read(options.input, schemas.SILVER), _lake(options)
-    return {"silver": layers.load_silver(silver, lake), **layers.run_gold(silver, lake)}
+    silver, lake = _read(given.silver, SILVER), _lake(given)
+    return {"silver": layers.load_silver(silver, lake)} | layers.run_gold(silver, lake)
+
+
+@_command("requests", "tables", "lake", "--shards", "--output")
+def _requests(given: Namespace) -> DataFrame:
+    """Serve requests to run single stages, and give each one's outcome."""
+    lake = _lake(given)
+    requests = read_table(lake.spark, given.tables, "run_requests")
+    return serve_requests(requests, stage_inputs(lake.spark, given.tables), lake)
+
 
+@_command("repair", "pages", "lake", "--runs", "--output")
+def _repair(given: Namespace) -> DataFrame:
+    """Recover snapshots after a shop's redesign, and give the selectors that were learned."""
+    return run_repair(select_runs(_read(given.pages, PAGE_SNAPSHOTS), given.runs), _lake(given)).selectors
 
-def _requests(options: Namespace) -> None:
-    """Serve the run_requests in a folder of input tables."""
-    lake = _lake(options)
-    requests = read_table(lake.spark, options.input, "run_requests")
-    _deliver(serve_requests(requests, stage_inputs(lake.spark, options.input), lake), options.output)
 
+@_command("import-html", "files", "lake", "--shards", "--attempt")
+def _import_html(given: Namespace) -> layers.Written:
+    """Load saved <list_id>_<run_id>.html files into Bronze."""
+    return imports.import_html_files(given.files, _lake(given), given.attempt)
 
-def _import_html(options: Namespace) -> layers.Written:
-    return imports.import_html_files(options.input, _lake(options), options.attempt)
 
+@_command("import-bronze", "files", "lake", "--shards", "--list-id")
+def _import_bronze(given: Namespace) -> layers.Written:
+    """Parse old Bronze files named data_<run_id>.parquet into Silver."""
+    return imports.import_bronze_files(given.files, _lake(given), given.list_id)
 
-def _import_run_files(options: Namespace) -> layers.Written:
-    return _RUN_FILE_IMPORTS[options.command](options.input, _lake(options), options.list_id)
 
+@_command("import-silver", "files", "lake", "--shards", "--list-id")
+def _import_silver(given: Namespace) -> layers.Written:
+    """Compact old Silver files named data_<run_id>.parquet into Silver."""
+    return imports.import_silver_files(given.files, _lake(given), given.list_id)
 
-def _stream(options: Namespace) -> None:
-    (start, columns), lake = _STREAMS[options.command], _lake(options)
-    arrivals = read_arrivals(lake.spark, options.input, columns, options.files_per_batch)
-    start(arrivals, lake, f"{lake.folder.path}/_progress/{options.command}", options.every).awaitTermination()
 
+@_command("catalog", "silver", "target", "--runs", "--master")
+def _catalog(given: Namespace) -> dict:
+    """Merge Silver cards into the book catalogue and the lasting name dimensions."""
+    master = _read(given.master, BOOK_MASTER) if given.master else None
+    return refresh_catalog(select_runs(_read(given.silver, SILVER), given.runs), given.target, master)
 
-def _query(options: Namespace) -> None:
+
+@_command("book-versions", "silver", "target")
+def _book_versions(given: Namespace) -> str:
+    """Rebuild the history of each book's title, author and publisher."""
+    return publish_book_versions(_read(given.silver, SILVER), given.target).current_path()
+
+
+@_command("chart-fact", "silver", "lists", "target", "--dates")
+def _chart_fact(given: Namespace) -> str:
+    """Publish one ranking per list and day, with prices and formats."""
+    publish_chart_fact(_read(given.silver, SILVER), _read(given.lists, RANKING_LISTS), given.target, given.dates)
+    return given.target
+
+
+@_command("stream-pages", "pages", "lake", "--shards", *_STREAM)
+def _stream_pages(given: Namespace) -> None:
+    """Carry arriving pages through all layers."""
+    pages = _arrivals(given.pages, PAGE_SNAPSHOTS, given)
+    stream_pages(pages, _lake(given), f"{given.lake}/_progress/pages", given.every).awaitTermination()
+
+
+@_command("stream-bronze", "bronze", "lake", "--shards", *_STREAM)
+def _stream_bronze(given: Namespace) -> None:
+    """Parse arriving Bronze cards into Silver."""
+    bronze = _arrivals(given.bronze, BRONZE, given)
+    stream_bronze_cards(bronze, _lake(given), f"{given.lake}/_progress/bronze", given.every).awaitTermination()
+
+
+@_command("stream-charts", "silver", "target", "--shards", *_STREAM)
+def _stream_charts(given: Namespace) -> None:
+    """Keep each list's newest ranking current."""
+    job = CurrentCharts(build_session(), given.target, given.shards)
+    job.follow(_arrivals(given.silver, SILVER, given), given.every).awaitTermination()
+
+
+@_command("stream-prices", "silver", "target", "--shards", *_STREAM)
+def _stream_prices(given: Namespace) -> None:
+    """Keep each book's lowest and latest price current."""
+    job = PriceRecords(build_session(), given.target, given.shards)
+    job.follow(_arrivals(given.silver, SILVER, given), given.every).awaitTermination()
+
+
+@_command("stream-failures", "pages", "lists", "target", *_STREAM)
+def _stream_failures(given: Namespace) -> None:
+    """Count each shop's failed fetches in sliding hours."""
+    job = FailureWindows(build_session(), given.target, _read(given.lists, RANKING_LISTS))
+    job.follow(_arrivals(given.pages, PAGE_SNAPSHOTS, given), given.every).awaitTermination()
+
+
+@_command("stream-answers", "requests", "pages", "target", *_STREAM)
+def _stream_answers(given: Namespace) -> None:
+    """Match arriving Bronze requests with arriving fetches."""
+    streams = _arrivals(given.requests, RUN_REQUESTS, given), _arrivals(given.pages, PAGE_SNAPSHOTS, given)
+    RequestAnswers(build_session(), given.target).follow(*streams, given.every).awaitTermination()
+
+
+@_command("query", "name", "tables", "--output")
+def _query(given: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
-    _deliver(all_queries()[options.name](build_session(), options.tables), options.output)
+    return all_queries()[given.name](build_session(), given.tables)
 
 
-def _list_queries(_: Namespace) -> None:
+@_command("queries")
+def _queries(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
-        print(f"{name:28} {_summary(query)}")
+        print(f"{name:28} {query.__doc__}")
 
 
-def _lake(options: Namespace) -> Lake:
-    return Lake(build_session(), options.lake, options.shards)
+def _lake(given: Namespace) -> Lake:
+    return Lake(build_session(), given.lake, getattr(given, "shards", None))
 
 
 def _read(path: str, columns: StructType) -> DataFrame:
     return build_session().read.schema(columns).parquet(path)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output, compression="zstd")
-    else:
-        result.show()
-
-
-def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0]
+def _arrivals(folder: str, columns: StructType, given: Namespace) -> DataFrame:
+    return read_arrivals(build_session(), folder, columns, given.files_per_batch)
 
 
 def _plain(report: object) -> object:

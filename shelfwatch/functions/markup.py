@@ -53,6 +53,14 @@ class _Memo(dict):
         return value
 
 
+def _decoded(raw: str) -> str:
+    try:
+        return unescape(raw)
+    except ValueError:
+        # A character reference with thousands of digits, which Python refuses to convert.
+        return unescape(re.sub(r"&#[0-9]{600,};?", "\N{REPLACEMENT CHARACTER}", raw))
+
+
 def _classify(markup: str) -> tuple[int, str, str]:
     if start := _START_TAG.match(markup):
         name = start[1].lower()
@@ -65,14 +73,14 @@ def _classify(markup: str) -> tuple[int, str, str]:
 
 def _attributes(inside_tag: str) -> tuple[dict[str, str], frozenset[str]]:
     values = {
-        name.lower(): unescape(double_quoted or single_quoted or bare)
+        name.lower(): _decoded(double_quoted or single_quoted or bare)
         for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(inside_tag)
     }
     return values, frozenset(values.get("class", "").split())
 
 
 def _text_node(raw: str) -> str:
-    text = unescape(raw)
+    text = _decoded(raw)
     if not text or text.strip(ASCII_WHITE_SPACE):
         return text
     return "\n" if "\n" in text else " "
@@ -135,4 +143,4 @@ class Page:
     def text(self, element: int) -> str:
         """Join and trim all text inside. A blank text node shrinks to one newline or space."""
         nodes = self._text_after[element : self.ends[element]]
-        return (unescape(nodes[0]) if len(nodes) == 1 else "".join(map(_text_node, nodes))).strip(WHITE_SPACE)
+        return (_decoded(nodes[0]) if len(nodes) == 1 else "".join(map(_text_node, nodes))).strip(WHITE_SPACE)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.runtime import cached, checkpointed
+from shelfwatch.runtime import checkpointed
 
 STEPS_PER_SWEEP = 7
 
@@ -30,14 +30,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
 def _solve(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     base = 1 - damping
-    with cached(_transitions(nodes, edges, damping).repartition("node")) as transitions:
-        transitions.count()
-        state = nodes.select("node", F.lit(0.0).alias("score"), F.lit(base).alias("r0"))
-        while True:
-            swept = checkpointed(_sweep(state, transitions))
-            state, low, high, mean = _extrapolate(swept)
-            if mean is None or high - low <= tolerance * (base - high):
-                return state.select("node", (F.col("score") / (mean or 1.0)).alias("score"))
+    transitions = checkpointed(_transitions(nodes, edges, damping))
+    state = nodes.select("node", F.lit(0.0).alias("score"), F.lit(base).alias("r0"))
+    while True:
+        state, low, high, mean = _extrapolate(checkpointed(_sweep(state, transitions)))
+        if mean is None or high - low <= tolerance * (base - high):
+            return state.select("node", (F.col("score") / (mean or 1.0)).alias("score"))
 
 
 def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
@@ -53,7 +51,7 @@ def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFram
 
 
 def _sweep(state: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Add `r1`, `r2` and so on: the residuals after each further step. A step costs one shuffle."""
+    """Add `r1`, `r2` and so on: the residuals after each further step. The edges are shuffled once for all."""
     carried = ["score", "r0"]
     for step in range(1, STEPS_PER_SWEEP + 1):
         state = (

@@ -83,7 +83,7 @@ def similar_texts(texts: DataFrame, threshold: Fraction, crowded: int = CROWDED_
     MinHash bands propose the pairs, which misses under 1% of them, and `similarity` is then computed
     exactly. A crowded bucket, as texts with a long common phrase make, is searched with `similar_sets`.
     """
-    numbered = checkpointed(texts.where(F.length("text") >= 3).withColumn("id", F.monotonically_increasing_id()))
+    numbered = checkpointed(texts.withColumn("id", F.monotonically_increasing_id())).where(F.length("text") >= 3)
     band_keys = F.arrow_udf(_band_keys, ArrayType(LONG))
     placed = checkpointed(spread(numbered).select("id", band_keys("text").alias("buckets")))
     placed = placed.select("id", F.explode("buckets").alias("bucket"))
@@ -94,7 +94,8 @@ def similar_texts(texts: DataFrame, threshold: Fraction, crowded: int = CROWDED_
     many = sharing.where(F.col("count") > crowded)
     if not many.isEmpty():
         members = (
-            many.join(numbered, "id")
+            spread(many)
+            .join(numbered, "id")
             .withColumn("trigram", F.explode(trigrams(F.col("text"))))
             .select(F.struct("bucket", "id").alias("owner"), F.struct("bucket", "trigram").alias("token"))
         )

@@ -50,7 +50,7 @@ def look_up(seeking: DataFrame, silver: DataFrame, kind: str) -> DataFrame:
     """
     key = f"id_{kind}"
     members = silver.select(*SNAPSHOT, shown_key(kind).alias(key)).distinct().withColumn("found", F.col(key))
-    matched = seeking.join(members.hint("shuffle_hash"), [*SNAPSHOT, key], "left")
+    matched = seeking.join(members.hint("merge"), [*SNAPSHOT, key], "left")
     return matched.drop(key).withColumnRenamed("found", key)
 
 
@@ -94,7 +94,7 @@ def join_star(star: dict[str, DataFrame]) -> DataFrame:
     """
     joined = star["fact_ranking"]
     for member in ("libro", *NAME_KINDS):
-        joined = joined.join(star[f"dim_{member}"].hint("shuffle_hash"), [*SNAPSHOT, f"id_{member}"], "left")
+        joined = joined.join(star[f"dim_{member}"].hint("merge"), [*SNAPSHOT, f"id_{member}"], "left")
     return joined.select(
         *SNAPSHOT,
         "id_libro",

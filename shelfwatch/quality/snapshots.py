@@ -20,7 +20,7 @@ class KeyCollisionError(ValueError):
 
 def snapshot_integrity(silver: DataFrame) -> DataFrame:
     """Count each snapshot's repeated rows, lost positions, conflicting products and wrong dates."""
-    off_date = F.date_format("fecha_ingesta", "yyyyMMdd") != F.substring("run_id", 1, 8)
+    off_date = F.replace(F.col("fecha_ingesta").cast("string"), F.lit("-")) != F.substring("run_id", 1, 8)
     described = ["id_producto", "titulo", "autor", "editorial"]
     cards = silver.groupBy(*CARD, *described, "fecha_ingesta").agg(F.count("*").alias("stored_rows"))
     # Without its copies a snapshot is one page of cards, so one more shuffle serves all levels below.

@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,16 @@ PACKAGES = ("plans", "operators", "quality", "catalog", "reports", "matching", "
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def all_queries() -> dict[str, Query]:
-    """Collect the public functions of each package's `queries` module."""
-    modules = (import_module(f"shelfwatch.{package}.queries") for package in PACKAGES)
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """Collect the public functions that a module defines."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """Collect the queries of all packages."""
+    modules = (import_module(f"shelfwatch.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in queries_in(module).items()}

@@ -1,4 +1,4 @@
-"""Look at folders and leave marker files, on any file system that Spark can reach."""
+"""Small folder operations, on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +36,9 @@ class Folder:
     def mark(self, relative: str) -> None:
         """Create an empty file, and the folders above it."""
         self._system.create(self._resolve(relative)).close()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not in use yet."""
+        self._system.mkdirs(self._resolve(target).getParent())
+        if not self._system.rename(self._resolve(source), self._resolve(target)):
+            raise OSError(f"Could not move {source} to {target} in {self.path}.")

@@ -21,8 +21,8 @@ def read_html_files(spark: SparkSession, folder: str, attempt: int = 1) -> DataF
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.html", recursiveFileLookup=True)
     paths = pa.array(files.inputFiles(), pa.string())
     tasks = max(spark.sparkContext.defaultParallelism, len(paths) // FILES_PER_TASK)
-    filled = files.select(_address(F.col("_metadata.file_path")), F.col("content").cast("string").alias("html"))
-    filled = filled.coalesce(tasks)
+    html = F.make_valid_utf8(F.col("content").cast("string")).alias("html")
+    filled = files.select(_address(F.col("_metadata.file_path")), html).coalesce(tasks)
     # Spark lists empty files but never scans them, so they are taken from its listing.
     listed = spark.createDataFrame(pa.table({"path": paths})).select(_address(F.col("path")), F.lit("").alias("html"))
     return filled.unionByName(listed.join(filled, "url", "left_anti")).select(

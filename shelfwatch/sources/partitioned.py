@@ -5,6 +5,7 @@ The files are plain ZSTD Parquet in `name=value` folders, which any engine can r
 one writer at a time.
 """
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -74,14 +75,20 @@ class PartitionedTable:
         return self.spark.read.schema(self._stored).option("basePath", self.path).parquet(*paths)
 
     def overwrite(self, rows: DataFrame, folders: Iterable[str] = ()) -> None:
-        """Make `rows` the whole content of their folders, and leave the rest of `folders` empty."""
+        """Make `rows` the whole content of their folders.
+
+        Any of `folders` that gets no rows leaves the table, and is kept unchanged below `_withdrawn`.
+        """
         old_files = {folder: self._folder.any_data_file(folder) for folder in self._existing(folders)}
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # Spark replaces only folders that get rows. One that still holds its old file got none.
         for folder, old_file in old_files.items():
             if old_file and self._folder.exists(old_file):
-                nothing = self.read([]).drop(*self._partitions)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}", compression="zstd")
+                self._folder.move(folder, f"_withdrawn/{uuid.uuid4().hex}/{folder}")
+
+    def compact(self, folders: Iterable[str] | None = None) -> None:
+        """Rewrite all folders, or some, so that the small files of many inserts become few large ones."""
+        self.overwrite(self.read(folders))
 
     def replace(self, rows: DataFrame, keys: DataFrame, folders: Sequence[str] | None = None) -> list[str]:
         """Put `rows` in place of all stored rows that match `keys`, and return the folders' paths.
@@ -106,7 +113,9 @@ class PartitionedTable:
         """Append the rows whose key is not stored yet. No file is rewritten, and a repeat adds nothing."""
         if occupied := self._existing(self.folders_of(rows) if folders is None else folders):
             rows = _without(rows, self.read(occupied).select(*key))
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under the usual attempt number, Hadoop would also publish what a killed append left unfinished.
+        own_attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        self._writer(rows).mode("append").options(**own_attempt).parquet(self.path)
 
     def _existing(self, folders: Iterable[str]) -> list[str]:
         return [folder for folder in folders if self._folder.exists(folder)] if self._folder.exists() else []

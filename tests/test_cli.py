@@ -7,8 +7,8 @@ import pytest
 
 from shelfwatch import cli
 from shelfwatch.queries import all_queries
-from shelfwatch.schemas import PAGE_SNAPSHOTS, SILVER
-from tests.builders import DAY_FOLDER, NEXT_DAY_RUN, RUN, page, silver_card, write_parquet
+from shelfwatch.schemas import INPUT_TABLES, PAGE_SNAPSHOTS, SILVER
+from tests.builders import DAY_FOLDER, NEXT_DAY_RUN, RUN, bronze_card, page, request, silver_card, write_parquet
 
 
 @pytest.fixture
@@ -55,3 +55,31 @@ def test_queries_are_listed_and_run_by_name(run, small_dir, tmp_path):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(all_queries())
     run("query", "fetch_health_daily", small_dir, "--output", tmp_path / "health")
     assert pq.read_table(tmp_path / "health").num_rows > 0
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs", "table"),
+    [
+        ("catalog", ["silver_cards"], "books"),
+        ("book-versions", ["silver_cards"], ""),
+        ("chart-fact", ["silver_cards", "ranking_lists"], ""),
+        ("stream-pages", ["page_snapshots"], "gold/fact_ranking"),
+        ("stream-bronze", ["bronze_cards"], "silver"),
+        ("stream-charts", ["silver_cards"], "charts"),
+        ("stream-prices", ["silver_cards"], "prices"),
+        ("stream-failures", ["page_snapshots", "ranking_lists"], "fetches"),
+        ("stream-answers", ["run_requests", "page_snapshots"], "requests"),
+    ],
+)
+def test_one_input_row_reaches_the_commands_table(run, tmp_path, command, inputs, table):
+    samples = {
+        "page_snapshots": page("A"),
+        "bronze_cards": bronze_card(),
+        "silver_cards": silver_card(),
+        "run_requests": request(1),
+        "ranking_lists": {"list_id": 1, "store": "norte"},
+    }
+    for name in inputs:
+        write_parquet(tmp_path / name / "1.parquet", INPUT_TABLES[name], [samples[name]])
+    run(command, *(tmp_path / name for name in inputs), tmp_path / "out")
+    assert pq.read_table(tmp_path / "out" / table).num_rows == 1

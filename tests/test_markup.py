@@ -40,6 +40,7 @@ def cards(html: str) -> list[tuple]:
         ("<p>a<!-- never closed <p>b", ["a"]),
         ("<p>a<script>never closed <p>b", ["a"]),
         ("<p>a<p class='cut", ["a"]),
+        pytest.param(f"<p>&lt;&#{'9' * 5000};", ["<\N{REPLACEMENT CHARACTER}"], id="endless number"),
     ],
 )
 def test_text_and_nesting(html, texts):

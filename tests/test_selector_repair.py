@@ -2,6 +2,8 @@
 
 from shelfwatch.models.queries import selector_repair
 from shelfwatch.models.selectors import repair_snapshots
+from shelfwatch.operators.star import join_star
+from shelfwatch.plans.repair import run_repair
 from shelfwatch.schemas import BRONZE, PAGE_SNAPSHOTS
 from tests import plain_pages as plain
 from tests.builders import bronze_card, frame, page
@@ -71,3 +73,17 @@ def test_sample_pages_are_recovered_as_if_their_classes_had_never_been_renamed(s
     expected = {row for row in plain.as_bronze_rows(plain.bronze_of(fetches)) if row[:2] not in stored}
 
     assert expected and set(rows(selector_repair(spark, medium_dir), *BRONZE.names)) == expected
+
+
+def test_recovered_snapshots_reach_gold_beside_the_stored_ones(spark, lake):
+    lake.bronze.overwrite(frame(spark, BRONZE, [book(number) | {"ranking": number} for number in range(1, 5)]))
+    pages = [page(html=redesigned(9)), page(list_id=2, html=redesigned(3, 1, 8))]
+
+    repair = run_repair(frame(spark, PAGE_SNAPSHOTS, pages), lake)
+
+    assert (repair.cards.count(), lake.bronze.read().count()) == (3, 7)
+    assert rows(join_star(lake.star()), "list_id", "ranking", "nombre_autor") == [
+        (2, 1, "Autora 3"),
+        (2, 2, "Autora 1"),
+        (2, 3, "Autora 8"),
+    ]
