@@ -144,7 +144,8 @@ def _choose(readings: DataFrame, rules: DataFrame, layout: Layout) -> DataFrame:
     """Pick per fetch and field among the page's trusted selectors: the usual one, else the most reliable."""
     usual = {**layout.fields, "id_producto": layout.record + layout.fields["id_producto"]}
     is_usual = F.concat_ws("=", "field", "selector").isin([f"{name}={s}" for name, s in usual.items()])
-    merit = F.struct(is_usual, F.col("agreement") - 1 / F.sqrt("products"), "selector")
+    # A class names the field itself, where a bare tag may only wrap it. Little evidence counts against a selector.
+    merit = F.struct(is_usual, F.col("selector").contains("."), F.col("agreement") - 1 / F.sqrt("products"), "selector")
     return (
         readings.select(*FETCH, "shop", "selector")
         .distinct()

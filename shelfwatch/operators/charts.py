@@ -38,6 +38,11 @@ def by_date(*key: str) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("fecha_ingesta")
 
 
+def ranking_block() -> Column:
+    """Cut a chart into stretches of rankings, so that even a very long one is not ordered by one task."""
+    return F.shiftright("ranking", 16)
+
+
 def points() -> Column:
     """Score a chart row: 100 for the first place down to 1 for the hundredth, else 0."""
     ranking = F.col("ranking")

@@ -1,13 +1,13 @@
 """Audit stored snapshots: their rows, their star, the days without one and the cached ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.keys import member_key
-from shelfwatch.operators.cards import best_ranked
+from shelfwatch.operators.cards import count_cards
 from shelfwatch.operators.charts import by_date
 from shelfwatch.operators.ordered import with_previous, with_running_total
-from shelfwatch.operators.star import NAME_KINDS, shown_key, sought_key
+from shelfwatch.operators.star import NAME_KINDS, books, shown_key
 from shelfwatch.runtime import checkpointed
 from shelfwatch.schemas import CARD, CHART, SNAPSHOT
 
@@ -21,32 +21,22 @@ class KeyCollisionError(ValueError):
 def snapshot_integrity(silver: DataFrame) -> DataFrame:
     """Count each snapshot's repeated rows, lost positions, conflicting products and wrong dates."""
     off_date = F.replace(F.col("fecha_ingesta").cast("string"), F.lit("-")) != F.substring("run_id", 1, 8)
-    described = ["id_producto", "titulo", "autor", "editorial"]
-    cards = silver.groupBy(*CARD, *described, "fecha_ingesta").agg(F.count("*").alias("stored_rows"))
-    # Without its copies a snapshot is one page of cards, so one more shuffle serves all levels below.
-    descriptions = (
-        cards.repartition(*SNAPSHOT)
-        .groupBy(*SNAPSHOT, *described)
-        .agg(
-            F.sum("stored_rows").alias("stored_rows"),
-            F.count("*").alias("cards"),
-            F.count_if(F.col("ranking") > 0).alias("ranked"),
-            F.count_if(off_date).alias("off_date"),
-            F.max("ranking").alias("last"),
-        )
-    )
-    products = descriptions.groupBy(*SNAPSHOT, "id_producto").agg(
-        *(F.sum(name).alias(name) for name in ("stored_rows", "cards", "ranked", "off_date")),
-        F.max("last").alias("last"),
-        F.count("*").alias("descriptions"),
+    cards = count_cards(silver, SNAPSHOT, ranked=F.col("ranking") > 0, off_date_cards=off_date)
+    description = F.struct("titulo", "autor", "editorial")
+    products = silver.groupBy(*SNAPSHOT, "id_producto").agg(
+        F.count("*").alias("stored_rows"),
+        F.max("ranking").alias("last"),
+        (F.min(description) != F.max(description)).alias("conflicts"),
     )
-    return products.groupBy(SNAPSHOT).agg(
+    totals = products.groupBy(SNAPSHOT).agg(
         F.sum("stored_rows").alias("stored_rows"),
-        F.sum("cards").alias("cards"),
         F.count("*").alias("products"),
-        (F.greatest(F.max("last"), F.lit(0)) - F.sum("ranked")).alias("missing_ranks"),
-        F.count_if(F.col("descriptions") > 1).alias("conflicting_products"),
-        F.sum("off_date").alias("off_date_cards"),
+        F.greatest(F.max("last"), F.lit(0)).alias("positions"),
+        F.count_if("conflicts").alias("conflicting_products"),
+    )
+    missing = (F.col("positions") - F.col("ranked")).alias("missing_ranks")
+    return totals.join(cards, SNAPSHOT).select(
+        *SNAPSHOT, "stored_rows", "cards", "products", missing, "conflicting_products", "off_date_cards"
     )
 
 
@@ -63,28 +53,26 @@ def star_integrity(silver: DataFrame) -> DataFrame:
     names = spellings.select("kind", F.lower("name").alias("name_key")).distinct()
     require_distinct_keys(names.withColumn("key", member_key(F.col("name_key"))))
 
-    keys = [F.struct(shown_key(kind).alias("shown"), sought_key(kind).alias("sought")).alias(kind) for kind in NAME_KINDS]
-    # Without its copies a snapshot is one page of cards, so one more shuffle serves all levels below.
-    cards = best_ranked(silver.select(*CARD, "id_producto", *keys), [*SNAPSHOT, "id_producto", *NAME_KINDS])
-    is_book = F.row_number().over(Window.partitionBy(*SNAPSHOT, "id_producto").orderBy("ranking")) == 1
-    mentions = (
-        cards.repartition(*SNAPSHOT)
-        .withColumn("is_book", is_book)
-        .unpivot([*SNAPSHOT, "is_book"], list(NAME_KINDS), "kind", "name")
-        .withColumn("key", F.explode(F.array_distinct(F.array("name.shown", "name.sought"))))
+    authors = _member_use(silver, "autor").toDF(*SNAPSHOT, "books", "books_without_autor", "unused_authors")
+    publishers = _member_use(silver, "editorial").drop("books")
+    return authors.join(publishers.toDF(*SNAPSHOT, "books_without_editorial", "unused_publishers"), SNAPSHOT).select(
+        *SNAPSHOT, "books", "books_without_autor", "books_without_editorial", "unused_authors", "unused_publishers"
     )
-    uses = mentions.groupBy(*SNAPSHOT, (F.col("kind") == "autor").alias("is_author"), "key").agg(
-        F.count_if(F.expr("is_book AND key <=> name.sought")).alias("books"),
-        F.bool_or(F.expr("key <=> name.shown")).alias("is_member"),
+
+
+def _member_use(silver: DataFrame, kind: str) -> DataFrame:
+    """Count each snapshot's books, those without a member of one kind, and the members without a book."""
+    shown = silver.select(*SNAPSHOT, shown_key(kind).alias("key"), F.lit(False).alias("is_book"))
+    keys = (
+        shown.union(books(silver).select(*SNAPSHOT, f"id_{kind}", F.lit(True)))
+        .groupBy(*SNAPSHOT, "key")
+        .agg(F.count_if("is_book").alias("books"), F.bool_or(~F.col("is_book")).alias("is_member"))
     )
-    referring, is_member, is_author = F.col("books"), F.col("is_member"), F.col("is_author")
-    unmatched = ~(is_member & (referring > 0) & F.col("key").isNotNull())
-    return uses.groupBy(SNAPSHOT).agg(
-        F.sum(F.when(is_author, referring).otherwise(0)).alias("books"),
-        F.sum(F.when(unmatched & is_author, referring).otherwise(0)).alias("books_without_autor"),
-        F.sum(F.when(unmatched & ~is_author, referring).otherwise(0)).alias("books_without_editorial"),
-        F.count_if(unmatched & is_member & is_author).alias("unused_authors"),
-        F.count_if(unmatched & is_member & ~is_author).alias("unused_publishers"),
+    is_matched = F.col("key").isNotNull() & F.col("is_member") & (F.col("books") > 0)
+    return keys.groupBy(SNAPSHOT).agg(
+        F.sum("books").alias("books"),
+        F.sum(F.when(is_matched, 0).otherwise(F.col("books"))).alias("books_without"),
+        F.count_if(F.col("is_member") & ~is_matched).alias("unused"),
     )
 
 

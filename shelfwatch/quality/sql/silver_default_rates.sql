@@ -1,7 +1,10 @@
 WITH flags AS (
     SELECT
         list_id, run_id, fecha_ingesta,
-        unnest(['editorial', 'estado', 'edicion', 'tipo_libro', 'anio', 'porcentaje_descuento', 'precio_antes']) AS field,
+        unnest([
+            'editorial', 'estado', 'edicion', 'tipo_libro',
+            'anio', 'porcentaje_descuento', 'precio_antes'
+        ]) AS field,
         unnest([
             editorial IS NULL, estado IS NULL, edicion = 'n/a', tipo_libro = 'n/a',
             anio = 0, porcentaje_descuento = 0, precio_antes = 0

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.charts import chart_rows, with_list_labels
+from shelfwatch.operators.charts import chart_rows, ranking_block, with_list_labels
 from shelfwatch.schemas import CHART
 from shelfwatch.sources.partitioned import PartitionedTable
 
@@ -22,8 +22,8 @@ def chart_fact(silver: DataFrame, lists: DataFrame) -> DataFrame:
         .agg(F.max("run_id").alias("run_id"), F.count("*").alias("runs_that_day"))
     )
     rows = chart_rows(silver, *_OFFER, of=with_list_labels(charts, lists, "store", "category"))
-    position = F.row_number().over(Window.partitionBy(CHART).orderBy("ranking")).alias("position")
-    return rows.select(
+    position = (F.col("before") + 1).cast("int").alias("position")
+    return with_running_total(rows, CHART, F.col("ranking"), ranking_block(), F.lit(1)).select(
         *CHART, "id_producto", "run_id", "ranking", position, "runs_that_day", "store", "category", *_OFFER
     )
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import normalized
 from shelfwatch.functions.times import week_start
-from shelfwatch.operators.charts import chart_rows, charts, points, with_list_labels
-from shelfwatch.operators.ordered import top_per_group, with_running_total
+from shelfwatch.operators.charts import chart_rows, charts, points, ranking_block, with_list_labels
+from shelfwatch.operators.ordered import top_per_group, with_previous, with_running_total
 from shelfwatch.operators.pagerank import pagerank
 from shelfwatch.runtime import checkpointed
 from shelfwatch.schemas import CHART
@@ -108,10 +108,9 @@ def book_strength(silver: DataFrame) -> DataFrame:
 
     This compares books whose lists share only some titles. The scores average 1.
     """
-    above = F.lag("id_producto").over(Window.partitionBy(CHART).orderBy("ranking"))
     votes = checkpointed(
-        chart_rows(silver)
-        .select(F.col("id_producto").alias("source"), above.alias("target"))
+        with_previous(chart_rows(silver), CHART, F.struct("ranking", "id_producto"), ranking_block())
+        .select(F.col("id_producto").alias("source"), F.col("previous.id_producto").alias("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )

@@ -9,13 +9,13 @@ DAYS = [date(2026, 8, 30) + timedelta(offset) for offset in (0, 1, 2, 3, 7, 8, 3
 BAD_RUNS = ["20260230_000000", "00000101_000000", "20260901_240000", "20260901_000000\n", "２０２６0901_000000", ""]
 LISTS = [-3, 1, 2, 3, 2**62]
 PRODUCTS = ["7", "007", " 7", "", "a", "A", "Ａ", "\U0001f4da", *(f"P{number}" for number in range(6))]
-TITLES = ["Río Claro", " RÍO CLARO ", "Río, claro!", "Mar", "", "¿?", *(f"Tomo {n}" for n in range(90))]
-NAMES = ["Ana Pérez", "ANA PÉREZ", "Ana Perez", "\tAna Pérez　", " Eva Ruiz ", "", " ", "Ñu", "n/a", "*"]
+TITLES = ["Río Claro", " RÍO CLARO\u00a0", "Ri\u0301o, claro!", "Mar", "", "¿?", *(f"Tomo {n}" for n in range(90))]
+NAMES = ["Ana Pérez", "ANA PÉREZ", "Ana Perez", "\tAna Pérez\u3000", " Eva Ruiz ", "", " ", "Ñu", "n/a", "*"]
 PRICES = [0, -5, 1, 2000, 9990, 10_000, 10_000, 10_000, 10_001, 50_000, 65_536, 2**31 - 1]
 SEGMENTS = [
-    *("Sur", "Editorial 2000", "Nuevo Extremo", "", " ", " Zig\t", "2021", "2020ª", "٢٠٢٠", "97895612"),
+    *("Sur", "Editorial 2000", "Nuevo Extremo", "", " ", "\u00a0Zig\t", "2021", "2020ª", "٢٠٢٠", "97895612"),
     *("1ª edición", "2a edicion", "3 Edición", "reedición", "Usado", "Usadoñ", "Como nuevo", "nuevo"),
-    *("Tapa Dura", "Tapa Blanda", "Rústica con Solapas", "Rústica con Solapasx", "Rústica", "Bolsillo"),
+    *("Tapa Dura", "Tapa\u00a0Blanda", "Rústica con Solapas", "Rústica con Solapasx", "Rústica", "Bolsillo"),
 ]
 
 

@@ -23,7 +23,8 @@ SORTED_PRICES = """
 
 
 def test_distinct_counts_are_within_three_percent(spark, data_dir):
-    for found, exact in zip(rows(approx_distinct_books(spark, data_dir)), sql_rows(data_dir, EXACT_COUNTS), strict=True):
+    estimates = rows(approx_distinct_books(spark, data_dir))
+    for found, exact in zip(estimates, sql_rows(data_dir, EXACT_COUNTS), strict=True):
         assert found[:2] == exact[:2] and found[2:] == pytest.approx(exact[2:], rel=0.03)
 
 

@@ -20,7 +20,7 @@ METADATA = {
     "Ediciones Z, 9789561234567, reedición": ("Ediciones Z", 0, "n/a", None, "n/a"),
     ", 2020, tapa blanda, nuevo": (None, 2020, "n/a", None, "n/a"),
     " , 2020": ("", 2020, "n/a", None, "n/a"),
-    " Sur\t, 2018, Tapa Dura": ("Sur", 2018, "n/a", None, "n/a"),
+    "\u00a0Sur\t, 2018, Tapa\u00a0Dura": ("Sur", 2018, "n/a", None, "n/a"),
     "Sur, 2020ª, Usadoñ": ("Sur", 0, "n/a", None, "n/a"),
     "Sur, ٢٠٢٠, 2021": ("Sur", 0, "n/a", None, "n/a"),
     "": (None, 0, "n/a", None, "n/a"),
@@ -50,8 +50,8 @@ CASES = {
     times.is_valid_run: {"00010101_000000": True, "99991231_235959": True} | dict.fromkeys(INVALID_RUNS, False),
     times.strict_date: {"2024-02-29": date(2024, 2, 29)}
     | dict.fromkeys(["2023-02-29", "2026-1-01", " 2026-01-01", "2026-01-01T00", "0000-01-01", "2026", None]),
-    text.trimmed: {"　\n a  b \u0085": "a  b", "​a": "​a", " à ": "à", "\t": "", None: None},
-    text.folded: {" ÑÚÑEZ,  José-2 ": "nunez jose 2", "¿?": "", "Straße": "straße", None: None},
+    text.trimmed: {"\u3000\n a  b\u00a0\u0085": "a  b", "\u200ba": "\u200ba", " à ": "à", "\t": "", None: None},
+    text.folded: {" ÑÚÑEZ,  Jose\u0301-2 ": "nunez jose 2", "¿?": "", "Straße": "straße", None: None},
     text.trigrams: {"ab": [], "aaaa": ["aaa"], "a\n\U0001f4dab": ["a\n\U0001f4da", "\n\U0001f4dab"]},
     # Stored lakes depend on these values staying the same.
     member_key: {"": -7444071767201028348, "ana pérez": 8659866044879346339, None: None},

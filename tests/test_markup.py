@@ -19,7 +19,7 @@ PIECES = [
     *('<div class="autor metas">', '<div class="x" class="descuento&#45;v2">', "<h3 class = nombre>", "</H3 >"),
     *("<del>", "</del>", "<del/>", "<p>", "</p>", "<br>", "</br>", "<img src=a/b>", "</span>", "<!DOCTYPE html>"),
     *("<!-- <del>no</del> -->", "<script>a='</div><del>'</script>", "<STYLE>b>c{}</style >", "<script/>", "<?x?>"),
-    *("Sur", " ", " \n\t", " ", "&amp;", "&#32;", "&nbsp;", "&#xD1;", "a < b", "&zz; "),
+    *("Sur", " ", " \n\t", "\u00a0", "&amp;", "&#32;", "&nbsp;", "&#xD1;", "a < b", "&zz; "),
 ]
 
 
@@ -30,7 +30,7 @@ def cards(html: str) -> list[tuple]:
 @pytest.mark.parametrize(
     ("html", "texts"),
     [
-        ("<p> Mar &amp; <b>Tierra</b> </p>", ["Mar & Tierra"]),
+        ("<p> Mar &amp; <b>Tierra</b>\u00a0</p>", ["Mar & Tierra"]),
         ("<p><b>a</b>  \t<b>b</b> \n <b>c  d</b></p>", ["a b\nc  d"]),
         ("<p>a<!-- <p>b</p> -->c<script>'</p>'</script>d<style>p{}</style></p>", ["acd"]),
         ("<p>a<p>b</p>c", ["abc", "b"]),

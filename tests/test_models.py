@@ -121,7 +121,8 @@ def test_forecasts_beat_no_change_and_do_not_see_their_own_day(spark, medium_dir
 
     day = min(row[2] for row in found) + timedelta(days=1)
     upended = F.when(F.col("fecha_ingesta") >= day, 500 - F.col("ranking")).otherwise(F.col("ranking"))
-    again = rows(tomorrow.ranking_forecasts(read_table(spark, medium_dir, "silver_cards").withColumn("ranking", upended)))
+    silver = read_table(spark, medium_dir, "silver_cards")
+    again = rows(tomorrow.ranking_forecasts(silver.withColumn("ranking", upended)))
     assert [row[-1] for row in again if row[2] <= day] == pytest.approx([row[-1] for row in found if row[2] <= day])
 
 
