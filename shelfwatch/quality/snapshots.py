@@ -9,7 +9,7 @@ from shelfwatch.operators.charts import by_date
 from shelfwatch.operators.ordered import with_previous, with_running_total
 from shelfwatch.operators.star import NAME_KINDS, books, shown_key
 from shelfwatch.runtime import checkpointed
-from shelfwatch.schemas import CARD, CHART, SNAPSHOT
+from shelfwatch.schemas import CHART, SNAPSHOT
 
 _RUN_HOUR = len("yyyyMMdd_HH")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.charts import chart_rows, ranking_block, with_list_labels
+from shelfwatch.operators.ordered import with_running_total
 from shelfwatch.schemas import CHART
 from shelfwatch.sources.partitioned import PartitionedTable
 
