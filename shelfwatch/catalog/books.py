@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.text import normalized, trimmed
 from shelfwatch.operators.cards import best_ranked, recency
 from shelfwatch.operators.charts import by_date
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.schemas import BOOK_MASTER, DATE, INT, SILVER, SNAPSHOT, TEXT, schema
 from shelfwatch.sources.versioned import VersionedTable
 
@@ -96,7 +97,7 @@ def reload_changes(stored: DataFrame, reloads: DataFrame) -> DataFrame:
         best = best_ranked(cards, key, [column for column in compared if column != "ranking"])
         return best.select(*key, F.struct(*compared).alias(name))
 
-    redone = stored.join(reloads.select(SNAPSHOT).distinct(), SNAPSHOT, "left_semi")
+    redone = stored.join(for_hot_keys(reloads.select(SNAPSHOT).distinct()), SNAPSHOT, "left_semi")
     old, new = F.col("old"), F.col("new")
     differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in compared))
     return (

@@ -10,6 +10,7 @@ from shelfwatch.operators.charts import chart_rows
 from shelfwatch.operators.components import with_component
 from shelfwatch.operators.cooccurrence import top_companions
 from shelfwatch.operators.similarity import similar_sets, similar_texts
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import checkpointed
 from shelfwatch.schemas import CHART
 
@@ -21,7 +22,7 @@ def works(silver: DataFrame) -> DataFrame:
     signed = checkpointed(shown.select("id_producto", signature.alias("signature")))
     usable = signed.where("signature.title <> '' AND signature.author <> ''")
     products = with_component(signed.select("id_producto").distinct(), usable, node="id_producto", tie="signature")
-    editions = products.groupBy("component").agg(F.count("*").alias("editions"))
+    editions = for_hot_keys(products.groupBy("component").agg(F.count("*").alias("editions")))
     return products.join(editions, "component").select("id_producto", F.col("component").alias("work_id"), "editions")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import folded, normalized
 from shelfwatch.operators.components import with_component
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.operators.star import NAME_KINDS
 from shelfwatch.runtime import checkpointed
 
@@ -23,7 +24,8 @@ def spelling_variants(silver: DataFrame) -> DataFrame:
         .agg(_most_used("spelling").alias("preferred"), F.count("*").alias("spellings"))
         .where("spellings > 1")
     )
-    return spellings.join(groups, ["kind", "folded"]).select("kind", "spelling", "folded", "products", "preferred")
+    variants = spellings.join(for_hot_keys(groups), ["kind", "folded"])
+    return variants.select("kind", "spelling", "folded", "products", "preferred")
 
 
 def author_aliases(silver: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def author_aliases(silver: DataFrame) -> DataFrame:
     clusters = clustered.groupBy("component").agg(
         _most_used("name").alias("canonical_name"), F.count("*").alias("aliases")
     )
-    return clustered.join(clusters, "component").drop("component")
+    return clustered.join(for_hot_keys(clusters), "component").drop("component")
 
 
 def _most_used(name: str) -> Column:

@@ -12,6 +12,7 @@ from shelfwatch.functions.fields import BINDINGS, CONDITIONS, NOT_AVAILABLE
 from shelfwatch.functions.text import folded
 from shelfwatch.models.fitting import fit_linear, is_recent
 from shelfwatch.operators.cards import recency
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import checkpointed
 
 NEW_PRODUCT_DAYS = 14
@@ -73,7 +74,7 @@ def fit_prices(products: DataFrame) -> PriceModel:
     ]
     format_effect = fit_linear(examples, features, log_price)
     level = F.sum(log_price - format_effect) / (F.count("*") + PRIOR_BOOKS)
-    return PriceModel(format_effect, examples.groupBy("publisher").agg(level.alias("level")))
+    return PriceModel(format_effect, for_hot_keys(examples.groupBy("publisher").agg(level.alias("level"))))
 
 
 def price_new_products(silver: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def impute_bindings(silver: DataFrame) -> DataFrame:
     habit = F.log(F.coalesce("uses", F.lit(0)) + PRIOR_BOOKS * F.col("share"))
     return (
         prices.with_expected(options)
-        .join(habits, ["publisher", "tipo_libro"], "left")
+        .join(for_hot_keys(habits), ["publisher", "tipo_libro"], "left")
         .groupBy("id_producto", "own")
         .agg(F.max(F.struct(habit + price_fit, "tipo_libro")).tipo_libro.alias("predicted_binding"))
         .withColumnRenamed("own", "tipo_libro")

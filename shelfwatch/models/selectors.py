@@ -16,8 +16,16 @@ from shelfwatch.functions.markup import Page
 from shelfwatch.functions.times import is_valid_run
 from shelfwatch.operators import gates
 from shelfwatch.operators.cards import bronze_cards
-from shelfwatch.operators.extract import CARD_LAYOUT, Layout, Selector, field_values, page_function, records_by_row
-from shelfwatch.runtime import checkpointed, spread
+from shelfwatch.operators.extract import (
+    CARD_LAYOUT,
+    Layout,
+    Selector,
+    field_values,
+    page_function,
+    records,
+    records_by_row,
+)
+from shelfwatch.runtime import checkpointed, dealt_out, spread
 from shelfwatch.schemas import BRONZE, FETCH, SNAPSHOT, TEXT, schema
 
 # A selector is trusted once it has shown the known value of this many products, and does so for at
@@ -36,7 +44,7 @@ class Repair(NamedTuple):
 def repair_snapshots(pages: DataFrame, bronze: DataFrame, layout: Layout = CARD_LAYOUT) -> Repair:
     """Learn selectors on the snapshots of which no attempt passes, and read those snapshots again."""
     fields = [name for name in layout.fields if name != "id_producto"]
-    failed = spread(checkpointed(_failed_fetches(pages, layout)))
+    failed = checkpointed(dealt_out(_failed_fetches(pages, layout)))
 
     ids = checkpointed(failed.select(*FETCH, "shop", F.inline(_attribute_values(F.col("html")))))
     id_rules = checkpointed(_id_rules(ids, bronze))
@@ -60,10 +68,17 @@ def repair_snapshots(pages: DataFrame, bronze: DataFrame, layout: Layout = CARD_
 
 def _failed_fetches(pages: DataFrame, layout: Layout) -> DataFrame:
     """Return the pages that arrived and whose snapshot still has nothing to store. The host is the shop."""
-    passed = gates.check_fetches(pages, layout).groupBy(SNAPSHOT).agg(F.min(F.size("violations")).alias("faults"))
     arrived = pages.where(gates.is_success(F.col("status")) & is_valid_run(F.col("run_id")) & (F.col("html") != ""))
     shop = F.coalesce(F.try_parse_url("url", F.lit("HOST")), "url").alias("shop")
-    return arrived.join(passed.where("faults > 0"), SNAPSHOT).select(*FETCH, shop, "status", "html").distinct()
+    fails = F.size(gates.page_violations(F.col("cards"))) > 0
+    # Only the bodies of failing pages go on from the scan.
+    judged = checkpointed(
+        spread(arrived)
+        .withColumn("cards", records(F.col("html"), layout))
+        .select(*FETCH, shop, "status", F.when(fails, F.col("html")).alias("html"))
+        .distinct()
+    )
+    return judged.where("html IS NOT NULL").join(judged.where("html IS NULL").select(SNAPSHOT), SNAPSHOT, "left_anti")
 
 
 def _element_selectors(page: Page, tag: str, element: int) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.cards import best_ranked
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.schemas import CHART
 
 UNKNOWN = "unknown"
@@ -25,7 +26,17 @@ def chart_rows(silver: DataFrame, *columns: str, of: DataFrame | None = None) ->
     there keeps a list with a large share of all cards from skewing the join.
     """
     key = [*CHART, "run_id"]
-    return best_ranked(silver, [*key, "id_producto"], columns).join(charts(silver) if of is None else of, key)
+    counting = for_hot_keys(charts(silver) if of is None else of)
+    rows = best_ranked(silver, [*key, "id_producto"], columns)
+    return rows.join(counting, key, "left_semi" if of is None else "inner")
+
+
+def labelled(chart_list: DataFrame, lists: DataFrame, *labels: str) -> DataFrame:
+    """Add list labels to charts, for `chart_rows`.
+
+    Spark overrates the size of a join. Without the hint it would broadcast the rows instead of the charts.
+    """
+    return with_list_labels(chart_list, lists, *labels).hint("shuffle_hash")
 
 
 def with_list_labels(rows: DataFrame, lists: DataFrame, *labels: str) -> DataFrame:

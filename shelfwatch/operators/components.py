@@ -7,6 +7,7 @@ takes about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import checkpointed
 
 
@@ -17,7 +18,7 @@ def with_component(nodes: DataFrame, ties: DataFrame, node: str, tie: str) -> Da
     to its tie's smallest node, which connects the same nodes as all their pairs would.
     """
     hubs = ties.groupBy(tie).agg(F.min(node).alias("parent"), F.count("*").alias("tied")).where("tied > 1")
-    links = ties.join(hubs, tie).select(F.col(node).alias("child"), "parent")
+    links = ties.join(for_hot_keys(hubs), tie).select(F.col(node).alias("child"), "parent")
     edges = checkpointed(links.where("child <> parent").distinct())
     while not _are_stars(edges):
         edges = checkpointed(_small_star(_large_star(edges)))
@@ -27,7 +28,7 @@ def with_component(nodes: DataFrame, ties: DataFrame, node: str, tie: str) -> Da
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("child").agg(F.min("parent").alias("smallest"))
+    return for_hot_keys(edges.groupBy("child").agg(F.min("parent").alias("smallest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.ordered import top_per_group
-from shelfwatch.runtime import checkpointed
+from shelfwatch.operators.skew import for_hot_keys
+from shelfwatch.runtime import checkpointed, task_count
 
 BASKETS_PER_SHARE = 50_000
 ITEMS_PER_UNIT = 4_000_000
@@ -30,7 +31,7 @@ def top_companions(
     Ties go to the smaller companion, and `overlap` is `shared` over the baskets with either item.
     """
     entries = checkpointed(entries.select(*basket, "item"))
-    counts = entries.groupBy("item").agg(F.count("*").alias("baskets"))
+    counts = for_hot_keys(entries.groupBy("item").agg(F.count("*").alias("baskets")))
 
     shares, units = F.ceil(F.col("baskets") / baskets_per_share), _unit_count(entries, basket)
     unit = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64(*basket), shares)), F.lit(units)).cast("int")
@@ -43,7 +44,7 @@ def top_companions(
         F.filter("members", lambda member: member.unit == F.col("unit")).alias("owned"),
     )
     counted = (
-        deliveries.repartitionById(units, F.col("unit"))
+        deliveries.repartitionById(min(units, task_count(entries.sparkSession)), F.col("unit"))
         .groupBy("unit")
         .applyInArrow(lambda work: _count_companions(work, size), "item string, companion string, shared long")
     )

@@ -13,9 +13,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import checkpointed
 
 STEPS_PER_SWEEP = 7
+# A node with more edges than this is worth a second shuffle in every step, to spread them over tasks.
+HUB_EDGES = 1_000_000
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -31,9 +34,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 def _solve(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     base = 1 - damping
     transitions = checkpointed(_transitions(nodes, edges, damping))
+    has_hub = not transitions.groupBy("node").count().where(F.col("count") > HUB_EDGES).isEmpty()
     state = nodes.select("node", F.lit(0.0).alias("score"), F.lit(base).alias("r0"))
     while True:
-        state, low, high, mean = _extrapolate(checkpointed(_sweep(state, transitions)))
+        state, low, high, mean = _extrapolate(checkpointed(_sweep(state, transitions, has_hub)))
         if mean is None or high - low <= tolerance * (base - high):
             return state.select("node", (F.col("score") / (mean or 1.0)).alias("score"))
 
@@ -41,7 +45,7 @@ def _solve(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float)
 def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """Give each edge its damped `share`, and each node a loop on which it `keeps` its own values."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    passed = edges.join(outgoing, "source").select(
+    passed = edges.join(for_hot_keys(outgoing), "source").select(
         F.col("source").alias("node"),
         "target",
         (damping * F.col("weight") / F.col("outgoing")).alias("share"),
@@ -50,12 +54,12 @@ def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFram
     return passed.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
 
 
-def _sweep(state: DataFrame, transitions: DataFrame) -> DataFrame:
+def _sweep(state: DataFrame, transitions: DataFrame, has_hub: bool) -> DataFrame:
     """Add `r1`, `r2` and so on: the residuals after each further step. The edges are shuffled once for all."""
     carried = ["score", "r0"]
     for step in range(1, STEPS_PER_SWEEP + 1):
         state = (
-            transitions.join(state.hint("shuffle_hash"), "node")
+            transitions.join((for_hot_keys(state) if has_hub else state).hint("shuffle_hash"), "node")
             .groupBy(F.col("target").alias("node"))
             .agg(
                 *(F.expr(f"sum({name}) FILTER (WHERE keeps) AS {name}") for name in carried),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfwatch.functions.text import trigrams
-from shelfwatch.runtime import checkpointed, spread
+from shelfwatch.operators.skew import for_hot_keys
+from shelfwatch.runtime import checkpointed, dealt_out
 from shelfwatch.schemas import LONG
 
 SETS_PER_TILE = 500
@@ -29,9 +30,9 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     above, below = threshold.numerator, threshold.denominator
     frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
-    tokens = checkpointed(members.join(frequencies, "token"))
+    tokens = checkpointed(members.join(for_hot_keys(frequencies), "token"))
 
-    rare = tokens.join(_cutoffs(tokens, threshold), "owner").where("frequency BETWEEN 2 AND cutoff")
+    rare = tokens.join(for_hot_keys(_cutoffs(tokens, threshold)), "owner").where("frequency BETWEEN 2 AND cutoff")
     sightings = rare.select("token", F.struct("owner", "size", "cutoff", "common").alias("set"))
     a, b = F.col("a"), F.col("b")
     comparable = below * F.least(a.size, b.size) >= above * F.greatest(a.size, b.size)
@@ -69,7 +70,7 @@ def _cutoffs(tokens: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _meetings(sightings: DataFrame) -> DataFrame:
     """Bring together the sets that show the same rare token, cutting a much-shown token into tiles."""
-    shown = sightings.groupBy("token").count().where("count > 1")
+    shown = for_hot_keys(sightings.groupBy("token").count().where("count > 1"))
     tiled = sightings.join(shown, "token").withColumn("tiles", F.ceil(F.col("count") / SETS_PER_TILE))
     left = tiled.select("token", F.pmod(F.xxhash64("set"), "tiles").alias("tile"), F.col("set").alias("a"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
@@ -85,16 +86,16 @@ def similar_texts(texts: DataFrame, threshold: Fraction, crowded: int = CROWDED_
     """
     numbered = checkpointed(texts.withColumn("id", F.monotonically_increasing_id())).where(F.length("text") >= 3)
     band_keys = F.arrow_udf(_band_keys, ArrayType(LONG))
-    placed = checkpointed(spread(numbered).select("id", band_keys("text").alias("buckets")))
+    placed = checkpointed(dealt_out(numbered).select("id", band_keys("text").alias("buckets")))
     placed = placed.select("id", F.explode("buckets").alias("bucket"))
-    sharing = checkpointed(placed.join(placed.groupBy("bucket").count().where("count > 1"), "bucket"))
+    sharing = checkpointed(placed.join(for_hot_keys(placed.groupBy("bucket").count().where("count > 1")), "bucket"))
 
     few = sharing.where(F.col("count") <= crowded).select("bucket", "id")
     proposed = few.toDF("bucket", "id_a").join(few.toDF("bucket", "id_b"), "bucket").drop("bucket")
     many = sharing.where(F.col("count") > crowded)
     if not many.isEmpty():
         members = (
-            spread(many)
+            dealt_out(many)
             .join(numbered, "id")
             .withColumn("trigram", F.explode(trigrams(F.col("text"))))
             .select(F.struct("bucket", "id").alias("owner"), F.struct("bucket", "trigram").alias("token"))

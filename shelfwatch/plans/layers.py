@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import gates
 from shelfwatch.operators.cards import bronze_cards, silver_cards, winning_fetches
 from shelfwatch.operators.extract import CARD_LAYOUT, Layout
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.operators.star import build_star
 from shelfwatch.runtime import cached, in_parallel, spread
 from shelfwatch.schemas import FETCH, SNAPSHOT
@@ -33,8 +34,8 @@ def run_bronze(
 ) -> Written:
     """Store the raw cards of each snapshot's highest attempt that passes the page checks."""
     pages = gates.select_runs(pages, runs)
-    with lake.scope_of(pages) as scope:
-        return write_bronze(pages, lake, scope, layout)
+    with lake.scope_of(pages, FETCH) as fetches:
+        return write_bronze(pages, lake, fetches, layout)
 
 
 def run_silver(bronze: DataFrame, lake: Lake, runs: Iterable[str] | None = None) -> Written:
@@ -49,7 +50,7 @@ def load_silver(silver: DataFrame, lake: Lake) -> Written:
     with lake.scope_of(silver) as scope:
         writes = {
             "cards": partial(store, lake.silver, scope.dated(silver).distinct(), scope),
-            "rejected": partial(_record, lake, "silver", gates.invalid_runs(scope.snapshots), scope),
+            "rejected": partial(_record, lake, "silver", gates.invalid_runs(scope.keys), scope),
         }
         return in_parallel(lake.spark, writes)["cards"]
 
@@ -60,31 +61,31 @@ def run_gold(silver: DataFrame, lake: Lake, runs: Iterable[str] | None = None) -
     with lake.scope_of(silver) as scope:
         star = build_star(scope.dated(silver))
         writes = {name: partial(store, lake.gold[name], rows, scope) for name, rows in star.items()}
-        writes["rejected"] = partial(_record, lake, "gold", gates.invalid_runs(scope.snapshots), scope)
+        writes["rejected"] = partial(_record, lake, "gold", gates.invalid_runs(scope.keys), scope)
         written = in_parallel(lake.spark, writes)
     return {name: written[name] for name in star}
 
 
-def write_bronze(pages: DataFrame, lake: Lake, scope: Scope, layout: Layout) -> Written:
+def write_bronze(pages: DataFrame, lake: Lake, fetches: Scope, layout: Layout) -> Written:
     """Read each page once, for both its cards and its violations.
 
     A stored snapshot gives way only to a passing attempt that is at least as high, so the order in
     which fetches are loaded does not matter.
     """
     with cached(gates.check_fetches(pages, layout)) as checked:
+        # Filled first, so that the two writes below do not race to read the same pages.
         checked.count()
-        stored = lake.bronze.read(scope.folders).groupBy(SNAPSHOT).agg(F.max("attempt").alias("stored"))
+        stored = lake.bronze.read(fetches.folders).groupBy(SNAPSHOT).agg(F.max("attempt").alias("stored"))
         winners = (
             winning_fetches(checked)
             .join(stored, SNAPSHOT, "left")
             .where(F.col("stored").isNull() | (F.col("attempt") >= F.col("stored")))
         )
-        replaced = Scope(winners.select(SNAPSHOT), scope.folders)
-        examined = Scope(checked.select(FETCH).distinct(), scope.folders)
+        replaced = Scope(winners.select(SNAPSHOT), fetches.folders)
         violations = gates.fetch_violations(checked).withColumnRenamed("gate", "reason")
         writes = {
             "cards": partial(store, lake.bronze, bronze_cards(winners), replaced),
-            "rejected": partial(_record, lake, "bronze", violations, examined),
+            "rejected": partial(_record, lake, "bronze", violations, fetches),
         }
         return in_parallel(lake.spark, writes)["cards"]
 
@@ -94,7 +95,8 @@ def write_silver(bronze: DataFrame, lake: Lake, scope: Scope) -> Written:
     with cached(gates.parse_violations(bronze)) as violations:
         # With the violations counted, Spark knows whether they are few enough to broadcast.
         violations.count()
-        readable = spread(bronze).join(violations.select(SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
+        refused = for_hot_keys(violations.select(SNAPSHOT).distinct())
+        readable = spread(bronze).join(refused, SNAPSHOT, "left_anti")
         writes = {
             "cards": partial(store, lake.silver, silver_cards(readable), scope),
             "rejected": partial(_record, lake, "silver", violations, scope),
@@ -103,8 +105,8 @@ def write_silver(bronze: DataFrame, lake: Lake, scope: Scope) -> Written:
 
 
 def store(table: PartitionedTable, rows: DataFrame, scope: Scope) -> Written:
-    """Make `rows` all that a table holds of the scope's snapshots."""
-    return Written(table.path, table.replace(rows, scope.snapshots, scope.folders))
+    """Make `rows` all that a table holds of the scope's keys."""
+    return Written(table.path, table.replace(rows, scope.keys, scope.folders))
 
 
 def _record(lake: Lake, stage: str, violations: DataFrame, scope: Scope) -> Written:

@@ -6,7 +6,6 @@ from shelfwatch.models.selectors import Repair, repair_snapshots
 from shelfwatch.operators.extract import CARD_LAYOUT, Layout
 from shelfwatch.plans.daily import refine
 from shelfwatch.plans.layers import store
-from shelfwatch.runtime import checkpointed
 from shelfwatch.schemas import SNAPSHOT
 from shelfwatch.sources.lake import Lake
 
@@ -19,7 +18,7 @@ def run_repair(pages: DataFrame, lake: Lake, layout: Layout = CARD_LAYOUT) -> Re
     """
     bronze = lake.bronze.read()
     missing = pages.join(bronze.select(SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
-    selectors, cards = repair_snapshots(checkpointed(missing), bronze, layout)
+    selectors, cards = repair_snapshots(missing, bronze, layout)
     with lake.scope_of(cards) as recovered:
         store(lake.bronze, cards, recovered)
         refine(lake, recovered)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.cards import distinct_cards
 from shelfwatch.operators.ordered import medians
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import checkpointed
 
 
@@ -33,7 +34,7 @@ def outlying_prices(silver: DataFrame, factor: int = 5) -> DataFrame:
     """List the cards whose price is not positive, or `factor` times off the product's exact median."""
     offer, price = ["id_producto", "precio_final"], F.col("precio_final").cast("long")
     histogram = checkpointed(distinct_cards(silver, *offer).groupBy(offer).count())
-    usual = medians(histogram.where(price > 0), ["id_producto"], "precio_final", "count")
+    usual = for_hot_keys(medians(histogram.where(price > 0), ["id_producto"], "precio_final", "count"))
     kind = (
         F.when(price <= 0, "not_positive")
         .when(price >= factor * F.col("median"), "too_high")

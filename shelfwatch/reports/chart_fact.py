@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.charts import chart_rows, ranking_block, with_list_labels
+from shelfwatch.operators.charts import chart_rows, labelled, ranking_block
 from shelfwatch.operators.ordered import with_running_total
 from shelfwatch.schemas import CHART
 from shelfwatch.sources.partitioned import PartitionedTable
@@ -22,7 +22,7 @@ def chart_fact(silver: DataFrame, lists: DataFrame) -> DataFrame:
         .groupBy(CHART)
         .agg(F.max("run_id").alias("run_id"), F.count("*").alias("runs_that_day"))
     )
-    rows = chart_rows(silver, *_OFFER, of=with_list_labels(charts, lists, "store", "category"))
+    rows = chart_rows(silver, *_OFFER, of=labelled(charts, lists, "store", "category"))
     position = (F.col("before") + 1).cast("int").alias("position")
     return with_running_total(rows, CHART, F.col("ranking"), ranking_block(), F.lit(1)).select(
         *CHART, "id_producto", "run_id", "ranking", position, "runs_that_day", "store", "category", *_OFFER

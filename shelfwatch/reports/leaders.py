@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import normalized
 from shelfwatch.functions.times import week_start
-from shelfwatch.operators.charts import chart_rows, charts, points, ranking_block, with_list_labels
+from shelfwatch.operators.charts import chart_rows, charts, labelled, points, ranking_block
 from shelfwatch.operators.ordered import top_per_group, with_previous, with_running_total
 from shelfwatch.operators.pagerank import pagerank
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import checkpointed
 from shelfwatch.schemas import CHART
 
@@ -15,7 +16,7 @@ from shelfwatch.schemas import CHART
 def weekly_top(silver: DataFrame, lists: DataFrame, size: int = 10) -> DataFrame:
     """Name the books with the most points in each category and week."""
     totals = (
-        chart_rows(silver, of=with_list_labels(charts(silver), lists, "category"))
+        chart_rows(silver, of=labelled(charts(silver), lists, "category"))
         .groupBy("category", week_start("fecha_ingesta").alias("week_start"), "id_producto")
         .agg(F.sum(points()).alias("points"), F.count("*").alias("charts"), F.min("ranking").alias("best_ranking"))
     )
@@ -51,7 +52,7 @@ def publisher_shares(silver: DataFrame, lists: DataFrame) -> DataFrame:
     """Give each publisher's monthly share of a category's positions, and the sum of the squared shares."""
     market = ["category", "month_start"]
     publishers = checkpointed(
-        chart_rows(silver, "editorial", of=with_list_labels(charts(silver), lists, "category"))
+        chart_rows(silver, "editorial", of=labelled(charts(silver), lists, "category"))
         .groupBy(
             "category",
             F.trunc("fecha_ingesta", "month").alias("month_start"),
@@ -65,7 +66,7 @@ def publisher_shares(silver: DataFrame, lists: DataFrame) -> DataFrame:
     months = Window.partitionBy("category", "publisher").orderBy("month_start")
     share = F.col("slots") / F.col("all_slots")
     follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
-    return publishers.join(markets, market).select(
+    return publishers.join(for_hot_keys(markets), market).select(
         *market,
         "publisher",
         "slots",
@@ -98,7 +99,7 @@ def author_ranking(silver: DataFrame) -> DataFrame:
     falling = -F.col("points")
     tied = authors.groupBy("points").count()
     scores = with_running_total(tied, [], falling, F.shiftright(falling, 16), F.col("count"))
-    return authors.join(scores, "points").select(
+    return authors.join(for_hot_keys(scores), "points").select(
         "author", (F.col("before") + 1).alias("place"), "points", "books", "lists", "days_listed", "top_product"
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.fields import NOT_AVAILABLE
-from shelfwatch.operators.charts import by_date, chart_rows, charts, with_list_labels
+from shelfwatch.operators.charts import by_date, chart_rows, charts, labelled
 from shelfwatch.operators.ordered import medians
 from shelfwatch.runtime import checkpointed
 
@@ -47,8 +47,8 @@ def price_summary(silver: DataFrame, lists: DataFrame) -> DataFrame:
     A column that is summed over holds '*', and adds 4, 2 or 1 to `level`, in that order.
     """
     axes = ["store", "tipo_libro", "estado"]
-    labelled = with_list_labels(charts(silver), lists, "store")
-    rows = chart_rows(silver, "tipo_libro", "estado", "precio_final", "porcentaje_descuento", of=labelled)
+    by_shop = labelled(charts(silver), lists, "store")
+    rows = chart_rows(silver, "tipo_libro", "estado", "precio_final", "porcentaje_descuento", of=by_shop)
     # The cube multiplies its input by eight, so it is given counts per price instead of cards.
     prices = (
         rows.where("precio_final > 0")
@@ -86,7 +86,7 @@ def discount_effect(silver: DataFrame, lists: DataFrame) -> DataFrame:
         return F.col(name).cast("long") - F.lag(name).over(by_date("list_id", "id_producto"))
 
     moves = (
-        chart_rows(silver, "porcentaje_descuento", of=with_list_labels(charts(silver), lists, "category"))
+        chart_rows(silver, "porcentaje_descuento", of=labelled(charts(silver), lists, "category"))
         .withColumn("day", F.unix_date("fecha_ingesta"))
         .withColumns({"days": change("day"), "step": change("porcentaje_descuento"), "gain": -change("ranking")})
         .where("days = 1")
@@ -109,7 +109,7 @@ def discount_effect(silver: DataFrame, lists: DataFrame) -> DataFrame:
 
 def price_gaps(silver: DataFrame, lists: DataFrame) -> DataFrame:
     """Compare the registered shops' lowest prices for each book and day, and name the cheapest shop."""
-    registered = charts(silver).join(lists.select("list_id", "store"), "list_id")
+    registered = labelled(charts(silver).join(lists, "list_id", "left_semi"), lists, "store")
     offers = (
         chart_rows(silver, "precio_final", of=registered)
         .where("precio_final > 0")

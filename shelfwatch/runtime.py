@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Half of the smallest split that Spark cuts from files by default.
+_BYTES_PER_BUSY_CORE = 2 * 2**20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -69,13 +72,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that would leave half of them idle, ahead of costly per-row work.
+def task_count(spark: SparkSession) -> int:
+    """Return the session's number of shuffle tasks, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly to all cores. Spark sizes tasks by bytes, which gives too few where each row is much work."""
+    return rows.repartition(task_count(rows.sparkSession))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Ahead of costly per-row work, give every core a share of an input whose files would keep only a few busy.
 
-    A large input already has enough splits and is not shuffled.
+    A large input has splits enough and is not shuffled. The size is Spark's estimate, so nothing is run.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if size < cores * _BYTES_PER_BUSY_CORE else rows
 
 
 def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -8,7 +8,7 @@
 The day is always that of the run id, never a value on a card.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
@@ -32,9 +32,9 @@ def any_run_day() -> dict[str, Column]:
 
 
 class Scope(NamedTuple):
-    """The snapshots that a job answers for, and the folders in which they lie."""
+    """The distinct keys of the snapshots or fetches that a job answers for, and the folders in which they lie."""
 
-    snapshots: DataFrame
+    keys: DataFrame
     folders: list[str]
 
     def dated(self, rows: DataFrame) -> DataFrame:
@@ -44,8 +44,14 @@ class Scope(NamedTuple):
         return rows
 
     def rows_in(self, table: PartitionedTable) -> DataFrame:
-        """Read what a table holds of these snapshots."""
-        return table.read(self.folders).join(self.snapshots, SNAPSHOT, "left_semi")
+        """Read what a table holds of these keys.
+
+        A job usually has its days to itself. A look at the stored keys tells, and then no card needs a join.
+        """
+        stored, key = table.read(self.folders), self.keys.columns
+        if stored.select(key).distinct().join(self.keys, key, "left_anti").isEmpty():
+            return stored
+        return stored.join(self.keys, key, "left_semi")
 
 
 class Lake:
@@ -76,10 +82,10 @@ class Lake:
         return self.rejected["bronze"].folders_of(rows)
 
     @contextmanager
-    def scope_of(self, rows: DataFrame) -> Iterator[Scope]:
-        """Work out the snapshots of `rows` once, for all the tables that a job goes on to change."""
-        with cached(rows.select(SNAPSHOT).distinct()) as snapshots:
-            yield Scope(snapshots, self.folders_of(snapshots))
+    def scope_of(self, rows: DataFrame, key: Sequence[str] = SNAPSHOT) -> Iterator[Scope]:
+        """Work out the keys of `rows` once, for all the tables that a job goes on to change."""
+        with cached(rows.select(*key).distinct()) as keys:
+            yield Scope(keys, self.folders_of(keys))
 
     def star(self) -> dict[str, DataFrame]:
         """Read the four Gold tables, by name."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.operators.cards import best_ranked, recency
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import checkpointed
 from shelfwatch.schemas import BOOLEAN, DATE, INT, LONG, SNAPSHOT, TEXT, schema
 from shelfwatch.sources.partitioned import sharded_table
@@ -38,7 +39,7 @@ class CurrentCharts:
         stored = self.table.read(self.table.folders_of(silver)).select(self.COLUMNS.names)
         cards = stored.union(silver.select(self.COLUMNS.names))
         newest = cards.select(SNAPSHOT).distinct().groupBy("list_id").agg(F.max("run_id").alias("run_id"))
-        current = cards.join(newest, SNAPSHOT, "left_semi")
+        current = cards.join(for_hot_keys(newest), SNAPSHOT, "left_semi")
         shown = ["titulo", "autor", "precio_final", "fecha_ingesta"]
         self.table.overwrite(best_ranked(current, [*SNAPSHOT, "id_producto"], shown))
 

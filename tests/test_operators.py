@@ -77,8 +77,10 @@ def test_components_follow_a_long_chain_and_a_hot_tie(spark):
     assert dict(found.collect()) == dict.fromkeys(chain, 0) | {500: 500} | dict.fromkeys(range(1000, 2000), 1000)
 
 
-def test_pagerank_meets_its_bound_on_a_chain_that_ends_in_a_cycle(spark):
+def test_pagerank_meets_its_bound_with_a_hub_and_a_chain_that_ends_in_a_cycle(spark, monkeypatch):
+    monkeypatch.setattr("shelfwatch.operators.pagerank.HUB_EDGES", 10)
     edges = [(n, n + 1, 1) for n in range(40)] + [(40, 39, 1)] + [(n, 99, n) for n in range(41, 98)]
+    edges += [(41, n, 1) for n in range(50, 70)]
     edge_table = spark.createDataFrame(edges, "source long, target long, weight long")
     scores = pagerank(spark.range(100).toDF("node"), edge_table)
     assert dict(scores.collect()) == pytest.approx(exact_pagerank(range(100), edges), rel=1e-3)

@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.operators.cards import silver_cards
 from shelfwatch.operators.gates import check_fetches
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.queries import all_queries
-from shelfwatch.schemas import PAGE_SNAPSHOTS
 from shelfwatch.sources.tables import read_table
-from tests.builders import page, write_parquet
+from tests.builders import page
 
 QUERIES = all_queries()
 
@@ -26,10 +27,12 @@ def test_each_page_is_read_once(spark, small_dir, name):
     assert plan_of(QUERIES[name](spark, small_dir)).count("ArrowEvalPython") == 1
 
 
-def test_pages_in_enough_files_are_checked_without_a_shuffle(spark, tmp_path):
-    for number in range(spark.sparkContext.defaultParallelism):
-        write_parquet(tmp_path / f"{number}.parquet", PAGE_SNAPSHOTS, [page("A")])
-    assert "Exchange" not in plan_of(check_fetches(spark.read.parquet(str(tmp_path))))
+def test_only_a_small_input_is_shuffled_before_its_pages_are_read(spark):
+    def pages(count):
+        return spark.range(count).select(*(F.lit(value).alias(name) for name, value in page("A").items()))
+
+    assert "Exchange" in plan_of(check_fetches(pages(10)))
+    assert "Exchange" not in plan_of(check_fetches(pages(10**9)))
 
 
 def test_silver_parsing_stays_in_generated_code(spark, small_dir):
@@ -45,3 +48,19 @@ def test_long_texts_are_not_read_where_they_are_not_needed(spark, small_dir, nam
 @pytest.mark.parametrize("name", ["weekly_bestsellers", "trending_books"])
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(QUERIES[name](spark, small_dir)))
+
+
+def test_a_hot_key_is_split_only_if_its_summary_was_prepared(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    table = session.range(0, 100_000, numPartitions=8).withColumn("key", F.expr("if(id % 2 = 0, 0, id)"))
+    summary = table.groupBy("key").count()
+
+    def is_split(joined):
+        joined.toArrow()
+        return "skew=true" in plan_of(joined)
+
+    assert is_split(table.join(for_hot_keys(summary), "key"))
+    assert not is_split(table.join(summary, "key"))
