@@ -5,14 +5,17 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shelfwatch.catalog.books import publish_book_versions
 from shelfwatch.catalog.refresh import refresh_catalog
+from shelfwatch.operators.extract import CARD_LAYOUT, Layout
 from shelfwatch.operators.gates import MissingRunsError, select_runs
 from shelfwatch.plans import daily, imports, layers
+from shelfwatch.plans.inventory import snapshot_inventory
 from shelfwatch.plans.repair import run_repair
 from shelfwatch.plans.requests import serve_requests, stage_inputs
 from shelfwatch.queries import all_queries
@@ -26,6 +29,13 @@ from shelfwatch.streaming.fetches import FailureWindows, RequestAnswers
 from shelfwatch.streaming.layers import stream_bronze_cards, stream_pages
 from shelfwatch.streaming.serving import CurrentCharts, PriceRecords
 
+
+def _layout(path: str) -> Layout:
+    """Read a file like {"record": "div.tile", "fields": {"titulo": "h2"}}."""
+    changes = json.loads(Path(path).read_text(encoding="utf-8"))
+    return Layout(changes.get("record", CARD_LAYOUT.record), {**CARD_LAYOUT.fields, **changes.get("fields", {})})
+
+
 _ARGUMENTS = {
     "pages": dict(help="Parquet file or folder of saved fetches"),
     "bronze": dict(help="Parquet file or folder of Bronze cards"),
@@ -39,6 +49,8 @@ _ARGUMENTS = {
     "name": dict(choices=all_queries(), metavar="name", help="see the command 'queries'"),
     "--runs": dict(nargs="+", metavar="RUN_ID", help="only these runs (default: all)"),
     "--shards": dict(type=int, help="number of shard folders; fixed on first use"),
+    "--layout": dict(type=_layout, default=CARD_LAYOUT, help="JSON file of selectors that differ from the usual"),
+    "--strict": dict(action="store_true", help="end with an error if any snapshot was refused"),
     "--stop-after": dict(choices=daily.STEPS, default=daily.STEPS[-1], help="last step to do"),
     "--retry-delay": dict(type=float, default=daily.RETRY_DELAY_SECONDS, help="seconds before a step's retry"),
     "--attempt": dict(type=int, default=1, help="attempt that the files count as (default: 1)"),
@@ -84,17 +96,22 @@ def _command(name: str, *arguments: str) -> Callable:
     return register
 
 
-@_command("daily", "pages", "lake", "--runs", "--shards", "--stop-after", "--retry-delay")
+@_command("daily", "pages", "lake", "--runs", "--shards", "--layout", "--strict", "--stop-after", "--retry-delay")
 def _daily(given: Namespace) -> dict:
     """Carry pages through Bronze, Silver and Gold, or finish a job that stopped."""
-    pages = _read(given.pages, PAGE_SNAPSHOTS)
-    return daily.run_daily(pages, _lake(given), given.runs, stop_after=given.stop_after, retry_delay=given.retry_delay)
+    pages, lake = select_runs(_read(given.pages, PAGE_SNAPSHOTS), given.runs), _lake(given)
+    paths = daily.run_daily(
+        pages, lake, layout=given.layout, stop_after=given.stop_after, retry_delay=given.retry_delay
+    )
+    if given.strict and (short := snapshot_inventory(pages, lake).where("outcome <> 'done'").count()):
+        raise SystemExit(f"Snapshots that did not reach Gold: {short}. The reasons are in {given.lake}/rejected.")
+    return paths
 
 
-@_command("bronze", "pages", "lake", "--runs", "--shards")
+@_command("bronze", "pages", "lake", "--runs", "--shards", "--layout")
 def _bronze(given: Namespace) -> layers.Written:
     """Check pages and store their raw cards."""
-    return layers.run_bronze(_read(given.pages, PAGE_SNAPSHOTS), _lake(given), given.runs)
+    return layers.run_bronze(_read(given.pages, PAGE_SNAPSHOTS), _lake(given), given.runs, given.layout)
 
 
 @_command("silver", "bronze", "lake", "--runs", "--shards")
@@ -124,16 +141,17 @@ def _requests(given: Namespace) -> DataFrame:
     return serve_requests(requests, stage_inputs(lake.spark, given.tables), lake)
 
 
-@_command("repair", "pages", "lake", "--runs", "--output")
+@_command("repair", "pages", "lake", "--runs", "--layout", "--output")
 def _repair(given: Namespace) -> DataFrame:
     """Recover snapshots after a shop's redesign, and give the selectors that were learned."""
-    return run_repair(select_runs(_read(given.pages, PAGE_SNAPSHOTS), given.runs), _lake(given)).selectors
+    pages = select_runs(_read(given.pages, PAGE_SNAPSHOTS), given.runs)
+    return run_repair(pages, _lake(given), given.layout).selectors
 
 
-@_command("import-html", "files", "lake", "--shards", "--attempt")
+@_command("import-html", "files", "lake", "--shards", "--attempt", "--layout")
 def _import_html(given: Namespace) -> layers.Written:
     """Load saved <list_id>_<run_id>.html files into Bronze."""
-    return imports.import_html_files(given.files, _lake(given), given.attempt)
+    return imports.import_html_files(given.files, _lake(given), given.attempt, given.layout)
 
 
 @_command("import-bronze", "files", "lake", "--shards", "--list-id")
@@ -148,6 +166,14 @@ def _import_silver(given: Namespace) -> layers.Written:
     return imports.import_silver_files(given.files, _lake(given), given.list_id)
 
 
+@_command("compact", "lake")
+def _compact(given: Namespace) -> str:
+    """Merge the small Silver files that stream-bronze leaves."""
+    silver = _lake(given).silver
+    silver.compact()
+    return silver.path
+
+
 @_command("catalog", "silver", "target", "--runs", "--master")
 def _catalog(given: Namespace) -> dict:
     """Merge Silver cards into the book catalogue and the lasting name dimensions."""
@@ -168,11 +194,11 @@ def _chart_fact(given: Namespace) -> str:
     return given.target
 
 
-@_command("stream-pages", "pages", "lake", "--shards", *_STREAM)
+@_command("stream-pages", "pages", "lake", "--shards", "--layout", *_STREAM)
 def _stream_pages(given: Namespace) -> None:
     """Carry arriving pages through all layers."""
     pages = _arrivals(given.pages, PAGE_SNAPSHOTS, given)
-    stream_pages(pages, _lake(given), f"{given.lake}/_progress/pages", given.every).awaitTermination()
+    stream_pages(pages, _lake(given), f"{given.lake}/_progress/pages", given.every, given.layout).awaitTermination()
 
 
 @_command("stream-bronze", "bronze", "lake", "--shards", *_STREAM)

@@ -20,14 +20,16 @@ def career_clusters(silver: DataFrame, kinds: int = 5, seed: int = 1) -> DataFra
     """
     measures = ["days_listed", "lists", "best_ranking", "mean_ranking"]
     books = checkpointed(careers(silver).select("id_producto", *measures))
-    if books.isEmpty():
-        return books.withColumn("cluster", F.lit(0))
-
     axes = [F.log("days_listed"), F.log("lists"), F.col("best_ranking").cast("double"), F.col("mean_ranking")]
     points = books.withColumn("point", _standardized(books, axes))
-    model = KMeans(k=kinds, seed=seed, tol=0.01).fit(points.select(array_to_vector("point").alias("features")))
-    centres = _all_in_use(points, [centre.tolist() for centre in model.clusterCenters()], kinds)
-    return points.select(*books.columns, _nearest(sorted(centres)).cluster.alias("cluster"))
+
+    # With no more distinct points than kinds, each point is its own centre.
+    centres = [row.point for row in points.select("point").distinct().take(kinds + 1)]
+    if len(centres) > kinds:
+        model = KMeans(k=kinds, seed=seed, tol=0.01).fit(points.select(array_to_vector("point").alias("features")))
+        centres = fill_empty_clusters(points, [centre.tolist() for centre in model.clusterCenters()], kinds)
+    cluster = _nearest(sorted(centres)).cluster if centres else F.lit(0)
+    return points.select(*books.columns, cluster.alias("cluster"))
 
 
 def _standardized(rows: DataFrame, axes: Sequence[Column]) -> Column:
@@ -47,10 +49,9 @@ def _nearest(centres: Sequence[Centre]) -> Column:
     return F.array_min(F.array(*(option(*numbered) for numbered in enumerate(centres))))
 
 
-def _all_in_use(points: DataFrame, centres: list[Centre], kinds: int) -> list[Centre]:
+def fill_empty_clusters(points: DataFrame, centres: list[Centre], kinds: int) -> list[Centre]:
     """K-means may leave a cluster empty. Restart any such cluster at the worst-placed point."""
     while True:
-        centres = sorted(centres)
         clusters = (
             points.select("point", _nearest(centres).alias("nearest"))
             .groupBy("nearest.cluster")
@@ -60,7 +61,7 @@ def _all_in_use(points: DataFrame, centres: list[Centre], kinds: int) -> list[Ce
             )
             .collect()
         )
-        centres = [centres[row.cluster] for row in clusters]
+        centres = sorted(centres[row.cluster] for row in clusters)
         outliers = [row.farthest for row in clusters if row.is_mixed]
         if len(centres) == kinds or not outliers:
             return centres

@@ -75,6 +75,7 @@ def write_bronze(pages: DataFrame, lake: Lake, fetches: Scope, layout: Layout) -
     with cached(gates.check_fetches(pages, layout)) as checked:
         # Filled first, so that the two writes below do not race to read the same pages.
         checked.count()
+        lake.bronze.recover()
         stored = lake.bronze.read(fetches.folders).groupBy(SNAPSHOT).agg(F.max("attempt").alias("stored"))
         winners = (
             winning_fetches(checked)

@@ -16,6 +16,7 @@ def run_repair(pages: DataFrame, lake: Lake, layout: Layout = CARD_LAYOUT) -> Re
     Snapshots that Bronze already holds are left alone. The record of rejections stays, since those
     fetches still fail with `layout`: the returned selectors tell how to bring it up to date.
     """
+    lake.bronze.recover()
     bronze = lake.bronze.read()
     missing = pages.join(bronze.select(SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
     selectors, cards = repair_snapshots(missing, bronze, layout)

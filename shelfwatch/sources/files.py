@@ -24,6 +24,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._resolve(relative)))
 
+    def glob(self, pattern: str) -> list[str]:
+        """List the paths that match a pattern."""
+        levels = pattern.count("/") + 1
+        matches = self._system.globStatus(self._resolve(pattern)) or []
+        return ["/".join(match.getPath().toString().split("/")[-levels:]) for match in matches]
+
     def any_data_file(self, relative: str) -> str | None:
         """Return one Parquet file of a folder, however many it holds."""
         entries = self._system.listStatusIterator(self._resolve(relative))

@@ -79,15 +79,31 @@ class PartitionedTable:
 
         Any of `folders` that gets no rows leaves the table, and is kept unchanged below `_withdrawn`.
         """
+        self.recover()
         old_files = {folder: self._folder.any_data_file(folder) for folder in self._existing(folders)}
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # Spark replaces only folders that get rows. One that still holds its old file got none.
         for folder, old_file in old_files.items():
             if old_file and self._folder.exists(old_file):
-                self._folder.move(folder, f"_withdrawn/{uuid.uuid4().hex}/{folder}")
+                self._set_aside(folder)
+
+    def recover(self) -> None:
+        """Finish an overwrite that was killed while Spark was swapping its completely written folders in.
+
+        Until then a folder can be missing, so a writer calls this before it reads rows in order to merge them.
+        """
+        levels = "/".join(f"{name}=*" for name in self._partitions)
+        for marker in self._folder.glob(".spark-staging-*/_SUCCESS"):
+            staging = marker.removesuffix("_SUCCESS")
+            for staged in self._folder.glob(staging + levels):
+                folder = staged.removeprefix(staging)
+                if self._folder.exists(folder):
+                    self._set_aside(folder)
+                self._folder.move(staged, folder)
 
     def compact(self, folders: Iterable[str] | None = None) -> None:
         """Rewrite all folders, or some, so that the small files of many inserts become few large ones."""
+        self.recover()
         self.overwrite(self.read(folders))
 
     def replace(self, rows: DataFrame, keys: DataFrame, folders: Sequence[str] | None = None) -> list[str]:
@@ -95,6 +111,7 @@ class PartitionedTable:
 
         A key without new rows is thereby withdrawn. Pass the keys' `folders` if they are known already.
         """
+        self.recover()
         folders = self.folders_of(keys) if folders is None else folders
         if not folders:
             return []
@@ -105,18 +122,23 @@ class PartitionedTable:
 
     def withdraw(self, keys: DataFrame, folders: Sequence[str]) -> None:
         """Take the rows that match `keys` out of `folders`, rewriting only those that hold any."""
+        self.recover()
         if occupied := self._existing(folders):
             holding = self.folders_of(self.read(occupied).join(keys, keys.columns, "left_semi"))
             self.replace(self.read([]), keys, holding)
 
     def insert(self, rows: DataFrame, key: Sequence[str], folders: Sequence[str] | None = None) -> None:
         """Append the rows whose key is not stored yet. No file is rewritten, and a repeat adds nothing."""
+        self.recover()
         if occupied := self._existing(self.folders_of(rows) if folders is None else folders):
             rows = _without(rows, self.read(occupied).select(*key))
         # Under the usual attempt number, Hadoop would also publish what a killed append left unfinished.
         own_attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
         self._writer(rows).mode("append").options(**own_attempt).parquet(self.path)
 
+    def _set_aside(self, folder: str) -> None:
+        self._folder.move(folder, f"_withdrawn/{uuid.uuid4().hex}/{folder}")
+
     def _existing(self, folders: Iterable[str]) -> list[str]:
         return [folder for folder in folders if self._folder.exists(folder)] if self._folder.exists() else []
 

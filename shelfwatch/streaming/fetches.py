@@ -95,6 +95,7 @@ class RequestAnswers:
     def _add(self, events: DataFrame) -> None:
         folders, is_request = self.table.folders_of(events), F.col("request_id").isNotNull()
         self.log.insert(events.where(~is_request).distinct(), FETCH, folders)
+        self.table.recover()
         stored = self.table.read(folders).select(self._REQUEST)
         requests = stored.union(events.where(is_request).select(self._REQUEST)).distinct()
         self.table.overwrite(answer_requests(requests, self.log.read(folders), self.patience))

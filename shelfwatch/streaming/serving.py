@@ -36,6 +36,7 @@ class CurrentCharts:
 
     def add(self, silver: DataFrame) -> None:
         """Merge rows into their shards: a greater run ousts a list's rows, and the same run adds to them."""
+        self.table.recover()
         stored = self.table.read(self.table.folders_of(silver)).select(self.COLUMNS.names)
         cards = stored.union(silver.select(self.COLUMNS.names))
         newest = cards.select(SNAPSHOT).distinct().groupBy("list_id").agg(F.max("run_id").alias("run_id"))

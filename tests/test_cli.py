@@ -51,6 +51,17 @@ def test_a_missing_run_ends_with_a_message(run, pages, tmp_path):
         run("daily", pages, tmp_path / "lake", "--runs", "20200101_000000")
 
 
+def test_a_strict_job_fails_on_a_redesign_until_it_is_given_the_new_selector(run, tmp_path):
+    redesigned = page(html=page("A")["html"].replace("nombre", "heading"))
+    arguments = ["daily", write_parquet(tmp_path / "p.parquet", PAGE_SNAPSHOTS, [redesigned]), tmp_path / "lake"]
+    with pytest.raises(SystemExit, match="did not reach Gold: 1"):
+        run(*arguments, "--strict")
+
+    (tmp_path / "layout.json").write_text('{"fields": {"titulo": "h3.heading"}}')
+    gold = json.loads(run(*arguments, "--strict", "--layout", tmp_path / "layout.json"))
+    assert books_in(gold["dim_libro"]) == ["A"]
+
+
 def test_queries_are_listed_and_run_by_name(run, small_dir, tmp_path):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(all_queries())
     run("query", "fetch_health_daily", small_dir, "--output", tmp_path / "health")

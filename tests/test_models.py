@@ -155,3 +155,12 @@ def test_every_distinct_career_up_to_five_gets_its_own_cluster(spark, distinct):
     cards = [silver_card(ranking, f"P{number}", list_id=number) for number, ranking in enumerate(rankings)]
     found = set(rows(careers.career_clusters(frame(spark, SILVER, cards)), "best_ranking", "cluster"))
     assert found == {(ranking, ranking - 1) for ranking in rankings}
+
+
+def test_a_single_book_is_a_cluster(spark):
+    assert rows(careers.career_clusters(frame(spark, SILVER, [silver_card()])), "cluster") == [(0,)]
+
+
+def test_centres_without_points_move_to_the_farthest_points(spark):
+    points = spark.createDataFrame([([value],) for value in (0.0, 0.1, 5.0, 9.0)], "point array<double>")
+    assert careers.fill_empty_clusters(points, [[0.0], [-50.0], [-60.0]], kinds=3) == [[0.0], [5.0], [9.0]]

@@ -57,3 +57,19 @@ def test_a_folder_without_rows_leaves_the_table_but_keeps_its_files(spark, table
     table.withdraw(spark.range(10, 11), ["hot=false", "hot=true"])
     assert rows(table.read(), "id") == [(9,)]
     assert len(files_below(f"{table.path}/_withdrawn")) == 1
+
+
+def test_the_next_write_finishes_an_overwrite_that_was_killed_between_two_folders(spark, table):
+    left_behind = {
+        "hot=true": [10],
+        ".spark-staging-killed/hot=true": [10, 11],
+        ".spark-staging-killed/hot=false": [1, 2],
+        ".spark-staging-unfinished/hot=false": [9],
+    }
+    for folder, ids in left_behind.items():
+        write_parquet(Path(table.path, folder, "part-0.parquet"), COLUMNS, ({"id": number} for number in ids))
+    Path(table.path, ".spark-staging-killed/_SUCCESS").touch()
+
+    table.replace(spark.range(2, 4), spark.range(2, 4))
+
+    assert rows(table.read(), "id") == [(1,), (2,), (3,), (10,), (11,)]
