@@ -55,6 +55,7 @@ _ARGUMENTS = {
     "--retry-delay": dict(type=float, default=daily.RETRY_DELAY_SECONDS, help="seconds before a step's retry"),
     "--attempt": dict(type=int, default=1, help="attempt that the files count as (default: 1)"),
     "--list-id": dict(type=int, default=1, help="list of files without that column (default: 1)"),
+    "--folders": dict(nargs="+", help="only these, like year=2026/month=12 (default: all)"),
     "--master": dict(help="hand-kept catalogue to start from"),
     "--dates": dict(nargs="+", type=date.fromisoformat, help="only these dates (default: all)"),
     "--every": dict(help="go on at an interval such as '10 minutes' (default: end when caught up)"),
@@ -80,7 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if getattr(options, "output", None):
         result.write.parquet(options.output, compression="zstd")
     elif isinstance(result, DataFrame):
-        result.show()
+        result.show(truncate=60)
     elif result is not None:
         print(json.dumps(_plain(result), indent=2))
 
@@ -166,12 +167,12 @@ def _import_silver(given: Namespace) -> layers.Written:
     return imports.import_silver_files(given.files, _lake(given), given.list_id)
 
 
-@_command("compact", "lake")
-def _compact(given: Namespace) -> str:
-    """Merge the small Silver files that stream-bronze leaves."""
-    silver = _lake(given).silver
-    silver.compact()
-    return silver.path
+@_command("compact", "lake", "--folders")
+def _compact(given: Namespace) -> None:
+    """Merge the small files that streams and repeated small loads leave in the lake."""
+    lake = _lake(given)
+    for table in (lake.bronze, lake.silver, *lake.gold.values(), *lake.rejected.values()):
+        table.compact(given.folders)
 
 
 @_command("catalog", "silver", "target", "--runs", "--master")
@@ -215,10 +216,10 @@ def _stream_charts(given: Namespace) -> None:
     job.follow(_arrivals(given.silver, SILVER, given), given.every).awaitTermination()
 
 
-@_command("stream-prices", "silver", "target", "--shards", *_STREAM)
+@_command("stream-prices", "silver", "target", *_STREAM)
 def _stream_prices(given: Namespace) -> None:
     """Keep each book's lowest and latest price current."""
-    job = PriceRecords(build_session(), given.target, given.shards)
+    job = PriceRecords(build_session(), given.target)
     job.follow(_arrivals(given.silver, SILVER, given), given.every).awaitTermination()
 
 

@@ -82,8 +82,8 @@ def _failed_fetches(pages: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _element_selectors(page: Page, tag: str, element: int) -> list[str]:
-    """Write the ways to select an element: by each of its classes, or by its tag if it has none."""
-    return [f"{tag}.{token}" for token in page.classes(element) if "@" not in token] or [tag]
+    """Write the ways to select an element: by each of its classes, or by its tag if that never has one."""
+    return [f"{tag}.{token}" for token in page.classes(element) if "@" not in token] if page.by_class(tag) else [tag]
 
 
 def _attribute_values(html: Column) -> Column:

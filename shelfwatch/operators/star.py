@@ -61,9 +61,13 @@ def book_columns() -> list[Column]:
 
 def book_dimension(silver: DataFrame) -> DataFrame:
     """Build the book dimension, with the keys of each book's author and publisher."""
-    keyed = books(silver, "titulo")
+    is_plain = trimmed("autor").eqNullSafe(F.col("autor")) & trimmed("editorial").eqNullSafe(F.col("editorial"))
+    every_book = books(silver.withColumn("is_plain", is_plain), "titulo", "is_plain")
+    # A name without padding is a member by its own card, so only the few other books need the joins.
+    padded = every_book.where("NOT is_plain")
     for kind in NAME_KINDS:
-        keyed = look_up(keyed, silver, kind)
+        padded = look_up(padded, silver, kind)
+    keyed = every_book.where("is_plain").unionByName(padded)
     return keyed.select(*SNAPSHOT, *book_columns(), "id_autor", "id_editorial")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.schemas import TEXT, schema
 from shelfwatch.sources.files import Folder
+from shelfwatch.sources.tables import no_rows
 
 DEFAULT_SHARDS = 8
 _SHARD_MARKER = "_shards-"
@@ -70,8 +71,7 @@ class PartitionedTable:
         """Read the table with its folder values, or only some folders without listing the others."""
         paths = [f"{self.path}/{folder}" for folder in self._existing([""] if folders is None else folders)]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored)
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
+            return no_rows(self.spark, self._stored)
         return self.spark.read.schema(self._stored).option("basePath", self.path).parquet(*paths)
 
     def overwrite(self, rows: DataFrame, folders: Iterable[str] = ()) -> None:
@@ -109,33 +109,44 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, keys: DataFrame, folders: Sequence[str] | None = None) -> list[str]:
         """Put `rows` in place of all stored rows that match `keys`, and return the folders' paths.
 
-        A key without new rows is thereby withdrawn. Pass the keys' `folders` if they are known already.
+        A key without new rows is thereby withdrawn. Only folders that hold one of the keys are rewritten;
+        the others just gain files. Pass the keys' `folders` if they are known already.
         """
-        self.recover()
         folders = self.folders_of(keys) if folders is None else folders
-        if not folders:
-            return []
-        if occupied := self._existing(folders):
-            rows = self._conform(_without(self.read(occupied), keys)).unionByName(self._conform(rows))
-        self.overwrite(rows, occupied)
+        outdated = self._holding(keys, folders)
+        growing = set(self._existing(folders)) - set(outdated)
+        if growing:
+            is_added = folder_name(self._partitions).isin(growing)
+            self._append(rows.where(is_added))
+            rows = rows.where(~is_added)
+        if len(growing) < len(folders):
+            if outdated:
+                rows = self._conform(_without(self.read(outdated), keys)).union(self._conform(rows))
+            self.overwrite(rows, outdated)
         return [f"{self.path}/{folder}" for folder in self._existing(folders)]
 
     def withdraw(self, keys: DataFrame, folders: Sequence[str]) -> None:
         """Take the rows that match `keys` out of `folders`, rewriting only those that hold any."""
-        self.recover()
-        if occupied := self._existing(folders):
-            holding = self.folders_of(self.read(occupied).join(keys, keys.columns, "left_semi"))
-            self.replace(self.read([]), keys, holding)
+        if outdated := self._holding(keys, folders):
+            self.overwrite(_without(self.read(outdated), keys), outdated)
 
     def insert(self, rows: DataFrame, key: Sequence[str], folders: Sequence[str] | None = None) -> None:
         """Append the rows whose key is not stored yet. No file is rewritten, and a repeat adds nothing."""
         self.recover()
-        if occupied := self._existing(self.folders_of(rows) if folders is None else folders):
-            rows = _without(rows, self.read(occupied).select(*key))
+        stored = self.read(self.folders_of(rows) if folders is None else folders)
+        self._append(_without(rows, stored.select(*key)))
+
+    def _append(self, rows: DataFrame) -> None:
         # Under the usual attempt number, Hadoop would also publish what a killed append left unfinished.
         own_attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
         self._writer(rows).mode("append").options(**own_attempt).parquet(self.path)
 
+    def _holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
+        self.recover()
+        if not (occupied := self._existing(folders)):
+            return []
+        return self.folders_of(_join_keys(self.read(occupied).select(keys.columns).distinct(), keys, "left_semi"))
+
     def _set_aside(self, folder: str) -> None:
         self._folder.move(folder, f"_withdrawn/{uuid.uuid4().hex}/{folder}")
 
@@ -168,5 +179,9 @@ def sharded_table(
 
 
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return _join_keys(rows, keys, "left_anti")
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     matches = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
-    return rows.alias("rows").join(keys.alias("keys"), matches, "left_anti")
+    return rows.alias("rows").join(keys.alias("keys"), matches, how)

@@ -1,6 +1,7 @@
 """Read the input tables with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfwatch.schemas import INPUT_TABLES
 
@@ -13,3 +14,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
+    """Stand in for a table that has not been written yet. Spark drops joins and unions with it from the plan."""
+    return spark.range(0).drop("id").to(columns.toNullable()).limit(0)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwatch.sources.files import Folder
+from shelfwatch.sources.tables import no_rows
 
 _PUBLISHED = "_PUBLISHED"
 
@@ -31,7 +32,7 @@ class VersionedTable:
         """Read the newest published version, or no rows before the first."""
         if path := self.current_path():
             return self.spark.read.schema(self.columns).parquet(path)
-        return self.spark.createDataFrame([], self.columns).limit(0)
+        return no_rows(self.spark, self.columns)
 
     def publish(self, rows: DataFrame) -> str:
         """Make `rows` the table's new state, and return its folder."""

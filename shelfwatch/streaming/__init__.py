@@ -1,6 +1,6 @@
 """Structured Streaming jobs over folders into which Parquet files arrive.
 
-Rows may come weeks late and none may be dropped, so no job has a watermark. What a job must remember
-lies in partitioned tables, of which a batch reads only the folders that it touches. Every batch can
-be applied twice with the same outcome, so a restart loses and doubles nothing.
+Rows may come weeks late and none may be dropped, so no job has a watermark. Memory that grows with
+time therefore lies in partitioned tables, of which a batch reads only the folders that it touches.
+Every batch can be applied twice with the same outcome, so a restart loses and doubles nothing.
 """

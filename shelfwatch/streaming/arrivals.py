@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -21,12 +22,13 @@ def start(
 ) -> StreamingQuery:
     """Start applying batches, keeping the stream's position in the shared folder `progress`.
 
+    Rows carry their batch's number in `batch`; a batch that is replayed after a stop keeps its number.
     The query ends when it has taken up all that has arrived, unless `every` gives an interval to go on at.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(lambda rows, number: apply_batch(rows.withColumn("batch", F.lit(number).cast("long"))))
         .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()

@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.operators.cards import best_ranked, recency
 from shelfwatch.operators.skew import for_hot_keys
-from shelfwatch.runtime import checkpointed
 from shelfwatch.schemas import BOOLEAN, DATE, INT, LONG, SNAPSHOT, TEXT, schema
-from shelfwatch.sources.partitioned import sharded_table
+from shelfwatch.sources.partitioned import PartitionedTable, sharded_table
 from shelfwatch.streaming.arrivals import start
 
 
@@ -50,9 +49,10 @@ class CurrentCharts:
 
 
 class PriceRecords:
-    """Each book's lowest price ever and its latest price, stored below `root` in `shards` folders.
+    """Each book's lowest price ever and its latest price, published below `root`.
 
-    Spark's state store keeps one small row per book, and a batch publishes only the books in it.
+    Spark's state store keeps one small row per book. Each batch writes the records of only its own
+    books to a folder of its own, so that an alerting job reads just the batches it has not seen.
     """
 
     COLUMNS = schema(
@@ -65,9 +65,10 @@ class PriceRecords:
         at_low=BOOLEAN,
     )
 
-    def __init__(self, spark: SparkSession, root: str, shards: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.table = sharded_table(spark, f"{root}/prices", self.COLUMNS, "id_producto", shards)
+        published = schema(*self.COLUMNS, batch=LONG)
+        self.table = PartitionedTable(spark, f"{root}/prices", published, {"batch": F.col("batch")})
 
     def follow(self, silver: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start taking up a stream of Silver rows. Prices that are not positive are ignored."""
@@ -88,12 +89,10 @@ class PriceRecords:
             F.col("latest.card.run_id").alias("latest_run_id"),
             (F.col("latest.precio_final") == F.col("low.precio_final")).alias("at_low"),
         )
-        return start(records, self._publish, f"{self.root}/progress", every)
-
-    def read(self) -> DataFrame:
-        """Return one row per book that has had a price."""
-        return self.table.read().select(self.COLUMNS.names)
+        return start(records, self.table.overwrite, f"{self.root}/progress", every)
 
-    def _publish(self, changed: DataFrame) -> None:
-        records = checkpointed(changed)
-        self.table.replace(records, records.select("id_producto"))
+    def read(self, from_batch: int = 0) -> DataFrame:
+        """Return the newest record of every book, or of those that had a price in a batch from `from_batch` on."""
+        newest = F.max_by(F.struct(self.COLUMNS.names), "batch").alias("record")
+        published = self.table.read().where(F.col("batch") >= from_batch)
+        return published.groupBy("id_producto").agg(newest).select("record.*")

@@ -36,6 +36,17 @@ def test_inserts_add_only_new_keys_and_compact_into_one_file(spark, table):
     assert len(files_below(table.path)) == 1 and rows(table.read(), "id") == [(0,), (1,), (2,), (3,)]
 
 
+def test_only_a_folder_that_holds_a_replaced_key_is_rewritten(spark, table):
+    table.overwrite(spark.range(9, 11))
+    before = files_below(table.path)
+    changed = spark.range(9, 12, step=2)
+
+    table.replace(changed, changed)
+
+    assert [file.parent.name for file in before.keys() & files_below(table.path).keys()] == ["hot=true"]
+    assert rows(table.read(), "id") == [(9,), (10,), (11,)]
+
+
 def test_an_insert_does_not_publish_what_a_killed_one_left_behind(spark, table):
     leftover = Path(table.path, "_temporary/0/task_202603070000_0001_m_000000/hot=false/part-0.parquet")
     write_parquet(leftover, COLUMNS, [{"id": 0}])

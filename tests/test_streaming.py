@@ -105,6 +105,7 @@ def test_price_records_survive_a_batch_that_breaks_off(spark, tmp_path, monkeypa
         ("A", 700, date(2026, 3, 7), 4, 900, LATER_RUN, False),
         ("B", 500, date(2026, 3, 7), 1, 500, RUN, True),
     ]
+    assert rows(job.read(from_batch=1), "id_producto") == [("A",)]
 
 
 def test_late_fetches_correct_windows_across_midnight(spark, tmp_path):
