@@ -49,7 +49,8 @@ def repair_snapshots(pages: DataFrame, bronze: DataFrame, layout: Layout = CARD_
     ids = checkpointed(failed.select(*FETCH, "shop", F.inline(_attribute_values(F.col("html")))))
     id_rules = checkpointed(_id_rules(ids, bronze))
     anchors = _choose(ids, id_rules, layout).select(*FETCH, F.col("selector").alias("anchor"))
-    anchored = failed.join(checkpointed(anchors), FETCH)
+    # Pages compress so well that Spark takes them for the small side. The hint keeps them from being broadcast.
+    anchored = checkpointed(dealt_out(failed.join(anchors.hint("shuffle_hash"), FETCH)))
 
     readings = checkpointed(anchored.select(*FETCH, "shop", F.inline(_card_values(F.col("html"), F.col("anchor")))))
     field_rules = checkpointed(_field_rules(readings, bronze, fields))

@@ -65,22 +65,21 @@ def _unit_count(entries: DataFrame, basket: Sequence[str]) -> int:
 
 
 def _count_companions(work: pa.Table, size: int) -> pa.Table:
+    """Count the companions of one unit's items. Only an item that is shared with other units keeps them all."""
     items, owned = work["items"].combine_chunks(), work["owned"].combine_chunks()
     names = pc.unique(items.flatten()).sort()
-    contents = np.split(pc.index_in(items.flatten(), names).to_numpy(), np.cumsum(items.value_lengths())[:-1])
-
-    owners = pc.index_in(owned.flatten().field("item"), names).to_numpy()
-    is_shared = owned.flatten().field("is_shared").to_numpy(zero_copy_only=False)
-    basket_of = owned.value_parent_indices().to_numpy()
-    by_owner = np.argsort(owners)
-
-    found = []
-    for visits in np.split(by_owner, np.flatnonzero(np.diff(owners[by_owner])) + 1):
-        item = owners[visits[0]]
-        met = np.concatenate([contents[b] for b in basket_of[visits].tolist()])
-        companions, shared = np.unique(met[met != item], return_counts=True)
-        leading = np.argsort(-shared, kind="stable")[: None if is_shared[visits[0]] else size]
-        found.append((np.full(len(leading), item), companions[leading], shared[leading]))
-
-    item, companion, shared = map(np.concatenate, zip(*found))
-    return pa.table({"item": names.take(item), "companion": names.take(companion), "shared": shared})
+    baskets = pa.ListArray.from_arrays(items.offsets, pc.index_in(items.values, names))
+    owners = pc.index_in(owned.flatten().field("item"), names).to_numpy().astype(np.int64)
+    shared_owners = owners[owned.flatten().field("is_shared").to_numpy(zero_copy_only=False)]
+
+    visited = baskets.take(owned.value_parent_indices())
+    meetings = owners[visited.value_parent_indices().to_numpy()] * len(names) + visited.flatten().to_numpy()
+    cells, shared = np.unique(meetings, return_counts=True)
+    item, companion = np.divmod(cells, len(names))
+
+    # The sort is stable, so companions with equal counts stay in name order.
+    order = np.lexsort((-shared, item))
+    order = order[item[order] != companion[order]]
+    place = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+    kept = order[(place < size) | np.isin(item[order], shared_owners)]
+    return pa.table({"item": names.take(item[kept]), "companion": names.take(companion[kept]), "shared": shared[kept]})
