@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.skew import for_hot_keys
-from shelfwatch.runtime import checkpointed
+from shelfwatch.runtime import written_out
 
 
 def with_component(nodes: DataFrame, ties: DataFrame, node: str, tie: str) -> DataFrame:
@@ -19,9 +19,9 @@ def with_component(nodes: DataFrame, ties: DataFrame, node: str, tie: str) -> Da
     """
     hubs = ties.groupBy(tie).agg(F.min(node).alias("parent"), F.count("*").alias("tied")).where("tied > 1")
     links = ties.join(for_hot_keys(hubs), tie).select(F.col(node).alias("child"), "parent")
-    edges = checkpointed(links.where("child <> parent").distinct())
+    edges = written_out(links.where("child <> parent").distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = written_out(_small_star(_large_star(edges)))
 
     roots = edges.select(F.col("child").alias(node), F.col("parent").alias("component"))
     return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))

@@ -62,6 +62,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Cut the lineage like `checkpointed`, but through a Parquet table, whose true size Spark then knows.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of self-joins that number grows so
+    long that planning stalls.
+    """
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. Lost blocks are recomputed from their lineage."""

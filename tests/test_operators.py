@@ -69,12 +69,12 @@ def test_medians_are_exact(spark):
 
 
 def test_components_follow_a_long_chain_and_a_hot_tie(spark):
-    chain = random.Random(3).sample(range(200), 200)
-    ties = [(node, f"link {n}") for n in range(199) for node in chain[n : n + 2]]
-    ties += [(node, "hot") for node in range(1000, 2000)]
-    nodes = spark.createDataFrame([(node,) for node in [*chain, 500, *range(1000, 2000)]], "node int")
+    chain, crowd = random.Random(3).sample(range(20_000), 20_000), range(30_000, 40_000)
+    ties = [(node, f"link {n}") for n in range(len(chain)) for node in chain[n : n + 2]]
+    ties += [(node, "hot") for node in crowd]
+    nodes = spark.createDataFrame([(node,) for node in [*chain, -1, *crowd]], "node int")
     found = with_component(nodes, spark.createDataFrame(ties, "node int, tie string"), "node", "tie")
-    assert dict(found.collect()) == dict.fromkeys(chain, 0) | {500: 500} | dict.fromkeys(range(1000, 2000), 1000)
+    assert dict(found.collect()) == dict.fromkeys(chain, 0) | {-1: -1} | dict.fromkeys(crowd, 30_000)
 
 
 def test_pagerank_meets_its_bound_with_a_hub_and_a_chain_that_ends_in_a_cycle(spark, monkeypatch):
