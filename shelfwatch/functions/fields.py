@@ -5,6 +5,8 @@ missing or change places, so each field is searched for on its own. Matching is
 the leftmost match wins. A number is readable if it has only ASCII digits and fits 32 bits.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ NOT_AVAILABLE = "n/a"
 
 
 def _whole_words(*terms: str) -> str:
-    return rf"\b(?:{'|'.join(terms)})\b"
+    # A Unicode word boundary is slow to test, so it is tried only where one of the terms can start.
+    starts = "".join(r"\d" if term == YEAR else re.escape(term[0]) for term in terms)
+    return rf"(?=[{starts}])\b(?:{'|'.join(terms)})\b"
 
 
 def _int_or_zero(text: Column) -> Column:

@@ -7,8 +7,20 @@ import pytest
 
 from shelfwatch import cli
 from shelfwatch.queries import all_queries
-from shelfwatch.schemas import INPUT_TABLES, PAGE_SNAPSHOTS, SILVER
-from tests.builders import DAY_FOLDER, NEXT_DAY_RUN, RUN, bronze_card, page, request, silver_card, write_parquet
+from shelfwatch.schemas import BRONZE, INPUT_TABLES, PAGE_SNAPSHOTS, SILVER
+from tests.builders import (
+    DAY_FOLDER,
+    LATER_RUN,
+    NEXT_DAY_RUN,
+    RUN,
+    bronze_card,
+    files_below,
+    page,
+    request,
+    silver_card,
+    write_parquet,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -62,6 +74,26 @@ def test_a_strict_job_fails_on_a_redesign_until_it_is_given_the_new_selector(run
     assert books_in(gold["dim_libro"]) == ["A"]
 
 
+def test_imports_add_files_that_compaction_merges(run, tmp_path):
+    lake, unlisted = tmp_path / "lake", {"list_id": None}
+    write_parquet(tmp_path / "bronze" / f"data_{RUN}.parquet", BRONZE, [bronze_card() | unlisted])
+    write_parquet(tmp_path / "silver" / f"data_{LATER_RUN}.parquet", SILVER, [silver_card() | unlisted])
+    (tmp_path / f"9_{RUN}.html").write_text(page("A")["html"], encoding="utf-8")
+    run("import-html", tmp_path, lake)
+    run("import-bronze", tmp_path / "bronze", lake, "--list-id", 7)
+    run("import-silver", tmp_path / "silver", lake, "--list-id", 8)
+    assert len(files_below(lake)) == 3
+
+    run("compact", lake, "--folders", "year=2026/month=03")
+
+    assert sorted(pq.ParquetFile(file).read()["list_id"].to_pylist() for file in files_below(lake)) == [[7, 8], [9]]
+
+
+def test_requests_are_served_from_a_folder_of_tables(run, tmp_path):
+    tables = write_tables(tmp_path / "tables", run_requests=[request(1, "silver")], bronze_cards=[bronze_card()])
+    assert f"silver/{DAY_FOLDER}" in run("requests", tables, tmp_path / "lake")
+
+
 def test_queries_are_listed_and_run_by_name(run, small_dir, tmp_path):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(all_queries())
     run("query", "fetch_health_daily", small_dir, "--output", tmp_path / "health")

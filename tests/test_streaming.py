@@ -16,6 +16,7 @@ from tests.builders import (
     RUN,
     bronze_card,
     card_html,
+    fail_after_writing,
     files_below,
     frame,
     page,
@@ -24,7 +25,6 @@ from tests.builders import (
     write_parquet,
 )
 from tests.compare import rows
-from tests.test_daily import fail_after_writing
 
 MIDNIGHT = datetime(2026, 3, 7)
 
