@@ -100,6 +100,6 @@ def _blend(weights: np.ndarray) -> tuple[Column, Column]:
     """Return the weighted mean of a sweep's guesses, and its residual."""
 
     def weighted_residuals(factors: np.ndarray) -> Column:
-        return sum(float(factor) * F.col(f"r{step}") for step, factor in enumerate(factors))
+        return F.expr(" + ".join(f"{factor:.17e} * r{step}" for step, factor in enumerate(factors)))
 
     return F.col("score") + weighted_residuals(1 - np.cumsum(weights)), weighted_residuals(weights)

@@ -16,6 +16,7 @@ from shelfwatch.schemas import LONG
 SETS_PER_TILE = 500
 
 # A pair with similarity 0.8 agrees on at least one band 99.3% of the time, one with 0.4 only 0.9%.
+LOWEST_TEXT_THRESHOLD = Fraction(4, 5)
 BANDS = 34
 HASHES_PER_BAND = 9
 CROWDED_BUCKET = 64
@@ -84,6 +85,8 @@ def similar_texts(texts: DataFrame, threshold: Fraction, crowded: int = CROWDED_
     MinHash bands propose the pairs, which misses under 1% of them, and `similarity` is then computed
     exactly. A crowded bucket, as texts with a long common phrase make, is searched with `similar_sets`.
     """
+    if threshold < LOWEST_TEXT_THRESHOLD:
+        raise ValueError(f"The bands would miss many pairs below {LOWEST_TEXT_THRESHOLD}; use similar_sets instead.")
     numbered = checkpointed(texts.withColumn("id", F.monotonically_increasing_id())).where(F.length("text") >= 3)
     band_keys = F.arrow_udf(_band_keys, ArrayType(LONG))
     placed = checkpointed(dealt_out(numbered).select("id", band_keys("text").alias("buckets")))

@@ -51,6 +51,13 @@ def pages_to_gold_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_inventory(pages, lake)
 
 
+def rejected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily job recorded as refused, by stage, down to card, field and reason."""
+    lake = new_lake(spark)
+    run_daily(read_table(spark, data_dir, "page_snapshots"), lake, stop_after="silver")
+    return lake.rejections()
+
+
 def silver_rerun_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver layer and its folder values, after redone snapshots were loaded into it."""
     lake = new_lake(spark)

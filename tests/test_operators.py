@@ -117,6 +117,11 @@ def test_texts_with_a_long_common_phrase_are_matched_through_crowded_buckets(spa
     assert_finds_similar_texts(rows(similarity.similar_texts(table, Fraction(4, 5), crowded=1)), texts)
 
 
+def test_a_threshold_that_the_bands_cannot_serve_is_refused(spark):
+    with pytest.raises(ValueError, match="below 4/5"):
+        similarity.similar_texts(spark.createDataFrame([], "text string"), Fraction(1, 2))
+
+
 def test_near_duplicate_titles(spark, medium_dir):
     titles = {card["titulo"].strip().lower() for card in read_records(medium_dir, "silver_cards")}
     assert_finds_similar_texts(rows(near_duplicate_titles(spark, medium_dir)), titles)
