@@ -52,6 +52,23 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Column, block: C
     )
 
 
+def with_running_min(rows: DataFrame, group: Sequence[str], order: Column, block: Column, value: str) -> DataFrame:
+    """Add `lowest`, the smallest `value` in the group up to and including the row. Nulls are skipped."""
+    blocked = rows.withColumn("_block", block)
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    handovers = (
+        blocked.groupBy(*group, "_block")
+        .agg(F.min(value).alias(value))
+        .select(*group, "_block", F.min(value).over(earlier).alias("_handed_over"))
+    )
+    within = Window.partitionBy(*group, "_block").orderBy(order)
+    return (
+        blocked.join(handovers, [*group, "_block"])
+        .withColumn("lowest", F.least(F.min(value).over(within), "_handed_over"))
+        .drop("_block", "_handed_over")
+    )
+
+
 def medians(histogram: DataFrame, group: Sequence[str], value: str, count: str) -> DataFrame:
     """Return each group's exact `median` from the counts of its distinct 32-bit values.
 

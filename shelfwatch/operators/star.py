@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.keys import NULL_MEMBER_KEY, member_key
 from shelfwatch.functions.text import normalized, trimmed
 from shelfwatch.operators.cards import best_ranked
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.schemas import SNAPSHOT
 
 # The Silver columns that become name dimensions.
@@ -50,7 +51,7 @@ def look_up(seeking: DataFrame, silver: DataFrame, kind: str) -> DataFrame:
     """
     key = f"id_{kind}"
     members = silver.select(*SNAPSHOT, shown_key(kind).alias(key)).distinct().withColumn("found", F.col(key))
-    matched = seeking.join(members.hint("merge"), [*SNAPSHOT, key], "left")
+    matched = seeking.join(for_hot_keys(members).hint("merge"), [*SNAPSHOT, key], "left")
     return matched.drop(key).withColumnRenamed("found", key)
 
 

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.times import epoch_micros
 from shelfwatch.operators.charts import with_list_labels
 from shelfwatch.operators.gates import is_success
+from shelfwatch.operators.ordered import with_running_min
 from shelfwatch.schemas import BOOLEAN, FETCH, INT, LONG, SNAPSHOT, TEXT, TIME, schema
 from shelfwatch.sources.lake import any_run_day
 from shelfwatch.sources.partitioned import PartitionedTable
@@ -104,28 +105,21 @@ class RequestAnswers:
 def answer_requests(requests: DataFrame, fetches: DataFrame, patience: timedelta) -> DataFrame:
     """Add the `attempt` and `wait_ms` of the snapshot's first fetch within `patience` of each request.
 
-    Requests and fetches are sorted together instead of joined, so a snapshot with many of both costs
-    their sum and not their product. Time is cut into spans of `patience`, and a fetch also stands in
-    the span before its own.
+    The moments of requests and fetches are put on one time line, latest first, instead of being paired.
+    A snapshot with many of both then costs their sum and not their product, split by the second.
     """
-    span = patience // timedelta(microseconds=1)
-    own_span = F.col("time") - F.pmod("time", F.lit(span))
-    asked = requests.withColumn("time", epoch_micros(F.col("requested_at"))).withColumn("span", own_span)
-    answers = fetches.withColumn("time", epoch_micros(F.col("fetched_at"))).select(
-        *SNAPSHOT,
-        "time",
-        F.explode(F.array(own_span, own_span - span)).alias("span"),
-        F.struct("time", "attempt").alias("fetch"),
+    asked = requests.withColumn("time", epoch_micros(F.col("requested_at")))
+    fetched = fetches.withColumn("time", epoch_micros(F.col("fetched_at")))
+    moments = (
+        fetched.select(*SNAPSHOT, "time", F.struct("time", "attempt").alias("fetch"))
+        .unionByName(asked.select(*SNAPSHOT, "time"), allowMissingColumns=True)
+        .groupBy(*SNAPSHOT, "time")
+        .agg(F.min("fetch").alias("fetch"))
     )
-    latest_first = Window.partitionBy(*SNAPSHOT, "span").orderBy(F.desc("time"))
-    wait = F.col("next.time") - F.col("time")
-    return (
-        asked.unionByName(answers, allowMissingColumns=True)
-        .withColumn("next", F.min("fetch").over(latest_first))
-        .where(F.col("fetch").isNull())
-        .select(
-            *requests.columns,
-            F.when(wait <= span, F.col("next.attempt")).alias("attempt"),
-            F.when(wait <= span, F.floor(wait / 1000)).alias("wait_ms"),
-        )
+    latest_first, wait = -F.col("time"), F.col("lowest.time") - F.col("time")
+    answers = (
+        with_running_min(moments, SNAPSHOT, latest_first, F.shiftright(latest_first, 20), "fetch")
+        .where(wait <= patience // timedelta(microseconds=1))
+        .select(*SNAPSHOT, "time", "lowest.attempt", F.floor(wait / 1000).alias("wait_ms"))
     )
+    return asked.join(answers, [*SNAPSHOT, "time"], "left").drop("time")

@@ -14,7 +14,7 @@ from shelfwatch.matching.queries import near_duplicate_titles
 from shelfwatch.operators import similarity
 from shelfwatch.operators.components import with_component
 from shelfwatch.operators.cooccurrence import top_companions
-from shelfwatch.operators.ordered import medians, with_previous, with_running_total
+from shelfwatch.operators.ordered import medians, with_previous, with_running_min, with_running_total
 from shelfwatch.operators.pagerank import pagerank
 from shelfwatch.reports.queries import book_strength_scores
 from tests.builders import read_records
@@ -47,7 +47,7 @@ def assert_finds_similar_texts(found, texts):
     assert len(found) >= 0.95 * len(true) > 0
 
 
-def test_running_totals_and_predecessors_cross_block_borders(spark):
+def test_running_values_and_predecessors_cross_block_borders(spark):
     values = sorted(random.Random(1).sample(range(-200, 200), 60))
     table = spark.createDataFrame([(group, value) for group in "ab" for value in values], "group string, value long")
     value = F.col("value")
@@ -58,6 +58,9 @@ def test_running_totals_and_predecessors_cross_block_borders(spark):
     assert rows(totals, "value", "before", "total") == [(v, before, sums[-1]) for v, before in zip(values, sums)]
     chained = with_previous(table, ["group"], value, block).where("group = 'b'")
     assert rows(chained, "value", "previous") == list(zip(values, [None, *values]))
+    scrambled = table.withColumn("score", F.pmod(value * 37, F.lit(101)))
+    lows = with_running_min(scrambled, ["group"], value, block, "score").where("group = 'a'")
+    assert rows(lows, "value", "lowest") == list(zip(values, accumulate((v * 37 % 101 for v in values), min)))
 
 
 def test_medians_are_exact(spark):
