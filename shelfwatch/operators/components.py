@@ -19,12 +19,16 @@ def with_component(nodes: DataFrame, ties: DataFrame, node: str, tie: str) -> Da
     """
     hubs = ties.groupBy(tie).agg(F.min(node).alias("parent"), F.count("*").alias("tied")).where("tied > 1")
     links = ties.join(for_hot_keys(hubs), tie).select(F.col(node).alias("child"), "parent")
+    roots = component_roots(links).select(F.col("child").alias(node), F.col("parent").alias("component"))
+    return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Turn links from a `child` to a `parent` that is no greater into one from each child to its smallest relative."""
     edges = written_out(links.where("child <> parent").distinct())
     while not _are_stars(edges):
         edges = written_out(_small_star(_large_star(edges)))
-
-    roots = edges.select(F.col("child").alias(node), F.col("parent").alias("component"))
-    return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
+    return edges
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
