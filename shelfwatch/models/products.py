@@ -18,10 +18,8 @@ from shelfwatch.runtime import checkpointed
 NEW_PRODUCT_DAYS = 14
 # A publisher starts out as if it already had this many ordinary books.
 PRIOR_BOOKS = 1.0
-# A price this many times off the median is taken for a slip of the decimal point.
-SLIP_FACTOR = 20.0
-# The binding is chosen among this many of the most common ones.
-BINDING_CHOICES = 16
+# How far a log price can pull at the format effect in each pass of the fit: Huber's loss, ever stricter.
+HUBER_LIMITS = (1.0, 0.25)
 
 
 class PriceModel(NamedTuple):
@@ -32,11 +30,12 @@ class PriceModel(NamedTuple):
 
     format_effect: Column
     publisher_levels: DataFrame
+    usual_level: Column
 
     def with_expected(self, products: DataFrame) -> DataFrame:
         """Add `expected`, the log price that each product should have."""
         levelled = products.join(self.publisher_levels, "publisher", "left")
-        return levelled.withColumn("expected", self.format_effect + F.coalesce("level", F.lit(0.0))).drop("level")
+        return levelled.withColumn("expected", self.format_effect + F.coalesce("level", self.usual_level)).drop("level")
 
 
 def describe_products(silver: DataFrame) -> DataFrame:
@@ -58,11 +57,13 @@ def describe_products(silver: DataFrame) -> DataFrame:
 
 
 def fit_prices(products: DataFrame) -> PriceModel:
-    """Learn prices from described products, leaving out those without a believable price."""
-    log_price = F.col("log_price")
-    median = products.agg(F.percentile_approx(log_price, 0.5)).first()[0]
-    examples = products.where(F.abs(log_price - F.lit(median)) < F.log(F.lit(SLIP_FACTOR)))
+    """Learn prices from all described products that have one.
 
+    The format effect and the publishers' levels are fitted in turn. A level is a median, and the effect is
+    fitted to clipped residuals, so a slipped decimal point moves neither, while a dear publisher is learned.
+    """
+    log_price = F.col("log_price")
+    examples = products.where(log_price.isNotNull())
     has_year = F.col("anio").between(1900, 2100)
     features = [
         F.log1p(-F.least(F.greatest("porcentaje_descuento", F.lit(0)), F.lit(95)) / 100),
@@ -72,9 +73,20 @@ def fit_prices(products: DataFrame) -> PriceModel:
         *(F.col("estado").eqNullSafe(term) for term in CONDITIONS),
         *(F.col("tipo_libro") == term for term in BINDINGS),
     ]
-    format_effect = fit_linear(examples, features, log_price)
-    level = F.sum(log_price - format_effect) / (F.count("*") + PRIOR_BOOKS)
-    return PriceModel(format_effect, for_hot_keys(examples.groupBy("publisher").agg(level.alias("level"))))
+    effect = F.lit(0.0)
+    for limit in HUBER_LIMITS:
+        clipped = F.greatest(F.least(log_price - effect - F.col("median"), F.lit(limit)), F.lit(-limit))
+        levelled = examples.join(_median_residuals(examples, effect), "publisher")
+        effect = fit_linear(levelled, features, effect + clipped)
+
+    usual = F.lit(examples.agg(F.percentile_approx(log_price - effect, 0.5)).first()[0]).cast("double")
+    level = (F.col("books") * F.col("median") + PRIOR_BOOKS * usual) / (F.col("books") + PRIOR_BOOKS)
+    return PriceModel(effect, _median_residuals(examples, effect).select("publisher", level.alias("level")), usual)
+
+
+def _median_residuals(examples: DataFrame, effect: Column) -> DataFrame:
+    median = F.percentile_approx(F.col("log_price") - effect, 0.5)
+    return for_hot_keys(examples.groupBy("publisher").agg(median.alias("median"), F.count("*").alias("books")))
 
 
 def price_new_products(silver: DataFrame) -> DataFrame:
@@ -90,13 +102,21 @@ def impute_bindings(silver: DataFrame) -> DataFrame:
     """Predict the binding of the products that name none, and of the new ones as a check.
 
     Each binding is weighed by how often the publisher uses it, and by how well the price that it
-    would imply fits the actual price.
+    would imply fits the actual price. The candidates are all bindings of the publisher, and for every
+    product also the most common binding and those that have a price effect.
     """
     products = describe_products(silver)
     is_asked = F.col("is_new") | (F.col("tipo_libro") == NOT_AVAILABLE)
     known, asked = products.where(~is_asked), products.where(is_asked)
-    common = known.groupBy("tipo_libro").count().orderBy(F.desc("count"), "tipo_libro").take(BINDING_CHOICES)
-    if not common:
+    binding, count = F.col("tipo_libro"), F.col("count")
+    total, commonest, priced = (
+        known.groupBy(binding)
+        .count()
+        .select(F.struct(count, binding).alias("counted"), count, binding)
+        .agg(F.sum(count), F.max("counted"), F.collect_list(F.when(binding.isin(*BINDINGS), F.col("counted"))))
+        .first()
+    )
+    if not total:
         return asked.select("id_producto", "tipo_libro", F.lit(None).cast("string").alias("predicted_binding"))
 
     prices = fit_prices(known)
@@ -105,14 +125,15 @@ def impute_bindings(silver: DataFrame) -> DataFrame:
     # A heavy-tailed likelihood, so that one absurd price cannot outvote the publisher's habit.
     price_fit = F.coalesce(-2 * F.log1p((error / (3 * max(usual_error or 0, 0.01))) ** 2), F.lit(0.0))
 
-    total = sum(count for _, count in common)
-    choices = F.create_map(*(F.lit(value) for binding, count in common for value in (binding, count / total)))
-    options = asked.withColumnRenamed("tipo_libro", "own").select("*", F.explode(choices).alias("tipo_libro", "share"))
-    habits = known.groupBy("publisher", "tipo_libro").agg(F.count("*").alias("uses"))
-    habit = F.log(F.coalesce("uses", F.lit(0)) + PRIOR_BOOKS * F.col("share"))
+    shares = {name: PRIOR_BOOKS * uses / total for uses, name in [commonest, *priced]}
+    priors = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
+    habits = known.groupBy("publisher", binding).agg(
+        (F.count("*") + F.coalesce(F.try_element_at(priors, binding), F.lit(0.0))).alias("uses")
+    )
+    asked, habit = asked.withColumnRenamed("tipo_libro", "own"), F.log("uses")
+    fallbacks = asked.select("*", F.explode(priors).alias("tipo_libro", "uses"))
     return (
-        prices.with_expected(options)
-        .join(for_hot_keys(habits), ["publisher", "tipo_libro"], "left")
+        prices.with_expected(asked.join(for_hot_keys(habits), "publisher").unionByName(fallbacks))
         .groupBy("id_producto", "own")
         .agg(F.max(F.struct(habit + price_fit, "tipo_libro")).tipo_libro.alias("predicted_binding"))
         .withColumnRenamed("own", "tipo_libro")

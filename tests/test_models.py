@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -106,6 +106,40 @@ def test_bindings_beat_the_most_common_one_and_ignore_those_of_new_products(spar
     assert [row[-1] for row in rows(products.impute_bindings(hidden))] == [row[-1] for row in found]
 
 
+def catalogue(spark, describe):
+    """600 older products and 120 new ones, numbered from 0."""
+    days = [date(2026, 1, 1)] * 600 + [date(2026, 3, 7)] * 120
+    cards = [silver_card(n, f"P{n}", fecha_ingesta=day, **describe(n)) for n, day in enumerate(days)]
+    return frame(spark, SILVER, cards)
+
+
+def test_a_very_dear_publisher_is_learned_and_slipped_prices_are_not(spark):
+    def offer(n):
+        price = (300_000 if n % 4 == 0 else 10_000) + 10 * (n % 7)
+        return {"editorial": f"House {n % 4}", "precio_final": price * (1000 if n < 30 else 1)}
+
+    actual, predicted = last_columns(rows(products.price_new_products(catalogue(spark, offer))), 2)
+    assert len(actual) == 120 and predicted == pytest.approx(actual, rel=0.05)
+
+
+def test_any_number_of_bindings_is_learned(spark):
+    silver = catalogue(spark, lambda n: {"editorial": f"House {n % 40}", "tipo_libro": f"Binding {n % 40}"})
+    found = rows(products.impute_bindings(silver))
+    assert len(found) == 120 and all(own == predicted for _, own, predicted in found)
+
+
+def test_exit_scores_do_not_see_their_own_day(spark, medium_dir):
+    silver = read_table(spark, medium_dir, "silver_cards")
+    found = rows(tomorrow.exit_probabilities(silver))
+    day = min(row[2] for row in found) + timedelta(days=1)
+    is_later = F.col("fecha_ingesta") >= day
+    thinned = silver.where(~is_later | (F.col("ranking") % 3 != 0))
+    upended = thinned.withColumn("ranking", F.when(is_later, 500 - F.col("ranking")).otherwise(F.col("ranking")))
+    before, after = ([r for r in each if r[2] <= day] for each in (found, rows(tomorrow.exit_probabilities(upended))))
+    assert [row[-1] for row in after] == pytest.approx([row[-1] for row in before], abs=1e-6)
+    assert [row[-2] for row in after] != [row[-2] for row in before]
+
+
 def test_exits_are_ranked_well_and_beat_the_base_rate(spark, medium_dir):
     exited, probability = last_columns(answers(spark, medium_dir, "chart_exit_model"), 2)
     earlier = f"SELECT avg((actual IS NULL)::INT) FROM ({NEXT_DAYS}) WHERE has_chart AND NOT is_held_out"
