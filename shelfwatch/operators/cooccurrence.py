@@ -1,8 +1,8 @@
 """Each item's most frequent companions, exactly, without turning baskets into rows of pairs.
 
-Items are dealt into work units of even size. A basket goes once to each unit that owns one of its
-items, and the unit counts its items' companions in memory and emits only the leading ones. An item
-that is in very many baskets is shared between several units, whose counts are added up afterwards.
+Items that are in the very same baskets form a class, for which its smallest item stands. The classes are
+dealt into blocks, and the matrix of their shared baskets is counted tile by tile, each tile for one pair of
+blocks. A row holds only one block's part of a basket, and a tile emits only its leading counts.
 """
 
 import math
@@ -18,68 +18,71 @@ from shelfwatch.operators.ordered import top_per_group
 from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import checkpointed, task_count
 
-BASKETS_PER_SHARE = 50_000
-ITEMS_PER_UNIT = 4_000_000
+MEETINGS_PER_TILE = 4_000_000
 
 
-def top_companions(
-    entries: DataFrame, basket: Sequence[str], size: int, baskets_per_share: int = BASKETS_PER_SHARE
-) -> DataFrame:
+def top_companions(entries: DataFrame, basket: Sequence[str], size: int) -> DataFrame:
     """Return each text `item`'s first `size` companions: `place`, `companion`, `shared` and `overlap`.
 
-    `entries` has one row per basket and item. A basket must fit in a row, as the cards of a page do.
-    Ties go to the smaller companion, and `overlap` is `shared` over the baskets with either item.
+    `entries` has one row per basket and item. Ties go to the smaller companion, and `overlap` is `shared`
+    over the baskets with either item.
     """
     entries = checkpointed(entries.select(*basket, "item"))
-    counts = for_hot_keys(entries.groupBy("item").agg(F.count("*").alias("baskets")))
-
-    shares, units = F.ceil(F.col("baskets") / baskets_per_share), _unit_count(entries, basket)
-    unit = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64(*basket), shares)), F.lit(units)).cast("int")
-    member = F.struct("item", unit.alias("unit"), (shares > 1).alias("is_shared"))
-    baskets = entries.join(counts, "item").groupBy(*basket).agg(F.collect_list(member).alias("members"))
-
-    deliveries = baskets.select("members", F.explode(F.array_distinct("members.unit")).alias("unit")).select(
-        "unit",
-        F.col("members.item").alias("items"),
-        F.filter("members", lambda member: member.unit == F.col("unit")).alias("owned"),
+    # Equal sets of baskets are told by their number and a digest of 128 bits.
+    digest = (F.bit_xor(F.xxhash64(F.lit(half), *basket)).alias(half) for half in ("high", "low"))
+    items = checkpointed(entries.groupBy("item").agg(F.struct(F.count("*").alias("baskets"), *digest).alias("set")))
+    # An item is no companion of itself, so one more than `size` is kept until the very end.
+    classes = checkpointed(
+        top_per_group(items, ["set"], ["item"], size + 1)
+        .groupBy("set")
+        .agg(F.min("item").alias("item"), F.collect_list("item").alias("smallest"))
     )
-    counted = (
-        deliveries.repartitionById(min(units, task_count(entries.sparkSession)), F.col("unit"))
-        .groupBy("unit")
-        .applyInArrow(lambda work: _count_companions(work, size), "item string, companion string, shared long")
+    counted = _leading_counts(checkpointed(entries.join(classes, "item", "left_semi")), basket, size + 1)
+
+    best_first, either = [F.desc("shared"), "companion"], F.col("set.baskets") + F.col("baskets") - F.col("shared")
+    candidates = (
+        top_per_group(counted, ["item"], best_first, size + 1)
+        .join(classes.select(F.col("item").alias("companion"), "set.baskets", "smallest"), "companion")
+        .join(classes.select("item", "set"), "item")
+        .select("set", "shared", (F.col("shared") / either).alias("overlap"), F.explode("smallest").alias("companion"))
     )
-    added = counted.groupBy("item", "companion").agg(F.sum("shared").alias("shared"))
-
-    either = F.col("baskets") + F.col("companion_baskets") - F.col("shared")
+    offered = items.join(for_hot_keys(top_per_group(candidates, ["set"], best_first, size + 1)), "set")
+    placed = top_per_group(offered.where("item <> companion"), ["item"], best_first, size)
+    return placed.select("item", "place", "companion", "shared", "overlap")
+
+
+def _leading_counts(entries: DataFrame, basket: Sequence[str], size: int) -> DataFrame:
+    """Return each item's `size` leading companions within every block, itself included."""
+    meetings = entries.groupBy(*basket).count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
+    tasks = task_count(entries.sparkSession)
+    blocks = math.ceil(math.sqrt(max(meetings / MEETINGS_PER_TILE, tasks)))
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks))
+    parts = entries.groupBy(*basket, block).agg(F.sort_array(F.collect_list("item")))
+    # Equal parts are counted before the shuffle, so an item that is in very many baskets floods no tile.
     return (
-        top_per_group(added, ["item"], [F.desc("shared"), "companion"], size)
-        .join(counts, "item")
-        .join(counts.toDF("companion", "companion_baskets"), "companion")
-        .select("item", "place", "companion", "shared", (F.col("shared") / either).alias("overlap"))
+        parts.toDF(*basket, "row", "items")
+        .join(parts.toDF(*basket, "column", "companions"), list(basket))
+        .groupBy("row", "column", "items", "companions")
+        .count()
+        .repartition(tasks, "row", "column")
+        .groupBy("row", "column")
+        .applyInArrow(lambda tile: _count_tile(tile, size), "item string, companion string, shared long")
     )
 
 
-def _unit_count(entries: DataFrame, basket: Sequence[str]) -> int:
-    volume = entries.groupBy(*basket).count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
-    return max(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(volume / ITEMS_PER_UNIT))
-
-
-def _count_companions(work: pa.Table, size: int) -> pa.Table:
-    """Count the companions of one unit's items. Only an item that is shared with other units keeps them all."""
-    items, owned = work["items"].combine_chunks(), work["owned"].combine_chunks()
-    names = pc.unique(items.flatten()).sort()
-    baskets = pa.ListArray.from_arrays(items.offsets, pc.index_in(items.values, names))
-    owners = pc.index_in(owned.flatten().field("item"), names).to_numpy().astype(np.int64)
-    shared_owners = owners[owned.flatten().field("is_shared").to_numpy(zero_copy_only=False)]
+def _count_tile(tile: pa.Table, size: int) -> pa.Table:
+    items, companions = tile["items"].combine_chunks(), tile["companions"].combine_chunks()
+    names = pc.unique(pa.chunked_array([items.flatten(), companions.flatten()])).sort()
+    numbered = pa.ListArray.from_arrays(companions.offsets, pc.index_in(companions.values, names))
+    visited = numbered.take(items.value_parent_indices())
+    visitor = visited.value_parent_indices().to_numpy()
 
-    visited = baskets.take(owned.value_parent_indices())
-    meetings = owners[visited.value_parent_indices().to_numpy()] * len(names) + visited.flatten().to_numpy()
-    cells, shared = np.unique(meetings, return_counts=True)
+    owners = pc.index_in(items.flatten(), names).to_numpy().astype(np.int64)
+    cells, cell_of = np.unique(owners[visitor] * len(names) + visited.flatten().to_numpy(), return_inverse=True)
+    shared = np.bincount(cell_of, tile["count"].take(items.value_parent_indices()).to_numpy()[visitor]).astype(np.int64)
     item, companion = np.divmod(cells, len(names))
 
     # The sort is stable, so companions with equal counts stay in name order.
     order = np.lexsort((-shared, item))
-    order = order[item[order] != companion[order]]
-    place = np.arange(len(order)) - np.searchsorted(item[order], item[order])
-    kept = order[(place < size) | np.isin(item[order], shared_owners)]
+    kept = order[np.arange(len(order)) - np.searchsorted(item, item) < size]
     return pa.table({"item": names.take(item[kept]), "companion": names.take(companion[kept]), "shared": shared[kept]})

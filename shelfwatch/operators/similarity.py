@@ -19,7 +19,6 @@ SETS_PER_TILE = 500
 LOWEST_TEXT_THRESHOLD = Fraction(4, 5)
 BANDS = 34
 HASHES_PER_BAND = 9
-CROWDED_BUCKET = 64
 
 
 def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -79,45 +78,58 @@ def _meetings(sightings: DataFrame) -> DataFrame:
     return left.join(right, ["token", "tile"]).where("a.owner < b.owner")
 
 
-def similar_texts(texts: DataFrame, threshold: Fraction, crowded: int = CROWDED_BUCKET) -> DataFrame:
+def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Find pairs `a` < `b` of distinct `text` values whose trigram sets reach a threshold of 0.8 or more.
 
-    MinHash bands propose the pairs, which misses under 1% of them, and `similarity` is then computed
-    exactly. A crowded bucket, as texts with a long common phrase make, is searched with `similar_sets`.
+    Two texts meet only where they share both a MinHash band and one of their rarest trigrams. The bands miss
+    under 1% of the pairs. The trigrams miss none, and keep apart texts that only have a long phrase in common.
+    `similarity` is exact.
     """
     if threshold < LOWEST_TEXT_THRESHOLD:
         raise ValueError(f"The bands would miss many pairs below {LOWEST_TEXT_THRESHOLD}; use similar_sets instead.")
-    numbered = checkpointed(texts.withColumn("id", F.monotonically_increasing_id())).where(F.length("text") >= 3)
-    band_keys = F.arrow_udf(_band_keys, ArrayType(LONG))
-    placed = checkpointed(dealt_out(numbered).select("id", band_keys("text").alias("buckets")))
-    placed = placed.select("id", F.explode("buckets").alias("bucket"))
-    sharing = checkpointed(placed.join(for_hot_keys(placed.groupBy("bucket").count().where("count > 1")), "bucket"))
-
-    few = sharing.where(F.col("count") <= crowded).select("bucket", "id")
-    proposed = few.toDF("bucket", "id_a").join(few.toDF("bucket", "id_b"), "bucket").drop("bucket")
-    many = sharing.where(F.col("count") > crowded)
-    if not many.isEmpty():
-        members = (
-            dealt_out(many)
-            .join(numbered, "id")
-            .withColumn("trigram", F.explode(trigrams(F.col("text"))))
-            .select(F.struct("bucket", "id").alias("owner"), F.struct("bucket", "trigram").alias("token"))
-        )
-        proposed = proposed.union(similar_sets(members, threshold).select("a.id", "b.id"))
-
-    sets = numbered.select("id", "text", trigrams(F.col("text")))
+    above, below = threshold.numerator, threshold.denominator
+    sets = _rarest_first(_sharing_a_band(texts.where(F.length("text") >= 3)))
+
+    size = F.size("trigrams")
+    rarest = F.slice("trigrams", 1, (size * (below - above) / below).cast("int") + 1)
+    sightings = (
+        sets.select("id", "buckets", size.alias("size"), F.posexplode(rarest).alias("rank", "trigram"))
+        .withColumn("bucket", F.explode("buckets"))
+        .selectExpr("xxhash64(bucket, trigram) AS token", "struct(id AS owner, size, size - rank AS rest) AS set")
+    )
+    # From the rarest trigram that two texts share, enough of each must be left to reach the threshold.
+    can_reach = (above + below) * F.least("a.rest", "b.rest") >= above * (F.col("a.size") + F.col("b.size"))
+    proposed = _meetings(sightings).where(can_reach).select("a.owner", "b.owner").toDF("id_a", "id_b").distinct()
+
+    sets = sets.select("id", "text", "trigrams")
     shared, either = F.col("shared"), F.size("set_a") + F.size("set_b") - F.col("shared")
     return (
-        proposed.where("id_a < id_b")
-        .distinct()
-        .join(sets.toDF("id_a", "a", "set_a"), "id_a")
+        proposed.join(sets.toDF("id_a", "a", "set_a"), "id_a")
         .join(sets.toDF("id_b", "b", "set_b"), "id_b")
         .withColumn("shared", F.size(F.array_intersect("set_a", "set_b")).cast("long"))
-        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .where(shared * below >= either * above)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), (shared / either).alias("similarity"))
     )
 
 
+def _sharing_a_band(texts: DataFrame) -> DataFrame:
+    """Return the texts that agree with another on a band, with an `id`, those `buckets` and their `trigrams`."""
+    band_keys = F.arrow_udf(_band_keys, ArrayType(LONG))("text").alias("buckets")
+    banded = checkpointed(dealt_out(texts).select(F.monotonically_increasing_id().alias("id"), "text", band_keys))
+    placed = banded.select("id", F.explode("buckets").alias("bucket"))
+    shared = placed.join(for_hot_keys(placed.groupBy("bucket").count().where("count > 1")), "bucket")
+    sharing = shared.groupBy("id").agg(F.collect_list("bucket").alias("buckets")).join(banded.drop("buckets"), "id")
+    return checkpointed(sharing.withColumn("trigrams", trigrams(F.col("text"))))
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Order each row's `trigrams` by the number of rows that have them."""
+    members = checkpointed(sets.select("id", F.explode("trigrams").alias("trigram")))
+    counted = members.join(for_hot_keys(members.groupBy("trigram").count()), "trigram")
+    ordered = F.sort_array(F.collect_list(F.struct("count", "trigram"))).trigram.alias("trigrams")
+    return checkpointed(dealt_out(sets.drop("trigrams").join(counted.groupBy("id").agg(ordered), "id")))
+
+
 def _band_keys(texts: pa.Array) -> pa.Array:
     """Return each text's MinHash band keys. Every text has at least three code points."""
     strings = texts.to_pylist()

@@ -111,13 +111,13 @@ def test_similar_sets_are_exact_with_hot_tokens_and_tiles(spark, monkeypatch, th
     assert_same_rows(similarity.similar_sets(members, threshold).collect(), expected)
 
 
-def test_texts_with_a_long_common_phrase_are_matched_through_crowded_buckets(spark):
+def test_texts_with_a_long_common_phrase_are_matched(spark):
     pick = random.Random(5)
     endings = ["".join(pick.choices("abcdefghijklmnñ\U0001f4da", k=14)) for _ in range(120)]
     texts = [f"gran colección ilustrada de clásicos: {ending}{mark}" for ending in endings for mark in ("", "!")]
     texts += ["", "ab", "aaa", "aaaa"]
     table = spark.createDataFrame([(text,) for text in texts], "text string")
-    assert_finds_similar_texts(rows(similarity.similar_texts(table, Fraction(4, 5), crowded=1)), texts)
+    assert_finds_similar_texts(rows(similarity.similar_texts(table, Fraction(4, 5))), texts)
 
 
 def test_a_threshold_that_the_bands_cannot_serve_is_refused(spark):
@@ -130,7 +130,8 @@ def test_near_duplicate_titles(spark, medium_dir):
     assert_finds_similar_texts(rows(near_duplicate_titles(spark, medium_dir)), titles)
 
 
-def test_companions_are_exact_when_hot_items_are_shared_between_units(spark):
+def test_companions_are_exact_with_a_hot_item_a_long_basket_and_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr("shelfwatch.operators.cooccurrence.MEETINGS_PER_TILE", 100)
     pick = random.Random(6)
     baskets = [{"hot", *(f"i{pick.randrange(60)}" for _ in range(4))} for _ in range(150)]
     baskets += [{f"i{number}" for number in range(300)}, {"alone"}]
@@ -145,4 +146,10 @@ def test_companions_are_exact_when_hot_items_are_shared_between_units(spark):
 
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     table = spark.createDataFrame(entries, "basket int, item string")
-    assert_same_rows(top_companions(table, ["basket"], 3, baskets_per_share=10).collect(), expected)
+    assert_same_rows(top_companions(table, ["basket"], 3).collect(), expected)
+
+
+def test_a_basket_far_too_long_for_its_pairs_is_counted_by_class(spark):
+    table = spark.range(300_000).select(F.lit(1).alias("basket"), F.format_string("%06d", "id").alias("item"))
+    found = top_companions(table, ["basket"], 2).groupBy("place", "companion").count()
+    assert rows(found) == [(1, "000000", 299_999), (1, "000001", 1), (2, "000001", 299_998), (2, "000002", 2)]
