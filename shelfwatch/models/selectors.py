@@ -3,16 +3,18 @@
 A redesigned page still shows many books that Bronze already knows. An element whose attribute holds
 a known product id gives the card selector away, and a place inside that card which shows the
 product's known title, author and so on gives a field selector away. Evidence is pooled per shop, so a
-page without a single known book is recovered too. Each page then uses the trusted selectors that it
-contains, and must pass the usual checks: a page that is cut off or lacks a field stays refused.
+page without a single known book is recovered too. Each design of card gets one selector per field, and
+a second only where the shop has replaced the first, so an optional field that a page lacks stays null. A
+page must then pass the usual checks: one that is cut off or lacks a required field stays refused.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.markup import Page
+from shelfwatch.functions.text import digits
 from shelfwatch.functions.times import is_valid_run
 from shelfwatch.operators import gates
 from shelfwatch.operators.cards import bronze_cards
@@ -25,6 +27,7 @@ from shelfwatch.operators.extract import (
     records,
     records_by_row,
 )
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import checkpointed, dealt_out, spread
 from shelfwatch.schemas import BRONZE, FETCH, SNAPSHOT, TEXT, schema
 
@@ -33,9 +36,12 @@ from shelfwatch.schemas import BRONZE, FETCH, SNAPSHOT, TEXT, schema
 MIN_PRODUCTS = 2
 MIN_AGREEMENT = 0.2
 
+# A design of card is known by its `anchor`, the selector of its product id.
+_DESIGN = ["shop", "anchor"]
+
 
 class Repair(NamedTuple):
-    """The trusted selectors of each shop, and the Bronze cards that they recover."""
+    """The selectors of each shop's designs of card, and the Bronze cards that they recover."""
 
     selectors: DataFrame
     cards: DataFrame
@@ -48,13 +54,15 @@ def repair_snapshots(pages: DataFrame, bronze: DataFrame, layout: Layout = CARD_
 
     ids = checkpointed(failed.select(*FETCH, "shop", F.inline(_attribute_values(F.col("html")))))
     id_rules = checkpointed(_id_rules(ids, bronze))
-    anchors = _choose(ids, id_rules, layout).select(*FETCH, F.col("selector").alias("anchor"))
+    offered = ids.select(*FETCH, "shop", "selector").distinct().join(id_rules, ["shop", "selector"])
+    anchors = offered.groupBy(FETCH).agg(F.max_by("selector", _merit(layout)).alias("anchor"))
     # Pages compress so well that Spark takes them for the small side. The hint keeps them from being broadcast.
     anchored = checkpointed(dealt_out(failed.join(anchors.hint("shuffle_hash"), FETCH)))
 
-    readings = checkpointed(anchored.select(*FETCH, "shop", F.inline(_card_values(F.col("html"), F.col("anchor")))))
+    readings = checkpointed(anchored.select(*FETCH, *_DESIGN, F.inline(_card_values(F.col("html"), F.col("anchor")))))
     field_rules = checkpointed(_field_rules(readings, bronze, fields))
-    chosen = _choose(readings, field_rules, layout).groupBy(FETCH).pivot("field", fields).agg(F.first("selector"))
+    choices = checkpointed(_choose(readings, _without_sale_prices(field_rules, readings, layout), layout))
+    chosen = choices.groupBy(FETCH).pivot("field", fields).agg(F.first("selector"))
 
     selectors = {name: F.coalesce(name, F.lit(layout.fields[name])) for name in fields}
     selectors["id_producto"] = F.concat(F.lit("@"), F.substring_index("anchor", "@", -1))
@@ -64,7 +72,9 @@ def repair_snapshots(pages: DataFrame, bronze: DataFrame, layout: Layout = CARD_
             "field_selectors": F.array(*(selectors[name] for name in layout.fields)),
         }
     )
-    return Repair(id_rules.unionByName(field_rules), _read_again(relaid, list(layout.fields)))
+    id_rules = id_rules.withColumn("anchor", F.col("selector")).join(anchored, _DESIGN, "left_semi")
+    field_rules = field_rules.join(choices, [*_DESIGN, "field", "selector"], "left_semi")
+    return Repair(field_rules.unionByName(id_rules), _read_again(relaid, list(layout.fields)))
 
 
 def _failed_fetches(pages: DataFrame, layout: Layout) -> DataFrame:
@@ -133,42 +143,66 @@ def _card_values(html: Column, anchor: Column) -> Column:
 def _id_rules(ids: DataFrame, bronze: DataFrame) -> DataFrame:
     seen = ids.select("shop", "selector", F.col("value").alias("id_producto")).distinct()
     known = seen.join(bronze.select("id_producto").distinct(), "id_producto")
-    return _trusted(seen, known.withColumn("field", F.lit("id_producto")))
+    return _trusted(seen, known.withColumn("field", F.lit("id_producto")), ["shop"])
 
 
 def _field_rules(readings: DataFrame, bronze: DataFrame, fields: list[str]) -> DataFrame:
-    seen = readings.select("shop", "selector", "id_producto", "value").distinct()
+    seen = readings.select(*_DESIGN, "selector", "id_producto", "value").distinct()
     cards = bronze.select("id_producto", *fields).distinct().join(seen.select("id_producto").distinct(), "id_producto")
     known = checkpointed(cards.unpivot("id_producto", fields, "field", "value").distinct())
     tried = seen.join(known.select("id_producto").distinct(), "id_producto")
-    return _trusted(tried, seen.join(known, ["id_producto", "value"]))
+    return _trusted(tried, seen.join(known, ["id_producto", "value"]), _DESIGN)
 
 
-def _trusted(tried: DataFrame, agreed: DataFrame) -> DataFrame:
+def _trusted(tried: DataFrame, agreed: DataFrame, pool: list[str]) -> DataFrame:
     """Keep the selectors that agreed for enough of the products on which they were tried."""
     products = F.count_distinct("id_producto")
     return (
-        agreed.groupBy("shop", "field", "selector")
+        agreed.groupBy(*pool, "field", "selector")
         .agg(products.alias("products"))
-        .join(tried.groupBy("shop", "selector").agg(products.alias("tried")), ["shop", "selector"])
-        .select("shop", "field", "selector", "products", (F.col("products") / F.col("tried")).alias("agreement"))
+        .join(tried.groupBy(*pool, "selector").agg(products.alias("tried")), [*pool, "selector"])
+        .select(*pool, "field", "selector", "products", (F.col("products") / F.col("tried")).alias("agreement"))
         .where((F.col("products") >= MIN_PRODUCTS) & (F.col("agreement") >= MIN_AGREEMENT))
     )
 
 
+def _without_sale_prices(rules: DataFrame, readings: DataFrame, layout: Layout) -> DataFrame:
+    """Drop the candidates for the previous price that mostly show their own card's sale price.
+
+    When an offer ends, the shown price becomes the previous price that Bronze knows, and so seems to agree.
+    """
+    of_sale = rules.where("field = 'precio_final'").groupBy(_DESIGN).agg(F.max_by("selector", _merit(layout)))
+    amounts = readings.select(*_DESIGN, "selector", *FETCH, "id_producto", digits("value").alias("amount"))
+    sale_prices = amounts.join(of_sale.toDF(*_DESIGN, "selector"), [*_DESIGN, "selector"], "left_semi")
+    echoes = (
+        amounts.join(rules.where("field = 'precio_antes'"), [*_DESIGN, "selector"])
+        .join(sale_prices.groupBy(*FETCH, "id_producto", "amount").count(), [*FETCH, "id_producto", "amount"], "left")
+        .groupBy(*_DESIGN, "field", "selector")
+        .agg((2 * F.count("count") > F.count("*")).alias("is_echo"))
+    )
+    return rules.join(echoes.where("is_echo"), [*_DESIGN, "field", "selector"], "left_anti")
+
+
 def _choose(readings: DataFrame, rules: DataFrame, layout: Layout) -> DataFrame:
-    """Pick per fetch and field among the page's trusted selectors: the usual one, else the most reliable."""
+    """Give each fetch and field its best `selector`.
+
+    One that stands beside a better one on any page of the design reads something else, and so never fills
+    in for an optional field. One that never does is a renaming, as a redesign in several steps brings.
+    """
+    rule = [*_DESIGN, "field", "selector"]
+    place = F.row_number().over(Window.partitionBy(*FETCH, "field").orderBy(_merit(layout).desc()))
+    offered = readings.select(*FETCH, *_DESIGN, "selector").distinct().join(rules, [*_DESIGN, "selector"])
+    placed = checkpointed(offered.select(*FETCH, *rule, place.alias("place")))
+    beaten = placed.where((F.col("place") > 1) & ~F.col("field").isin(*gates.REQUIRED_FIELDS)).select(rule).distinct()
+    return placed.where("place = 1").join(for_hot_keys(beaten), rule, "left_anti")
+
+
+def _merit(layout: Layout) -> Column:
+    """Order a field's trusted selectors so that the usual one is the greatest, and then the most reliable."""
     usual = {**layout.fields, "id_producto": layout.record + layout.fields["id_producto"]}
     is_usual = F.concat_ws("=", "field", "selector").isin([f"{name}={s}" for name, s in usual.items()])
     # A class names the field itself, where a bare tag may only wrap it. Little evidence counts against a selector.
-    merit = F.struct(is_usual, F.col("selector").contains("."), F.col("agreement") - 1 / F.sqrt("products"), "selector")
-    return (
-        readings.select(*FETCH, "shop", "selector")
-        .distinct()
-        .join(rules, ["shop", "selector"])
-        .groupBy(*FETCH, "field")
-        .agg(F.max(merit).selector.alias("selector"))
-    )
+    return F.struct(is_usual, F.col("selector").contains("."), F.col("agreement") - 1 / F.sqrt("products"), "selector")
 
 
 def _read_again(relaid: DataFrame, fields: list[str]) -> DataFrame:

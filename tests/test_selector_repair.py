@@ -1,5 +1,7 @@
 """Recovering snapshots after a redesign. The shop and its new markup are made up for the tests."""
 
+import pytest
+
 from shelfwatch.models.queries import selector_repair
 from shelfwatch.models.selectors import repair_snapshots
 from shelfwatch.operators.star import join_star
@@ -87,3 +89,23 @@ def test_recovered_snapshots_reach_gold_beside_the_stored_ones(spark, lake):
         (2, 2, "Autora 1"),
         (2, 3, "Autora 8"),
     ]
+
+
+@pytest.mark.parametrize("still_on_offer", [(), (5, 7)])
+def test_the_sale_price_of_an_ended_offer_is_not_taken_for_a_previous_price(spark, still_on_offer):
+    def tile(number):
+        card = book(number)
+        has_ended = card["precio_antes"] and number not in still_on_offer
+        price = f"{2 if has_ended else 1}00{number}"
+        offer = "<del>{precio_antes}</del>" if number in still_on_offer else ""
+        return (
+            "<article class='tile' data-sku='{id_producto}' data-price='{price}'><h2>{titulo}</h2><i>{autor}</i>"
+            "<p>{metadatos}</p><strong>$ {price[0]}.00{price[3]}</strong>" + offer + "</article>"
+        ).format(**card, price=price)
+
+    pages = [page(list_id=first, html="".join(map(tile, range(first, first + 4)))) for first in (1, 5)]
+    repair = repair_snapshots(frame(spark, PAGE_SNAPSHOTS, pages), frame(spark, BRONZE, map(book, range(1, 9))))
+
+    previous = [book(number)["precio_antes"] if number in still_on_offer else None for number in range(1, 9)]
+    assert [value for _, value in rows(repair.cards, "id_producto", "precio_antes")] == previous
+    assert ("precio_antes", "strong") not in rows(repair.selectors, "field", "selector")
