@@ -26,7 +26,7 @@ _MARKUP = re.compile(
       | (?i:script(?=[\s/>]){_INSIDE_TAG}>.*?(?:</\s*script\s*>|\Z))
       | (?i:style(?=[\s/>]){_INSIDE_TAG}>.*?(?:</\s*style\s*>|\Z))
       | [a-zA-Z]{_INSIDE_TAG}/?>?
-      | !--.*?(?:--\s*>|\Z)
+      | !--(?:-?>|.*?(?:--!>|--\s*>|\Z))
       | [!?][^>]*+>?
     ))""",
     re.DOTALL | re.VERBOSE,

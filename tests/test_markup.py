@@ -37,6 +37,7 @@ def cards(html: str) -> list[tuple]:
         ("<div><p>a</div>b</p>", ["a"]),
         ("<p>a</b>b<br>c</br>d</p>e", ["abcd"]),
         ("<p/>a<P></p>", ["", ""]),
+        ("<p>a<!-->b</p><p>c<!--->d</p><p>e<!-- no --!>f</p><p>g<!--!> no -->h</p>", ["ab", "cd", "ef", "gh"]),
         ("<p>a<!-- never closed <p>b", ["a"]),
         ("<p>a<script>never closed <p>b", ["a"]),
         ("<p>a<p class='cut", ["a"]),
