@@ -14,6 +14,11 @@ class Folder:
     def _resolve(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with its scheme, in ASCII."""
+        return self._system.makeQualified(self._resolve("")).toUri().toASCIIString().rstrip("/")
+
     def exists(self, relative: str = "") -> bool:
         """Tell whether a file or folder is there."""
         return self._system.exists(self._resolve(relative))
@@ -30,15 +35,6 @@ class Folder:
         matches = self._system.globStatus(self._resolve(pattern)) or []
         return ["/".join(match.getPath().toString().split("/")[-levels:]) for match in matches]
 
-    def any_data_file(self, relative: str) -> str | None:
-        """Return one Parquet file of a folder, however many it holds."""
-        entries = self._system.listStatusIterator(self._resolve(relative))
-        while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if name.endswith(".parquet"):
-                return f"{relative}/{name}"
-        return None
-
     def mark(self, relative: str) -> None:
         """Create an empty file, and the folders above it."""
         self._system.create(self._resolve(relative)).close()

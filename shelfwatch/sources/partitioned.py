@@ -7,6 +7,7 @@ one writer at a time.
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from shelfwatch.sources.tables import no_rows
 
 DEFAULT_SHARDS = 8
 _SHARD_MARKER = "_shards-"
+_SWAPS, _READY, _WITHDRAWN = "_swaps", "_READY", "_withdrawn"
 
 
 def shard_count(folder: Folder, wanted: int | None, default: int) -> int:
@@ -63,10 +65,18 @@ class PartitionedTable:
         """The table's root folder."""
         return self._folder.path
 
+    def is_unwritten(self) -> bool:
+        """Tell, without running a job, that the table has no folder of rows."""
+        return not any("=" in name for name in self._folder.names())
+
     def folders_of(self, rows: DataFrame) -> list[str]:
         """Name the folders that `rows` belong in. The calendar and the shard count bound their number."""
         return sorted(row[0] for row in rows.select(folder_name(self._partitions)).distinct().collect())
 
+    def within(self, rows: DataFrame, folders: Iterable[str]) -> DataFrame:
+        """Keep the rows that belong in one of `folders`."""
+        return rows.where(folder_name(self._partitions).isin(list(folders)))
+
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """Read the table with its folder values, or only some folders without listing the others."""
         paths = [f"{self.path}/{folder}" for folder in self._existing([""] if folders is None else folders)]
@@ -75,31 +85,32 @@ class PartitionedTable:
         return self.spark.read.schema(self._stored).option("basePath", self.path).parquet(*paths)
 
     def overwrite(self, rows: DataFrame, folders: Iterable[str] = ()) -> None:
-        """Make `rows` the whole content of their folders.
+        """Make `rows` the whole content of their folders. Any of `folders` that gets no rows leaves the table.
 
-        Any of `folders` that gets no rows leaves the table, and is kept unchanged below `_withdrawn`.
+        The new folders are written completely below `_swaps` before the first is moved in. The old ones are
+        kept unchanged below `_withdrawn`, so no failure can lose a row.
         """
         self.recover()
-        old_files = {folder: self._folder.any_data_file(folder) for folder in self._existing(folders)}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # Spark replaces only folders that get rows. One that still holds its old file got none.
-        for folder, old_file in old_files.items():
-            if old_file and self._folder.exists(old_file):
-                self._set_aside(folder)
+        swap = f"{_SWAPS}/{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex}"
+        self._writer(rows).parquet(f"{self.path}/{swap}/new")
+        for folder in self._existing(folders):
+            if not self._folder.exists(f"{swap}/new/{folder}"):
+                self._folder.mark(f"{swap}/emptied/{folder}")
+        self._folder.mark(f"{swap}/{_READY}")
+        self.recover()
 
     def recover(self) -> None:
-        """Finish an overwrite that was killed while Spark was swapping its completely written folders in.
+        """Move in the folders of a completely written overwrite, from wherever an earlier try broke off.
 
         Until then a folder can be missing, so a writer calls this before it reads rows in order to merge them.
         """
         levels = "/".join(f"{name}=*" for name in self._partitions)
-        for marker in self._folder.glob(".spark-staging-*/_SUCCESS"):
-            staging = marker.removesuffix("_SUCCESS")
-            for staged in self._folder.glob(staging + levels):
-                folder = staged.removeprefix(staging)
-                if self._folder.exists(folder):
-                    self._set_aside(folder)
-                self._folder.move(staged, folder)
+        for marker in self._folder.glob(f"{_SWAPS}/*/{_READY}"):
+            swap = marker.removesuffix(f"/{_READY}")
+            for emptied in self._folder.glob(f"{swap}/emptied/{levels}"):
+                self._set_aside(swap, emptied.removeprefix(f"{swap}/emptied/"))
+            self._move_in(swap)
+            self._folder.move(swap, swap.replace(_SWAPS, _WITHDRAWN))
 
     def compact(self, folders: Iterable[str] | None = None) -> None:
         """Rewrite all folders, or some, so that the small files of many inserts become few large ones."""
@@ -116,25 +127,24 @@ class PartitionedTable:
         outdated = self._holding(keys, folders)
         growing = set(self._existing(folders)) - set(outdated)
         if growing:
-            is_added = folder_name(self._partitions).isin(growing)
-            self._append(rows.where(is_added))
-            rows = rows.where(~is_added)
+            self._append(self.within(rows, growing))
+            rows = self.within(rows, set(folders) - growing)
         if len(growing) < len(folders):
             if outdated:
-                rows = self._conform(_without(self.read(outdated), keys)).union(self._conform(rows))
+                rows = self._conform(without(self.read(outdated), keys)).union(self._conform(rows))
             self.overwrite(rows, outdated)
         return [f"{self.path}/{folder}" for folder in self._existing(folders)]
 
     def withdraw(self, keys: DataFrame, folders: Sequence[str]) -> None:
         """Take the rows that match `keys` out of `folders`, rewriting only those that hold any."""
         if outdated := self._holding(keys, folders):
-            self.overwrite(_without(self.read(outdated), keys), outdated)
+            self.overwrite(without(self.read(outdated), keys), outdated)
 
     def insert(self, rows: DataFrame, key: Sequence[str], folders: Sequence[str] | None = None) -> None:
         """Append the rows whose key is not stored yet. No file is rewritten, and a repeat adds nothing."""
         self.recover()
         stored = self.read(self.folders_of(rows) if folders is None else folders)
-        self._append(_without(rows, stored.select(*key)))
+        self._append(without(rows, stored.select(*key)))
 
     def _append(self, rows: DataFrame) -> None:
         # Under the usual attempt number, Hadoop would also publish what a killed append left unfinished.
@@ -147,8 +157,18 @@ class PartitionedTable:
             return []
         return self.folders_of(_join_keys(self.read(occupied).select(keys.columns).distinct(), keys, "left_semi"))
 
-    def _set_aside(self, folder: str) -> None:
-        self._folder.move(folder, f"_withdrawn/{uuid.uuid4().hex}/{folder}")
+    def _move_in(self, swap: str, parent: str = "") -> None:
+        """A branch that the table lacks, such as a new month, is moved in whole."""
+        for folder in (parent + name for name in self._folder.names(f"{swap}/new/{parent}") if "=" in name):
+            if folder.count("/") + 1 < len(self._partitions) and self._folder.exists(folder):
+                self._move_in(swap, f"{folder}/")
+            else:
+                self._set_aside(swap, folder)
+                self._folder.move(f"{swap}/new/{folder}", folder)
+
+    def _set_aside(self, swap: str, folder: str) -> None:
+        if self._folder.exists(folder):
+            self._folder.move(folder, f"{swap}/old/{folder}")
 
     def _existing(self, folders: Iterable[str]) -> list[str]:
         return [folder for folder in folders if self._folder.exists(folder)] if self._folder.exists() else []
@@ -178,7 +198,8 @@ def sharded_table(
     return PartitionedTable(spark, path, columns, {"shard": shard(key, shards)}, [key])
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out the rows that equal a row of `keys` in all of its columns. Null equals null."""
     return _join_keys(rows, keys, "left_anti")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwatch.schemas import INPUT_TABLES
+from shelfwatch.sources.files import Folder
 
 RUN = "20260307_000000"
 LATER_RUN = "20260307_153000"
@@ -102,8 +104,22 @@ def read_records(data_dir: str, name: str) -> list[dict]:
 
 
 def files_below(folder: str | Path) -> dict[Path, int]:
-    """Return the Parquet files with their modification times, to tell whether any was rewritten."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+    """Return the Parquet files that a reader sees with their modification times, to tell whether any was rewritten."""
+    files = Path(folder).rglob("*.parquet")
+    visible = (path for path in files if not any(part[0] == "_" for part in path.relative_to(folder).parts))
+    return {path: path.stat().st_mtime_ns for path in visible}
+
+
+def refuse_one_move(monkeypatch, table, skipped):
+    """Let the storage refuse one move of a folder within a table, after allowing `skipped` of them."""
+    move, calls = Folder.move, count()
+
+    def unreliable_move(folder, source, target):
+        if folder.path == table.path and next(calls) == skipped:
+            raise OSError("storage refused the move")
+        move(folder, source, target)
+
+    monkeypatch.setattr(Folder, "move", unreliable_move)
 
 
 def fail_after_writing(monkeypatch, table, times):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.schemas import LONG, schema
 from shelfwatch.sources.partitioned import PartitionedTable
-from tests.builders import files_below, write_parquet
+from tests.builders import files_below, refuse_one_move, write_parquet
 from tests.compare import rows
 
 COLUMNS = schema(id=LONG)
@@ -70,17 +70,23 @@ def test_a_folder_without_rows_leaves_the_table_but_keeps_its_files(spark, table
     assert len(files_below(f"{table.path}/_withdrawn")) == 1
 
 
-def test_the_next_write_finishes_an_overwrite_that_was_killed_between_two_folders(spark, table):
-    left_behind = {
-        "hot=true": [10],
-        ".spark-staging-killed/hot=true": [10, 11],
-        ".spark-staging-killed/hot=false": [1, 2],
-        ".spark-staging-unfinished/hot=false": [9],
-    }
-    for folder, ids in left_behind.items():
-        write_parquet(Path(table.path, folder, "part-0.parquet"), COLUMNS, ({"id": number} for number in ids))
-    Path(table.path, ".spark-staging-killed/_SUCCESS").touch()
+@pytest.mark.parametrize("moves_done", range(5))
+def test_the_next_write_finishes_an_overwrite_that_broke_off_at_any_move(spark, table, monkeypatch, moves_done):
+    table.overwrite(spark.range(8, 11))
+    write_parquet(Path(table.path, "_swaps/unfinished/new/hot=false/part-0.parquet"), COLUMNS, [{"id": 7}])
+    refuse_one_move(monkeypatch, table, moves_done)
+    with pytest.raises(OSError, match="refused the move"):
+        table.overwrite(spark.range(9, 12))
 
     table.replace(spark.range(2, 4), spark.range(2, 4))
 
-    assert rows(table.read(), "id") == [(1,), (2,), (3,), (10,), (11,)]
+    assert rows(table.read(), "id") == [(2,), (3,), (9,), (10,), (11,)]
+
+
+def test_a_withdrawal_that_broke_off_is_finished_too(spark, table, monkeypatch):
+    table.overwrite(spark.range(9, 11))
+    refuse_one_move(monkeypatch, table, 0)
+    with pytest.raises(OSError, match="refused the move"):
+        table.withdraw(spark.range(10, 11), ["hot=true"])
+    table.recover()
+    assert rows(table.read(), "id") == [(9,)]
