@@ -10,9 +10,10 @@ from shelfwatch.functions.times import epoch_micros
 from shelfwatch.operators.charts import with_list_labels
 from shelfwatch.operators.gates import is_success
 from shelfwatch.operators.ordered import with_running_min
+from shelfwatch.runtime import checkpointed
 from shelfwatch.schemas import BOOLEAN, FETCH, INT, LONG, SNAPSHOT, TEXT, TIME, schema
 from shelfwatch.sources.lake import any_run_day
-from shelfwatch.sources.partitioned import PartitionedTable
+from shelfwatch.sources.partitioned import PartitionedTable, without
 from shelfwatch.streaming.arrivals import start
 
 FETCH_LOG = schema(list_id=LONG, run_id=TEXT, attempt=INT, fetched_at=TIME, status=INT)
@@ -71,7 +72,8 @@ class RequestAnswers:
     """Each Bronze request with the first successful fetch of its snapshot within `patience`.
 
     Requests and fetches are both stored by the day of their run, so either may arrive first, and a
-    batch revises only the requests of its own days.
+    batch answers only the requests of its own snapshots. New requests are appended; a day is rewritten
+    only if one of its stored answers changes.
     """
 
     COLUMNS = schema(request_id=LONG, list_id=LONG, run_id=TEXT, requested_at=TIME, attempt=INT, wait_ms=LONG)
@@ -97,16 +99,19 @@ class RequestAnswers:
         folders, is_request = self.table.folders_of(events), F.col("request_id").isNotNull()
         self.log.insert(events.where(~is_request).distinct(), FETCH, folders)
         self.table.recover()
-        stored = self.table.read(folders).select(self._REQUEST)
-        requests = stored.union(events.where(is_request).select(self._REQUEST)).distinct()
-        self.table.overwrite(answer_requests(requests, self.log.read(folders), self.patience))
+        stored, touched = self.table.read(folders).select(self.COLUMNS.names), events.select(SNAPSHOT).distinct()
+        waiting = stored.join(touched, SNAPSHOT, "left_semi").select(self._REQUEST)
+        requests = waiting.union(events.where(is_request).select(self._REQUEST)).distinct()
+        fetches = self.log.read(folders).join(touched, SNAPSHOT, "left_semi")
+        changed = checkpointed(without(answer_requests(requests, fetches, self.patience), stored))
+        self.table.replace(changed, changed.select("request_id", "run_id"))
 
 
 def answer_requests(requests: DataFrame, fetches: DataFrame, patience: timedelta) -> DataFrame:
     """Add the `attempt` and `wait_ms` of the snapshot's first fetch within `patience` of each request.
 
     The moments of requests and fetches are put on one time line, latest first, instead of being paired.
-    A snapshot with many of both then costs their sum and not their product, split by the second.
+    A snapshot with many of both then costs their sum and not their product, split into blocks of about an hour.
     """
     asked = requests.withColumn("time", epoch_micros(F.col("requested_at")))
     fetched = fetches.withColumn("time", epoch_micros(F.col("fetched_at")))
@@ -118,7 +123,7 @@ def answer_requests(requests: DataFrame, fetches: DataFrame, patience: timedelta
     )
     latest_first, wait = -F.col("time"), F.col("lowest.time") - F.col("time")
     answers = (
-        with_running_min(moments, SNAPSHOT, latest_first, F.shiftright(latest_first, 20), "fetch")
+        with_running_min(moments, SNAPSHOT, latest_first, F.shiftright(latest_first, 32), "fetch")
         .where(wait <= patience // timedelta(microseconds=1))
         .select(*SNAPSHOT, "time", "lowest.attempt", F.floor(wait / 1000).alias("wait_ms"))
     )

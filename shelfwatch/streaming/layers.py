@@ -10,17 +10,32 @@ from shelfwatch.operators.cards import silver_cards
 from shelfwatch.operators.extract import CARD_LAYOUT, Layout
 from shelfwatch.operators.gates import parse_violations
 from shelfwatch.plans.daily import carry_to_gold
-from shelfwatch.runtime import cached
-from shelfwatch.schemas import CARD, SNAPSHOT
-from shelfwatch.sources.lake import Lake
+from shelfwatch.runtime import cached, written_out
+from shelfwatch.schemas import CARD, FETCH, SNAPSHOT
+from shelfwatch.sources.lake import Lake, any_run_day
+from shelfwatch.sources.partitioned import PartitionedTable, without
 from shelfwatch.streaming.arrivals import start
 
 
 def stream_pages(
     pages: DataFrame, lake: Lake, progress: str, every: str | None = None, layout: Layout = CARD_LAYOUT
 ) -> StreamingQuery:
-    """Carry arriving pages through all layers. The lake ends up as after one daily job over all of them."""
-    return start(pages, partial(carry_to_gold, lake=lake, layout=layout), progress, every)
+    """Carry arriving pages through all layers. The lake ends up as after one daily job over all of them.
+
+    A fetch is noted as finished once its batch has reached Gold. A later copy of it touches no table, while
+    a batch that broke off is done again in full.
+    """
+    finished = PartitionedTable(lake.spark, f"{progress}/finished", pages.select(FETCH).schema, any_run_day())
+
+    def add_pages(batch: DataFrame) -> None:
+        fetches = batch.select(FETCH).distinct()
+        if not finished.is_unwritten():
+            copies = written_out(finished.read(finished.folders_of(fetches)).select(FETCH).intersect(fetches))
+            batch = without(batch, copies)
+        carry_to_gold(batch, lake, layout)
+        finished.insert(fetches, FETCH)
+
+    return start(pages, add_pages, progress, every)
 
 
 def stream_bronze_cards(bronze: DataFrame, lake: Lake, progress: str, every: str | None = None) -> StreamingQuery:

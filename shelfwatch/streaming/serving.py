@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.operators.cards import best_ranked, recency
 from shelfwatch.operators.skew import for_hot_keys
+from shelfwatch.runtime import cached, checkpointed
 from shelfwatch.schemas import BOOLEAN, DATE, INT, LONG, SNAPSHOT, TEXT, schema
-from shelfwatch.sources.partitioned import PartitionedTable, sharded_table
+from shelfwatch.sources.partitioned import PartitionedTable, sharded_table, without
 from shelfwatch.streaming.arrivals import start
 
 
@@ -34,14 +35,28 @@ class CurrentCharts:
         return start(silver.select(self.COLUMNS.names), self.add, f"{self.root}/progress", every)
 
     def add(self, silver: DataFrame) -> None:
-        """Merge rows into their shards: a greater run ousts a list's rows, and the same run adds to them."""
+        """Merge rows into their shards: a greater run ousts a list's rows, and the same run adds to them.
+
+        Stale and repeated rows are dropped first, and only a shard that still gets a row is rewritten.
+        """
         self.table.recover()
-        stored = self.table.read(self.table.folders_of(silver)).select(self.COLUMNS.names)
-        cards = stored.union(silver.select(self.COLUMNS.names))
+        news = checkpointed(self._current(silver))
+        if self.table.is_unwritten():
+            self.table.overwrite(news)
+            return
+        stored = self.table.read(self.table.folders_of(news)).select(self.COLUMNS.names)
+        # Of two equal rows, the stored one sorts first and stands.
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(news.withColumn("is_new", F.lit(True)))
+        with cached(self._current(both, "is_new")) as merged:
+            if changed := self.table.folders_of(merged.where("is_new")):
+                self.table.overwrite(self.table.within(merged, changed))
+
+    @staticmethod
+    def _current(cards: DataFrame, *marks: str) -> DataFrame:
         newest = cards.select(SNAPSHOT).distinct().groupBy("list_id").agg(F.max("run_id").alias("run_id"))
         current = cards.join(for_hot_keys(newest), SNAPSHOT, "left_semi")
         shown = ["titulo", "autor", "precio_final", "fecha_ingesta"]
-        self.table.overwrite(best_ranked(current, [*SNAPSHOT, "id_producto"], shown))
+        return best_ranked(current, [*SNAPSHOT, "id_producto"], [*marks, *shown])
 
     def read(self) -> DataFrame:
         """Return one row per list and product in the list's greatest run."""
@@ -51,8 +66,9 @@ class CurrentCharts:
 class PriceRecords:
     """Each book's lowest price ever and its latest price, published below `root`.
 
-    Spark's state store keeps one small row per book. Each batch writes the records of only its own
-    books to a folder of its own, so that an alerting job reads just the batches it has not seen.
+    Spark's state store keeps one small row per book. Each batch adds the records that it really changed
+    to a folder of its own in `feed`, so that an alerting job reads just the batches it has not seen.
+    `table` holds the current records, in `shards` folders by book.
     """
 
     COLUMNS = schema(
@@ -65,10 +81,11 @@ class PriceRecords:
         at_low=BOOLEAN,
     )
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shards: int | None = None):
         self.root = root
         published = schema(*self.COLUMNS, batch=LONG)
-        self.table = PartitionedTable(spark, f"{root}/prices", published, {"batch": F.col("batch")})
+        self.feed = PartitionedTable(spark, f"{root}/changes", published, {"batch": F.col("batch")})
+        self.table = sharded_table(spark, f"{root}/prices", self.COLUMNS, "id_producto", shards)
 
     def follow(self, silver: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start taking up a stream of Silver rows. Prices that are not positive are ignored."""
@@ -89,10 +106,22 @@ class PriceRecords:
             F.col("latest.card.run_id").alias("latest_run_id"),
             (F.col("latest.precio_final") == F.col("low.precio_final")).alias("at_low"),
         )
-        return start(records, self.table.overwrite, f"{self.root}/progress", every)
+        return start(records, self._publish, f"{self.root}/progress", every)
 
-    def read(self, from_batch: int = 0) -> DataFrame:
-        """Return the newest record of every book, or of those that had a price in a batch from `from_batch` on."""
-        newest = F.max_by(F.struct(self.COLUMNS.names), "batch").alias("record")
-        published = self.table.read().where(F.col("batch") >= from_batch)
-        return published.groupBy("id_producto").agg(newest).select("record.*")
+    def read(self) -> DataFrame:
+        """Return the current record of every book."""
+        return self.table.read().select(self.COLUMNS.names)
+
+    def changes(self, from_batch: int = 0) -> DataFrame:
+        """Return each change of a record, with its `batch`, from that batch on."""
+        return self.feed.read().where(F.col("batch") >= from_batch)
+
+    def _publish(self, touched: DataFrame) -> None:
+        """The feed is written first and only ever gains rows, so a replayed batch neither loses nor doubles any."""
+        self.table.recover()
+        with cached(touched):
+            stored = self.table.read(self.table.folders_of(touched)).select(self.COLUMNS.names)
+            changed = checkpointed(without(touched, stored))
+        if folders := self.table.folders_of(changed):
+            self.feed.insert(changed, ["id_producto"])
+            self.table.replace(changed, changed.select("id_producto"), folders)

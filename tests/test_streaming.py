@@ -66,6 +66,20 @@ def test_pages_in_any_order_end_with_each_snapshots_best_attempt(spark, lake, tm
     assert files_below(lake.folder.path) == files
 
 
+def test_a_replayed_batch_reaches_gold_and_a_later_copy_touches_no_file(spark, lake, tmp_path, monkeypatch):
+    inbox, progress = Inbox(spark, tmp_path / "in", PAGE_SNAPSHOTS), str(tmp_path / "progress")
+    pages = [page("A"), page("B", list_id=2), page(list_id=3, status=500)]
+    fail_after_writing(monkeypatch, lake.bronze, times=1)
+    with pytest.raises(Exception, match="storage went away"):
+        stream_pages(inbox.deliver(*pages), lake, progress).awaitTermination()
+    stream_pages(inbox.stream, lake, progress).awaitTermination()
+    assert rows(join_star(lake.star()), "id_libro") == [("A",), ("B",)]
+
+    files = files_below(lake.folder.path)
+    stream_pages(inbox.deliver(*pages[1:]), lake, progress).awaitTermination()
+    assert files_below(lake.folder.path) == files
+
+
 def test_a_bad_card_withdraws_its_snapshot_whenever_it_comes(spark, lake, tmp_path):
     inbox, progress = Inbox(spark, tmp_path / "in", BRONZE), str(tmp_path / "progress")
     batches = [
@@ -90,6 +104,21 @@ def test_the_current_chart_follows_the_greatest_run(spark, tmp_path):
     assert rows(job.read(), "list_id", "id_producto", "ranking") == [(1, "A", 1), (1, "B", 2), (2, "ended", 1)]
 
 
+def test_only_a_shard_whose_chart_changes_is_rewritten(spark, tmp_path):
+    job = CurrentCharts(spark, str(tmp_path / "job"))
+    current = [silver_card(2, list_id=number, run_id=LATER_RUN) for number in range(30)]
+    job.add(frame(spark, SILVER, current))
+    files = files_below(job.root)
+
+    idle = [*current, *(card | {"run_id": RUN} for card in current), *(card | {"ranking": 3} for card in current)]
+    job.add(frame(spark, SILVER, idle))
+    assert files_below(job.root) == files
+
+    job.add(frame(spark, SILVER, [*idle, silver_card(1, run_id=LATER_RUN)]))
+    assert len(files) > 1 == len(files.keys() - files_below(job.root).keys())
+    assert rows(job.read(), "list_id", "ranking") == [(number, 1 if number == 1 else 2) for number in range(30)]
+
+
 def test_price_records_survive_a_batch_that_breaks_off(spark, tmp_path, monkeypatch):
     inbox, job = Inbox(spark, tmp_path / "in", SILVER), PriceRecords(spark, str(tmp_path / "job"))
     first = [silver_card(1, "A", run_id=LATER_RUN, precio_final=900), silver_card(2, "B", precio_final=500)]
@@ -105,7 +134,12 @@ def test_price_records_survive_a_batch_that_breaks_off(spark, tmp_path, monkeypa
         ("A", 700, date(2026, 3, 7), 4, 900, LATER_RUN, False),
         ("B", 500, date(2026, 3, 7), 1, 500, RUN, True),
     ]
-    assert rows(job.read(from_batch=1), "id_producto") == [("A",)]
+    assert rows(job.changes(from_batch=1), "id_producto") == [("A",)]
+
+    files = files_below(job.root)
+    job.follow(inbox.deliver(*first, silver_card(5, "A", precio_final=800))).awaitTermination()
+    assert files_below(job.root) == files
+    assert not [path for path in job.read().inputFiles() if "batch=" in path]
 
 
 def test_late_fetches_correct_windows_across_midnight(spark, tmp_path):
@@ -132,3 +166,11 @@ def test_requests_and_fetches_match_whichever_comes_first(spark, tmp_path):
     job.follow(requests.stream, pages.deliver(page(attempt=2, fetched_at=at(2, 999)))).awaitTermination()
     job.follow(requests.deliver(request(5, requested_at=at(30))), pages.stream).awaitTermination()
     assert rows(job.read()) == [(1, True, 2, 120_000), (2, False, None, None), (4, True, 2, 120_001), (5, True, 3, 0)]
+
+    files = files_below(job.table.path)
+    idle = requests.deliver(request(1), request(2, run_id=None)), pages.deliver(page(attempt=9, fetched_at=at(40)))
+    job.follow(*idle).awaitTermination()
+    assert files_below(job.table.path) == files
+
+    job.follow(requests.deliver(request(6), request(7, run_id=None)), pages.stream).awaitTermination()
+    assert files.items() < files_below(job.table.path).items() and job.read().count() == 6
