@@ -1,31 +1,37 @@
 """Read a folder of saved pages, one `<list_id>_<run_id>.html` file each, at any depth."""
 
+from collections.abc import Iterator
+from functools import partial, reduce
+from urllib.parse import quote
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from shelfwatch.runtime import checkpointed, dealt_out
+from shelfwatch.sources.files import Folder
 
 # Left alone, Spark would start a task and a Python exchange for every few dozen small files.
 FILES_PER_TASK = 2000
 _FILE_NAME = r"/(?:(-?[0-9]+)_)?([^/]*)\.html\z"
-
-
-def _address(path: Column) -> Column:
-    return F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("url")
+_FINDINGS = pa.schema({"folder": pa.string(), "empty_file": pa.string(), "files": pa.int64()})
 
 
 def read_html_files(spark: SparkSession, folder: str, attempt: int = 1) -> DataFrame:
     """Present whole UTF-8 files as successful fetches with the given attempt; `url` is the file's path.
 
-    Misnamed and empty files are kept, so that the Bronze checks refuse and record them.
+    Misnamed and empty files are kept, so that the Bronze checks refuse and record them. Spark never scans an
+    empty file, so the executors look for those themselves, through Arrow's file systems.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.html", recursiveFileLookup=True)
-    paths = pa.array(files.inputFiles(), pa.string())
-    tasks = max(spark.sparkContext.defaultParallelism, len(paths) // FILES_PER_TASK)
+    found = _walk(spark, Folder(spark, folder).uri)
+    tasks = max(spark.sparkContext.defaultParallelism, found.agg(F.sum("files")).first()[0] // FILES_PER_TASK)
     html = F.make_valid_utf8(F.col("content").cast("string")).alias("html")
     filled = files.select(_address(F.col("_metadata.file_path")), html).coalesce(tasks)
-    # Spark lists empty files but never scans them, so they are taken from its listing.
-    listed = spark.createDataFrame(pa.table({"path": paths})).select(_address(F.col("path")), F.lit("").alias("html"))
-    return filled.unionByName(listed.join(filled, "url", "left_anti")).select(
+    empty = found.dropna(subset="empty_file").select(_address(F.col("empty_file")), F.lit("").alias("html"))
+    return filled.unionByName(empty.hint("rebalance")).select(
         F.regexp_extract("url", _FILE_NAME, 1).try_cast("long").alias("list_id"),
         F.regexp_extract("url", _FILE_NAME, 2).alias("run_id"),
         F.lit(attempt).alias("attempt"),
@@ -33,3 +39,27 @@ def read_html_files(spark: SparkSession, folder: str, attempt: int = 1) -> DataF
         F.lit(200).alias("status"),
         "html",
     )
+
+
+def _address(path: Column) -> Column:
+    return F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("url")
+
+
+def _walk(spark: SparkSession, root: str) -> DataFrame:
+    """List a tree level by level, with each level's folders dealt out to the executors."""
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("folder")), []
+    while not levels or not levels[-1].dropna(subset="folder").isEmpty():
+        levels.append(checkpointed(folders.mapInArrow(partial(_list_folders, root), from_arrow_schema(_FINDINGS))))
+        folders = dealt_out(levels[-1].select("folder").dropna())
+    return reduce(DataFrame.union, levels)
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Emit each folder's subfolders, its empty pages and its number of pages. Like Spark, skip hidden names."""
+    system, base = FileSystem.from_uri(root)
+    for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+        entries = [each for each in system.get_file_info(FileSelector(base + folder)) if each.base_name[0] not in "._"]
+        pages = [each for each in entries if each.is_file and each.extension == "html"]
+        inner = [{"folder": f"{folder}/{each.base_name}"} for each in entries if each.type == FileType.Directory]
+        empty = [{"empty_file": root + quote(f"{folder}/{each.base_name}", "/=")} for each in pages if not each.size]
+        yield pa.RecordBatch.from_pylist([{"files": len(pages)}, *inner, *empty], _FINDINGS)
