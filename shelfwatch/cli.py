@@ -13,11 +13,13 @@ from pyspark.sql.types import StructType
 from shelfwatch.catalog.books import publish_book_versions
 from shelfwatch.catalog.refresh import refresh_catalog
 from shelfwatch.operators.extract import CARD_LAYOUT, Layout
-from shelfwatch.operators.gates import MissingRunsError, select_runs
+from shelfwatch.operators.gates import MissingRunsError, RefusedError, select_runs
 from shelfwatch.plans import daily, imports, layers
 from shelfwatch.plans.inventory import snapshot_inventory
 from shelfwatch.plans.repair import run_repair
 from shelfwatch.plans.requests import serve_requests, stage_inputs
+from shelfwatch.plans.rework import rework_requests, rework_runs
+from shelfwatch.quality.staleness import gold_staleness
 from shelfwatch.queries import all_queries
 from shelfwatch.reports.chart_fact import publish_chart_fact
 from shelfwatch.runtime import build_session
@@ -50,7 +52,7 @@ _ARGUMENTS = {
     "--runs": dict(nargs="+", metavar="RUN_ID", help="only these runs (default: all)"),
     "--shards": dict(type=int, help="number of shard folders; fixed on first use"),
     "--layout": dict(type=_layout, default=CARD_LAYOUT, help="JSON file of selectors that differ from the usual"),
-    "--strict": dict(action="store_true", help="end with an error if any snapshot was refused"),
+    "--strict": dict(action="store_true", help="end with an error if anything was refused"),
     "--stop-after": dict(choices=daily.STEPS, default=daily.STEPS[-1], help="last step to do"),
     "--retry-delay": dict(type=float, default=daily.RETRY_DELAY_SECONDS, help="seconds before a step's retry"),
     "--attempt": dict(type=int, default=1, help="attempt that the files count as (default: 1)"),
@@ -75,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _PARSER.parse_args(arguments)
     try:
         result = options.run(options)
-    except MissingRunsError as error:
+    except (MissingRunsError, RefusedError) as error:
         raise SystemExit(str(error)) from error
 
     if getattr(options, "output", None):
@@ -109,22 +111,46 @@ def _daily(given: Namespace) -> dict:
     return paths
 
 
-@_command("bronze", "pages", "lake", "--runs", "--shards", "--layout")
+@_command("bronze", "pages", "lake", "--runs", "--shards", "--layout", "--strict")
 def _bronze(given: Namespace) -> layers.Written:
     """Check pages and store their raw cards."""
-    return layers.run_bronze(_read(given.pages, PAGE_SNAPSHOTS), _lake(given), given.runs, given.layout)
+    pages, lake = select_runs(_read(given.pages, PAGE_SNAPSHOTS), given.runs), _lake(given)
+    written = layers.run_bronze(pages, lake, layout=given.layout)
+    if given.strict:
+        layers.require_stored(pages, lake.bronze, lake)
+    return written
 
 
-@_command("silver", "bronze", "lake", "--runs", "--shards")
+@_command("silver", "bronze", "lake", "--runs", "--shards", "--strict")
 def _silver(given: Namespace) -> layers.Written:
     """Parse Bronze cards and store them typed."""
-    return layers.run_silver(_read(given.bronze, BRONZE), _lake(given), given.runs)
+    bronze, lake = select_runs(_read(given.bronze, BRONZE), given.runs), _lake(given)
+    written = layers.run_silver(bronze, lake)
+    if given.strict:
+        layers.require_stored(bronze, lake.silver, lake)
+    return written
 
 
-@_command("gold", "silver", "lake", "--runs", "--shards")
+@_command("gold", "silver", "lake", "--runs", "--shards", "--strict")
 def _gold(given: Namespace) -> dict:
     """Build and store the star of each Silver snapshot."""
-    return layers.run_gold(_read(given.silver, SILVER), _lake(given), given.runs)
+    silver, lake = select_runs(_read(given.silver, SILVER), given.runs), _lake(given)
+    written = layers.run_gold(silver, lake)
+    if given.strict:
+        layers.require_stored(silver, lake.gold["fact_ranking"], lake)
+    return written
+
+
+@_command("rework", "requests", "lake", "--strict")
+def _rework(given: Namespace) -> dict:
+    """Rework the stored Bronze runs that Silver requests name, each under the time of its request."""
+    return rework_runs(rework_requests(_read(given.requests, RUN_REQUESTS)), _lake(given), given.strict)
+
+
+@_command("audit-gold", "lake", "--output")
+def _audit_gold(given: Namespace) -> DataFrame:
+    """Tell for each snapshot and Gold table whether it is current, stale or missing."""
+    return gold_staleness(_lake(given))
 
 
 @_command("reload", "silver", "lake", "--shards")
@@ -157,7 +183,7 @@ def _import_html(given: Namespace) -> layers.Written:
 
 @_command("import-bronze", "files", "lake", "--shards", "--list-id")
 def _import_bronze(given: Namespace) -> layers.Written:
-    """Parse old Bronze files named data_<run_id>.parquet into Silver."""
+    """Keep old Bronze files named data_<run_id>.parquet as Bronze, and build Silver and Gold from them."""
     return imports.import_bronze_files(given.files, _lake(given), given.list_id)
 
 
@@ -216,10 +242,10 @@ def _stream_charts(given: Namespace) -> None:
     job.follow(_arrivals(given.silver, SILVER, given), given.every).awaitTermination()
 
 
-@_command("stream-prices", "silver", "target", *_STREAM)
+@_command("stream-prices", "silver", "target", "--shards", *_STREAM)
 def _stream_prices(given: Namespace) -> None:
     """Keep each book's lowest and latest price current."""
-    job = PriceRecords(build_session(), given.target)
+    job = PriceRecords(build_session(), given.target, given.shards)
     job.follow(_arrivals(given.silver, SILVER, given), given.every).awaitTermination()
 
 

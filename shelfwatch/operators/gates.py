@@ -26,6 +26,10 @@ class MissingRunsError(LookupError):
     """A job was asked for runs that its input does not hold."""
 
 
+class RefusedError(ValueError):
+    """A strict job has stored what it could, but had to refuse some of its input."""
+
+
 def is_success(status: Column) -> Column:
     """Tell whether an HTTP status is 2xx. No answer is no success."""
     return status.isNotNull() & status.between(200, 299)

@@ -38,6 +38,17 @@ def run_bronze(
         return write_bronze(pages, lake, fetches, layout)
 
 
+def load_bronze(bronze: DataFrame, lake: Lake) -> Written:
+    """Store snapshots that are extracted already, such as imported ones, each card once and unchanged."""
+    with lake.scope_of(bronze) as scope:
+        undated = gates.invalid_runs(scope.keys).withColumn("stage", F.lit("bronze"))
+        writes = {
+            "cards": partial(store, lake.bronze, scope.dated(bronze).distinct(), scope),
+            "rejected": partial(lake.rejected["bronze"].insert, undated, [*SNAPSHOT, "reason"]),
+        }
+        return in_parallel(lake.spark, writes)["cards"]
+
+
 def run_silver(bronze: DataFrame, lake: Lake, runs: Iterable[str] | None = None) -> Written:
     """Parse and store Bronze cards. A snapshot with an unreadable price, date or run id has no rows."""
     bronze = gates.select_runs(bronze, runs)
@@ -105,6 +116,14 @@ def write_silver(bronze: DataFrame, lake: Lake, scope: Scope) -> Written:
         return in_parallel(lake.spark, writes)["cards"]
 
 
+def require_stored(given: DataFrame, table: PartitionedTable, lake: Lake) -> None:
+    """Raise unless `table` holds every snapshot of a job's input, for callers that must stop at a refusal."""
+    snapshots = given.select(SNAPSHOT).distinct()
+    stored = table.read(lake.folders_of(snapshots)).select(SNAPSHOT).distinct()
+    if refused := snapshots.join(stored, SNAPSHOT, "left_anti").count():
+        raise gates.RefusedError(f"Refused snapshots: {refused}. The reasons are in {lake.folder.path}/rejected.")
+
+
 def store(table: PartitionedTable, rows: DataFrame, scope: Scope) -> Written:
     """Make `rows` all that a table holds of the scope's keys."""
     return Written(table.path, table.replace(rows, scope.keys, scope.folders))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.operators.star import join_star
 from shelfwatch.plans.daily import run_daily
 from shelfwatch.plans.inventory import snapshot_inventory
-from shelfwatch.plans.layers import load_silver, run_bronze, run_gold, run_silver
+from shelfwatch.plans.layers import load_bronze, load_silver, run_bronze, run_gold, run_silver
 from shelfwatch.plans.requests import reconcile_requests, serve_requests, stage_inputs
-from shelfwatch.schemas import BRONZE, SILVER
+from shelfwatch.plans.rework import rework_requests, rework_runs
+from shelfwatch.schemas import BRONZE, SILVER, SNAPSHOT
 from shelfwatch.sources.lake import new_lake
 from shelfwatch.sources.tables import read_table, read_tables
 
@@ -80,6 +81,15 @@ def requested_stage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_requests(requests, stage_inputs(spark, data_dir), new_lake(spark))
 
 
+def stored_run_rework(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who ranked where, after each Silver request had its stored run reworked under the time of the request."""
+    lake, (bronze, requests) = new_lake(spark), read_tables(spark, data_dir, "bronze_cards", "run_requests")
+    load_bronze(bronze, lake)
+    rework_runs(rework_requests(requests), lake)
+    sources = lake.reworks.read().where("outcome = 'done'").select(*SNAPSHOT, "source_run_id")
+    return sources.join(join_star(lake.star()), SNAPSHOT)
+
+
 def upstream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested stages whose input is missing, and stored input that nobody requested."""
     return reconcile_requests(read_table(spark, data_dir, "run_requests"), stage_inputs(spark, data_dir))

@@ -79,7 +79,8 @@ def _serve_stage(stage: str, requests: DataFrame, available: DataFrame, lake: La
     work = requested_input(requests, stage, available)
     run(work, lake)
 
-    refused = lake.rejected[stage].read().select(*checked_unit, F.lit(True).alias("refused")).distinct()
+    folders = lake.folders_of(work)
+    refused = lake.rejected[stage].read(folders).select(*checked_unit, F.lit(True).alias("refused")).distinct()
     verdicts = (
         work.select(checked_unit)
         .distinct()
@@ -87,5 +88,5 @@ def _serve_stage(stage: str, requests: DataFrame, available: DataFrame, lake: La
         .groupBy(SNAPSHOT)
         .agg(F.bool_or(F.col("refused").isNull()).alias("accepted"))
     )
-    stored = output.read().groupBy(SNAPSHOT).agg(F.count("*").alias("rows"))
+    stored = output.read(folders).groupBy(SNAPSHOT).agg(F.count("*").alias("rows"))
     return verdicts.join(stored, SNAPSHOT, "left").withColumn("stage", F.lit(stage))

@@ -95,6 +95,8 @@ RANKING_LISTS = schema(list_id=LONG, url=TEXT, store=TEXT, category=TEXT, active
 
 RUN_REQUESTS = schema(request_id=LONG, list_id=LONG, run_id=TEXT, stage=TEXT, requested_at=TIME)
 
+REWORKS = schema(request_id=LONG, list_id=LONG, run_id=TEXT, source_run_id=TEXT, outcome=TEXT, reason=TEXT)
+
 BOOK_MASTER = schema(
     id_libro=TEXT,
     titulo_libro=TEXT,

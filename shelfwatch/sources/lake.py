@@ -4,6 +4,7 @@
     <root>/silver/year=.../
     <root>/gold/<table>/year=.../
     <root>/rejected/<stage>/year=.../
+    <root>/reworks/year=.../
 
 The day is always that of the run id, never a value on a card.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import day_parts, is_valid_run
 from shelfwatch.runtime import cached, new_folder
-from shelfwatch.schemas import BRONZE, CARD, GOLD, INT, REJECTIONS, SILVER, SNAPSHOT, TEXT, schema
+from shelfwatch.schemas import BRONZE, CARD, GOLD, INT, REJECTIONS, REWORKS, SILVER, SNAPSHOT, TEXT, schema
 from shelfwatch.sources.files import Folder
 from shelfwatch.sources.partitioned import PartitionedTable, shard, shard_count
 
@@ -71,11 +72,12 @@ class Lake:
         def table(name, columns, partitions, order):
             return PartitionedTable(spark, f"{self.folder.path}/{name}", columns, partitions, order)
 
-        # Bronze remembers which attempt it holds, and Silver which file an imported row came from.
-        self.bronze = table("bronze", schema(*BRONZE, attempt=INT), valid_days, CARD)
+        # Bronze remembers which attempt it holds, and both layers which file an imported row came from.
+        self.bronze = table("bronze", schema(*BRONZE, attempt=INT, source_file=TEXT), valid_days, CARD)
         self.silver = table("silver", schema(*SILVER, source_file=TEXT), valid_days, CARD)
         self.gold = {name: table(f"gold/{name}", GOLD[name], valid_days, SNAPSHOT) for name in GOLD}
         self.rejected = {stage: table(f"rejected/{stage}", REJECTIONS, all_days, CARD) for stage in STAGES}
+        self.reworks = table("reworks", REWORKS, all_days, SNAPSHOT)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """Name the folders, the same in every table, that the snapshots of `rows` belong in."""

@@ -1,29 +1,50 @@
-"""Read an old lake of one `data_<run_id>.parquet` file per run, where only the name tells the run."""
+"""Read an old lake of one `data_<run_id>.parquet` file per run, where only the path tells the run."""
+
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwatch.runtime import written_out
 from shelfwatch.schemas import schema
+from shelfwatch.sources.files import Folder
 
 _RUN_ID = r"\Adata_(.*)\.parquet\z"
-_BELOW_ROOT = r"(?:year=[^/]*/month=[^/]*/day=[^/]*/)?[^/]*\z"
+_LIST_ID = r"\A(-?[0-9]+)/year="
+_VECTORISED = "spark.sql.parquet.enableVectorizedReader"
 
 
 def read_run_files(spark: SparkSession, root: str, columns: StructType, list_id: int = 1) -> DataFrame:
     """Read one layer's run files as `columns`, plus each row's `source_file` below the root.
 
-    Files from a lake that followed a single list have no `list_id` column and get the one given here.
+    A file without a `list_id` column belongs to the list that its path starts with, as in
+    `100/year=2026/...`. In a lake that followed a single list, it gets the one given here.
     """
     files = (
         spark.read.schema(schema(*(field for field in columns if field.name != "run_id")))
         .options(pathGlobFilter="data_*.parquet", recursiveFileLookup=True)
         .parquet(root)
     )
-    last_levels = F.substring_index("_metadata.file_path", "/", -4)
+    depth = urlsplit(Folder(spark, root).uri).path.count("/")
+    below_root = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]*){{0,{depth}}}/", "")
     restored = {
-        "list_id": F.coalesce("list_id", F.lit(list_id)),
+        "list_id": F.coalesce("list_id", F.regexp_extract(below_root, _LIST_ID, 1).try_cast("long"), F.lit(list_id)),
         "run_id": F.regexp_extract("_metadata.file_name", _RUN_ID, 1),
-        "source_file": F.regexp_extract(last_levels, _BELOW_ROOT, 0),
+        "source_file": below_root,
     }
     return files.withColumns(restored).select(*columns.names, "source_file")
+
+
+def gather_run_files(spark: SparkSession, root: str, columns: StructType, list_id: int = 1) -> DataFrame:
+    """Copy run files whose writer guessed the types into one table on shared storage, opening each only once.
+
+    Such a writer stores a text column that is null throughout as integers. Only Spark's row-wise Parquet
+    reader accepts that, so the session uses it for the duration of the copy.
+    """
+    before = spark.conf.get(_VECTORISED)
+    spark.conf.set(_VECTORISED, False)
+    try:
+        return written_out(read_run_files(spark, root, columns, list_id))
+    finally:
+        spark.conf.set(_VECTORISED, before)

@@ -82,11 +82,34 @@ def test_imports_add_files_that_compaction_merges(run, tmp_path):
     run("import-html", tmp_path, lake)
     run("import-bronze", tmp_path / "bronze", lake, "--list-id", 7)
     run("import-silver", tmp_path / "silver", lake, "--list-id", 8)
-    assert len(files_below(lake)) == 3
+    assert [len(files_below(lake / layer)) for layer in ("bronze", "silver", "gold")] == [2, 2, 4]
 
     run("compact", lake, "--folders", "year=2026/month=03")
 
-    assert sorted(pq.ParquetFile(file).read()["list_id"].to_pylist() for file in files_below(lake)) == [[7, 8], [9]]
+    files = [*files_below(lake / "bronze"), *files_below(lake / "silver")]
+    assert [pq.ParquetFile(file).read()["list_id"].to_pylist() for file in files] == [[7, 9], [7, 8]]
+
+
+@pytest.mark.parametrize(
+    ("stage", "columns", "good", "bad", "table"),
+    [
+        ("bronze", PAGE_SNAPSHOTS, page("A"), page(list_id=2, status=503), "bronze"),
+        ("silver", BRONZE, bronze_card(), bronze_card(list_id=2, precio_final="Agotado"), "silver"),
+        ("gold", SILVER, silver_card(), silver_card(list_id=2, run_id="draft"), "gold/fact_ranking"),
+    ],
+)
+def test_a_strict_stage_stores_what_passes_and_then_fails(run, tmp_path, stage, columns, good, bad, table):
+    with pytest.raises(SystemExit, match="Refused snapshots: 1"):
+        run(stage, write_parquet(tmp_path / "both.parquet", columns, [good, bad]), tmp_path / "lake", "--strict")
+    assert pq.read_table(tmp_path / "lake" / table)["list_id"].to_pylist() == [1]
+    run(stage, write_parquet(tmp_path / "good.parquet", columns, [good]), tmp_path / "lake", "--strict")
+
+
+def test_a_reworked_run_passes_the_gold_audit(run, pages, tmp_path):
+    run("bronze", pages, tmp_path / "lake")
+    requests = write_parquet(tmp_path / "asked.parquet", INPUT_TABLES["run_requests"], [request(1, "silver")])
+    assert books_in(json.loads(run("rework", requests, tmp_path / "lake", "--strict"))["dim_libro"]["path"]) == ["A"]
+    assert run("audit-gold", tmp_path / "lake").count("current") == 4
 
 
 def test_requests_are_served_from_a_folder_of_tables(run, tmp_path):

@@ -1,7 +1,7 @@
 """Loading saved .html files and old lakes of one file per run."""
 
 from shelfwatch.plans.imports import import_bronze_files, import_html_files, import_silver_files
-from shelfwatch.schemas import BRONZE, SILVER, schema
+from shelfwatch.schemas import BRONZE, INT, SILVER, schema
 from tests.builders import DAY_FOLDER, LATER_RUN, RUN, bronze_card, card_html, files_below, silver_card, write_parquet
 from tests.compare import rows
 
@@ -12,11 +12,12 @@ def without(columns, *names):
 
 def test_html_files_keep_their_text_and_every_refused_file_is_recorded(spark, lake, tmp_path):
     folder = tmp_path / "saved pages"
-    (folder / "march").mkdir(parents=True)
+    for inner in ("march", "2026/empty ones"):
+        (folder / inner).mkdir(parents=True)
     files = {
         f"march/1_{RUN}.html": card_html(title="Ñandú\r\n\U0001f4da\rfin"),
         f"-2_{RUN}.html": card_html(title="Sur"),
-        f"3_{RUN}.html": "",
+        f"2026/empty ones/3_{RUN}.html": "",
         f"4_{RUN}.html": card_html().replace("metas", "other"),
         "5_tomorrow.html": card_html(),
         "portada.html": card_html(),
@@ -61,3 +62,25 @@ def test_bronze_files_of_a_single_list_are_parsed_into_silver(lake, tmp_path):
     write_parquet(path, without(BRONZE, "list_id", "run_id"), [bronze_card(precio_final="$ 1.500")])
     import_bronze_files(str(tmp_path / "old"), lake, list_id=42)
     assert rows(lake.silver.read(), "list_id", "run_id", "editorial", "precio_final") == [(42, RUN, "Sur", 1500)]
+
+
+def test_bronze_files_with_guessed_types_stay_bronze_and_reach_gold(lake, tmp_path):
+    old, texts = tmp_path / "2020", without(BRONZE, "list_id", "run_id")
+    guessed = schema(*without(texts, "precio_antes"), precio_antes=INT)
+    files = {
+        7: (texts, bronze_card(precio_antes="$ 2.000")),
+        8: (guessed, bronze_card()),
+        9: (guessed, bronze_card(precio_final="Agotado")),
+    }
+    for list_id, (columns, card) in files.items():
+        write_parquet(old / str(list_id) / DAY_FOLDER / f"data_{RUN}.parquet", columns, [card])
+
+    for _ in range(2):
+        import_bronze_files(str(old), lake)
+
+    assert rows(lake.bronze.read(), "list_id", "precio_antes", "source_file") == [
+        (number, card["precio_antes"], f"{number}/{DAY_FOLDER}/data_{RUN}.parquet")
+        for number, (_, card) in files.items()
+    ]
+    assert rows(lake.gold["fact_ranking"].read(), "list_id") == [(7,), (8,)]
+    assert rows(lake.rejections(), "stage", "list_id", "reason") == [("silver", 9, "no_digits")]
