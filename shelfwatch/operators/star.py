@@ -4,13 +4,15 @@ Every table is built per snapshot, so any number of snapshots in one job give th
 job each. Wherever several cards compete for a row, the best-ranked one wins.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.keys import NULL_MEMBER_KEY, member_key
 from shelfwatch.functions.text import normalized, trimmed
 from shelfwatch.operators.cards import best_ranked
-from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.schemas import SNAPSHOT
 
 # The Silver columns that become name dimensions.
@@ -39,20 +41,33 @@ def sought_key(kind: str) -> Column:
 
 
 def books(silver: DataFrame, *columns: str) -> DataFrame:
-    """Return `columns` of each product's best-ranked card in each snapshot, and the keys that it seeks."""
+    """Return `columns` of each product's best-ranked card in each snapshot, and the keys that it seeks.
+
+    `is_padded` tells whether any of those keys differs from that of the member which the card itself makes.
+    """
     sought = {f"id_{kind}": sought_key(kind) for kind in NAME_KINDS}
-    return best_ranked(silver.withColumns(sought), [*SNAPSHOT, "id_producto"], [*columns, *sought])
+    is_padded = reduce(or_, (~F.col(kind).eqNullSafe(trimmed(kind)) for kind in NAME_KINDS))
+    cards = silver.withColumns({**sought, "is_padded": is_padded})
+    return best_ranked(cards, [*SNAPSHOT, "id_producto"], [*columns, *sought, "is_padded"])
 
 
-def look_up(seeking: DataFrame, silver: DataFrame, kind: str) -> DataFrame:
-    """Keep each book's author or publisher key if its snapshot has that member, else make it null.
+def look_up(seeking: DataFrame, silver: DataFrame) -> DataFrame:
+    """Keep the author and publisher keys of `books` where the snapshot has that member, else make them null.
 
-    A padded name thus finds a key only if the snapshot also shows it unpadded.
+    A name without padding always finds the member that its own card made, so only the few books with a
+    padded name are joined. Such a name finds a key only if the snapshot also shows it unpadded.
     """
-    key = f"id_{kind}"
-    members = silver.select(*SNAPSHOT, shown_key(kind).alias(key)).distinct().withColumn("found", F.col(key))
-    matched = seeking.join(for_hot_keys(members).hint("merge"), [*SNAPSHOT, key], "left")
-    return matched.drop(key).withColumnRenamed("found", key)
+    shown = F.posexplode(F.array(*map(shown_key, NAME_KINDS))).alias("kind", "key")
+    members = silver.select(*SNAPSHOT, shown).distinct().withColumn("found", F.col("key"))
+    keys = [f"id_{kind}" for kind in NAME_KINDS]
+    looked_up = (
+        seeking.where("is_padded")
+        .select("*", F.posexplode(F.array(*keys)).alias("kind", "key"))
+        .join(members.hint("shuffle_hash"), [*SNAPSHOT, "kind", "key"], "left")
+        .groupBy(seeking.drop(*keys).columns)
+        .agg(*(F.max(F.when(F.col("kind") == kind, F.col("found"))).alias(key) for kind, key in enumerate(keys)))
+    )
+    return seeking.where("NOT is_padded").unionByName(looked_up)
 
 
 def book_columns() -> list[Column]:
@@ -62,10 +77,7 @@ def book_columns() -> list[Column]:
 
 def book_dimension(silver: DataFrame) -> DataFrame:
     """Build the book dimension, with the keys of each book's author and publisher."""
-    keyed = books(silver, "titulo")
-    for kind in NAME_KINDS:
-        keyed = look_up(keyed, silver, kind)
-    return keyed.select(*SNAPSHOT, *book_columns(), "id_autor", "id_editorial")
+    return look_up(books(silver, "titulo"), silver).select(*SNAPSHOT, *book_columns(), "id_autor", "id_editorial")
 
 
 def ranking_fact(silver: DataFrame) -> DataFrame:

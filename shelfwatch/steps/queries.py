@@ -10,8 +10,8 @@ from shelfwatch.functions import fields, text, times
 from shelfwatch.operators import gates, star
 from shelfwatch.operators.cards import best_ranked, bronze_cards, winning_fetches
 from shelfwatch.operators.extract import CARD_LAYOUT, Layout, extract_records
-from shelfwatch.plans.layers import run_bronze, run_gold, run_silver
-from shelfwatch.plans.requests import reconcile_requests, requested_input, stage_inputs
+from shelfwatch.plans.layers import load_bronze, run_bronze, run_gold, run_silver
+from shelfwatch.plans.requests import reconcile_requests, stage_inputs
 from shelfwatch.schemas import BRONZE, CARD, FETCH, SNAPSHOT
 from shelfwatch.sources.lake import new_lake
 from shelfwatch.sources.partitioned import PartitionedTable, folder_name
@@ -24,9 +24,12 @@ def page_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_run_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze cards that the requests for Silver runs ask to be read."""
-    requests = read_table(spark, data_dir, "run_requests")
-    return requested_input(requests, "silver", read_table(spark, data_dir, "bronze_cards"))
+    """The runs of the newest day, read by name from a stored Bronze layer without opening its other days."""
+    lake = new_lake(spark)
+    load_bronze(read_table(spark, data_dir, "bronze_cards"), lake)
+    stored, day = lake.bronze.read(), F.substring("run_id", 1, 8)
+    newest = stored.where(day == stored.agg(F.max(day)).first()[0]).select("run_id").distinct()
+    return gates.select_runs(stored, [row.run_id for row in newest.collect()]).select(BRONZE.names)
 
 
 def date_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +152,9 @@ def lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_int_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each sale price is not a 32-bit number, or null if it is one."""
-    return _per_card(spark, data_dir, "precio_final", gates.price_fault)
+    """Each sale price as a 32-bit number, or else the reason for which Silver refuses its snapshot."""
+    prices = _per_card(spark, data_dir, "precio_final", fields.sale_price)
+    return prices.withColumn("reason", gates.price_fault(F.col("raw")))
 
 
 def cast_int_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +163,10 @@ def cast_int_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each discount text, with 'n/a' on cards that are not on offer."""
-    return _per_card(spark, data_dir, "porcentaje_descuento", fields.or_not_available)
+    """Silver's two defaults beside the raw texts: 0 for a missing discount, and 'n/a' for a missing binding."""
+    discount, metadata = F.col("porcentaje_descuento"), F.col("metadatos")
+    filled = fields.discount(discount).alias("discount"), fields.binding(metadata).alias("binding")
+    return read_table(spark, data_dir, "bronze_cards").select(*CARD, discount, metadata, *filled)
 
 
 def text_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +298,7 @@ def _page_gate(spark: SparkSession, data_dir: str, gate: str) -> DataFrame:
 
 
 def _lookup(silver: DataFrame, kind: str) -> DataFrame:
-    return star.look_up(star.books(silver, kind), silver, kind).select(*SNAPSHOT, "id_producto", kind, f"id_{kind}")
+    return star.look_up(star.books(silver, kind), silver).select(*SNAPSHOT, "id_producto", kind, f"id_{kind}")
 
 
 def _folder_sizes(table: PartitionedTable) -> DataFrame:

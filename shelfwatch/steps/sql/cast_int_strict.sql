@@ -1,2 +1,2 @@
-SELECT list_id, run_id, ranking, precio_final AS raw, {{price_fault}} AS parsed
+SELECT list_id, run_id, ranking, precio_final AS raw, {{sale_price}} AS parsed, {{price_fault}} AS reason
 FROM bronze_cards

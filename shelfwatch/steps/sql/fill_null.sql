@@ -1,2 +1,2 @@
-SELECT list_id, run_id, ranking, porcentaje_descuento AS raw, coalesce(porcentaje_descuento, 'n/a') AS parsed
+SELECT list_id, run_id, ranking, porcentaje_descuento, metadatos, {{discount}} AS discount, {{binding}} AS binding
 FROM bronze_cards

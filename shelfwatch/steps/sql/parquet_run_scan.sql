@@ -1,2 +1,3 @@
-SELECT * FROM bronze_cards
-SEMI JOIN (SELECT * FROM run_requests WHERE stage = 'silver') USING (list_id, run_id)
+SELECT DISTINCT * FROM bronze_cards
+WHERE {{is_valid_run}}
+QUALIFY run_id[1:8] = max(run_id[1:8]) OVER ()

@@ -64,3 +64,12 @@ def test_a_hot_key_is_split_only_if_its_summary_was_prepared(spark):
 
     assert is_split(table.join(for_hot_keys(summary), "key"))
     assert not is_split(table.join(summary, "key"))
+
+
+def test_books_without_padding_pass_through_no_lookup(spark, small_dir):
+    books = QUERIES["gold_dim_libro"](spark, small_dir)
+    books.collect()
+    final = plan_of(books).partition("== Initial Plan ==")[0]
+    unpadded = final[final.index("Union") : final.index("FileScan")]
+    assert "NOT" in unpadded and "Join" not in unpadded and unpadded.count("Exchange") == 1
+    assert final.count("FileScan") == 2 and "SortMergeJoin" not in final
