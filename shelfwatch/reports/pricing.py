@@ -9,6 +9,8 @@ from shelfwatch.operators.ordered import medians
 from shelfwatch.runtime import checkpointed
 
 ALL = "*"
+# A price that changes by more than this factor from one day to the next is taken to be misread.
+PLAUSIBLE_FACTOR = 10
 
 
 def price_changes(silver: DataFrame) -> DataFrame:
@@ -129,5 +131,42 @@ def price_gaps(silver: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+def price_index(silver: DataFrame, lists: DataFrame) -> DataFrame:
+    """Chain each shop's day-to-day price changes into an index that starts at 100.
+
+    A day's factor is the geometric mean of the price ratios of the books that the shop also priced on its day
+    before, so a change in what is listed does not move the index. Implausible ratios are only counted.
+    """
+    price, old_price, day = F.col("price"), F.col("old_price"), ["store", "fecha_ingesta"]
+    is_plausible = (price <= PLAUSIBLE_FACTOR * old_price) & (old_price <= PLAUSIBLE_FACTOR * price)
+    of_book, of_shop = by_date("store", "id_producto"), by_date("store")
+    days = (
+        chart_rows(silver, "precio_final", of=labelled(charts(silver), lists, "store"))
+        .where("precio_final > 0")
+        .groupBy(*day, "id_producto")
+        .agg(F.min("precio_final").cast("long").alias("price"))
+        .withColumns({"since": F.lag("fecha_ingesta").over(of_book), "old_price": F.lag(price).over(of_book)})
+        .groupBy(*day, "since")
+        .agg(
+            F.count("*").alias("books"),
+            F.count_if(is_plausible).alias("matched"),
+            F.sum(F.when(is_plausible, F.log(price / old_price))).alias("log_ratios"),
+        )
+        .groupBy(day)
+        .agg(F.sum("books").alias("products"), F.max(F.struct("since", "books", "matched", "log_ratios")).alias("last"))
+    )
+    # The books that were priced most recently count only if that was on the shop's day before.
+    compared = F.when(F.col("last.since") == F.lag("fecha_ingesta").over(of_shop), F.col("last"))
+    log_factor = F.coalesce(F.try_divide("last.log_ratios", "last.matched"), F.lit(0.0))
+    return days.withColumn("last", compared).select(
+        *day,
+        "products",
+        F.coalesce("last.matched", F.lit(0)).alias("matched"),
+        F.coalesce(F.col("last.books") - F.col("last.matched"), F.lit(0)).alias("implausible"),
+        F.exp(log_factor).alias("day_factor"),
+        (100 * F.exp(F.sum(log_factor).over(of_shop))).alias("price_index"),
+    )
+
+
 def _percent_change(old: Column, new: Column) -> Column:
     return 100 * (new.cast("long") - old) / old

@@ -79,6 +79,11 @@ def store_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_gaps(*read_tables(spark, data_dir, "silver_cards", "ranking_lists"))
 
 
+def shop_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's price level from day to day, measured on the same books."""
+    return pricing.price_index(*read_tables(spark, data_dir, "silver_cards", "ranking_lists"))
+
+
 def approx_distinct_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many books and authors each shop listed per day, per month and overall."""
     counts = summaries.DistinctCounts(spark, new_folder(spark, "distinct-counts"))
