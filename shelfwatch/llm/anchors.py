@@ -3,7 +3,7 @@
 A window's anchor is the start of its least gram, by a hash (a minimiser: Roberts et al., 2004). That
 depends only on the window's own bytes, so equal windows have their anchors at the same offset, while
 neighbouring windows mostly share one. One string stands for all windows of an anchor: the suffix from the
-anchor, padded to the window's length, and then the bytes before the anchor, backwards. No window is left out.
+anchor, padded to the window's length, and then the bytes that lead up to the anchor. No window is left out.
 """
 
 from collections.abc import Iterable, Iterator
@@ -48,7 +48,8 @@ class Windows(NamedTuple):
     def is_filled(self, origins: np.ndarray) -> np.ndarray:
         """Mark the bytes of each string that are text and not padding."""
         columns = np.arange(self.length, dtype=np.uint8)
-        return np.hstack([columns < origins["after"][:, None], columns[: self.lead] < origins["before"][:, None]])
+        distances = np.arange(self.lead, 0, -1).astype(np.uint8)
+        return np.hstack([columns < origins["after"][:, None], distances <= origins["before"][:, None]])
 
     def gram_hashes(self, strings: np.ndarray, seed: int) -> np.ndarray:
         """Hash the gram that each string starts with. Strings that can share a window have the same."""
@@ -83,8 +84,7 @@ class Windows(NamedTuple):
         origins["position"] += anchors - block.bounds[part]
         origins["after"], origins["before"] = last + self.length - anchors, anchors - first
         around = sliding_window_view(np.pad(block.data, (self.lead, self.length)), self.lead + self.length)[anchors]
-        strings = np.hstack([around[:, self.lead :], around[:, : self.lead][:, ::-1]])
-        return strings * self.is_filled(origins).view(np.uint8), origins
+        return np.roll(around, -self.lead, axis=1) * self.is_filled(origins).view(np.uint8), origins
 
     def gram_slots(self, data: np.ndarray) -> np.ndarray:
         """Hash the gram at every position to `SLOT_BITS` bits."""

@@ -189,7 +189,7 @@ def _repeated_windows(run: Run, windows: Windows) -> np.ndarray:
         rows = rows[shared[rows] >= rest]
         has_window = (before[rows] >= offset) & (after[rows] >= rest)
         stretches, holders = np.cumsum(run.lcps[rows] < rest)[has_window], rows[has_window]
-        leads = run.strings[holders, windows.length : windows.length + offset]
+        leads = run.strings[holders, run.strings.shape[1] - offset :]
         keys = np.hstack([stretches.astype(">u4").view(np.uint8).reshape(-1, 4), leads])
         equal = suffix_runs.sorted_run(keys, run.origins.take(holders))
         late = equal.origins[_comes_late(equal.origins["doc"], equal.lcps < keys.shape[1])]

@@ -16,6 +16,7 @@ ORIGIN = np.dtype([("doc", "<i8"), ("variant", "<i8"), ("position", "<i4"), ("af
 _EXHAUSTED = -1
 _STRINGS_PER_LANE = 192
 _WORD = 8
+_ZSTD_LEVEL = 5
 
 
 class Run(NamedTuple):
@@ -47,7 +48,7 @@ def front_coded(run: Run, is_filled: np.ndarray) -> bytes:
     tails = run.strings[is_filled & (np.arange(run.strings.shape[1], dtype=np.uint8) >= run.lcps[:, None])]
     planes = np.vstack([run.lcps, run.origins.view(np.uint8).reshape(-1, ORIGIN.itemsize).T])
     # Each byte plane is a block of its own, and so gets its own entropy code.
-    coder = zstandard.ZstdCompressor().compressobj(planes.size + tails.size)
+    coder = zstandard.ZstdCompressor(_ZSTD_LEVEL).compressobj(planes.size + tails.size)
     blocks = [coder.compress(plane.tobytes()) + coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([len(run.lcps).to_bytes(4), *blocks, coder.compress(tails), coder.flush()])
 
