@@ -12,7 +12,8 @@ steps 1 and 2 repeat level by level, which keeps the runs long and their number
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import written_out
 
 # What the sort exchanges: runs, and the spans (start and end, 32 bits each) of what is already settled.
-_PARCEL = pa.schema({"group": pa.int64(), "run": pa.binary(), "spans": pa.binary()})
+_PARCEL = pa.schema({"group": pa.int32(), "run": pa.binary(), "spans": pa.binary()})
 _SPAN = np.dtype([("doc", "<i8"), ("variant", "<i8"), ("span", "<i8")])
 _FINDINGS = pa.schema({name: pa.int64() for name in _SPAN.names})
 _RANGE = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -65,6 +66,11 @@ class _Sort(NamedTuple):
         if held:
             yield self._sorted_parcels(held)
 
+    def exchange(self, parcels: DataFrame, work: Callable[[pa.Table], pa.Table], result: pa.Schema) -> DataFrame:
+        """Give every group to a task of its own, so that tasks keep their size as the corpus grows."""
+        groups = parcels.repartitionById(self.radix**self.levels, "group").groupBy("group")
+        return groups.applyInArrow(lambda group: work(group), from_arrow_schema(result))
+
     def deal_on(self, level: int, parcels: pa.Table) -> pa.Table:
         """Merge a group's runs, and split the result by the next digit."""
         run, earlier = self._merged(parcels), parcels["spans"].to_pylist()
@@ -127,17 +133,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, run_bytes: int = 2**23, fa
 
     parcels = rows.drop("doc_id").mapInArrow(lambda batches: sort.first_runs(batches), from_arrow_schema(_PARCEL))
     for level in range(1, levels):
-        parcels = _dealt_on(parcels, sort, level)
-    findings = parcels.groupBy("group").applyInArrow(lambda group: sort.findings(group), from_arrow_schema(_FINDINGS))
+        parcels = sort.exchange(parcels, partial(sort.deal_on, level), _PARCEL)
+    findings = sort.exchange(parcels, sort.findings, _FINDINGS)
     spans = findings.groupBy("doc", "variant").agg(F.collect_set("span").alias("spans"))
     marked = rows.join(for_hot_keys(spans), ["doc", "variant"], "left")
     return marked.select("doc_id", "bytes", "spans").mapInArrow(_cut_out, from_arrow_schema(_RESULT))
 
 
-def _dealt_on(parcels: DataFrame, sort: _Sort, level: int) -> DataFrame:
-    return parcels.groupBy("group").applyInArrow(lambda group: sort.deal_on(level, group), parcels.schema)
-
-
 def _identified(docs: DataFrame) -> DataFrame:
     """Name each text by `doc` and `variant`. The latter is 0, and costs nothing to send, unless its id repeats."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc")
