@@ -34,7 +34,8 @@ def row_key(*others: str) -> Column:
     Results that are joined back on this key reach the right row even if ids are null or used twice.
     """
     content = [part for name in ("text", *others) for part in (F.col(name), F.isnull(name))]
-    return F.struct(F.col("doc_id"), F.xxhash64(*content).alias("content"))
+    # A stored key has nullable fields. Were this one's not, a join would cast it and so shuffle its rows again.
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: bigint, content: bigint>")
 
 
 def keyed_rows(docs: DataFrame, *others: str) -> DataFrame:
