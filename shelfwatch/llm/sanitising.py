@@ -23,7 +23,7 @@ from shelfwatch.runtime import spread, written_out
 
 REMOVED = "[REMOVED]"
 
-# Terms are sifted by the hash slots of the suspects before any shuffle. This bounds that broadcast.
+# Terms are sifted by the hash slots of the sought ones before any shuffle. This bounds that broadcast.
 _SLOTS = 2**22
 
 
@@ -73,27 +73,35 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return cleaned.select(*(column.alias(name) for name, column in columns.items()), "spans")
 
 
-def _hidden_terms(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Return the `key` of each row that holds telling terms, and in `hidden` the replacement of each."""
-    suspects = written_out(_suspects(docs, policy))
-    sightings = written_out(_sightings(docs, suspects, policy))
-    frequencies = sightings.groupBy("form").agg(F.sum("rows").alias("with_form"))
+def telling_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Return each lower-cased `term` that discloses too much of some entity, and its `replacement`."""
+    suspects = written_out(_suspects(texts(docs), policy))
+    forms = texts(docs).select(F.explode_outer(_forms(text_or_empty(), policy)).alias("form"))
+    frequencies = _sifted(forms, suspects, "form").groupBy("form").agg(F.count("*").alias("with_form"))
 
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
     told = information + F.log(F.col("together") / F.col("with_form"))
-    telling = (
+    telling = written_out(
         suspects.join(for_hot_keys(frequencies), "form")
         .where((information > 0) & (told >= policy.max_disclosure * information))
-        .select("form")
+        .select(F.col("form").alias("term"))
         .distinct()
     )
-    stem = _stem(F.col("form"), policy)
-    replacements = telling.join(telling.toDF("telling_stem"), stem == F.col("telling_stem"), "left").select(
-        "form", F.when(F.isnull("telling_stem") & stem.isNotNull(), stem).otherwise(REMOVED).alias("replacement")
+    stem = _stem(F.col("term"), policy)
+    return (
+        telling.where(~F.col("term").endswith("*"))
+        .join(telling.toDF("telling_stem"), stem == F.col("telling_stem"), "left")
+        .select("term", F.coalesce(F.when(F.isnull("telling_stem"), stem), F.lit(REMOVED)).alias("replacement"))
     )
-    hidden = F.map_from_entries(F.collect_list(F.struct("form", "replacement")))
-    in_rows = sightings.where("key IS NOT NULL").join(for_hot_keys(replacements), "form")
-    return written_out(in_rows.groupBy("key").agg(hidden.alias("hidden")))
+
+
+def _hidden_terms(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Return the `key` of each row that holds telling terms, and in `hidden` the replacement of each."""
+    replacements = written_out(telling_terms(docs, policy))
+    keyed = texts(docs).select(row_key().alias("key"), "text")
+    terms = keyed.select("key", F.explode_outer(distinct_terms(text_or_empty())).alias("term"))
+    hidden = F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("hidden")
+    return written_out(_sifted(terms, replacements, "term").join(replacements, "term").groupBy("key").agg(hidden))
 
 
 def _suspects(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -122,17 +130,10 @@ def _suspects(docs: DataFrame, policy: Policy) -> DataFrame:
     return pairs.join(for_hot_keys(entities), "entity").select("form", "together", "with_entity")
 
 
-def _sightings(docs: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
-    """Count the `rows` that hold each suspect `form`: for a term by their `key`, for a stem only in total."""
-    slot = F.pmod(F.xxhash64("form"), F.lit(_SLOTS)).alias("slot")
-    return (
-        docs.select(row_key().alias("key"), "text")
-        .select("key", F.explode_outer(_forms(text_or_empty(), policy)).alias("form"))
-        .withColumn("slot", slot)
-        .join(F.broadcast(suspects.select(slot).distinct()), "slot", "left_semi")
-        .groupBy("form", F.when(~F.col("form").endswith("*"), F.col("key")).alias("key"))
-        .agg(F.count("*").alias("rows"))
-    )
+def _sifted(rows: DataFrame, sought: DataFrame, name: str) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose value in the column `name` is not among the `sought`."""
+    slot = F.pmod(F.xxhash64(name), F.lit(_SLOTS))
+    return rows.join(F.broadcast(sought.select(slot.alias("slot")).distinct()), slot == F.col("slot"), "left_semi")
 
 
 def _forms(text: Column, policy: Policy) -> Column:
