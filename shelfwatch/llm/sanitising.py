@@ -66,7 +66,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         return F.struct(*place, replacement.alias("replacement"))
 
     found = let(F.sort_array(F.concat(entity_spans(text, policy.detectors), telling)), outside_entities)
-    marked = rows.join(_hidden_terms(texts(docs), policy), "key", "left")
+    # The rows with telling terms grow in number with the corpus, so they are not broadcast at any size.
+    marked = rows.join(_hidden_terms(docs, policy).hint("shuffle_hash"), "key", "left")
     marked = marked.select("row", F.transform(found, with_replacement).alias("spans"))
     cleaned = marked.withColumn("text", replace_spans(F.col("row.text"), F.col("spans")))
     columns = {name: cleaned.row[name] for name in docs.columns if name.lower() != "spans"} | {"text": cleaned.text}
