@@ -69,7 +69,7 @@ def written_out(rows: DataFrame) -> DataFrame:
     long that planning stalls.
     """
     path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
