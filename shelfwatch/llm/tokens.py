@@ -136,3 +136,6 @@ def _cut_pieces(
                 "ids": cut_bytes(ids, np.append(0, np.cumsum(length)) * ID_TYPE.itemsize, pa.binary()),
             }
         )
+    # The worker outlives the task, and would otherwise hold on to this memory while other stages run.
+    del encoder
+    pa.default_memory_pool().release_unused()
