@@ -4,6 +4,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send Arrow batches of a few megabytes, unless it names a size of its own.
+
+    Texts fill Spark's default of 64 MB, of which both the JVM and the worker hold copies outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
 
 
 def value_bounds(values: pa.Array) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import cut_bytes, flat_bytes, slices
+from shelfwatch.llm.batches import cut_bytes, flat_bytes, in_small_batches, slices
 
 _BUCKET_BITS = 9
 BUCKETS = 2**_BUCKET_BITS
@@ -84,7 +84,7 @@ def with_fingerprints(docs: DataFrame, compared: Mapping[str, str] | None = None
     compared = compared or {}
     digests = {f"{name}_fingerprint": digest(F.col(column)) for name, column in compared.items()}
     nearness = {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")) for name in compared}
-    return docs.withColumns({"fingerprint": digest(F.col("text")), **digests}).withColumns(nearness)
+    return in_small_batches(docs).withColumns({"fingerprint": digest(F.col("text")), **digests}).withColumns(nearness)
 
 
 def _digests(strings: pa.Array) -> pa.Array:

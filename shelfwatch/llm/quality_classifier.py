@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import logistic
+from shelfwatch.llm.batches import in_small_batches, logistic
 from shelfwatch.llm.corpus import agreed_labels, text_or_empty, texts
 from shelfwatch.llm.text_statistics import STATISTICS, text_statistics
 from shelfwatch.operators.skew import for_hot_keys
@@ -83,7 +83,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.05, shr
     A score depends only on the text, and a null text is scored as an empty one. Null and contradictory labels
     are ignored; without any, all scores are 0.5. Repeated rows each get a row. Other columns are ignored.
     """
-    measured = written_out(texts(docs).select("doc_id", text_statistics(text_or_empty()).alias("features")))
+    features = text_statistics(text_or_empty()).alias("features")
+    measured = written_out(in_small_batches(texts(docs)).select("doc_id", features))
     known = agreed_labels(labels, "quality").withColumnRenamed("quality", "label")
     model = fit_discriminant(measured.join(for_hot_keys(known), "doc_id"), len(STATISTICS), pooling, shrinkage)
     return measured.select("doc_id", model.probability(F.col("features")).alias("score"))

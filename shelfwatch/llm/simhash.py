@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import histograms, owners, slices
+from shelfwatch.llm.batches import histograms, in_small_batches, owners, slices
 from shelfwatch.llm.corpus import keyed_rows, row_key, text_or_empty, texts
 from shelfwatch.llm.expressions import shingles, words
 from shelfwatch.operators.components import component_roots
@@ -36,7 +36,7 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     is_ascii = F.length(text) == F.octet_length(text)
     lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
     hashes = F.transform(shingles(words(lowered), shingle_words), lambda shingle: F.xxhash64(shingle))
-    hashed = texts(docs).select(row_key().alias("key"), hashes.alias("hashes"))
+    hashed = in_small_batches(texts(docs)).select(row_key().alias("key"), hashes.alias("hashes"))
     return hashed.mapInArrow(_vote, hashed.select("key", F.lit(0).cast("long").alias("fingerprint")).schema)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwatch.llm import suffix_runs
 from shelfwatch.llm.anchors import SLOT_BITS, Windows
-from shelfwatch.llm.batches import cut_bytes, flat_bytes, owners, slices
+from shelfwatch.llm.batches import cut_bytes, flat_bytes, in_small_batches, owners, slices
 from shelfwatch.llm.corpus import text_or_empty, texts
 from shelfwatch.llm.suffix_runs import Run
 from shelfwatch.operators.skew import for_hot_keys
@@ -125,7 +125,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, run_bytes: int = 2**23, fa
     """
     if not (4 <= length <= 128 and 2 <= fan_out < 2**16):
         raise ValueError("length must be 4 to 128, and fan_out 2 to 65535.")
-    rows, windows = _identified(docs), Windows(length)
+    rows, windows = in_small_batches(_identified(docs)), Windows(length)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = max(total / run_bytes, docs.sparkSession.sparkContext.defaultParallelism, 2)
     levels = math.ceil(math.log(buckets, fan_out))

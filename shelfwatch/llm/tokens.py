@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfwatch.llm.batches import cut_bytes, flat_bytes, slices
+from shelfwatch.llm.batches import cut_bytes, flat_bytes, in_small_batches, slices
 from shelfwatch.llm.corpus import text_or_empty, texts
 
 ID_TYPE = np.dtype("<u4")
 
-_BYTES_AT_ONCE = 4 * 2**20
+_BYTES_AT_ONCE = 5 * 2**20
 _BYTES_PER_CALL = 2**14
 _REMEMBERED_BYTES = 48 * 2**20
 
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     return (
-        texts(docs)
+        in_small_batches(texts(docs))
         .select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         .mapInArrow(
             partial(_cut_pieces, vocabulary, end_id, max_length),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from shelfwatch.llm.batches import owners, slices, value_bounds
+from shelfwatch.llm.batches import in_small_batches, owners, slices, value_bounds
 from shelfwatch.llm.corpus import agreed_labels, text_or_empty, texts
 from shelfwatch.llm.expressions import distinct_terms
 from shelfwatch.llm.sparse_logistic import TERM_SLOTS, LinearModel, TermSets, fit_logistic
@@ -42,7 +42,7 @@ class Chain(NamedTuple):
                     scores[category] = link.probabilities(terms, np.column_stack([numbers, *scores.values()]))
                 yield pa.record_batch({"doc_id": rows["doc_id"], **scores})
 
-        hashed = texts(docs).select("doc_id", _term_slots())
+        hashed = in_small_batches(texts(docs)).select("doc_id", _term_slots())
         columns = [hashed.schema["doc_id"], *(StructField(category, DoubleType()) for category in self.categories)]
         return hashed.mapInArrow(predict, StructType(columns))
 
