@@ -40,18 +40,18 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     last, ties are ordered by a hash of their JSON, and a null role or text is written as null. Other columns
     are ignored. The result also has `conv_id`, `turn`, `role` and `n_calls`.
     """
-    checked = _checked_messages(messages, tools)
-    here = F.struct(F.isnull("turn").alias("is_last"), "turn", "identity")
-    checked = checked.withColumn("here", here)
-    links = _links(checked)
-
+    checked, message = _checked_messages(messages, tools), ["chat", "here"]
+    # The texts stay behind while the messages are linked and numbered, and are shuffled only once, at the end.
+    outline = written_out(checked.drop("json").distinct())
     slot = F.coalesce("slot", F.struct(F.col("here").alias("after"), F.lit(-1).alias("rank")))
-    linked = checked.join(for_hot_keys(links), ["chat", "here"], "left").withColumn("slot", slot)
+    linked = outline.join(_links(outline), message, "left").withColumn("slot", slot)
+
     block = F.coalesce(F.shiftright("slot.after.turn", _TURN_BITS_PER_BLOCK), F.lit(2**63 - 1))
-    return with_running_total(linked, ["chat"], F.struct("slot", "here"), block, F.lit(1)).select(
+    numbered = with_running_total(linked, ["chat"], F.struct("slot", "here"), block, F.lit(1))
+    return numbered.join(checked.groupBy(message).agg(F.first("json").alias("json")), message).select(
         "chat.conv_id",
         F.col("before").alias("position"),
-        "turn",
+        "here.turn",
         "role",
         "json",
         F.size("call_ids").alias("n_calls"),
@@ -90,7 +90,10 @@ def in_dependency_order(calls: list[dict]) -> tuple[list[dict], list[dict]]:
 
 
 def _checked_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """Do all that concerns only one message. `chat` wraps the conversation's id so that joins match nulls."""
+    """Do all that concerns only one message.
+
+    `chat` wraps the conversation's id so that joins match nulls. `here` names and orders a message within it.
+    """
     for schema in tools.values():
         json_values.require_supported(schema)
 
@@ -100,13 +103,12 @@ def _checked_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataF
     content = F.struct("role", "text", "tool_calls", "tool_call_id")
     checked = messages.select(
         F.struct("conv_id").alias("chat"),
-        "turn",
+        F.struct(F.isnull("turn").alias("is_last"), "turn", F.xxhash64(F.to_json(content)).alias("tie")).alias("here"),
         "role",
         "tool_call_id",
-        F.xxhash64(F.to_json(content)).alias("identity"),
         F.arrow_udf(check, from_arrow_type(_CHECKED))(content).alias("checked"),
     )
-    return written_out(checked.distinct().select("*", "checked.*").drop("checked"))
+    return written_out(checked.select("*", "checked.*").drop("checked"))
 
 
 def _links(checked: DataFrame) -> DataFrame:
