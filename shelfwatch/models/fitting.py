@@ -1,13 +1,13 @@
-"""Fit linear models with MLlib and hand them back as plain column expressions.
+"""Fit linear models on all examples and hand them back as plain column expressions.
 
 Scoring then is arithmetic inside the generated code of whichever query uses it.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +21,20 @@ def is_recent(date: Column, table: DataFrame, column: str, days: int) -> Column:
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Return the ridge estimate of the label: a constant if it never varies, and null without examples."""
-    training = _training_set(examples, features, label)
-    low, high = training.agg(F.min("label"), F.max("label")).first()
-    if low == high:
-        return F.lit(low).cast("double")
-    return _margin(LinearRegression(solver="normal", regParam=RIDGE).fit(training), features)
+    """Return the ridge estimate of the label, or null without examples. One aggregation gives all moments."""
+    terms = [F.lit(1), *features, label]
+    table = examples.select(*(term.cast("double").alias(f"x{place}") for place, term in enumerate(terms)))
+    upper, moments = np.triu_indices(len(terms)), np.zeros((len(terms), len(terms)))
+    sums = table.selectExpr(*(f"sum(x{row} * x{column})" for row, column in zip(*upper))).first()
+    if not sums[0]:
+        return F.lit(None).cast("double")
+    moments[upper] = moments.T[upper] = np.array(sums) / sums[0]
+    means = moments[0, 1:]
+    covariance = moments[1:, 1:] - np.outer(means, means)
+    # The penalty follows each feature's scale. Its small floor keeps a constant feature at weight 0.
+    penalty = RIDGE * np.diag(covariance) + 1e-9 * (1 + means**2)
+    weights = np.linalg.solve((covariance + np.diag(penalty))[:-1, :-1], covariance[:-1, -1])
+    return _margin(weights, means[-1] - weights @ means[:-1], features)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
@@ -36,7 +44,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column)
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
     model = LogisticRegression(regParam=RIDGE, maxIter=30, tol=1e-4).fit(training)
-    return 1 / (1 + F.exp(-_margin(model, features)))
+    return 1 / (1 + F.exp(-_margin(model.coefficients, model.intercept, features)))
 
 
 def _training_set(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
@@ -44,6 +52,6 @@ def _training_set(examples: DataFrame, features: Sequence[Column], label: Column
     return examples.select(vector.alias("features"), label.cast("double").alias("label"))
 
 
-def _margin(model, features: Sequence[Column]) -> Column:
-    terms = (float(weight) * feature.cast("double") for weight, feature in zip(model.coefficients, features))
-    return sum(terms, F.lit(model.intercept))
+def _margin(weights: Sequence[float], intercept: float, features: Sequence[Column]) -> Column:
+    terms = (float(weight) * feature.cast("double") for weight, feature in zip(weights, features))
+    return sum(terms, F.lit(float(intercept)))
