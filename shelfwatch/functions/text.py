@@ -45,8 +45,3 @@ def folded(text: Column | str) -> Column:
     """
     unaccented = F.regexp_replace(F.arrow_udf(_decompose, TEXT)(text), r"\p{M}+", "")
     return F.trim(F.regexp_replace(F.lower(unaccented), r"[^\p{L}\p{Nd}]+", " "))
-
-
-def trigrams(text: Column) -> Column:
-    """Return the distinct substrings of three code points."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...))."), 1))

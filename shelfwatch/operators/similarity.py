@@ -1,17 +1,18 @@
 """Similarity self-joins by Jaccard index: what two sets have in common over what either has."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfwatch.functions.text import trigrams
 from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import checkpointed, dealt_out
-from shelfwatch.schemas import LONG
+from shelfwatch.schemas import LONG, schema
 
 SETS_PER_TILE = 500
 
@@ -20,6 +21,9 @@ LOWEST_TEXT_THRESHOLD = Fraction(4, 5)
 BANDS = 34
 HASHES_PER_BAND = 9
 
+_SKETCH = schema(buckets=ArrayType(LONG), trigrams=ArrayType(LONG))
+_FREQUENCY_SLOTS = 2**18
+
 
 def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Find exactly the pairs `a` < `b` that reach the threshold, with `shared` and `similarity`.
@@ -33,10 +37,12 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     tokens = checkpointed(members.join(for_hot_keys(frequencies), "token"))
 
     rare = tokens.join(for_hot_keys(_cutoffs(tokens, threshold)), "owner").where("frequency BETWEEN 2 AND cutoff")
-    sightings = rare.select("token", F.struct("owner", "size", "cutoff", "common").alias("set"))
+    sightings = checkpointed(rare.select("token", F.struct("owner", "size", "cutoff", "common").alias("set")))
+    shown = sightings.join(for_hot_keys(sightings.groupBy("token").count().where("count > 1")), "token")
+    meetings = _meetings(shown.withColumn("tiles", F.ceil(F.col("count") / SETS_PER_TILE)))
     a, b = F.col("a"), F.col("b")
     comparable = below * F.least(a.size, b.size) >= above * F.greatest(a.size, b.size)
-    met = _meetings(checkpointed(sightings)).where(comparable).groupBy("a", "b").agg(F.count("*").alias("met"))
+    met = meetings.where(comparable).groupBy("a", "b").agg(F.count("*").alias("met"))
 
     # Every shared token up to the lower cutoff has been counted; only that set's common ones can add more.
     at_most = F.col("met") + F.when(a.cutoff <= b.cutoff, a.common).otherwise(b.common)
@@ -68,10 +74,8 @@ def _cutoffs(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _meetings(sightings: DataFrame) -> DataFrame:
-    """Bring together the sets that show the same rare token, cutting a much-shown token into tiles."""
-    shown = for_hot_keys(sightings.groupBy("token").count().where("count > 1"))
-    tiled = sightings.join(shown, "token").withColumn("tiles", F.ceil(F.col("count") / SETS_PER_TILE))
+def _meetings(tiled: DataFrame) -> DataFrame:
+    """Bring together the sets that show the same rare token, cutting each token's work into its number of `tiles`."""
     left = tiled.select("token", F.pmod(F.xxhash64("set"), "tiles").alias("tile"), F.col("set").alias("a"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     right = tiled.select("token", every_tile.alias("tile"), F.col("set").alias("b"))
@@ -88,20 +92,30 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     if threshold < LOWEST_TEXT_THRESHOLD:
         raise ValueError(f"The bands would miss many pairs below {LOWEST_TEXT_THRESHOLD}; use similar_sets instead.")
     above, below = threshold.numerator, threshold.denominator
-    sets = _rarest_first(_sharing_a_band(texts.where(F.length("text") >= 3)))
+    numbered = dealt_out(texts).withColumn("id", F.monotonically_increasing_id())
+    numbered = checkpointed(numbered.where(F.length("text") >= 3))
+    frequencies = _trigram_frequencies(numbered)
+    sketch = F.arrow_udf(lambda batch: _sketches(batch, frequencies.value), _SKETCH)("text").alias("sketch")
+    sketches = checkpointed(numbered.select("id", "text", sketch).select("id", "text", "sketch.*"))
 
+    placed = sketches.select("id", F.explode("buckets").alias("bucket"))
     size = F.size("trigrams")
-    rarest = F.slice("trigrams", 1, (size * (below - above) / below).cast("int") + 1)
+    rarest = F.posexplode(F.slice("trigrams", 1, (size * (below - above) / below).cast("int") + 1))
     sightings = (
-        sets.select("id", "buckets", size.alias("size"), F.posexplode(rarest).alias("rank", "trigram"))
-        .withColumn("bucket", F.explode("buckets"))
-        .selectExpr("xxhash64(bucket, trigram) AS token", "struct(id AS owner, size, size - rank AS rest) AS set")
+        placed.join(for_hot_keys(placed.groupBy("bucket").count().where("count > 1")), "bucket")
+        .join(sketches, "id")
+        .select("id", "bucket", "count", size.alias("size"), rarest.alias("rank", "trigram"))
+        .select(
+            F.xxhash64("bucket", "trigram").alias("token"),
+            F.expr("struct(id AS owner, size, size - rank AS rest)").alias("set"),
+            F.ceil(F.sqrt(F.col("count") / SETS_PER_TILE)).alias("tiles"),
+        )
     )
     # From the rarest trigram that two texts share, enough of each must be left to reach the threshold.
     can_reach = (above + below) * F.least("a.rest", "b.rest") >= above * (F.col("a.size") + F.col("b.size"))
     proposed = _meetings(sightings).where(can_reach).select("a.owner", "b.owner").toDF("id_a", "id_b").distinct()
 
-    sets = sets.select("id", "text", "trigrams")
+    sets = sketches.select("id", "text", "trigrams")
     shared, either = F.col("shared"), F.size("set_a") + F.size("set_b") - F.col("shared")
     return (
         proposed.join(sets.toDF("id_a", "a", "set_a"), "id_a")
@@ -112,26 +126,21 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _sharing_a_band(texts: DataFrame) -> DataFrame:
-    """Return the texts that agree with another on a band, with an `id`, those `buckets` and their `trigrams`."""
-    band_keys = F.arrow_udf(_band_keys, ArrayType(LONG))("text").alias("buckets")
-    banded = checkpointed(dealt_out(texts).select(F.monotonically_increasing_id().alias("id"), "text", band_keys))
-    placed = banded.select("id", F.explode("buckets").alias("bucket"))
-    shared = placed.join(for_hot_keys(placed.groupBy("bucket").count().where("count > 1")), "bucket")
-    sharing = shared.groupBy("id").agg(F.collect_list("bucket").alias("buckets")).join(banded.drop("buckets"), "id")
-    return checkpointed(sharing.withColumn("trigrams", trigrams(F.col("text"))))
+def _trigram_frequencies(texts: DataFrame) -> Broadcast:
+    """Count the texts by the hash slots of their trigrams. The table has a fixed size, and only orders trigrams."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_FREQUENCY_SLOTS, np.int64)
+        for batch in batches:
+            np.add.at(counts, _trigram_sets(batch["text"])[1] % _FREQUENCY_SLOTS, 1)
+        yield pa.record_batch({"slot": np.flatnonzero(counts), "seen": counts[counts > 0]})
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Order each row's `trigrams` by the number of rows that have them."""
-    members = checkpointed(sets.select("id", F.explode("trigrams").alias("trigram")))
-    counted = members.join(for_hot_keys(members.groupBy("trigram").count()), "trigram")
-    ordered = F.sort_array(F.collect_list(F.struct("count", "trigram"))).trigram.alias("trigrams")
-    return checkpointed(dealt_out(sets.drop("trigrams").join(counted.groupBy("id").agg(ordered), "id")))
+    seen = texts.select("text").mapInArrow(count, "slot long, seen long").groupBy("slot").sum("seen").toArrow()
+    return texts.sparkSession.sparkContext.broadcast(np.bincount(*map(np.asarray, seen.columns), _FREQUENCY_SLOTS))
 
 
-def _band_keys(texts: pa.Array) -> pa.Array:
-    """Return each text's MinHash band keys. Every text has at least three code points."""
+def _trigram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the row numbers and hashes of each text's distinct trigrams, in order. No two trigrams share a hash."""
     strings = texts.to_pylist()
     lengths = np.array([len(text) for text in strings], np.int64)
     points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -140,15 +149,26 @@ def _band_keys(texts: pa.Array) -> pa.Array:
     owner = np.repeat(np.arange(len(strings)), lengths - 2)
     start = np.arange(len(owner)) + 2 * owner
     hashed = _mix(points[start] << 42 | points[start + 1] << 21 | points[start + 2])
-    firsts = np.cumsum(lengths - 2) - (lengths - 2)
+    hashed = hashed[np.lexsort((hashed, owner))]
+    is_first = (hashed != np.roll(hashed, 1)) | (np.diff(owner, prepend=-1) > 0)
+    return owner[is_first], hashed[is_first]
+
+
+def _sketches(texts: pa.Array, frequencies: np.ndarray) -> pa.Array:
+    """Return each text's MinHash band keys, and its trigrams, rarest first."""
+    owner, hashed = _trigram_sets(texts)
+    firsts = np.searchsorted(owner, np.arange(len(texts)))
 
     multipliers = _mix(np.arange(1, BANDS * HASHES_PER_BAND + 1, dtype=np.uint64)) | 1
-    keys = np.zeros((BANDS, len(strings)), np.uint64)
+    keys = np.zeros((BANDS, len(texts)), np.uint64)
     for band, row in enumerate(multipliers.reshape(BANDS, HASHES_PER_BAND)):
         for multiplier in row:
             keys[band] = _mix(keys[band] ^ np.minimum.reduceat(hashed * multiplier, firsts))
-    offsets = np.arange(len(strings) + 1, dtype=np.int32) * BANDS
-    return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+    buckets = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * BANDS, keys.T.ravel().view(np.int64))
+
+    ordered = hashed[np.lexsort((frequencies[hashed % _FREQUENCY_SLOTS], owner))]
+    trigrams = pa.ListArray.from_arrays(np.append(firsts, len(owner)), ordered.view(np.int64))
+    return pa.StructArray.from_arrays([buckets, trigrams], _SKETCH.names)
 
 
 def _mix(words: np.ndarray) -> np.ndarray:

@@ -52,7 +52,6 @@ CASES = {
     | dict.fromkeys(["2023-02-29", "2026-1-01", " 2026-01-01", "2026-01-01T00", "0000-01-01", "2026", None]),
     text.trimmed: {"\u3000\n a  b\u00a0\u0085": "a  b", "\u200ba": "\u200ba", " à ": "à", "\t": "", None: None},
     text.folded: {" ÑÚÑEZ,  Jose\u0301-2 ": "nunez jose 2", "¿?": "", "Straße": "straße", None: None},
-    text.trigrams: {"ab": [], "aaaa": ["aaa"], "a\n\U0001f4dab": ["a\n\U0001f4da", "\n\U0001f4dab"]},
     # Stored lakes depend on these values staying the same.
     member_key: {"": -7444071767201028348, "ana pérez": 8659866044879346339, None: None},
 }
