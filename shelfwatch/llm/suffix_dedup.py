@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -82,26 +82,28 @@ class _Sort(NamedTuple):
         """Merge a bucket's runs, and return the spans of all repeated windows that it knows of."""
         run, copies = _settle_copies(self._merged(parcels))
         earlier = np.frombuffer(b"".join(parcels["spans"].to_pylist()), _SPAN)
-        spans = np.concatenate([earlier, _joined(np.concatenate([copies, _repeated_windows(run, self.windows)]))])
+        spans = _joined(np.concatenate([earlier, copies, _repeated_windows(run, self.windows)]))
         return pa.table({name: spans[name] for name in _SPAN.names})
 
     def _sorted_parcels(self, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         strings, origins = map(np.concatenate, zip(*held))
         held.clear()
         parts = (suffix_runs.sorted_run(strings.take(rows, 0), origins.take(rows)) for rows in self._split(strings, 0))
-        any_group = np.random.default_rng(int(origins["doc"][0]) % 2**64).integers(self.radix**self.levels)
-        return self._parcels(int(any_group), parts, np.zeros(0, _SPAN))
+        return self._parcels(TaskContext.get().partitionId(), parts, np.zeros(0, _SPAN))
 
     def _split(self, strings: np.ndarray, level: int) -> list[np.ndarray]:
         digits = (self.windows.gram_hashes(strings, level + 1).astype(np.int64) * self.radix >> 32).astype(np.uint16)
         return np.split(np.argsort(digits, kind="stable"), np.cumsum(np.bincount(digits, minlength=self.radix))[:-1])
 
     def _parcels(self, group: int, parts: Iterable[Run], earlier: np.ndarray) -> pa.RecordBatch:
-        blobs, settled = [], [earlier]
-        for run, copies in map(_settle_copies, parts):
+        """Send the spans of settled strings where the strings would have gone.
+
+        A retried task may cut its runs differently, but each group then still hears of the same windows.
+        """
+        blobs, spans = [], []
+        for (run, copies), passed_on in zip(map(_settle_copies, parts), np.array_split(_joined(earlier), self.radix)):
             blobs.append(suffix_runs.front_coded(run, self.windows.is_filled(run.origins)) if len(run.lcps) else None)
-            settled.append(copies)
-        spans = [share.tobytes() for share in np.array_split(_joined(np.concatenate(settled)), self.radix)]
+            spans.append(copies.tobytes() + passed_on.tobytes())
         groups = (group * self.radix + np.arange(self.radix)) % self.radix**self.levels
         return pa.record_batch([groups, blobs, spans], schema=_PARCEL)
 
