@@ -4,6 +4,9 @@ A window's anchor is the start of its least gram, by a hash (a minimiser: Robert
 depends only on the window's own bytes, so equal windows have their anchors at the same offset, while
 neighbouring windows mostly share one. One string stands for all windows of an anchor: the suffix from the
 anchor, padded to the window's length, and then the bytes that lead up to the anchor. No window is left out.
+
+Strings are dealt to buckets by their gram. Two things keep a common gram from filling a bucket: a window
+prefers its least crowded gram, and one that has only crowded grams is dealt by a wider part of its bytes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -45,15 +48,22 @@ class Windows(NamedTuple):
         """The greatest offset of an anchor in a window."""
         return self.length - self.gram
 
+    @property
+    def wide_gram(self) -> int:
+        """The number of bytes that every window holds either from its gram's start on, or up to its end."""
+        return (self.length + self.gram) // 8 * 4
+
     def is_filled(self, origins: np.ndarray) -> np.ndarray:
         """Mark the bytes of each string that are text and not padding."""
         columns = np.arange(self.length, dtype=np.uint8)
         distances = np.arange(self.lead, 0, -1).astype(np.uint8)
         return np.hstack([columns < origins["after"][:, None], distances <= origins["before"][:, None]])
 
-    def gram_hashes(self, strings: np.ndarray, seed: int) -> np.ndarray:
-        """Hash the gram that each string starts with. Strings that can share a window have the same."""
-        return _mixed(np.ascontiguousarray(strings[:, : self.gram]).view("<u4").T, seed)
+    def gram_hashes(self, strings: np.ndarray, origins: np.ndarray, seed: int) -> np.ndarray:
+        """Hash the gram or wide gram that each string starts with. Strings that share a window have the same."""
+        hashes, crowded = _mixed(strings[:, : self.gram].copy().view("<u4").T, seed), origins["is_crowded"]
+        hashes[crowded] = _mixed(strings[crowded, : self.wide_gram].view("<u4").T, seed)
+        return hashes
 
     def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         """Gather rows of `doc`, `variant` and `bytes` in blocks. A long text is cut so that no window is split."""
@@ -63,7 +73,7 @@ class Windows(NamedTuple):
                 text = np.frombuffer(value.as_buffer(), np.uint8)
                 for start in range(0, len(text) - self.length + 1, _BLOCK_BYTES):
                     parts.append(text[start : start + _BLOCK_BYTES + self.length - 1])
-                    origins.append((doc, variant, start, 0, 0))
+                    origins.append((doc, variant, start, 0, 0, False))
                     size += len(parts[-1])
                     if size >= _BLOCK_BYTES:
                         yield _block(parts, origins)
@@ -71,16 +81,17 @@ class Windows(NamedTuple):
         if parts:
             yield _block(parts, origins)
 
-    def anchored_strings(self, block: Block, is_crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def anchored_strings(self, block: Block, crowding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the strings that stand for all windows of a block, and their origins."""
-        anchors = self._anchors(block.data, is_crowded)
+        anchors = self._anchors(block.data, crowding)
         anchors[(block.bounds[1:-1, None] - np.arange(1, self.length)).ravel()] = -1
         changes = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]]))
         is_in_one_text = anchors[changes[:-1]] >= 0
         first, last = changes[:-1][is_in_one_text], changes[1:][is_in_one_text] - 1
-        anchors, part = anchors[first], np.searchsorted(block.bounds, first, "right") - 1
+        part = np.searchsorted(block.bounds, first, "right") - 1
 
         origins = block.origins.take(part)
+        anchors, origins["is_crowded"] = np.divmod(anchors[first], 2)
         origins["position"] += anchors - block.bounds[part]
         origins["after"], origins["before"] = last + self.length - anchors, anchors - first
         around = sliding_window_view(np.pad(block.data, (self.lead, self.length)), self.lead + self.length)[anchors]
@@ -91,20 +102,23 @@ class Windows(NamedTuple):
         quads, count = np.ndarray(len(data) - 3, "<u4", data, strides=1).copy(), len(data) - self.gram + 1
         return _mixed((quads[at : at + count] for at in range(0, self.gram, 4)), 0) >> (32 - SLOT_BITS)
 
-    def _anchors(self, data: np.ndarray, is_crowded: np.ndarray) -> np.ndarray:
-        """Return the anchor of the window at every position.
+    def _anchors(self, data: np.ndarray, crowding: np.ndarray) -> np.ndarray:
+        """Return twice the anchor of the window at every position, plus 1 if its gram is crowded.
 
-        Crowded grams rank last, so that no gram gathers a large share of the strings. Grams that start with
-        a space rank first, which makes for fewer anchors.
+        Among equally crowded grams, those that start with a space rank first, which makes for fewer anchors.
+        If a wide gram does not fit between a crowded gram's start and the window's end, it ends with the gram.
         """
         slots = self.gram_slots(data)
-        tiers = is_crowded.take(slots).view(np.uint8) * np.uint8(2) + (data[: len(slots)] != ord(" "))
+        tiers = crowding.take(slots) * np.uint8(2) + (data[: len(slots)] != ord(" "))
         least = (tiers.astype(np.uint32) << SLOT_BITS | slots).astype(np.int64) << 32 | np.arange(len(slots))
         reach = 0
         while reach < self.lead:
             step = min(reach + 1, self.lead - reach)
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
-        return least.astype(np.int32)
+        doubled, crowded = least.astype(np.int32) * 2, np.flatnonzero(least >= 2 << (SLOT_BITS + 32))
+        is_too_late = doubled[crowded] // 2 + self.wide_gram > crowded + self.length
+        doubled[crowded] += 1 - 2 * (self.wide_gram - self.gram) * is_too_late
+        return doubled
 
 
 def _block(parts: list[np.ndarray], origins: list[tuple]) -> Block:

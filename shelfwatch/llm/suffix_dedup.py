@@ -40,16 +40,17 @@ _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": pa.
 
 _LAST_ID = 2**63 - 1
 _BYTES_AT_ONCE = 2**20
-# Crowded grams are those seen this often in a sample of this size. They affect only the balance of the work.
-_SAMPLE_BYTES = 2**22
+# A gram is crowded if a sample shows it this often. The sample has a least size, and grows with the buckets.
 _CROWD = 12
+_SAMPLE_BYTES = 2**22
+_SAMPLE_BYTES_PER_BUCKET = 2**10
 
 
 class _Sort(NamedTuple):
     """The shape of the sort: `radix ** levels` groups, whose numbers gain one digit of a gram's hash per level."""
 
     windows: Windows
-    is_crowded: Broadcast
+    crowding: Broadcast
     run_bytes: int
     radix: int
     levels: int
@@ -58,7 +59,7 @@ class _Sort(NamedTuple):
         """Sort the anchored suffixes of a task's texts, `run_bytes` of text at a time."""
         held, size = [], 0
         for block in self.windows.blocks(batches):
-            held.append(self.windows.anchored_strings(block, self.is_crowded.value))
+            held.append(self.windows.anchored_strings(block, self.crowding.value))
             size += len(block.data)
             if size >= self.run_bytes:
                 yield self._sorted_parcels(held)
@@ -74,7 +75,7 @@ class _Sort(NamedTuple):
     def deal_on(self, level: int, parcels: pa.Table) -> pa.Table:
         """Merge a group's runs, and split the result by the next digit."""
         run, earlier = self._merged(parcels), parcels["spans"].to_pylist()
-        parts = map(run.take, self._split(run.strings, level))
+        parts = map(run.take, self._split(run.strings, run.origins, level))
         dealt = self._parcels(parcels["group"][0].as_py(), parts, np.frombuffer(b"".join(earlier), _SPAN))
         return pa.Table.from_batches([dealt])
 
@@ -88,11 +89,13 @@ class _Sort(NamedTuple):
     def _sorted_parcels(self, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         strings, origins = map(np.concatenate, zip(*held))
         held.clear()
-        parts = (suffix_runs.sorted_run(strings.take(rows, 0), origins.take(rows)) for rows in self._split(strings, 0))
+        shares = self._split(strings, origins, 0)
+        parts = (suffix_runs.sorted_run(strings.take(rows, axis=0), origins.take(rows)) for rows in shares)
         return self._parcels(TaskContext.get().partitionId(), parts, np.zeros(0, _SPAN))
 
-    def _split(self, strings: np.ndarray, level: int) -> list[np.ndarray]:
-        digits = (self.windows.gram_hashes(strings, level + 1).astype(np.int64) * self.radix >> 32).astype(np.uint16)
+    def _split(self, strings: np.ndarray, origins: np.ndarray, level: int) -> list[np.ndarray]:
+        hashes = self.windows.gram_hashes(strings, origins, level + 1)
+        digits = (hashes.astype(np.int64) * self.radix >> 32).astype(np.uint16)
         return np.split(np.argsort(digits, kind="stable"), np.cumsum(np.bincount(digits, minlength=self.radix))[:-1])
 
     def _parcels(self, group: int, parts: Iterable[Run], earlier: np.ndarray) -> pa.RecordBatch:
@@ -131,7 +134,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, run_bytes: int = 2**23, fa
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = max(total / run_bytes, docs.sparkSession.sparkContext.defaultParallelism, 2)
     levels = math.ceil(math.log(buckets, fan_out))
-    sort = _Sort(windows, _crowded_grams(rows, total, windows), run_bytes, math.ceil(buckets ** (1 / levels)), levels)
+    sample = rows.sample(min((_SAMPLE_BYTES + _SAMPLE_BYTES_PER_BUCKET * buckets) / total, 1.0), seed=0)
+    sort = _Sort(windows, _crowding(sample, windows), run_bytes, math.ceil(buckets ** (1 / levels)), levels)
 
     parcels = rows.drop("doc_id").mapInArrow(lambda batches: sort.first_runs(batches), from_arrow_schema(_PARCEL))
     for level in range(1, levels):
@@ -151,19 +155,21 @@ def _identified(docs: DataFrame) -> DataFrame:
     return rows.join(repeated, "doc", "left").select("doc_id", "doc", variant.alias("variant"), "bytes")
 
 
-def _crowded_grams(rows: DataFrame, total_bytes: int, windows: Windows) -> Broadcast:
-    """Flag the hash slots of frequent grams. The table has a fixed size, and any table gives the same result."""
+def _crowding(sample: DataFrame, windows: Windows) -> Broadcast:
+    """Grade the hash slots of crowded grams from 1 up, by factors of four, in a table of fixed size.
+
+    Like the splitters of a sample sort, it only balances the work: any table gives the same result.
+    """
 
     def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in windows.blocks(batches):
             slots, counts = np.unique(windows.gram_slots(block.data), return_counts=True)
             yield pa.record_batch({"slot": slots.astype(np.int32), "seen": counts})
 
-    sample = rows.sample(min(_SAMPLE_BYTES / total_bytes, 1.0), seed=0)
     counts = sample.mapInArrow(count_slots, "slot int, seen long").groupBy("slot").agg(F.sum("seen").alias("seen"))
-    is_crowded = np.zeros(2**SLOT_BITS, bool)
-    is_crowded[counts.where(F.col("seen") >= _CROWD).select("slot").toArrow()["slot"].to_numpy()] = True
-    return rows.sparkSession.sparkContext.broadcast(is_crowded)
+    crowded, grades = counts.where(F.col("seen") >= _CROWD).toArrow(), np.zeros(2**SLOT_BITS, np.uint8)
+    grades[crowded["slot"].to_numpy()] = 1 + np.log2(crowded["seen"].to_numpy() / _CROWD) // 2
+    return sample.sparkSession.sparkContext.broadcast(grades)
 
 
 def _settle_copies(run: Run) -> tuple[Run, np.ndarray]:

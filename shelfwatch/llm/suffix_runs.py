@@ -11,7 +11,10 @@ import numpy as np
 import zstandard
 
 # Where a string comes from: its text, its position there, and how many of its bytes lie after and before that.
-ORIGIN = np.dtype([("doc", "<i8"), ("variant", "<i8"), ("position", "<i4"), ("after", "u1"), ("before", "u1")])
+# `is_crowded` tells that its first bytes are so common that more of them choose its bucket.
+ORIGIN = np.dtype(
+    [("doc", "<i8"), ("variant", "<i8"), ("position", "<i4"), ("after", "u1"), ("before", "u1"), ("is_crowded", "?")]
+)
 
 _EXHAUSTED = -1
 _STRINGS_PER_LANE = 192

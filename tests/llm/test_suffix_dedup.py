@@ -5,11 +5,13 @@ import re
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwatch.llm import suffix_runs
+from shelfwatch.llm.anchors import SLOT_BITS, Windows
 from shelfwatch.llm.corpus import read_corpus
 from shelfwatch.llm.queries import repeated_passages
 from shelfwatch.llm.suffix_dedup import remove_repeats
@@ -70,6 +72,18 @@ def test_odd_rows_a_long_copy_and_a_passage_in_every_third_text(spark):
     assert_removes_repeats(with_clashing_columns(documents(spark, table)), table)
 
 
+def test_a_crowded_gram_in_every_text_is_spread_over_the_buckets():
+    pick, windows = random.Random(2), Windows(50)
+    made = [b" common gram".join(bytes(pick.choices(b"abcdef", k=38)) for _ in range(2)) for _ in range(500)]
+    (block,) = windows.blocks([pa.record_batch({"doc": range(500), "variant": [0] * 500, "bytes": made})])
+
+    def largest_bucket(grade):
+        strings, origins = windows.anchored_strings(block, np.full(2**SLOT_BITS, grade, np.uint8))
+        return np.unique(windows.gram_hashes(strings, origins, 1), return_counts=True)[1].max()
+
+    assert (largest_bucket(0), largest_bucket(1)) == (500, 1)
+
+
 @settings(deadline=None, max_examples=60, database=None)
 @given(st.lists(st.integers(1, 400), min_size=1, max_size=11), st.integers(1, 30), st.integers(0, 99))
 def test_coded_runs_merge_into_the_sorted_whole(sizes, width, seed):
