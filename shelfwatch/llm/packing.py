@@ -33,8 +33,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, shard_size: int = 1
     if n_fitting < n_all:
         raise ValueError(f"{n_all - n_fitting} pieces are not 1 to {capacity} tokens long.")
 
-    short = alone.where(length < capacity).withColumn("shard", F.pmod(F.xxhash64(serial), n_short // shard_size + 1))
-    packed = short.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, capacity), short.schema.toNullable())
+    n_shards = n_short // shard_size + 1
+    short = alone.where(length < capacity).withColumn("shard", F.pmod(F.hash(serial), F.lit(n_shards)))
+    shards = short.repartitionById(n_shards, "shard").groupBy("shard")
+    packed = shards.applyInArrow(lambda shard: _pack_shard(shard, capacity), short.schema.toNullable())
     return packed.drop("shard").unionByName(alone.where(length == capacity))
 
 
