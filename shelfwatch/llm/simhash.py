@@ -19,7 +19,7 @@ from shelfwatch.llm.corpus import keyed_rows, row_key, text_or_empty, texts
 from shelfwatch.llm.expressions import shingles, words
 from shelfwatch.operators.components import component_roots
 from shelfwatch.operators.skew import for_hot_keys
-from shelfwatch.runtime import written_out
+from shelfwatch.runtime import dealt_out, written_out
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -50,8 +50,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     flips = [sum(1 << bit for bit in bits) for count in range(radius + 1) for bits in combinations(range(64), count)]
     own, variant, hub = F.col("fingerprint"), F.col("variant"), F.col("hub")
     balls = (
-        fingerprints.select("fingerprint")
-        .distinct()
+        dealt_out(fingerprints.select("fingerprint").distinct())
         .select(own, F.explode(F.lit(np.array(flips, np.uint64).view(np.int64))).alias("flip"))
         .select(own.bitwiseXOR(F.col("flip")).alias("variant"), "flip")
     )
