@@ -2,37 +2,18 @@
 
 import random
 import zlib
-from collections import Counter, defaultdict
-from pathlib import Path
+from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shelfwatch.llm.corpus import read_corpus
 from shelfwatch.llm.packing import pack, place_by_squares, sequences
 from shelfwatch.llm.queries import packed_pieces
-from shelfwatch.llm.tokens import ID_TYPE, token_pieces, tokenizer_path
+from shelfwatch.llm.tokens import token_pieces, tokenizer_path
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
-
-
-def plain_pieces(table, size, path=None):
-    tokenizer = Tokenizer.from_str(Path(path or tokenizer_path()).read_text(encoding="utf-8"))
-    for doc_id, text, *_ in table:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
-        cuts = [0, *range(len(ids), 0, -size)[::-1]]
-        for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-            yield doc_id, piece, start, end - start, np.array(ids[start:end], ID_TYPE).tobytes()
-
-
-def sequence_lengths(packed, capacity):
-    filled = defaultdict(int)
-    for sequence, offset, length in rows(packed, "sequence_id", "offset", "length"):
-        assert offset == filled[sequence] and offset + length <= capacity
-        filled[sequence] += length
-    return list(filled.values())
+from tests.llm.plain import plain_pieces, sequence_lengths
 
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])

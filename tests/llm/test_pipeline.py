@@ -9,10 +9,7 @@ from shelfwatch.llm.corpus import DOCUMENT_COLUMNS, read_corpus
 from shelfwatch.runtime import written_out
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import documents, labels, odd_rows, with_clashing_columns
-from tests.llm.test_packing import plain_pieces, sequence_lengths
-from tests.llm.test_quality_rules import plain_counts
-from tests.llm.test_sanitising import plain_spans
-from tests.llm.test_simhash import plain_groups
+from tests.llm.plain import plain_counts, plain_groups, plain_pieces, plain_spans, sequence_lengths
 
 
 def test_every_stage_takes_effect(spark, medium_dir):

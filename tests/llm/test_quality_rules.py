@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -14,20 +13,11 @@ from shelfwatch.llm.queries import quality_verdicts
 from shelfwatch.llm.risk_control import binomial_tail, certified_cutoffs
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import documents, labels, odd_rows, plain_words, prose, with_clashing_columns
+from tests.llm.plain import plain_counts
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
-def plain_counts(doc_id, text):
-    words, lines = plain_words(text), [line for line in (text or "").split("\n") if plain_words(line)]
-    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
-    seen = Counter(windows)
-    repeated = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)})
-    symbols = sum(character in "#*$%&|<>" for character in text or "")
-    failed = len(words) < 10 or 100 * repeated > 20 * len(words)
-    return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
-
-
 def test_counts_of_odd_and_repetitive_texts(spark):
     pick = random.Random(0)
     stutters = [(100 + n, "".join(pick.choices(["a ", "b ", "a\n", "#\r\n", "\n"], k=n))) for n in range(80)]

@@ -13,27 +13,7 @@ from shelfwatch.llm.queries import personal_data_spans
 from shelfwatch.llm.sanitising import Policy, sanitise
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import documents, odd_rows, plan_of, prose, with_clashing_columns
-
-
-def digits(value):
-    return [int(character) for character in value if character.isdigit()]
-
-
-def passes_luhn(value):
-    return sum(sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits(value)[::-1])) % 10 == 0
-
-
-PLAIN = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
-    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and passes_luhn(value)),
-    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-}
-
-
-def plain_spans(text):
-    matches = [(kind, found) for kind, (pattern, _) in PLAIN.items() for found in re.finditer(pattern, text or "")]
-    return sorted(((kind, *found.span()) for kind, found in matches if PLAIN[kind][1](found[0])), key=lambda s: s[1])
+from tests.llm.plain import IDENTIFIERS, plain_spans
 
 
 def test_spans_equal_the_plain_patterns_on_random_scraps(spark):
@@ -43,7 +23,7 @@ def test_spans_equal_the_plain_patterns_on_random_scraps(spark):
     table = [(n, "".join(pick.choices(scraps, k=pick.randint(1, 40)))) for n in range(1500)]
     found = sanitise(documents(spark, table), Policy(min_contexts=10**6)).collect()
     assert {row.doc_id: [span[:3] for span in row.spans] for row in found} == {n: plain_spans(t) for n, t in table}
-    assert {span.kind for row in found for span in row.spans} == set(PLAIN)
+    assert {span.kind for row in found for span in row.spans} == set(IDENTIFIERS)
 
 
 def test_the_query_digests_the_plain_spans(spark, medium_dir):
@@ -54,7 +34,7 @@ def test_the_query_digests_the_plain_spans(spark, medium_dir):
         spans = plain_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PLAIN] == [sum(span[0] == kind for span in spans) for kind in PLAIN]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in IDENTIFIERS)
         assert set(listed) <= set(row.spans.split(",")) and bool(row.spans) == bool(spans)
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 

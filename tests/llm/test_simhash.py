@@ -1,11 +1,8 @@
 """SimHash groups against all pairs."""
 
 import random
-import re
 
-import numpy as np
 import pytest
-import xxhash
 
 from shelfwatch.llm.corpus import read_corpus
 from shelfwatch.llm.queries import simhash_groups
@@ -13,28 +10,7 @@ from shelfwatch.llm.simhash import drop_near_duplicates, fingerprint_links, near
 from shelfwatch.operators.components import component_roots
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import documents, odd_rows, plain_words, prose, with_clashing_columns
-
-
-def plain_simhash(text):
-    words = plain_words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, min(len(words), 1)))]
-    hashes = np.array([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * int((hashes >> np.uint64(bit) & np.uint64(1)).sum()) > len(hashes))
-
-
-def plain_components(values, distance):
-    groups = []
-    for value in set(values):
-        near = [group for group in groups if any(((value ^ other) % 2**64).bit_count() <= distance for other in group)]
-        groups = [group for group in groups if group not in near] + [{value}.union(*near)]
-    return {value: group for group in groups for value in group}
-
-
-def plain_groups(table):
-    marked = [(row[0], plain_simhash(row[1])) for row in table]
-    group_of = plain_components([mark for _, mark in marked], 2)
-    named = [(doc_id, mark) for doc_id, mark in marked if doc_id is not None]
-    return [(*own, min((n for n, mark in named if mark in group_of[own[1]]), default=None)) for own in marked]
+from tests.llm.plain import plain_components, plain_groups
 
 
 def drifting_copies():
