@@ -53,7 +53,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], ma
     Null and contradictory labels are ignored. An id that several rows share counts once, with its least text.
     """
     present = agreed_labels(labels, *names).join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # Thinned first, so that the task which picks the least lots gets few more than it keeps.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = present.where(lot * present.count() <= 2 * max_rows + 100)
+    chosen = likely.orderBy(lot, "doc_id").limit(max_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", *names).agg(F.min("text").alias("text"))
 
