@@ -61,8 +61,8 @@ class Windows(NamedTuple):
 
     def gram_hashes(self, strings: np.ndarray, origins: np.ndarray, seed: int) -> np.ndarray:
         """Hash the gram or wide gram that each string starts with. Strings that share a window have the same."""
-        hashes, crowded = _mixed(strings[:, : self.gram].copy().view("<u4").T, seed), origins["is_crowded"]
-        hashes[crowded] = _mixed(strings[crowded, : self.wide_gram].view("<u4").T, seed)
+        hashes, crowded = mixed(strings[:, : self.gram].copy().view("<u4").T, seed), origins["is_crowded"]
+        hashes[crowded] = mixed(strings[crowded, : self.wide_gram].view("<u4").T, seed)
         return hashes
 
     def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -100,7 +100,7 @@ class Windows(NamedTuple):
     def gram_slots(self, data: np.ndarray) -> np.ndarray:
         """Hash the gram at every position to `SLOT_BITS` bits."""
         quads, count = np.ndarray(len(data) - 3, "<u4", data, strides=1).copy(), len(data) - self.gram + 1
-        return _mixed((quads[at : at + count] for at in range(0, self.gram, 4)), 0) >> (32 - SLOT_BITS)
+        return mixed((quads[at : at + count] for at in range(0, self.gram, 4)), 0) >> (32 - SLOT_BITS)
 
     def _anchors(self, data: np.ndarray, crowding: np.ndarray) -> np.ndarray:
         """Return twice the anchor of the window at every position, plus 1 if its gram is crowded.
@@ -125,7 +125,8 @@ def _block(parts: list[np.ndarray], origins: list[tuple]) -> Block:
     return Block(np.concatenate(parts), np.cumsum([0, *map(len, parts)]), np.array(origins, ORIGIN))
 
 
-def _mixed(quads: Iterable[np.ndarray], seed: int) -> np.ndarray:
+def mixed(quads: Iterable[np.ndarray], seed: int) -> np.ndarray:
+    """Hash columns of 32-bit words to one such column."""
     hashes = np.uint32(seed)
     for quad in quads:
         hashes = (hashes ^ quad) * _MIXERS[0]

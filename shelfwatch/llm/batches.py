@@ -1,12 +1,13 @@
-"""Views of Arrow batches as flat NumPy arrays, cut to sizes that bound a task's memory."""
+"""Hand rows to Python in portions that bound a task's memory, and view them as flat NumPy arrays."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+_MAX_TASKS = 2**17
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
@@ -19,6 +20,11 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def one_group_per_task(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group rows by an int column that counts from 0, as evenly as possible. A hash would pile several groups up."""
+    return rows.repartitionById(min(groups, _MAX_TASKS), number).groupBy(number)
+
+
 def value_bounds(values: pa.Array) -> np.ndarray:
     """Return where each string or list starts in its array's buffer, and where the last one ends."""
     bounds = np.frombuffer(values.buffers()[1], _bound_type(values.type))

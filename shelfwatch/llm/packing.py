@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.batches import one_group_per_task
 from shelfwatch.runtime import written_out
 
 SEQUENCE_LENGTH = 1024
@@ -35,7 +36,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, shard_size: int = 1
 
     n_shards = n_short // shard_size + 1
     short = alone.where(length < capacity).withColumn("shard", F.pmod(F.hash(serial), F.lit(n_shards)))
-    shards = short.repartitionById(n_shards, "shard").groupBy("shard")
+    shards = one_group_per_task(short, "shard", n_shards)
     packed = shards.applyInArrow(lambda shard: _pack_shard(shard, capacity), short.schema.toNullable())
     return packed.drop("shard").unionByName(alone.where(length == capacity))
 

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwatch.llm import suffix_runs
-from shelfwatch.llm.anchors import SLOT_BITS, Windows
-from shelfwatch.llm.batches import cut_bytes, flat_bytes, in_small_batches, owners
+from shelfwatch.llm.anchors import SLOT_BITS, Windows, mixed
+from shelfwatch.llm.batches import cut_bytes, flat_bytes, in_small_batches, one_group_per_task, owners
 from shelfwatch.llm.corpus import text_or_empty, texts
 from shelfwatch.llm.suffix_runs import Run
 from shelfwatch.operators.skew import for_hot_keys
@@ -70,54 +70,55 @@ class _Sort(NamedTuple):
             yield self._sorted_parcels(held)
 
     def exchange(self, parcels: DataFrame, work: Callable[[pa.Table], pa.Table], result: pa.Schema) -> DataFrame:
-        """Give every group to a task of its own, so that tasks keep their size as the corpus grows."""
-        groups = parcels.repartitionById(self.radix**self.levels, "group").groupBy("group")
+        """Bring each group's parcels together, and do `work` on them."""
+        groups = one_group_per_task(parcels, "group", self.radix**self.levels)
         return groups.applyInArrow(lambda group: work(group), from_arrow_schema(result))
 
     def deal_on(self, level: int, parcels: pa.Table) -> pa.Table:
         """Merge a group's runs, and split the result by the next digit."""
-        run, earlier = self._merged(parcels), parcels["spans"].to_pylist()
-        parts = map(run.take, self._split(run.strings, run.origins, level))
-        dealt = self._parcels(parcels["group"][0].as_py(), parts, np.frombuffer(b"".join(earlier), _SPAN))
-        return pa.Table.from_batches([dealt])
+        run, settled = self._merged(parcels)
+        parts = map(run.take, self._split(self.windows.gram_hashes(run.strings, run.origins, level + 1)))
+        return pa.Table.from_batches([self._parcels(parcels["group"][0].as_py(), parts, _joined(settled))])
 
     def findings(self, parcels: pa.Table) -> pa.Table:
         """Merge a bucket's runs, and return the spans of all repeated windows that it knows of."""
-        run, copies = _settle_copies(self._merged(parcels))
-        earlier = np.frombuffer(b"".join(parcels["spans"].to_pylist()), _SPAN)
-        spans = _joined(np.concatenate([earlier, copies, _repeated_windows(run, self.windows)]))
+        run, settled = self._merged(parcels)
+        spans = _joined(np.concatenate([settled, _repeated_windows(run, self.windows)]))
         return pa.table({name: spans[name] for name in _SPAN.names})
 
     def _sorted_parcels(self, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         strings, origins = map(np.concatenate, zip(*held))
         held.clear()
-        shares = self._split(strings, origins, 0)
+        shares = self._split(self.windows.gram_hashes(strings, origins, 1))
         parts = (suffix_runs.sorted_run(strings.take(rows, axis=0), origins.take(rows)) for rows in shares)
         return self._parcels(TaskContext.get().partitionId(), parts, np.zeros(0, _SPAN))
 
-    def _split(self, strings: np.ndarray, origins: np.ndarray, level: int) -> list[np.ndarray]:
-        hashes = self.windows.gram_hashes(strings, origins, level + 1)
+    def _split(self, hashes: np.ndarray) -> list[np.ndarray]:
+        """Return the rows whose 32-bit hash has each digit."""
         digits = (hashes.astype(np.int64) * self.radix >> 32).astype(np.uint16)
         return np.split(np.argsort(digits, kind="stable"), np.cumsum(np.bincount(digits, minlength=self.radix))[:-1])
 
-    def _parcels(self, group: int, parts: Iterable[Run], earlier: np.ndarray) -> pa.RecordBatch:
-        """Send the spans of settled strings where the strings would have gone.
+    def _parcels(self, group: int, parts: Iterable[Run], settled: np.ndarray) -> pa.RecordBatch:
+        """Send the spans of copies where their strings would have gone, and those `settled` before by their document.
 
         A retried task may cut its runs differently, but each group then still hears of the same windows.
         """
-        blobs, spans = [], []
-        for (run, copies), passed_on in zip(map(_settle_copies, parts), np.array_split(_joined(earlier), self.radix)):
+        blobs, spans, shares = [], [], self._split(mixed([settled["doc"].astype(np.uint32)], 0))
+        for (run, copies), share in zip(map(_settle_copies, parts), shares):
             blobs.append(suffix_runs.front_coded(run, self.windows.is_filled(run.origins)) if len(run.lcps) else None)
-            spans.append(copies.tobytes() + passed_on.tobytes())
+            spans.append(copies.tobytes() + settled.take(share).tobytes())
         groups = (group * self.radix + np.arange(self.radix)) % self.radix**self.levels
         return pa.record_batch([groups, blobs, spans], schema=_PARCEL)
 
-    def _merged(self, parcels: pa.Table) -> Run:
-        blobs = parcels["run"].drop_null().to_pylist()
-        if not blobs:
+    def _merged(self, parcels: pa.Table) -> tuple[Run, np.ndarray]:
+        """Return a group's runs as one, without its copies, and the spans of all copies so far."""
+        if blobs := parcels["run"].drop_null().to_pylist():
+            whole = suffix_runs.merge(*suffix_runs.decoded(blobs, self.windows.is_filled))
+        else:
             width = self.windows.length + self.windows.lead
-            return suffix_runs.sorted_run(np.zeros((0, width), np.uint8), np.zeros(0, suffix_runs.ORIGIN))
-        return suffix_runs.merge(*suffix_runs.decoded(blobs, self.windows.is_filled))
+            whole = suffix_runs.sorted_run(np.zeros((0, width), np.uint8), np.zeros(0, suffix_runs.ORIGIN))
+        run, copies = _settle_copies(whole)
+        return run, np.concatenate([np.frombuffer(b"".join(parcels["spans"].to_pylist()), _SPAN), copies])
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, run_bytes: int = 2**23, fan_out: int = 1024) -> DataFrame:
