@@ -9,6 +9,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 TERM = f"{TERM_CHARACTER}+"
 
+# Gives the part of a text between two positions, which count code points from 0. The end is exclusive.
+Excerpt = Callable[[Column, Column], Column]
+
+_CHUNK_BITS = 8
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for all its uses in `body`. Inside a lambda, Spark would redo it for every element."""
@@ -51,3 +56,36 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, widen)
 
     return let(values, of)
+
+
+def with_excerpts(text: Column, body: Callable[[Excerpt], Column]) -> Column:
+    """Let `body` take any number of excerpts of a text, each at the cost of its own length.
+
+    A substring walks the UTF-8 bytes from their start, so the text is first cut into chunks of equal length.
+    """
+
+    def of(chunks: Column) -> Column:
+        def excerpt(start: Column, end: Column) -> Column:
+            numbers = F.sequence(F.shiftright(start, _CHUNK_BITS), F.shiftright(end, _CHUNK_BITS))
+            around = F.concat_ws("", F.transform(numbers, lambda number: F.get(chunks, number)))
+            return F.substring(around, start % 2**_CHUNK_BITS + 1, end - start)
+
+        return body(excerpt)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{2**_CHUNK_BITS}}}"), 0), of)
+
+
+def looked_up(entries: Column, key: Column) -> Column:
+    """Find the `value` of a `key` in a sorted array of such structs, by bisection. A map is read end to end."""
+
+    def of(sought: Column) -> Column:
+        def advance(at: Column, level: Column) -> Column:
+            ahead = at + F.pow(2, level).cast("int")
+            return F.when(F.get(entries, ahead)["key"] <= sought, ahead).otherwise(at)
+
+        def value_at(at: Column) -> Column:
+            return F.when(F.get(entries, at)["key"] == sought, F.get(entries, at)["value"])
+
+        return F.aggregate(F.sequence(F.log2(F.size(entries)).cast("int"), F.lit(0)), F.lit(0), advance, value_at)
+
+    return let(key, of)

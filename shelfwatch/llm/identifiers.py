@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.expressions import let, running
+from shelfwatch.llm.expressions import Excerpt, let, running, with_excerpts
 
 
 class Detector(NamedTuple):
@@ -91,12 +91,13 @@ def covered_ends(spans: Column) -> Column:
 def replace_spans(text: Column, spans: Column) -> Column:
     """Put each ordered span's `replacement` in its place. A span within earlier ones leaves nothing."""
 
-    def rebuilt(covered: Column) -> Column:
+    def rebuilt(covered: Column, excerpt: Excerpt) -> Column:
         def up_to_end(span: Column, at: Column) -> Column:
             done = F.get(covered, at)
-            gap = F.substring(text, done + 1, F.greatest(span["start"] - done, F.lit(0)))
+            gap = excerpt(done, F.greatest(span["start"], done))
             return F.when(span["end"] > done, F.concat(gap, span["replacement"]))
 
         return F.concat_ws("", F.transform(spans, up_to_end), F.substr(text, F.element_at(covered, -1) + 1))
 
-    return F.when(F.size(spans) > 0, let(covered_ends(spans), rebuilt)).otherwise(text)
+    replaced = with_excerpts(text, lambda excerpt: let(covered_ends(spans), lambda covered: rebuilt(covered, excerpt)))
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)

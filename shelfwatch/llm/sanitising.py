@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.corpus import row_key, text_or_empty, texts
-from shelfwatch.llm.expressions import TERM, TERM_CHARACTER, distinct_terms, let
+from shelfwatch.llm.expressions import TERM, TERM_CHARACTER, Excerpt, distinct_terms, let, looked_up, with_excerpts
 from shelfwatch.llm.identifiers import DETECTORS, Detector, covered_ends, entity_spans, matched_spans, replace_spans
 from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import spread, written_out
@@ -51,7 +51,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     text, hidden = F.coalesce("row.text", F.lit("")), F.col("hidden")
     rows = spread(docs).select(row_key().alias("key"), F.struct("*").alias("row"))
     terms = matched_spans(F.when(hidden.isNotNull(), text).otherwise(""), TERM, "term", len(policy.detectors))
-    telling = F.filter(terms, lambda span: F.try_element_at(hidden, F.lower(span["value"])).isNotNull())
+    telling = F.filter(terms, lambda span: looked_up(hidden, F.lower(span["value"])).isNotNull())
 
     def outside_entities(spans: Column) -> Column:
         def is_needed(covered: Column, span: Column, at: Column) -> Column:
@@ -61,7 +61,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     def with_replacement(span: Column) -> Column:
         tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        replacement = F.when(span["kind"] == "term", F.try_element_at(hidden, F.lower(span["value"]))).otherwise(tag)
+        replacement = F.when(span["kind"] == "term", looked_up(hidden, F.lower(span["value"]))).otherwise(tag)
         place = (span[name].alias(name) for name in ("kind", "start", "end"))
         return F.struct(*place, replacement.alias("replacement"))
 
@@ -97,29 +97,18 @@ def telling_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _hidden_terms(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Return the `key` of each row that holds telling terms, and in `hidden` the replacement of each."""
+    """Return the `key` of each row that holds telling terms, and in `hidden` those terms with their replacements."""
     replacements = written_out(telling_terms(docs, policy))
     keyed = texts(docs).select(row_key().alias("key"), "text")
     terms = keyed.select("key", F.explode_outer(distinct_terms(text_or_empty())).alias("term"))
-    hidden = F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("hidden")
+    entry = F.struct(F.col("term").alias("key"), F.col("replacement").alias("value"))
+    hidden = F.sort_array(F.collect_set(entry)).alias("hidden")
     return written_out(_sifted(terms, replacements, "term").join(replacements, "term").groupBy("key").agg(hidden))
 
 
 def _suspects(docs: DataFrame, policy: Policy) -> DataFrame:
     """For each well-attested pair of an entity and a `form`, count the rows `together` and `with_entity`."""
-    text, span, reach = F.col("text"), F.col("span"), policy.reach
-    spellings = (F.when(span["kind"] == each.kind, each.canonical(span["value"])) for each in policy.detectors)
-    # One character more is taken on each side, and dropped with the term that it may belong to.
-    start = F.greatest(span["start"] - reach, F.lit(0))
-    before = F.substring(F.concat(F.lit(" "), text), start + 1, span["start"] - start + 1)
-    after = F.substring(F.concat(text, F.lit(" ")), span["end"] + 1, reach + 1)
-    context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{TERM_CHARACTER}+|{TERM_CHARACTER}+\z", "")
-    mentions = written_out(
-        docs.select(F.monotonically_increasing_id().alias("serial"), text_or_empty().alias("text"))
-        .select("serial", "text", F.explode_outer(entity_spans(text, policy.detectors)).alias("span"))
-        .where(span.isNotNull())
-        .select("serial", F.xxhash64(span["kind"], F.coalesce(*spellings)).alias("entity"), context.alias("context"))
-    )
+    mentions = written_out(_mentions(docs, policy))
     entities = mentions.groupBy("entity").agg(F.count_distinct("serial").alias("with_entity"))
     forms = F.explode(_forms(F.col("context"), policy))
     pairs = (
@@ -131,6 +120,30 @@ def _suspects(docs: DataFrame, policy: Policy) -> DataFrame:
     return pairs.join(for_hot_keys(entities), "entity").select("form", "together", "with_entity")
 
 
+def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Return the hash of every `entity` that is named, its `context`, and a `serial` number of the row."""
+    text, spans = F.col("text"), F.col("spans")
+
+    def mention(span: Column, excerpt: Excerpt) -> Column:
+        spellings = (F.when(span["kind"] == each.kind, each.canonical(span["value"])) for each in policy.detectors)
+        # One character more is taken on each side, and dropped with the term that it may belong to.
+        before = excerpt(F.greatest(span["start"] - policy.reach, F.lit(0)), span["start"] + 1)
+        after = excerpt(span["end"] + 1, span["end"] + policy.reach + 2)
+        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{TERM_CHARACTER}+|{TERM_CHARACTER}+\z", "")
+        return F.struct(F.xxhash64(span["kind"], F.coalesce(*spellings)).alias("entity"), context.alias("context"))
+
+    # The contexts are cut out before they become rows, each of which would otherwise hold a copy of the text.
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    mentions = with_excerpts(padded, lambda excerpt: F.transform(spans, lambda span: mention(span, excerpt)))
+    return (
+        docs.select(F.monotonically_increasing_id().alias("serial"), text_or_empty().alias("text"))
+        .withColumn("spans", entity_spans(text, policy.detectors))
+        .select("serial", F.explode_outer(F.when(F.size(spans) > 0, mentions)).alias("mention"))
+        .where("mention IS NOT NULL")
+        .select("serial", "mention.*")
+    )
+
+
 def _sifted(rows: DataFrame, sought: DataFrame, name: str) -> DataFrame:
     """Drop, without a shuffle, most of the rows whose value in the column `name` is not among the `sought`."""
     slot = F.pmod(F.xxhash64(name), F.lit(_SLOTS))

@@ -78,5 +78,14 @@ def test_odd_rows_pass_unchanged_and_long_runs_are_searched_whole(spark):
     assert_same_rows(rows(cleaned, "doc_id", "text"), expected)
 
 
+def test_two_long_directories_lose_every_name_and_address(spark):
+    people, joiners = range(20_000), enumerate(["at", "of"])
+    table = [(n, "".join(f"😀 name{k} {word} u{k}@example.org\n" for k in people)) for n, word in joiners]
+    table += [(10 + n, f"at of {prose(n, 5)}") for n in range(20)]
+    cleaned = dict(rows(sanitise(documents(spark, table), Policy(reach=15)), "doc_id", "text"))
+    assert set(cleaned[0].splitlines()) == {"😀 [REMOVED] at [EMAIL]"} and cleaned[0].count("\n") == len(people)
+    assert all(cleaned[n] == text for n, text in table[2:])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert sanitise(documents(spark, [])).collect() == []
