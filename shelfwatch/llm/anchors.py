@@ -73,7 +73,7 @@ class Windows(NamedTuple):
                 text = np.frombuffer(value.as_buffer(), np.uint8)
                 for start in range(0, len(text) - self.length + 1, _BLOCK_BYTES):
                     parts.append(text[start : start + _BLOCK_BYTES + self.length - 1])
-                    origins.append((doc, variant, start, 0, 0, False))
+                    origins.append((doc, variant, start, 0, 0, 0, False))
                     size += len(parts[-1])
                     if size >= _BLOCK_BYTES:
                         yield _block(parts, origins)
@@ -95,7 +95,8 @@ class Windows(NamedTuple):
         origins["position"] += anchors - block.bounds[part]
         origins["after"], origins["before"] = last + self.length - anchors, anchors - first
         around = sliding_window_view(np.pad(block.data, (self.lead, self.length)), self.lead + self.length)[anchors]
-        return np.roll(around, -self.lead, axis=1) * self.is_filled(origins).view(np.uint8), origins
+        strings = np.roll(around, -self.lead, axis=1) * self.is_filled(origins).view(np.uint8)
+        return _without_echoes(strings, origins, part)
 
     def gram_slots(self, data: np.ndarray) -> np.ndarray:
         """Hash the gram at every position to `SLOT_BITS` bits."""
@@ -125,6 +126,17 @@ def _block(parts: list[np.ndarray], origins: list[tuple]) -> Block:
     return Block(np.concatenate(parts), np.cumsum([0, *map(len, parts)]), np.array(origins, ORIGIN))
 
 
+def _without_echoes(strings: np.ndarray, origins: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let a string stand for its equal successors. A ruler of dashes would otherwise give one for every byte."""
+    is_alike = (np.diff(part) == 0) & (np.diff(origins["after"]) == 0) & (np.diff(origins["before"]) == 0)
+    alike, is_first = np.flatnonzero(is_alike), np.ones(len(strings), bool)
+    is_first[alike + 1] = (strings[alike] != strings[alike + 1]).any(axis=1)
+    first, last = np.flatnonzero(is_first), np.flatnonzero(np.roll(is_first, -1))
+    kept = origins.take(first)
+    kept["echo"] = origins["position"][last] - kept["position"]
+    return strings.take(first, axis=0), kept
+
+
 def mixed(quads: Iterable[np.ndarray], seed: int) -> np.ndarray:
     """Hash columns of 32-bit words to one such column."""
     hashes = np.uint32(seed)

@@ -184,7 +184,7 @@ def _settle_copies(run: Run) -> tuple[Run, np.ndarray]:
     differs = (run.lcps < run.strings.shape[1]) | (after != np.roll(after, 1)) | (before != np.roll(before, 1))
     is_late = _comes_late(run.origins["doc"], differs)
     late = run.origins[is_late]
-    spans = _spans(late, late["position"] - late["before"], late["position"] + late["after"])
+    spans = _spans(late, late["position"] - late["before"], late["position"] + late["echo"] + late["after"])
     return run.take(np.flatnonzero(~is_late)), spans
 
 
@@ -206,7 +206,7 @@ def _repeated_windows(run: Run, windows: Windows) -> np.ndarray:
         keys = np.hstack([stretches.astype(">u4").view(np.uint8).reshape(-1, 4), leads])
         equal = suffix_runs.sorted_run(keys, run.origins.take(holders))
         late = equal.origins[_comes_late(equal.origins["doc"], equal.lcps < keys.shape[1])]
-        found.append(_spans(late, late["position"] - offset, late["position"] + rest))
+        found.append(_spans(late, late["position"] - offset, late["position"] + late["echo"] + rest))
     return np.concatenate(found)
 
 

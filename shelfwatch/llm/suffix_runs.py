@@ -11,9 +11,18 @@ import numpy as np
 import zstandard
 
 # Where a string comes from: its text, its position there, and how many of its bytes lie after and before that.
+# Where the text goes on with overlapping repeats of the string, `echo` is the distance to the last of them.
 # `is_crowded` tells that its first bytes are so common that more of them choose its bucket.
 ORIGIN = np.dtype(
-    [("doc", "<i8"), ("variant", "<i8"), ("position", "<i4"), ("after", "u1"), ("before", "u1"), ("is_crowded", "?")]
+    [
+        ("doc", "<i8"),
+        ("variant", "<i8"),
+        ("position", "<i4"),
+        ("echo", "<i4"),
+        ("after", "u1"),
+        ("before", "u1"),
+        ("is_crowded", "?"),
+    ]
 )
 
 _EXHAUSTED = -1
@@ -148,13 +157,17 @@ class _Referee:
 
 
 def _lane_cuts(strings: np.ndarray, bounds: np.ndarray, leaves: int) -> np.ndarray:
-    """Return, for each lane and leaf, the row at which its part of that run starts. The last line holds the ends."""
+    """Return, for each lane and leaf, the row at which its part of that run starts. The last line holds the ends.
+
+    Equal strings are told apart by their rows, so that any number of them is shared among the lanes.
+    """
     keys, oversampling = _comparable(strings), 8
-    splitters = np.sort(keys[:: max(_STRINGS_PER_LANE, leaves) // oversampling])[oversampling::oversampling]
-    cuts = np.zeros((len(splitters) + 2, leaves), np.int64)
+    sampled = np.arange(0, len(keys), max(_STRINGS_PER_LANE, leaves) // oversampling)
+    rows = sampled[np.argsort(keys[sampled], kind="stable")][oversampling::oversampling]
+    splitters, cuts = keys[rows], np.zeros((len(rows) + 2, leaves), np.int64)
     for leaf, (start, stop) in enumerate(zip(bounds, bounds[1:])):
-        cuts[0, leaf], cuts[-1, leaf] = start, stop
-        cuts[1:-1, leaf] = start + np.searchsorted(keys[start:stop], splitters)
+        first, last = (start + np.searchsorted(keys[start:stop], splitters, side) for side in ("left", "right"))
+        cuts[0, leaf], cuts[1:-1, leaf], cuts[-1, leaf] = start, np.clip(rows, first, last), stop
     return cuts
 
 

@@ -72,6 +72,31 @@ def test_odd_rows_a_long_copy_and_a_passage_in_every_third_text(spark):
     assert_removes_repeats(with_clashing_columns(documents(spark, table)), table)
 
 
+@pytest.mark.parametrize("length", [4, 13, 50])
+def test_periodic_stretches_of_every_period(spark, length):
+    pick = random.Random(length)
+    units = ["".join(pick.choices("abcdefgh -", k=period)) for period in range(1, length + 10)]
+
+    def stretch():
+        start, size = pick.randrange(length), length + pick.choice([-1, 0, 2, 7 * length])
+        return (pick.choice(units) * 9 * length)[start : start + size]
+
+    table = [(n, "|".join(stretch() for _ in range(2))) for n in range(3 * length)]
+    assert_removes_repeats(documents(spark, table), table, length)
+
+
+def test_a_long_ruler_is_one_string():
+    windows, ruler = Windows(50), b"-" * 100_000
+    (block,) = windows.blocks([pa.record_batch({"doc": [1], "variant": [0], "bytes": [ruler]})])
+    _, origins = windows.anchored_strings(block, np.zeros(2**SLOT_BITS, np.uint8))
+    assert origins[["position", "echo", "after"]].tolist() == [(0, len(ruler) - 50, 50)]
+
+
+def test_equal_strings_are_shared_among_the_lanes():
+    cuts = suffix_runs._lane_cuts(np.ones((50_000, 8), np.uint8), np.array([0, 40_000, 50_000]), leaves=2)
+    assert np.diff(cuts, axis=0).sum(axis=1).max() < 500
+
+
 def test_a_crowded_gram_in_every_text_is_spread_over_the_buckets():
     pick, windows = random.Random(2), Windows(50)
     made = [b" common gram".join(bytes(pick.choices(b"abcdef", k=38)) for _ in range(2)) for _ in range(500)]
