@@ -1,8 +1,8 @@
 """Predict categories of toxicity with a classifier chain (Read et al., 2011).
 
-Each category has a linear model over the terms of the whole text and the probabilities of all categories
-before it. In training, those probabilities come from models that did not see the row's fold. A later link
-thus learns how far to trust its predecessors on new texts, not on those that they have memorised.
+Each category has a linear model over the terms of the whole text, their stems, and the probabilities of all
+categories before it. In training, those probabilities come from models that did not see the row's fold. A later
+link thus learns how far to trust its predecessors on new texts, not on those that they have memorised.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,9 +16,11 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfwatch.llm.batches import in_small_batches, owners, slices, value_bounds
 from shelfwatch.llm.corpus import agreed_labels, text_or_empty, texts
-from shelfwatch.llm.expressions import distinct_terms
+from shelfwatch.llm.expressions import distinct_terms, let
 from shelfwatch.llm.sparse_logistic import TERM_SLOTS, LinearModel, TermSets, fit_logistic
 
+STEM_LENGTH = 4
+
 _TERMS_AT_ONCE = 2**20
 
 
@@ -90,8 +92,17 @@ def out_of_fold(terms: TermSets, numbers: np.ndarray, truth: np.ndarray, fold_of
 
 
 def _term_slots() -> Column:
-    slots = F.transform(distinct_terms(text_or_empty()), lambda term: F.pmod(F.hash(term), F.lit(TERM_SLOTS)))
-    return F.array_distinct(slots).alias("terms")
+    """Hash a text's terms and their first letters, which let the rare forms of a word share their evidence."""
+
+    def slot(*parts: Column) -> Column:
+        return F.pmod(F.hash(*parts), F.lit(TERM_SLOTS))
+
+    def of(terms: Column) -> Column:
+        stemmed = F.filter(terms, lambda term: F.length(term) >= STEM_LENGTH)
+        stems = F.transform(stemmed, lambda term: slot(F.substring(term, 1, STEM_LENGTH), F.lit("*")))
+        return F.array_distinct(F.concat(F.transform(terms, lambda term: slot(term)), stems))
+
+    return let(distinct_terms(text_or_empty()), of).alias("terms")
 
 
 def _inputs(slots: pa.Array) -> tuple[TermSets, np.ndarray]:

@@ -27,6 +27,14 @@ def test_each_category_is_found_and_feeds_the_last(spark, chain):
     assert (chain.links[-1].number_weights[-2:] > 1).all()
 
 
+def test_an_unseen_form_of_an_abusive_word_is_found_by_its_stem(spark):
+    marks = [(n, 1, int(n % 5 == 0)) for n in range(200)]
+    docs = documents(spark, [(n, prose(n) + f" blorf{n}" * toxic) for n, _, toxic in marks])
+    fitted = fit_chain(training_sample(docs, labels(spark, marks), ["toxic"]), ["toxic"])
+    scores = fitted.score(documents(spark, [(0, f"{prose(900)} blot"), (1, f"{prose(900)} Blorfing")]))
+    assert [score > 0.5 for _, score in rows(scores)] == [False, True]
+
+
 def test_odd_rows_are_scored_as_harmless(spark, chain):
     scores = chain.score(with_clashing_columns(documents(spark, odd_rows())))
     assert_same_rows(rows(scores, "doc_id"), [row[:1] for row in odd_rows()])
