@@ -32,7 +32,8 @@ class LinearModel(NamedTuple):
     def probabilities(self, terms: TermSets, numbers: np.ndarray) -> np.ndarray:
         """Return each row's probability of label 1."""
         rows, columns = _restricted(terms, self.slots)
-        return logistic(np.bincount(rows, self.term_weights[columns], len(numbers)) + numbers @ self.number_weights)
+        of_terms = np.bincount(rows, self.term_weights[columns], len(numbers))
+        return logistic(of_terms + _dot(numbers, self.number_weights))
 
 
 def fit_logistic(terms: TermSets, numbers: np.ndarray, labels: np.ndarray, is_used: np.ndarray) -> LinearModel:
@@ -41,15 +42,20 @@ def fit_logistic(terms: TermSets, numbers: np.ndarray, labels: np.ndarray, is_us
     rows, columns = _restricted(terms, slots)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = np.bincount(rows, weights[columns], len(numbers)) + numbers @ weights[len(slots) :]
+        log_odds = np.bincount(rows, weights[columns], len(numbers)) + _dot(numbers, weights[len(slots) :])
         errors = (logistic(log_odds) - labels) * is_used
-        gradient = np.concatenate([np.bincount(columns, errors[rows], len(slots)), errors @ numbers])
-        misfit = (np.logaddexp(0, log_odds) - labels * log_odds) @ is_used
+        gradient = np.concatenate([np.bincount(columns, errors[rows], len(slots)), _dot(numbers.T, errors)])
+        misfit = _dot(np.logaddexp(0, log_odds) - labels * log_odds, is_used)
         return misfit + _PENALTY * weights @ weights / 2, gradient + _PENALTY * weights
 
     return LinearModel(slots, *np.split(_minimise(loss, len(slots) + numbers.shape[1]), [len(slots)]))
 
 
+def _dot(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Multiply on the calling thread. Waking the threads of BLAS takes far longer than products of this size."""
+    return np.einsum("...i,i", rows, vector)
+
+
 def _telling_slots(terms: TermSets, is_positive: np.ndarray, is_negative: np.ndarray) -> np.ndarray:
     """Return the slots that a G-test finds more common in the positive rows."""
     slots, positives = np.unique(terms.slots[is_positive[terms.rows]], return_counts=True)
@@ -65,7 +71,7 @@ def _restricted(terms: TermSets, slots: np.ndarray) -> tuple[np.ndarray, np.ndar
     is_chosen = np.zeros(TERM_SLOTS, bool)
     is_chosen[slots] = True
     entries = np.flatnonzero(is_chosen[terms.slots])
-    return terms.rows[entries], np.searchsorted(slots, terms.slots[entries])
+    return terms.rows[entries].astype(np.intp), np.searchsorted(slots, terms.slots[entries])
 
 
 def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, steps: int = 300) -> np.ndarray:
