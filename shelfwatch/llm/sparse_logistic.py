@@ -12,6 +12,9 @@ TERM_SLOTS = 2**22
 
 # The G statistic that chance exceeds once in a thousand times.
 _MIN_ASSOCIATION = 10.83
+# Among many rows, every common word is significant if one label's texts are a little longer. So a term must
+# also be this many times as frequent with label 1.
+_MIN_RATE_RATIO = 2
 _PENALTY = 0.1
 
 
@@ -57,13 +60,14 @@ def _dot(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
 
 
 def _telling_slots(terms: TermSets, is_positive: np.ndarray, is_negative: np.ndarray) -> np.ndarray:
-    """Return the slots that a G-test finds more common in the positive rows."""
+    """Return the slots that are far more common in the positive rows, and by a G-test not by chance."""
     slots, positives = np.unique(terms.slots[is_positive[terms.rows]], return_counts=True)
     negatives = np.bincount(terms.slots[is_negative[terms.rows]], minlength=TERM_SLOTS)[slots]
     seen = np.array([[positives, negatives], [is_positive.sum() - positives, is_negative.sum() - negatives]], float)
     expected = seen.sum(axis=0, keepdims=True) * seen.sum(axis=1, keepdims=True) / seen.sum(axis=(0, 1))
     association = 2 * (seen * np.log(np.divide(seen, expected, np.ones_like(seen), where=seen > 0))).sum(axis=(0, 1))
-    return slots[(positives > expected[0, 0]) & (association >= _MIN_ASSOCIATION)]
+    is_frequent = positives * is_negative.sum() > _MIN_RATE_RATIO * negatives * is_positive.sum()
+    return slots[is_frequent & (association >= _MIN_ASSOCIATION)]
 
 
 def _restricted(terms: TermSets, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
