@@ -3,7 +3,8 @@
 The method is that of Sánchez and Batet (2016). An entity c holds IC(c) = -log p(c) of information, and a
 term t tells PMI(c; t) = log p(c | t) / p(c) of it. The ratio of the two is the term's disclosure: 1 if the
 term names the entity as surely as the entity itself. The probabilities are shares of all documents, and a
-term counts as occurring with an entity where it stands within `reach` characters of it.
+term counts as occurring with an entity in every document that holds both, however far apart. The terms
+within an entity, such as the name in an address, count like any other.
 
 A term that discloses too much is hidden in every document, also in those that do not name the entity. It
 is generalised to its first letters if that form is itself below the threshold, and removed otherwise.
@@ -16,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.corpus import row_key, text_or_empty, texts
-from shelfwatch.llm.expressions import TERM, TERM_CHARACTER, Excerpt, distinct_terms, let, looked_up, with_excerpts
+from shelfwatch.llm.expressions import TERM, distinct_terms, let, looked_up
 from shelfwatch.llm.identifiers import DETECTORS, Detector, covered_ends, entity_spans, matched_spans, replace_spans
+from shelfwatch.llm.near_copies import near_copy_groups
+from shelfwatch.operators.ordered import top_per_group
 from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import spread, written_out
 
@@ -30,15 +33,16 @@ _SLOTS = 2**22
 class Policy(NamedTuple):
     """What is protected, and how much evidence it takes to hide a term.
 
-    A term must be seen with an entity in `min_contexts` different surroundings. Otherwise every rare word
-    that once stood beside an address, or does so in copies of one text, would seem to reveal it.
+    A term must be seen with an entity in `min_contexts` different texts, where a group of near copies counts
+    once. Otherwise every rare word of a text with an address, or of its copies, would seem to reveal it.
+    Near copies have at least the share `copy_overlap` of their word shingles in common.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.95
     min_contexts: int = 2
-    reach: int = 80
     stem_length: int = 3
+    copy_overlap: float = 0.5
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -76,18 +80,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def telling_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Return each lower-cased `term` that discloses too much of some entity, and its `replacement`."""
-    suspects = written_out(_suspects(texts(docs), policy))
-    forms = texts(docs).select(F.explode_outer(_forms(text_or_empty(), policy)).alias("form"))
-    frequencies = _sifted(forms, suspects, "form").groupBy("form").agg(F.count("*").alias("with_form"))
-
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    told = information + F.log(F.col("together") / F.col("with_form"))
-    telling = written_out(
-        suspects.join(for_hot_keys(frequencies), "form")
-        .where((information > 0) & (told >= policy.max_disclosure * information))
-        .select(F.col("form").alias("term"))
-        .distinct()
-    )
+    telling = written_out(_telling_forms(docs, policy).toDF("term"))
     stem = _stem(F.col("term"), policy)
     return (
         telling.where(~F.col("term").endswith("*"))
@@ -106,42 +99,88 @@ def _hidden_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     return written_out(_sifted(terms, replacements, "term").join(replacements, "term").groupBy("key").agg(hidden))
 
 
-def _suspects(docs: DataFrame, policy: Policy) -> DataFrame:
-    """For each well-attested pair of an entity and a `form`, count the rows `together` and `with_entity`."""
-    mentions = written_out(_mentions(docs, policy))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("serial").alias("with_entity"))
-    forms = F.explode(_forms(F.col("context"), policy))
-    pairs = (
-        mentions.select("serial", "entity", F.xxhash64("context").alias("surroundings"), forms.alias("form"))
-        .groupBy("entity", "form")
-        .agg(F.count_distinct("serial").alias("together"), F.count_distinct("surroundings").alias("contexts"))
-        .where(F.least("together", "contexts") >= policy.min_contexts)
+def _telling_forms(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Return each `form` that is well attested with some entity, and discloses too much of it."""
+    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+
+    def tells(together: Column) -> Column:
+        told = information + F.log(together / F.col("with_form"))
+        return (information > 0) & (told >= policy.max_disclosure * information)
+
+    corpus = texts(docs).select(F.xxhash64(text_or_empty()).alias("content"), text_or_empty().alias("text"))
+    mentions, naming = _evidence(corpus, policy)
+    forms = written_out(_counted_forms(naming, corpus, policy))
+    # A form that would not tell even if it stood in all of an entity's documents is never paired with it.
+    meetings = _meetings(mentions, forms, tells(F.col("with_entity")), policy)
+    return (
+        meetings.groupBy("entity", "form", "with_entity", "with_form")
+        .agg(F.sum("copies").alias("together"), F.count_distinct("group").alias("contexts"))
+        .where((F.col("contexts") >= policy.min_contexts) & tells(F.col("together")))
+        .select("form")
+        .distinct()
     )
-    return pairs.join(for_hot_keys(entities), "entity").select("form", "together", "with_entity")
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Return the hash of every `entity` that is named, its `context`, and a `serial` number of the row."""
-    text, spans = F.col("text"), F.col("spans")
+def _evidence(corpus: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """Return the mentions of well-attested entities, with the `group` of their text, and those texts, each once."""
+    # Merging near copies only lowers the evidence, so what lacks it while each text is its own group goes first.
+    recurring = _attested(_mentions(corpus, policy).withColumn("group", F.col("content")), policy)
+    naming = _sifted(corpus, recurring, "content").dropDuplicates(["content"])
+    naming = written_out(naming.join(recurring, "content", "left_semi"))
+    groups = near_copy_groups(naming, policy.copy_overlap)
+    mentions = _attested(recurring.select("entity", "content", "copies").join(groups, "content"), policy)
+    return mentions, naming.join(mentions, "content", "left_semi")
 
-    def mention(span: Column, excerpt: Excerpt) -> Column:
+
+def _mentions(corpus: DataFrame, policy: Policy) -> DataFrame:
+    """Return the hash of every `entity` with the `content` of each text that names it, and that text's `copies`."""
+
+    def entity(span: Column) -> Column:
         spellings = (F.when(span["kind"] == each.kind, each.canonical(span["value"])) for each in policy.detectors)
-        # One character more is taken on each side, and dropped with the term that it may belong to.
-        before = excerpt(F.greatest(span["start"] - policy.reach, F.lit(0)), span["start"] + 1)
-        after = excerpt(span["end"] + 1, span["end"] + policy.reach + 2)
-        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{TERM_CHARACTER}+|{TERM_CHARACTER}+\z", "")
-        return F.struct(F.xxhash64(span["kind"], F.coalesce(*spellings)).alias("entity"), context.alias("context"))
-
-    # The contexts are cut out before they become rows, each of which would otherwise hold a copy of the text.
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    mentions = with_excerpts(padded, lambda excerpt: F.transform(spans, lambda span: mention(span, excerpt)))
-    return (
-        docs.select(F.monotonically_increasing_id().alias("serial"), text_or_empty().alias("text"))
-        .withColumn("spans", entity_spans(text, policy.detectors))
-        .select("serial", F.explode_outer(F.when(F.size(spans) > 0, mentions)).alias("mention"))
-        .where("mention IS NOT NULL")
-        .select("serial", "mention.*")
+        return F.xxhash64(span["kind"], F.coalesce(*spellings))
+
+    entities = F.array_distinct(F.transform(entity_spans(F.col("text"), policy.detectors), entity))
+    named = corpus.select("content", F.explode_outer(entities).alias("entity")).where("entity IS NOT NULL")
+    return named.groupBy("entity", "content").agg(F.count("*").alias("copies"))
+
+
+def _attested(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Keep the mentions of the entities that enough groups name, and count their documents in `with_entity`.
+
+    Entities that stand in just the same texts are disclosed by the same terms, so one is kept for them all.
+    """
+    mentions = written_out(mentions)
+    digest = F.struct(F.sum(F.col("content").cast("decimal(38, 0)")), F.bit_xor(F.xxhash64("content")))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count_distinct("group").alias("contexts"), digest.alias("texts"))
+        .where(F.col("contexts") >= policy.min_contexts)
+        .groupBy("texts", "with_entity")
+        .agg(F.min("entity").alias("entity"))
     )
+    return written_out(mentions.join(for_hot_keys(entities.drop("texts")), "entity"))
+
+
+def _counted_forms(naming: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
+    """Return each recurring `form` of each `content` of `naming`, and in `with_form` its documents in the corpus."""
+    form = F.explode_outer(_forms(F.col("text"), policy)).alias("form")
+    held = written_out(spread(naming).select("content", form))
+    frequencies = _sifted(corpus.select(form), held, "form").groupBy("form").agg(F.count("*").alias("with_form"))
+    return held.join(for_hot_keys(frequencies.where(F.col("with_form") >= policy.min_contexts)), "form")
+
+
+def _meetings(mentions: DataFrame, forms: DataFrame, may_tell: Column, policy: Policy) -> DataFrame:
+    """Return a row for every text that holds both an entity and a form, for all pairs that may be attested and tell.
+
+    Such a pair shares `min_contexts` texts, so it still meets if one fewer are set aside. Those are the entity's
+    most crowded texts, such as a directory, in which only the pairs that met elsewhere are then looked up.
+    """
+    crowds = mentions.groupBy("content").agg(F.count("*").alias("crowd"))
+    sized, most_crowded = mentions.join(for_hot_keys(crowds), "content"), [F.desc("crowd"), "content"]
+    aside = written_out(top_per_group(sized, ["entity"], most_crowded, policy.min_contexts - 1).drop("crowd", "place"))
+    met = written_out(mentions.join(aside, ["entity", "content"], "left_anti").join(forms, "content").where(may_tell))
+    sought = for_hot_keys(met.select("entity", "form").distinct()).join(aside, "entity")
+    return met.unionByName(sought.join(forms, ["content", "form"]))
 
 
 def _sifted(rows: DataFrame, sought: DataFrame, name: str) -> DataFrame:

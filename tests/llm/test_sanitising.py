@@ -4,13 +4,15 @@ All names, addresses and numbers here are made up for the test.
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 from shelfwatch.llm.corpus import read_corpus
 from shelfwatch.llm.identifiers import DETECTORS, Detector
 from shelfwatch.llm.queries import personal_data_spans
-from shelfwatch.llm.sanitising import Policy, sanitise
+from shelfwatch.llm.sanitising import Policy, sanitise, telling_terms
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import documents, odd_rows, plan_of, prose, with_clashing_columns
 from tests.llm.plain import IDENTIFIERS, plain_spans
@@ -64,6 +66,52 @@ def test_copies_of_one_text_are_no_evidence(spark):
     assert rows(sanitise(documents(spark, table)).where("doc_id = 0"), "text") == [("unheardof [IP] wording",)]
 
 
+def test_a_name_is_hidden_however_far_it_stands_from_its_address(spark):
+    far = [(n, f"Xylof {prose(n, 300)} pat@example.org") for n in range(10)]
+    mixed = [(20 + n, f"Quenby {prose(20 + n, 300 if n < 4 else 3)} kim@example.net") for n in range(10)]
+    others = [(100 + n, prose(100 + n, 300)) for n in range(100)]
+    cleaned = dict(rows(sanitise(documents(spark, far + mixed + others + [(50, "Ask Xylof.")])), "doc_id", "text"))
+    assert all(cleaned[n].startswith("[REMOVED] ") and cleaned[n].endswith(" [EMAIL]") for n, _ in far + mixed)
+    assert cleaned[50] == "Ask [REMOVED]."
+
+
+def test_near_copies_count_as_one_text(spark):
+    copies = [(n, f"Xylof unheardof {prose(1)} edit{n} 192.0.2.7 wording") for n in range(30)]
+    table = copies + [(100 + n, prose(100 + n)) for n in range(60)]
+    assert rows(telling_terms(documents(spark, table))) == []
+    telling = telling_terms(documents(spark, table + [(50, "Xylof has 192.0.2.7")]))
+    assert {row.term for row in telling.collect()} == {"xylof", *"192.0.2.7".split(".")}
+
+
+def test_telling_terms_equal_a_plain_count_of_all_pairs(spark):
+    pick = random.Random(0)
+
+    def letter(n_people):
+        people = pick.sample(range(40), n_people)
+        parts = [part for k in people for part in (f"n{k}", f"u{k}@ex.org") if pick.random() < 0.8]
+        parts += [f"w{k}" for k in pick.sample(range(99), 12)]
+        return (" " * 30).join(pick.sample(parts, len(parts)))
+
+    letters = [letter(n % 3) for n in range(90)] + [letter(30), letter(20)]
+    table = list(enumerate(letters + letters[:10] + letters[-1:]))
+    places = defaultdict(set)
+    for n, text in table:
+        for part in re.findall(r"\w+", text) + re.findall(r"\S+@\S+", text):
+            places[part].add(n)
+
+    def tells(term, entity, policy):
+        both, information = places[term] & places[entity], math.log(len(table) / len(places[entity]))
+        is_attested = len({table[n][1] for n in both}) >= policy.min_contexts
+        return is_attested and 1 + math.log(len(both) / len(places[term])) / information >= policy.max_disclosure
+
+    entities = {part for part in places if "@" in part}
+    terms = set(places) - entities
+    for policy in [Policy(), Policy(min_contexts=1), Policy(max_disclosure=0.7, min_contexts=3)]:
+        expected = {term for term in terms if any(tells(term, entity, policy) for entity in entities)}
+        assert set() < expected < terms
+        assert {row.term for row in telling_terms(documents(spark, table), policy).collect()} == expected
+
+
 def test_odd_rows_pass_unchanged_and_long_runs_are_searched_whole(spark):
     untouched = odd_rows() + [(20, "a" * 300_000 + "@"), (21, "1 " * 150_000), (22, "7" * 300_000)]
     changed = {
@@ -82,7 +130,7 @@ def test_two_long_directories_lose_every_name_and_address(spark):
     people, joiners = range(20_000), enumerate(["at", "of"])
     table = [(n, "".join(f"😀 name{k} {word} u{k}@example.org\n" for k in people)) for n, word in joiners]
     table += [(10 + n, f"at of {prose(n, 5)}") for n in range(20)]
-    cleaned = dict(rows(sanitise(documents(spark, table), Policy(reach=15)), "doc_id", "text"))
+    cleaned = dict(rows(sanitise(documents(spark, table)), "doc_id", "text"))
     assert set(cleaned[0].splitlines()) == {"😀 [REMOVED] at [EMAIL]"} and cleaned[0].count("\n") == len(people)
     assert all(cleaned[n] == text for n, text in table[2:])
 
