@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from heapq import heappop, heappush
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -38,7 +38,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
 
     Rows that are equal in all six columns count once. A null `conv_id` is one conversation, a null turn comes
     last, ties are ordered by a hash of their JSON, and a null role or text is written as null. Other columns
-    are ignored. The result also has `conv_id`, `turn`, `role` and `n_calls`.
+    are ignored. The result also has `conv_id`, `turn`, `role`, `n_calls` and `exchange_start`, which is the
+    position of the calling message for a result that follows it, and otherwise the message's own.
     """
     checked, message = _checked_messages(messages, tools), ["chat", "here"]
     # The texts stay behind while the messages are linked and numbered, and are shuffled only once, at the end.
@@ -48,9 +49,11 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
 
     block = F.coalesce(F.shiftright("slot.after.turn", _TURN_BITS_PER_BLOCK), F.lit(2**63 - 1))
     numbered = with_running_total(linked, ["chat"], F.struct("slot", "here"), block, F.lit(1))
+    numbered = numbered.withColumn("exchange_start", F.min("before").over(Window.partitionBy("chat", "slot.after")))
     return numbered.join(checked.groupBy(message).agg(F.first("json").alias("json")), message).select(
         "chat.conv_id",
         F.col("before").alias("position"),
+        "exchange_start",
         "here.turn",
         "role",
         "json",
@@ -60,9 +63,13 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
 
 
 def serialise_chats(linked: DataFrame, part_size: int = 256) -> DataFrame:
-    """Join linked messages to one line of JSON per conversation, or to one `part` for every `part_size` of them."""
+    """Join linked messages to one line of JSON per conversation, or to one `part` for every `part_size` of them.
+
+    A result is in the part of the message that made its call. So a part may run over `part_size`, and a part's
+    number is skipped if results of an earlier one take all its positions.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("position", "json", "faults")))
-    return linked.groupBy("conv_id", F.expr(f"position DIV {part_size}").alias("part")).agg(
+    return linked.groupBy("conv_id", F.expr(f"exchange_start DIV {part_size}").alias("part")).agg(
         F.count("*").alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
         F.flatten(ordered["faults"]).alias("faults"),

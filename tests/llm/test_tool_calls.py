@@ -103,6 +103,14 @@ def test_a_very_long_conversation_comes_in_parts(spark):
     assert [m.get("tool_call_id") or m["tool_calls"][0]["id"] for m in written] == [f"c{n // 2}" for n in range(6000)]
 
 
+def test_a_call_and_its_results_share_a_part(spark):
+    messages = [saying(n, "Hello") for n in range(255)]
+    messages += [asking(255, call("a"), call("b")), saying(256, "Well?"), answer(257, "b"), answer(258, "a")]
+    parts = rows(serialise_chats(linked(spark, [*messages, answer(259, "z")])), "part", "n_messages", "faults", "json")
+    assert [part[:3] for part in parts] == [(0, 258, []), (1, 2, ["orphan_result:z"])]
+    assert [m.get("tool_call_id") for m in json.loads(parts[0][3])["messages"][-3:]] == [None, "a", "b"]
+
+
 @settings(database=None)
 @given(st.lists(st.sets(st.integers(0, 7), max_size=2), max_size=8))
 def test_a_call_is_ordered_exactly_if_all_that_it_needs_comes_before(needs):
