@@ -1,7 +1,11 @@
 """Loading saved .html files and old lakes of one file per run."""
 
+import pytest
+
 from shelfwatch.plans.imports import import_bronze_files, import_html_files, import_silver_files
+from shelfwatch.runtime import task_count
 from shelfwatch.schemas import BRONZE, INT, SILVER, schema
+from shelfwatch.sources import run_files
 from tests.builders import DAY_FOLDER, LATER_RUN, RUN, bronze_card, card_html, files_below, silver_card, write_parquet
 from tests.compare import rows
 
@@ -84,3 +88,29 @@ def test_bronze_files_with_guessed_types_stay_bronze_and_reach_gold(lake, tmp_pa
     ]
     assert rows(lake.gold["fact_ranking"].read(), "list_id") == [(7,), (8,)]
     assert rows(lake.rejections(), "stage", "list_id", "reason") == [("silver", 9, "no_digits")]
+
+
+def test_many_small_run_files_are_gathered_by_few_tasks(spark, tmp_path):
+    columns = without(BRONZE, "list_id", "run_id")
+    for list_id in range(1500):
+        write_parquet(tmp_path / str(list_id) / DAY_FOLDER / f"data_{RUN}.parquet", columns, [bronze_card()])
+
+    cards = run_files.gather_run_files(spark, str(tmp_path), BRONZE)
+
+    assert rows(cards, "list_id", "run_id") == [(list_id, RUN) for list_id in range(1500)]
+    assert len(cards.inputFiles()) <= task_count(spark)
+
+
+@pytest.mark.parametrize("arrow_reaches_it", [True, False])
+def test_gathered_run_files_equal_what_spark_reads(spark, tmp_path, monkeypatch, arrow_reaches_it):
+    monkeypatch.setattr(run_files, "_is_arrow_folder", lambda uri: arrow_reaches_it)
+    columns = without(BRONZE, "list_id", "run_id", "precio_antes")
+    for folder in (f"7/{DAY_FOLDER}", "año 50%", "_temporary", ".trash", ""):
+        for name in (f"data_{RUN}.parquet", "data_a b.parquet", "other.parquet"):
+            write_parquet(tmp_path / folder / name, columns, [bronze_card()])
+    write_parquet(tmp_path / "data_long.parquet", BRONZE, map(bronze_card, range(run_files.ROWS_PER_BATCH + 1)))
+    write_parquet(tmp_path / "data_no_rows.parquet", columns, [])
+    (tmp_path / "data_no_bytes.parquet").touch()
+
+    expected = run_files.read_run_files(spark, str(tmp_path), BRONZE, 3)
+    assert rows(run_files.gather_run_files(spark, str(tmp_path), BRONZE, 3)) == rows(expected)
