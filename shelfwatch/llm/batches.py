@@ -6,20 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 _MAX_TASKS = 2**17
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Have the session send Arrow batches of a few megabytes, unless it names a size of its own.
-
-    Texts fill Spark's default of 64 MB, of which both the JVM and the worker hold copies outside the heap.
-    """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    return rows
-
-
 def one_group_per_task(rows: DataFrame, number: str, groups: int) -> GroupedData:
     """Group rows by an int column that counts from 0, as evenly as possible. A hash would pile several groups up."""
     return rows.repartitionById(min(groups, _MAX_TASKS), number).groupBy(number)

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import cut_bytes, flat_bytes, in_small_batches, slices
+from shelfwatch.llm.batches import cut_bytes, flat_bytes, slices
+from shelfwatch.runtime import in_small_batches
 
 _BUCKET_BITS = 9
 BUCKETS = 2**_BUCKET_BITS

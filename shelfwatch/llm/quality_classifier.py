@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import in_small_batches, logistic
+from shelfwatch.llm.batches import logistic
 from shelfwatch.llm.corpus import agreed_labels, text_or_empty, texts
 from shelfwatch.llm.text_statistics import STATISTICS, text_statistics
 from shelfwatch.operators.skew import for_hot_keys
-from shelfwatch.runtime import written_out
+from shelfwatch.runtime import in_small_batches, written_out
 
 _MIN_VARIANCE = 1e-4
 

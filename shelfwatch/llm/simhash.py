@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import histograms, in_small_batches, owners, slices
+from shelfwatch.llm.batches import histograms, owners, slices
 from shelfwatch.llm.corpus import keyed_rows, row_key, text_or_empty, texts
 from shelfwatch.llm.expressions import shingles, words
 from shelfwatch.operators.components import component_roots
 from shelfwatch.operators.skew import for_hot_keys
-from shelfwatch.runtime import dealt_out, written_out
+from shelfwatch.runtime import dealt_out, in_small_batches, written_out
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

@@ -27,11 +27,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwatch.llm import suffix_runs
 from shelfwatch.llm.anchors import SLOT_BITS, Windows, mixed
-from shelfwatch.llm.batches import cut_bytes, flat_bytes, in_small_batches, one_group_per_task, owners
+from shelfwatch.llm.batches import cut_bytes, flat_bytes, one_group_per_task, owners
 from shelfwatch.llm.corpus import text_or_empty, texts
 from shelfwatch.llm.suffix_runs import Run
 from shelfwatch.operators.skew import for_hot_keys
-from shelfwatch.runtime import written_out
+from shelfwatch.runtime import in_small_batches, written_out
 
 # What the sort exchanges: runs, and the spans (start and end, 32 bits each) of what is already settled.
 _PARCEL = pa.schema({"group": pa.int32(), "run": pa.binary(), "spans": pa.binary()})

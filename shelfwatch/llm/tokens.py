@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfwatch.llm.batches import cut_bytes, flat_bytes, in_small_batches, slices
+from shelfwatch.llm.batches import cut_bytes, flat_bytes, slices
 from shelfwatch.llm.corpus import text_or_empty, texts
+from shelfwatch.runtime import in_small_batches
 
 ID_TYPE = np.dtype("<u4")
 

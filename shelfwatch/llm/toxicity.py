@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from shelfwatch.llm.batches import in_small_batches, owners, slices, value_bounds
+from shelfwatch.llm.batches import owners, slices, value_bounds
 from shelfwatch.llm.corpus import agreed_labels, text_or_empty, texts
 from shelfwatch.llm.expressions import distinct_terms, let
 from shelfwatch.llm.sparse_logistic import TERM_SLOTS, LinearModel, TermSets, fit_logistic
+from shelfwatch.runtime import in_small_batches
 
 STEM_LENGTH = 4
 

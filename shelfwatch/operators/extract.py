@@ -5,7 +5,7 @@ records move on.
 """
 
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,9 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from shelfwatch.functions.markup import Page
-from shelfwatch.runtime import spread
+from shelfwatch.runtime import in_small_batches, spread
 from shelfwatch.schemas import LONG, TEXT, schema
 
+CHARACTERS_PER_PORTION = 2**20
+
 
 class Selector(NamedTuple):
     """Where a value lies, written `tag.class@attribute`. Each part may be left out.
@@ -66,21 +68,42 @@ LIST_ITEM_LAYOUT = Layout(record="li", fields={"item_text": "", "link_text": "a"
 def page_function(read: Callable[..., list[tuple]], item: StructType) -> Callable[..., Column]:
     """Lift `read(page, *arguments)` to a column function of the HTML and those arguments.
 
-    The result is an array of `item`, empty for null HTML. Copies within a batch are read once.
+    The result is an array of `item`, empty for null HTML. Only one portion of a batch is held as Python
+    objects at a time, and copies within it are read once.
     """
     result_type = ArrayType(item)
     arrow_type = to_arrow_type(result_type)
 
-    def read_batch(*columns: pa.Array) -> pa.Array:
+    def read_portion(rows: list[tuple]) -> pa.Array:
         slots: dict[tuple, int] = {}
-        picks = [slots.setdefault(row, len(slots)) for row in zip(*(c.to_pylist() for c in columns))]
+        picks = [slots.setdefault(row, len(slots)) for row in rows]
         items = [read(Page(html), *arguments) if html else [] for html, *arguments in slots]
         return pa.array(items, arrow_type).take(pa.array(picks, pa.int32()))
 
+    def read_batch(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([read_portion(rows) for rows in _portions(columns)])
+
     # The result never varies. The mark only stops Spark from copying the costly call into pushed-down filters.
     return F.arrow_udf(read_batch, result_type).asNondeterministic()
 
 
+def _portions(columns: Sequence[pa.Array]) -> Iterator[list[tuple]]:
+    """Cut a batch, whose first column is the HTML, into lists of rows. The last list may be empty."""
+    rows, size = [], 0
+    for values in zip(*columns):
+        rows.append(tuple(value.as_py() for value in values))
+        size += len(rows[-1][0] or "")
+        if size >= CHARACTERS_PER_PORTION:
+            yield rows
+            rows, size = [], 0
+    yield rows
+
+
+def for_reading(pages: DataFrame) -> DataFrame:
+    """Prepare pages for a page function: every core gets a share, and hands it to Python in small batches."""
+    return spread(in_small_batches(pages))
+
+
 def field_values(page: Page, records: Sequence[int], selector: Selector) -> list[str | None]:
     """Read one field of each record: None where it is absent, '' where it is empty."""
     elements = records
@@ -130,4 +153,4 @@ def class_counts(html: Column) -> Column:
 
 def extract_records(pages: DataFrame, key: Sequence[str], layout: Layout) -> DataFrame:
     """Return one row per record in the column `html`: the page's key, `ranking` and the fields."""
-    return spread(pages.select(*key, "html")).select(*key, F.inline(records(F.col("html"), layout)))
+    return for_reading(pages.select(*key, "html")).select(*key, F.inline(records(F.col("html"), layout)))

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import fields
 from shelfwatch.functions.text import digits
 from shelfwatch.functions.times import is_valid_run, strict_date
-from shelfwatch.operators.extract import CARD_LAYOUT, Layout, records
-from shelfwatch.runtime import spread
+from shelfwatch.operators.extract import CARD_LAYOUT, Layout, for_reading, records
 from shelfwatch.schemas import CARD, FETCH, SNAPSHOT
 
 REQUIRED_FIELDS = ("id_producto", "titulo", "autor", "metadatos", "precio_final")
@@ -69,7 +68,7 @@ def check_fetches(pages: DataFrame, layout: Layout = CARD_LAYOUT) -> DataFrame:
     The body of an unsuccessful fetch is not examined.
     """
     body = F.when(is_success(F.col("status")), F.col("html")).alias("html")
-    fetches = spread(pages.select(*FETCH, "url", "status", body))
+    fetches = for_reading(pages.select(*FETCH, "url", "status", body))
     return fetches.withColumn("cards", records(F.col("html"), layout)).select(
         *FETCH, "url", "cards", page_violations(F.col("cards")).alias("violations")
     )

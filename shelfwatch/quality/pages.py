@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.charts import with_list_labels
-from shelfwatch.operators.extract import CARD_LAYOUT, Layout, class_counts, records
+from shelfwatch.operators.extract import CARD_LAYOUT, Layout, class_counts, for_reading, records
 from shelfwatch.operators.gates import is_success
-from shelfwatch.runtime import spread
 from shelfwatch.schemas import FETCH, SNAPSHOT
 
 
@@ -102,4 +101,4 @@ def class_census(pages: DataFrame, lists: DataFrame) -> DataFrame:
 
 def _answered(pages: DataFrame) -> DataFrame:
     answered = pages.where(is_success(F.col("status")))
-    return spread(answered.select(*FETCH, F.col("fetched_at").cast("date").alias("fetch_date"), "html"))
+    return for_reading(answered.select(*FETCH, F.col("fetched_at").cast("date").alias("fetch_date"), "html"))
