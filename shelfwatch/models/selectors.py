@@ -23,12 +23,13 @@ from shelfwatch.operators.extract import (
     Layout,
     Selector,
     field_values,
+    for_reading,
     page_function,
     records,
     records_by_row,
 )
 from shelfwatch.operators.skew import for_hot_keys
-from shelfwatch.runtime import checkpointed, dealt_out, spread
+from shelfwatch.runtime import checkpointed, dealt_out
 from shelfwatch.schemas import BRONZE, FETCH, SNAPSHOT, TEXT, schema
 
 # A selector is trusted once it has shown the known value of this many products, and does so for at
@@ -84,7 +85,7 @@ def _failed_fetches(pages: DataFrame, layout: Layout) -> DataFrame:
     fails = F.size(gates.page_violations(F.col("cards"))) > 0
     # Only the bodies of failing pages go on from the scan.
     judged = checkpointed(
-        spread(arrived)
+        for_reading(arrived)
         .withColumn("cards", records(F.col("html"), layout))
         .select(*FETCH, shop, "status", F.when(fails, F.col("html")).alias("html"))
         .distinct()
