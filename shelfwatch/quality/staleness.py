@@ -1,11 +1,13 @@
 """Find the snapshots whose stored Gold is not what their stored Silver would give."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.operators.star import build_star
+from shelfwatch.runtime import task_count
 from shelfwatch.schemas import GOLD, SNAPSHOT
 from shelfwatch.sources.lake import Lake
 
@@ -16,15 +18,11 @@ def gold_staleness(lake: Lake) -> DataFrame:
     `state` is 'current' if no row is missing or surplus, 'missing' if nothing is stored, and else 'stale'.
     An altered row is both missing and surplus, and a row that is stored twice is surplus once.
     """
-    sides = [
-        rows.withColumns({"gold_table": F.lit(name), "is_stored": F.lit(is_stored)})
-        for is_stored, star in ((False, build_star(lake.silver.read())), (True, lake.star()))
-        for name, rows in star.items()
-    ]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
+    expected, stored = build_star(lake.silver.read(), _by_snapshot), lake.star()
+    # With their common layout forgotten, the four tables get tasks of their own and do not share one's memory.
+    compared = (for_hot_keys(_compared(name, expected[name], _by_snapshot(stored[name]))) for name in GOLD)
     counts = (
-        rows.groupBy(rows.drop("is_stored").columns)
-        .agg(F.count_if(~F.col("is_stored")).alias("expected"), F.count_if("is_stored").alias("stored"))
+        reduce(DataFrame.unionByName, compared)
         .groupBy(SNAPSHOT)
         .agg(F.array(*map(_counts_of, GOLD)).alias("tables"))
         .select(*SNAPSHOT, F.inline("tables"))
@@ -37,9 +35,26 @@ def gold_staleness(lake: Lake) -> DataFrame:
     return counts.select(*SNAPSHOT, "gold_table", state.alias("state"), *counts.drop(*SNAPSHOT, "gold_table").columns)
 
 
+def _by_snapshot(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal both sides alike, so that the expected rows are compared in the task that builds them."""
+    return rows.repartition(task_count(rows.sparkSession), *SNAPSHOT)
+
+
+def _compared(table: str, expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Count each snapshot's rows that are `expected`, `stored` and `both`."""
+    sides = expected.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+    return (
+        sides.groupBy(expected.columns)
+        .agg(F.count_if(~F.col("is_stored")).alias("expected"), F.count_if("is_stored").alias("stored"))
+        .withColumn("both", F.least("expected", "stored"))
+        .groupBy(SNAPSHOT)
+        .agg(*(F.sum(name).alias(name) for name in ("expected", "stored", "both")))
+        .withColumn("gold_table", F.lit(table))
+    )
+
+
 def _counts_of(table: str) -> Column:
-    expected, stored, is_own = F.col("expected"), F.col("stored"), F.col("gold_table") == table
-    both = F.least(expected, stored)
+    expected, stored, both, is_own = F.col("expected"), F.col("stored"), F.col("both"), F.col("gold_table") == table
     parts = {"expected": expected, "stored": stored, "missing": expected - both, "surplus": stored - both}
     sums = (F.sum(F.when(is_own, part).otherwise(0)).alias(f"{name}_rows") for name, part in parts.items())
     return F.struct(F.lit(table).alias("gold_table"), *sums)
