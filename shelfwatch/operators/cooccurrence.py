@@ -1,17 +1,20 @@
 """Each item's most frequent companions, exactly, without turning baskets into rows of pairs.
 
 Items that are in the very same baskets form a class, for which its smallest item stands. The classes are
-dealt into blocks, and the matrix of their shared baskets is counted tile by tile, each tile for one pair of
-blocks. A row holds only one block's part of a basket, and a tile emits only its leading counts.
+dealt into blocks, and the matrix of their shared baskets is counted tile by tile. A tile emits only its leading
+counts. For most items it is a strip: one block against all companions, for which their baskets travel whole.
+A busy item, which is in a long basket or in very many, would flood its strip. Its tiles are squares, each for
+one pair of blocks, where a row holds only one block's part of a basket.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.ordered import top_per_group
@@ -19,6 +22,7 @@ from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.runtime import checkpointed, task_count
 
 MEETINGS_PER_TILE = 4_000_000
+LONGEST_WHOLE_BASKET = 256
 
 
 def top_companions(entries: DataFrame, basket: Sequence[str], size: int) -> DataFrame:
@@ -37,7 +41,8 @@ def top_companions(entries: DataFrame, basket: Sequence[str], size: int) -> Data
         .groupBy("set")
         .agg(F.min("item").alias("item"), F.collect_list("item").alias("smallest"))
     )
-    counted = _leading_counts(checkpointed(entries.join(classes, "item", "left_semi")), basket, size + 1)
+    standing = checkpointed(entries.join(for_hot_keys(classes.select("item", "set.baskets")), "item"))
+    counted = _leading_counts(standing, basket, size + 1)
 
     best_first, either = [F.desc("shared"), "companion"], F.col("set.baskets") + F.col("baskets") - F.col("shared")
     candidates = (
@@ -52,24 +57,68 @@ def top_companions(entries: DataFrame, basket: Sequence[str], size: int) -> Data
 
 
 def _leading_counts(entries: DataFrame, basket: Sequence[str], size: int) -> DataFrame:
-    """Return each item's `size` leading companions within every block, itself included."""
-    meetings = entries.groupBy(*basket).count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
+    """Return each item's `size` leading companions within each of its tiles, itself included."""
+    lengths = entries.groupBy(*basket).agg(F.count("*").alias("length"), F.max("baskets").alias("baskets"))
+    totals = lengths.agg(F.sum(F.pow("length", 2)), F.max("length"), F.max("baskets")).first()
+    meetings, longest, most_baskets = (total or 1 for total in totals)
+    many_baskets = MEETINGS_PER_TILE // min(longest, LONGEST_WHOLE_BASKET)
+    entries = entries.withColumn("is_busy", F.col("baskets") > many_baskets)
+    if longest > LONGEST_WHOLE_BASKET:
+        long = for_hot_keys(lengths.where(F.col("length") > LONGEST_WHOLE_BASKET))
+        in_long = entries.join(long, list(basket), "left_semi").select("item", F.lit(True).alias("in_long")).distinct()
+        marked = entries.join(for_hot_keys(in_long), "item", "left")
+        entries = checkpointed(marked.withColumn("is_busy", F.coalesce("in_long", "is_busy")))
+
+    tilings = [_strips(entries, basket, meetings)]
+    if longest > LONGEST_WHOLE_BASKET or most_baskets > many_baskets:
+        tilings.append(_squares(entries, basket))
+    columns = "item string, companion string, shared long"
+    counts = (tiles.applyInArrow(lambda tile: _count_tile(tile, size), columns) for tiles in tilings)
+    return reduce(DataFrame.union, counts)
+
+
+def _strips(entries: DataFrame, basket: Sequence[str], meetings: float) -> GroupedData:
+    """Send each item that is not busy its baskets: one row per entry, however many blocks there are."""
+    blocks = max(math.ceil(meetings / MEETINGS_PER_TILE), entries.sparkSession.sparkContext.defaultParallelism)
+    return (
+        entries.dropna(subset=list(basket))
+        .groupBy(*basket)
+        .agg(
+            F.sort_array(F.collect_list("item")).alias("companions"),
+            F.collect_list(F.when(~F.col("is_busy"), F.col("item"))).alias("owners"),
+        )
+        .select(F.explode("owners").alias("item"), "companions")
+        .select(_block(blocks).alias("row"), F.array("item").alias("items"), "companions", F.lit(1).alias("count"))
+        .repartitionById(blocks, "row")
+        .groupBy("row")
+    )
+
+
+def _squares(entries: DataFrame, basket: Sequence[str]) -> GroupedData:
+    """Pair each block's busy items in a basket with each block's part of that basket."""
+    per_basket = entries.groupBy(*basket).agg((F.count_if("is_busy") * F.count("*")).alias("meetings"))
+    meetings = per_basket.agg(F.sum("meetings")).first()[0]
     tasks = task_count(entries.sparkSession)
-    blocks = math.ceil(math.sqrt(max(meetings / MEETINGS_PER_TILE, tasks)))
-    block = F.pmod(F.xxhash64("item"), F.lit(blocks))
-    parts = entries.groupBy(*basket, block).agg(F.sort_array(F.collect_list("item")))
+    block = _block(math.ceil(math.sqrt(max(meetings / MEETINGS_PER_TILE, tasks))))
+    busy_parts, parts = (
+        rows.groupBy(*basket, block).agg(F.sort_array(F.collect_list("item")))
+        for rows in (entries.where("is_busy"), entries)
+    )
     # Equal parts are counted before the shuffle, so an item that is in very many baskets floods no tile.
     return (
-        parts.toDF(*basket, "row", "items")
+        busy_parts.toDF(*basket, "row", "items")
         .join(parts.toDF(*basket, "column", "companions"), list(basket))
         .groupBy("row", "column", "items", "companions")
         .count()
         .repartition(tasks, "row", "column")
         .groupBy("row", "column")
-        .applyInArrow(lambda tile: _count_tile(tile, size), "item string, companion string, shared long")
     )
 
 
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
+
+
 def _count_tile(tile: pa.Table, size: int) -> pa.Table:
     items, companions = tile["items"].combine_chunks(), tile["companions"].combine_chunks()
     names = pc.unique(pa.chunked_array([items.flatten(), companions.flatten()])).sort()

@@ -19,6 +19,7 @@ from shelfwatch.operators.pagerank import pagerank
 from shelfwatch.reports.queries import book_strength_scores
 from tests.builders import read_records
 from tests.compare import assert_same_rows, rows, sql_rows
+from tests.costs import shuffled_rows
 
 
 def exact_pagerank(nodes, edges):
@@ -153,3 +154,16 @@ def test_a_basket_far_too_long_for_its_pairs_is_counted_by_class(spark):
     table = spark.range(300_000).select(F.lit(1).alias("basket"), F.format_string("%06d", "id").alias("item"))
     found = top_companions(table, ["basket"], 2).groupBy("place", "companion").count()
     assert rows(found) == [(1, "000000", 299_999), (1, "000001", 1), (2, "000001", 299_998), (2, "000002", 2)]
+
+
+def test_more_tiles_do_not_multiply_the_shuffled_parts_of_short_baskets(spark, monkeypatch):
+    pick = random.Random(8)
+    entries = [(number, f"i{item}") for number in range(200) for item in pick.sample(range(400), 30)]
+    table, results = spark.createDataFrame(entries, "basket int, item string"), []
+
+    def moved_with(meetings_per_tile):
+        monkeypatch.setattr("shelfwatch.operators.cooccurrence.MEETINGS_PER_TILE", meetings_per_tile)
+        return shuffled_rows(spark, lambda: results.append(rows(top_companions(table, ["basket"], 3))))
+
+    assert moved_with(2_000) < 1.2 * moved_with(200_000)
+    assert results[0] == results[1]
