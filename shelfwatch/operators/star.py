@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.keys import NULL_MEMBER_KEY, member_key
 from shelfwatch.functions.text import normalized, trimmed
 from shelfwatch.operators.cards import best_ranked
+from shelfwatch.runtime import task_count
 from shelfwatch.schemas import SNAPSHOT
 
 # The Silver columns that become name dimensions.
@@ -114,11 +115,15 @@ def build_star(silver: DataFrame, arrange: Arrange = _as_given) -> dict[str, Dat
 def join_star(star: dict[str, DataFrame]) -> DataFrame:
     """Tell who ranked where: one row per fact, with the book's title, author and publisher.
 
-    The dimensions repeat in every snapshot and grow with the fact, so none of them is broadcast.
+    The dimensions repeat in every snapshot and grow with the fact, so none of them is broadcast. All four
+    tables are dealt out alike by snapshot, which is one page's cards, so the three joins need no further shuffle.
     """
-    joined = star["fact_ranking"]
+    tasks = task_count(star["fact_ranking"].sparkSession)
+    task = F.pmod(F.hash(*SNAPSHOT), F.lit(tasks))
+    dealt = {name: rows.withColumn("task", task).repartitionById(tasks, "task") for name, rows in star.items()}
+    joined = dealt["fact_ranking"]
     for member in ("libro", *NAME_KINDS):
-        joined = joined.join(star[f"dim_{member}"].hint("merge"), [*SNAPSHOT, f"id_{member}"], "left")
+        joined = joined.join(dealt[f"dim_{member}"].hint("merge"), [*SNAPSHOT, f"id_{member}", "task"], "left")
     return joined.select(
         *SNAPSHOT,
         "id_libro",

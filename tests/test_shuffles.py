@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.star import join_star
 from shelfwatch.plans.layers import load_silver, run_gold
 from shelfwatch.quality.staleness import gold_staleness
 from shelfwatch.schemas import SILVER
@@ -39,3 +40,8 @@ def test_gold_is_stored_where_it_is_built(spark, lake, silver):
     # Four tables, and the two names by which books are looked up.
     assert shuffled_rows(spark, lambda: run_gold(silver, lake)) < 6.5 * CARDS
     assert [table.count() for table in lake.star().values()] == [CARDS] * 4
+
+
+def test_joining_the_star_moves_each_table_once(spark, lake, silver):
+    run_gold(silver, lake)
+    assert shuffled_rows(spark, join_star(lake.star()).collect) == 4 * CARDS
