@@ -45,3 +45,8 @@ def test_gold_is_stored_where_it_is_built(spark, lake, silver):
 def test_joining_the_star_moves_each_table_once(spark, lake, silver):
     run_gold(silver, lake)
     assert shuffled_rows(spark, join_star(lake.star()).collect) == 4 * CARDS
+
+
+def test_loading_silver_moves_each_card_once(spark, lake, silver):
+    assert shuffled_rows(spark, lambda: load_silver(silver, lake)) < 1.5 * CARDS
+    assert lake.silver.read().count() == CARDS
