@@ -1,7 +1,9 @@
 """Read from Spark's own statistics what an action has cost."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +13,13 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    return [context.statusStore().lastStageAttempt(n) for n in range(first, context.dagScheduler().nextStageId())]
+    stages = []
+    for number in range(first, context.dagScheduler().nextStageId()):
+        # A long session soon forgets the stages that it skipped, which have cost nothing.
+        with suppress(Py4JJavaError):
+            stages.append(context.statusStore().lastStageAttempt(number))
+    assert stages
+    return stages
 
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.star import join_star
-from shelfwatch.plans.layers import load_silver, run_gold
+from shelfwatch.plans.layers import load_bronze, load_silver, run_gold
 from shelfwatch.quality.staleness import gold_staleness
-from shelfwatch.schemas import SILVER
-from tests.builders import frame, silver_card
+from shelfwatch.schemas import BRONZE, SILVER
+from tests.builders import bronze_card, frame, silver_card
 from tests.compare import rows
 from tests.costs import shuffled_rows
 
@@ -50,3 +50,9 @@ def test_joining_the_star_moves_each_table_once(spark, lake, silver):
 def test_loading_silver_moves_each_card_once(spark, lake, silver):
     assert shuffled_rows(spark, lambda: load_silver(silver, lake)) < 1.5 * CARDS
     assert lake.silver.read().count() == CARDS
+
+
+def test_loading_bronze_moves_each_card_once(spark, lake):
+    bronze = many(frame(spark, BRONZE, [bronze_card()]))
+    assert shuffled_rows(spark, lambda: load_bronze(bronze, lake)) < 1.5 * CARDS
+    assert lake.bronze.read().count() == CARDS
