@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import day_parts
 from shelfwatch.operators.cards import count_cards
+from shelfwatch.operators.sieve import Sieve
 from shelfwatch.operators.skew import for_hot_keys
 from shelfwatch.plans.layers import run_bronze, run_gold, run_silver
 from shelfwatch.runtime import in_parallel
@@ -28,9 +29,12 @@ def stage_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def requested_input(requests: DataFrame, stage: str, available: DataFrame) -> DataFrame:
-    """Keep the rows of a stage's input whose snapshot was requested for that stage."""
-    wanted = requests.where(F.col("stage") == stage).select(SNAPSHOT).distinct()
-    return available.join(for_hot_keys(wanted), SNAPSHOT, "left_semi")
+    """Keep the rows of a stage's input whose snapshot was requested for that stage.
+
+    A job reads them once for each table that it writes, and a plain join would shuffle them each time.
+    """
+    wanted = requests.where(F.col("stage") == stage).select(SNAPSHOT).dropna().distinct()
+    return Sieve(available, for_hot_keys(wanted), reused=True).listed(available)
 
 
 def reconcile_requests(requests: DataFrame, inputs: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Read from Spark's own statistics what an action has cost."""
 
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -24,3 +24,15 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+@contextmanager
+def only_hinted_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Have Spark plan joins as it does for tables too large to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
