@@ -94,14 +94,18 @@ def dealt_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return Spark's estimate of the size of `rows`, which for a plain scan is that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Ahead of costly per-row work, give every core a share of an input whose files would keep only a few busy.
 
     A large input has splits enough and is not shuffled. The size is Spark's estimate, so nothing is run.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * _BYTES_PER_BUSY_CORE else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_PER_BUSY_CORE else rows
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:

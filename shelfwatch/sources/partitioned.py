@@ -8,11 +8,14 @@ one writer at a time.
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwatch.operators.sieve import Sieve, join_keys
+from shelfwatch.runtime import estimated_bytes
 from shelfwatch.schemas import TEXT, schema
 from shelfwatch.sources.files import Folder
 from shelfwatch.sources.tables import no_rows
@@ -20,6 +23,8 @@ from shelfwatch.sources.tables import no_rows
 DEFAULT_SHARDS = 8
 _SHARD_MARKER = "_shards-"
 _SWAPS, _READY, _WITHDRAWN = "_swaps", "_READY", "_withdrawn"
+# Rows take some twenty times their stored size while a task sorts them.
+_STORED_BYTES_PER_SORT = 8 * 2**20
 
 
 def shard_count(folder: Folder, wanted: int | None, default: int) -> int:
@@ -124,7 +129,8 @@ class PartitionedTable:
 
         A key without new rows is thereby withdrawn. Only folders that hold one of the keys are rewritten;
         the others just gain files. Pass the keys' `folders` if they are known already.
-        Rows that are `arranged`, so that each task holds those of few folders, are written without a shuffle.
+        Rows that are `arranged`, so that each task holds those of few folders, are written without a shuffle,
+        and so are the stored rows that stay beside them.
         """
         folders = self.folders_of(keys) if folders is None else folders
         outdated = self._holding(keys, folders)
@@ -134,8 +140,9 @@ class PartitionedTable:
             rows = self.within(rows, set(folders) - growing)
         if len(growing) < len(folders):
             if outdated:
-                rows = self._conform(without(self.read(outdated), keys)).union(self._conform(rows))
-            self.overwrite(rows, outdated, arranged and not outdated)
+                staying = self._arranged_without(keys, outdated) if arranged else without(self.read(outdated), keys)
+                rows = self._conform(staying).union(self._conform(rows))
+            self.overwrite(rows, outdated, arranged)
         return [f"{self.path}/{folder}" for folder in self._existing(folders)]
 
     def withdraw(self, keys: DataFrame, folders: Sequence[str]) -> None:
@@ -154,11 +161,24 @@ class PartitionedTable:
         own_attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
         self._writer(rows, arranged).mode("append").options(**own_attempt).parquet(self.path)
 
+    def _arranged_without(self, keys: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """Read what `folders` hold besides `keys`, so that each task has the rows of few folders.
+
+        Spark splits a scan by the number of cores, so several scans keep the tasks small enough to sort in memory.
+        """
+        stored = self.read(folders)
+        bytes_per_scan = self.spark.sparkContext.defaultParallelism * _STORED_BYTES_PER_SORT
+        scans = min(len(folders), estimated_bytes(stored) // bytes_per_scan + 1)
+        parts = [self.read(folders[first::scans]) for first in range(scans)] if scans > 1 else [stored]
+        sieve = Sieve(stored, keys)
+        joined = sieve.undecided(stored, "left_anti").hint("rebalance", *self._partitions)
+        return sieve.surely_unlisted(reduce(DataFrame.union, parts)).union(joined)
+
     def _holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
         self.recover()
         if not (occupied := self._existing(folders)):
             return []
-        return self.folders_of(_join_keys(self.read(occupied).select(keys.columns).distinct(), keys, "left_semi"))
+        return self.folders_of(join_keys(self.read(occupied).select(keys.columns).distinct(), keys, "left_semi"))
 
     def _move_in(self, swap: str, parent: str = "") -> None:
         """A branch that the table lacks, such as a new month, is moved in whole."""
@@ -203,9 +223,4 @@ def sharded_table(
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Leave out the rows that equal a row of `keys` in all of its columns. Null equals null."""
-    return _join_keys(rows, keys, "left_anti")
-
-
-def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    matches = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
-    return rows.alias("rows").join(keys.alias("keys"), matches, how)
+    return join_keys(rows, keys, "left_anti")
