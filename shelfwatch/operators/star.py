@@ -112,20 +112,28 @@ def build_star(silver: DataFrame, arrange: Arrange = _as_given) -> dict[str, Dat
     }
 
 
-def join_star(star: dict[str, DataFrame]) -> DataFrame:
+def join_star(star: dict[str, DataFrame], snapshots: DataFrame | None = None) -> DataFrame:
     """Tell who ranked where: one row per fact, with the book's title, author and publisher.
 
     The dimensions repeat in every snapshot and grow with the fact, so none of them is broadcast. All four
     tables are dealt out alike by snapshot, which is one page's cards, so the three joins need no further shuffle.
+    Nor does that with `snapshots`, if given: only their facts are returned, with their further columns.
     """
     tasks = task_count(star["fact_ranking"].sparkSession)
     task = F.pmod(F.hash(*SNAPSHOT), F.lit(tasks))
-    dealt = {name: rows.withColumn("task", task).repartitionById(tasks, "task") for name, rows in star.items()}
-    joined = dealt["fact_ranking"]
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("task", task).repartitionById(tasks, "task")
+
+    joined, further = dealt(star["fact_ranking"]), []
     for member in ("libro", *NAME_KINDS):
-        joined = joined.join(dealt[f"dim_{member}"].hint("merge"), [*SNAPSHOT, f"id_{member}", "task"], "left")
+        joined = joined.join(dealt(star[f"dim_{member}"]).hint("merge"), [*SNAPSHOT, f"id_{member}", "task"], "left")
+    if snapshots is not None:
+        joined = joined.join(dealt(snapshots).hint("shuffle_hash"), [*SNAPSHOT, "task"])
+        further = snapshots.drop(*SNAPSHOT).columns
     return joined.select(
         *SNAPSHOT,
+        *further,
         "id_libro",
         "fecha_ranking",
         "ranking",

@@ -87,7 +87,7 @@ def stored_run_rework(spark: SparkSession, data_dir: str) -> DataFrame:
     load_bronze(bronze, lake)
     rework_runs(rework_requests(requests), lake)
     sources = lake.reworks.read().where("outcome = 'done'").select(*SNAPSHOT, "source_run_id")
-    return sources.join(join_star(lake.star()), SNAPSHOT)
+    return join_star(lake.star(), sources)
 
 
 def upstream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
